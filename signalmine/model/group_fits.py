@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ def fit_prior_per_group(points: DataFrame, key: str, n_min: int, min_rows: int =
     Each group is fitted on its grid summary, so a hot group is no larger in a task than any other.
     ``loglik`` is then computed exactly, over all its points.
     """
-    bounds = tuple(map(math.log, PARAMETER_RANGE))
+    bounds = np.log(PARAMETER_RANGE)
 
     def fit_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         n, e, w = (field.to_numpy() for field in batch["cells"].flatten().flatten())

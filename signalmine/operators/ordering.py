@@ -41,6 +41,11 @@ def running_sums(df: DataFrame, order: Sequence[Column | str], **values: Column)
     return ranges.select(*df.columns, *sums)
 
 
+def row_in_partition(increasing_id: Column) -> Column:
+    """The position within its partition that a ``monotonically_increasing_id`` stands for."""
+    return increasing_id.bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The last sort key lets a long run of tied rows be cut across ranges.
     in_order = df.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
@@ -48,7 +53,7 @@ def _sorted_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(slots, "sorted").withColumns(
         {
             "_range": F.shiftright("_slot", _ROW_BITS).cast("int"),
-            "_row": F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1),
+            "_row": row_in_partition(F.col("_slot")),
         }
     )
 

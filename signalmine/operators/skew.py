@@ -45,8 +45,9 @@ def lookup(
         .select(*keys, salts_for(F.col("count")).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition id spreads even a key whose rows are exact copies of each other.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     salted_rows = rows.join(hot, keys, "left").withColumn(
         "_salt", F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0)
     )

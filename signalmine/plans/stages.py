@@ -105,6 +105,14 @@ def store_counts(
     return run_together(run.spark, *(partial(store, layout) for layout in COUNT_TABLES))
 
 
+def store_rows_and_counts(
+    tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()
+) -> list[DataFrame]:
+    """:func:`store_counts`, and beside it both row tables, which trace a count to its reports."""
+    rows = (partial(store_rows, tables, run, cohort, layout) for layout in ROW_TABLES)
+    return run_together(run.spark, partial(store_counts, tables, run, cohort), *rows)[0]
+
+
 def store_cells(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
     """Store the baskets, and the cells that they give."""
     baskets = run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)

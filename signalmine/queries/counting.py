@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from signalmine.operators.reports import stack
 from signalmine.plans import stages
 from signalmine.queries import inputs
 from signalmine.schemas import DRUG_REACTION_ROWS, STRATUM, TRIPLE
-from signalmine.session import run_together
 from signalmine.sources.tables import read_report_tables
 
 # What each of the stored count tables counts, in their order.
@@ -22,12 +19,7 @@ COUNT_KINDS = ("stratum", "drug", "reaction", "drug_reaction", "triple")
 
 def stratified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stored count tables as one, told apart by ``kind``; the row tables are stored too."""
-    tables, run = read_report_tables(spark, data_dir), inputs.new_run(spark)
-    stored, *_ = run_together(
-        spark,
-        partial(stages.store_counts, tables, run),
-        *(partial(stages.store_rows, tables, run, layout=layout) for layout in stages.ROW_TABLES),
-    )
+    stored = stages.store_rows_and_counts(read_report_tables(spark, data_dir), inputs.new_run(spark))
     labelled = (
         counts.withColumn("kind", F.lit(kind)).withColumnRenamed("drug", "d1")
         for kind, counts in zip(COUNT_KINDS, stored)

@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmine.operators.ordering import row_in_partition
 from signalmine.schemas import CELLS, Layout
 from signalmine.sources.cell_files import without_key_prefix
 from signalmine.sources.filesystem import marked_writer
 
+_BOM = "\N{BYTE ORDER MARK}"
+
 
 def write_stage(df: DataFrame, path: str, layout: Layout) -> None:
     """Write the layout's columns to a new folder, in the order of ``df``; nulls are empty fields.
@@ -31,7 +34,11 @@ def write_stage(df: DataFrame, path: str, layout: Layout) -> None:
         return F.when(is_unsafe, F.raise_error(complaint)).otherwise(text)
 
     fields = [field(name, kind) for name, kind in layout.types.items()]
-    marked_writer(df.select(F.concat_ws(layout.separator, *fields))).text(path)
+    lines = df.select(F.concat_ws(layout.separator, *fields).alias("line"))
+    # Readers drop a byte-order mark at the start of a file, so one that is data is doubled there.
+    is_first = row_in_partition(F.monotonically_increasing_id()) == 0
+    marked = F.when(is_first & lines.line.startswith(_BOM), F.concat(F.lit(_BOM), "line"))
+    marked_writer(lines.select(marked.otherwise(lines.line))).text(path)
 
 
 def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -42,19 +49,16 @@ def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """
     if layout.separator is None:
         return spark.read.schema(layout.ddl).parquet(path)
-    table = spark.read.csv(
-        path,
-        schema=layout.ddl.replace("age_bucket bigint", "age_bucket double"),
-        sep=layout.separator,
-        lineSep="\n",
-        quote="",
-        mode="FAILFAST",
-    )
-    if layout is CELLS:
-        table = table.withColumn("gender", without_key_prefix(F.col("gender")))
-    if "age_bucket" in layout.types:
-        table = table.withColumn("age_bucket", F.col("age_bucket").cast("bigint"))
-    return table
+    # Split by hand: the CSV reader alters fields that start with NUL or a byte-order mark.
+    line = without_key_prefix(F.col("value")) if layout is CELLS else F.col("value")
+    fields = evaluated_once(split_fields(line, layout.separator)).alias("fields")
+
+    def typed(position: int, name: str, kind: str) -> Column:
+        field = F.nullif(F.col("fields")[position], F.lit(""))
+        return (F.substring_index(field, ".", 1) if name == "age_bucket" else field).cast(kind)
+
+    columns = (typed(i, *column).alias(column[0]) for i, column in enumerate(layout.types.items()))
+    return spark.read.text(path, lineSep="\n").select(fields).select(*columns)
 
 
 def store_stage(df: DataFrame, path: str, layout: Layout) -> DataFrame:
