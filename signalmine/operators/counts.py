@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,24 +84,21 @@ def _count(rows: DataFrame, keys: list[str], name: str = "n_reports") -> DataFra
 def attach_marginals(
     triples: DataFrame, strata: DataFrame, drugs: DataFrame, reactions: DataFrame
 ) -> DataFrame:
-    """Cells from the triple, stratum, drug and reaction counts. Null items match nothing."""
+    """Cells from the triple, stratum, drug and reaction counts. Null reactions are left out."""
     stratum = strata_of(strata)
-    # The stratum's size rides along with the reaction counts, saving one join of the big table.
-    sized_reactions = lookup(
-        reactions.withColumnRenamed("n_reports", "reac_count"),
-        strata.withColumnRenamed("n_reports", "total_count"),
-        stratum,
+    strata, drugs, reactions = run_together(
+        triples.sparkSession, *(partial(_above_one, table) for table in (strata, drugs, reactions))
     )
     marginals = {
-        "d1": drugs.withColumnsRenamed({"drug": "d1", "n_reports": "d1_count"}),
-        "d2": drugs.withColumnsRenamed({"drug": "d2", "n_reports": "d2_count"}),
-        "reac": sized_reactions,
+        "total_count": strata,
+        "d1_count": drugs.withColumnRenamed("drug", "d1"),
+        "d2_count": drugs.withColumnRenamed("drug", "d2"),
+        "reac_count": reactions,
     }
-    cells = triples.withColumnRenamed("n_reports", "dr_count")
-    for item, counts in marginals.items():
-        load = F.col(f"{item}_count") * CELLS_PER_REPORT
-        cells = lookup(cells, counts, [*stratum, item], load=load)
-    return cells.select(*stratum, *marginals, *_count_columns(list(marginals)))
+    cells = triples.filter(F.col("reac").isNotNull()).withColumnRenamed("n_reports", "dr_count")
+    for name, table in marginals.items():
+        cells = _with_marginal(cells, table, CELLS_PER_REPORT).withColumnRenamed("n_reports", name)
+    return cells.select(*stratum, "d1", "d2", "reac", "dr_count", *marginals)
 
 
 def count_cells(baskets: DataFrame, n_drugs: int = 2) -> DataFrame:
@@ -111,7 +108,7 @@ def count_cells(baskets: DataFrame, n_drugs: int = 2) -> DataFrame:
     far more numerous combinations are never joined, only aggregated.
     """
     items = _items(baskets, n_drugs)
-    rows = _combinations(items, _shared_marginals(items), n_drugs, strata_of(baskets))
+    rows = _combinations(items, _above_one(_count(items, _ITEM_KEY)), n_drugs, strata_of(baskets))
     members = _items_of(rows)
     cells = _count(rows, rows.drop("_stratum").columns, "dr_count")
     return cells.select(*strata_of(baskets), *members, *_count_columns(members))
@@ -128,7 +125,7 @@ def count_totals(
     items = _items(baskets, n_drugs)
     marginals, supported = run_together(
         baskets.sparkSession,
-        lambda: _shared_marginals(items),
+        lambda: _above_one(_count(items, _ITEM_KEY)),
         lambda: _supported_fingerprints(baskets, n_drugs, min_support),
     )
     rows = _combinations(items, marginals, n_drugs, by)
@@ -160,26 +157,27 @@ def _items(baskets: DataFrame, n_drugs: int) -> DataFrame:
     )
 
 
-def _shared_marginals(items: DataFrame) -> DataFrame:
-    """The marginal counts above 1. In sparse strata these are few, and the rest need no row."""
-    return materialize(_count(items, _ITEM_KEY).filter(F.col("n_reports") > 1), "marginals")
+def _above_one(counts: DataFrame) -> DataFrame:
+    """The stored counts above 1. In sparse strata these are few, and the rest need no row."""
+    return materialize(counts.filter(F.col("n_reports") > 1), "marginals")
+
+
+def _with_marginal(rows: DataFrame, above_one: DataFrame, rows_per_report: int = 1) -> DataFrame:
+    """Add ``n_reports`` from a table of :func:`_above_one`, matching on all its other columns."""
+    keys = [name for name in above_one.columns if name != "n_reports"]
+    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports") * rows_per_report)
+    return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))
 
 
 def _combinations(
     items: DataFrame, marginals: DataFrame, n_drugs: int, keep: Sequence[str]
 ) -> DataFrame:
     """One row per basket and combination, with its marginal counts."""
-    counted = lookup(
-        items.filter(F.col("_shares") > 0).select("isr", *keep, "_shares", *_ITEM_KEY),
-        marginals,
-        _ITEM_KEY,
-        "left",
-        load=F.col("n_reports"),
-    )
-    kind, n_reports = F.col("kind"), F.coalesce("n_reports", F.lit(1))
-    entry = F.struct("item", n_reports.alias("n_reports"))
+    expanding = items.filter(F.col("_shares") > 0).select("isr", *keep, "_shares", *_ITEM_KEY)
+    kind, n_reports, entry = F.col("kind"), F.col("n_reports"), F.struct("item", "n_reports")
     shares = (
-        counted.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        _with_marginal(expanding, marginals)
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
         .groupBy("isr", "_stratum", *keep, "_shares", "_share")
         .agg(
             F.max(F.when(kind == _REPORT, n_reports)).alias("total_count"),

@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every operator triples the time to build the formulas.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and micro-batches generate the same code again and again; compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Stream state is never evicted, since no row is too late, so it must be able to spill.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
