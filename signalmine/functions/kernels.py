@@ -25,6 +25,7 @@ _SERIES_UP_TO = 20.0
 _SERIES_TERMS = 70
 _NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(28)
 _NEGLIGIBLE_LOG = 60.0
+_TERMS_IN_MEMORY = 200_000
 
 
 def polynomial(x, coefficients):
@@ -143,3 +144,40 @@ def tail_plan(n_min: int) -> tuple[float, int]:
     if n_min < 1:
         raise ValueError(f"the smallest count must be at least 1, not {n_min}")
     return (1e-4 ** (1 / (n_min - 1)), 4 * (n_min - 1)) if n_min > 1 else (0.0, 1)
+
+
+def nb_tail_terms(e, alpha, beta, n_min: int) -> np.ndarray:
+    """Rows of ln P(count >= n_min) and its derivatives u, v, uu, uv, vv, for each expected count.
+
+    ``u`` is ln alpha and ``v`` is ln beta.
+    """
+    columns = np.array(np.broadcast_arrays(alpha, e / (beta + e), np.log1p(e / beta)))
+    blocks = np.array_split(columns, e.size * n_min // _TERMS_IN_MEMORY + 1, axis=1)
+    return np.hstack([_tail_terms(*block, n_min) for block in blocks])
+
+
+def _tail_terms(alpha, success, spread, n_min: int) -> np.ndarray:
+    def walk(rows, last: int):
+        """For the counts 1 to ``last``: ln f, and the first two derivatives of f in u, over f."""
+        a, k = alpha[rows], np.arange(last)[:, None]
+        log_f = np.cumsum(np.log(success[rows] * (a + k) / (k + 1)), axis=0) - a * spread[rows]
+        first = np.cumsum(a / (a + k), axis=0) - a * spread[rows]
+        return log_f, first, first * (first + 1) - np.cumsum((a / (a + k)) ** 2, axis=0)
+
+    def sums(log_f, first, second):
+        f = np.exp(log_f)
+        return np.array([f.sum(axis=0), (f * first).sum(axis=0), (f * second).sum(axis=0)])
+
+    head, x = np.array(walk(slice(None), n_min)), alpha * spread
+    above_zero = np.array([-np.expm1(-x), x * np.exp(-x), x * (1 - x) * np.exp(-x)])
+    mass, log_unit = above_zero - sums(*head[:, :-1]), np.zeros_like(x)
+
+    fast_decay, n_terms = tail_plan(n_min)
+    fast = success * np.maximum((alpha + n_min) / (n_min + 1), 1) < fast_decay
+    log_f, first, second = np.array(walk(fast, n_min - 1 + n_terms))[:, n_min - 1 :]
+    mass[:, fast], log_unit[fast] = sums(log_f - log_f[0], first, second), log_f[0]
+
+    log_g, u = np.log(mass[0]) + log_unit, mass[1] / mass[0]
+    v = -n_min * np.exp(head[0, -1] - log_g)
+    vv = v * ((alpha + n_min) * success - n_min - v)
+    return np.array([log_g, u, v, mass[2] / mass[0] - u * u, v * (head[1, -1] - u), vv])

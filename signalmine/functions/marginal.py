@@ -7,12 +7,20 @@ null where ``e`` is null or not positive.
 
 from __future__ import annotations
 
+from itertools import accumulate
+from operator import mul
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalmine.functions.kernels import tail_plan
+from signalmine.functions import kernels
 from signalmine.functions.special import Number, as_double, digamma, log_gamma, log_gamma_ratio
 
+# The sums of a tail grow with its first count; beyond this one they are left to NumPy.
+_LARGEST_UNROLLED = 4
+
 
 def exposure(e: Number) -> Column:
     """An expected count as a double, or null if the model cannot use it."""
@@ -32,54 +40,63 @@ def nb_pmf(n: Number, e: Number, alpha: Number, beta: Number) -> Column:
     return F.exp(log_nb_pmf(n, e, alpha, beta))
 
 
-def nb_tail(e: Number, alpha: Number, beta: Number, n_min: int) -> Column:
-    """A struct with ``log_mass`` = ln P(count >= n_min) and its derivatives ``d_alpha``, ``d_beta``.
+class Tail(NamedTuple):
+    """ln P(count >= n_min), and its derivatives in alpha and beta."""
+
+    log_mass: Column
+    d_alpha: Column
+    d_beta: Column
+
+
+def nb_tail(e: Number, alpha: Number, beta: Number, n_min: int) -> Tail:
+    """The mass of the counts that pass a minimum-support filter, accurate however small it is.
 
     Usually the counts from 1 to ``n_min - 1`` are taken off P(count >= 1). Where the probabilities
     fall so fast that this would cancel, the first few from ``n_min`` on are added up instead.
     """
-    fast_decay, n_terms = tail_plan(n_min)
-    e, alpha, beta = exposure(e), as_double(alpha), as_double(beta)
+    fast_decay, n_terms = kernels.tail_plan(n_min)
+    e, beta = exposure(e), as_double(beta)
+    if n_min > _LARGEST_UNROLLED:
+        return _long_tail(e, as_double(alpha), beta, n_min)
+    # A constant alpha stays a Python number, so that its coefficients are constants too.
+    alpha = alpha if isinstance(alpha, float) else as_double(alpha)
     success, spread = e / (beta + e), F.log1p(e / beta)
 
-    def walk(k: Column, log_term: Column, score: Column, mass: Column, slope: Column) -> Column:
-        """At count k: its ln probability and that one's derivative in alpha; the sums before it."""
-        fields = {"k": k, "log_term": log_term, "score": score, "mass": mass, "slope": slope}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def step(at: Column, _: Column) -> Column:
-        term = F.exp(at.log_term)
-        return walk(
-            at.k + 1.0,
-            at.log_term + F.log(success * (alpha + at.k) / (at.k + 1.0)),
-            at.score + 1.0 / (alpha + at.k),
-            at.mass + term,
-            at.slope + term * at.score,
-        )
-
-    def result(log_mass: Column, d_alpha: Column, share_of_first: Column) -> Column:
-        d_beta = -n_min * share_of_first / beta
-        return F.struct(log_mass.alias("log_mass"), d_alpha.alias("d_alpha"), d_beta.alias("d_beta"))
-
-    def finish(head: Column) -> Column:
-        by_addition = F.aggregate(
-            F.array_repeat(zero, n_terms),
-            walk(head.k, zero, head.score, zero, zero),
-            step,
-            lambda tail: result(
-                head.log_term + F.log(tail.mass), tail.slope / tail.mass, 1.0 / tail.mass
-            ),
-        )
-        mass = -F.expm1(-alpha * spread) - head.mass
-        slope = spread * F.exp(-alpha * spread) - head.slope
-        by_subtraction = result(F.log(mass), slope / mass, F.exp(head.log_term) / mass)
-        decay = success * F.greatest((alpha + n_min) / (n_min + 1.0), F.lit(1.0))
-        return F.when(decay < fast_decay, by_addition).otherwise(by_subtraction)
-
-    zero = F.lit(0.0)
-    log_first = F.log(alpha * success) - alpha * spread
-    at_one = walk(F.lit(1.0), log_first, 1.0 / alpha - spread, zero, zero)
-    return F.aggregate(F.array_repeat(zero, n_min - 1), at_one, step, finish)
+    # f(k) / f(0) is coefficients[k - 1] * success^k; slopes are the derivatives of those in alpha.
+    steps = range(n_min - 1 + n_terms)
+    coefficients = list(accumulate(((alpha + k) / (k + 1) for k in steps), mul))
+    slopes = list(map(mul, coefficients, accumulate(1 / (alpha + k) for k in steps)))
+
+    def below(terms: list) -> Column:
+        return kernels.polynomial(success, [0.0, *terms[: n_min - 1]])
+
+    def from_n_min(terms: list) -> Column:
+        return as_double(kernels.polynomial(success, terms[n_min - 1 :]))
+
+    log_zero = -spread * alpha
+    log_unit = log_zero + F.log(success) * n_min
+    mass = -F.expm1(log_zero) - F.exp(log_zero) * below(coefficients)
+    slope = F.exp(log_zero) * (spread * (1.0 + below(coefficients)) - below(slopes))
+    series = from_n_min(coefficients)
+
+    is_fast = success * F.greatest(as_double((alpha + n_min) / (n_min + 1)), F.lit(1.0)) < fast_decay
+    log_mass = F.when(is_fast, log_unit + F.log(series)).otherwise(F.log(mass))
+    return Tail(
+        log_mass,
+        F.when(is_fast, from_n_min(slopes) / series - spread).otherwise(slope / mass),
+        F.exp(log_unit - log_mass) * coefficients[n_min - 1] * -n_min / beta,
+    )
+
+
+def _long_tail(e: Column, alpha: Column, beta: Column, n_min: int) -> Tail:
+    @F.arrow_udf("log_mass double, by_log_alpha double, by_log_beta double")
+    def tail_terms(*columns: pa.Array) -> pa.Array:
+        values = (column.to_numpy(zero_copy_only=False) for column in columns)
+        terms = [pa.array(row, from_pandas=True) for row in kernels.nb_tail_terms(*values, n_min)]
+        return pa.StructArray.from_arrays(terms[:3], ["log_mass", "by_log_alpha", "by_log_beta"])
+
+    tail = tail_terms(e, alpha, beta)
+    return Tail(tail.log_mass, tail.by_log_alpha / alpha, tail.by_log_beta / beta)
 
 
 def log_truncated_nb_pmf(n: Number, e: Number, alpha: Number, beta: Number, n_min: int) -> Column:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.operators.skew import lookup, salts_for
+from signalmine.operators.skew import lookup, prefer_broadcast, salts_for
 from signalmine.scratch import materialize, materialize_and_measure
 
 
@@ -50,6 +51,15 @@ class Graph:
 
         With ``to_self``, a node also gets its own row, at weight 0, which saves joining it back.
         """
-        salts = F.sequence(F.lit(0), salts_for(F.col("degree")) - 1)
-        arcs = self.arcs if to_self else self.arcs.filter(F.col("node") != F.col("neighbour"))
-        return state.withColumn("salt", F.explode(salts)).join(arcs, ["node", "salt"]).drop("salt")
+        salted = state.select("*", self._each_salt)
+        return salted.join(self._routes[to_self], ["node", "salt"])
+
+    @cached_property
+    def _each_salt(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), salts_for(F.col("degree")) - 1)).alias("salt")
+
+    @cached_property
+    def _routes(self) -> dict[bool, DataFrame]:
+        # Unlike the state, the arcs are the same in every step, so one broadcast serves them all.
+        arcs = prefer_broadcast(self.arcs)
+        return {True: arcs, False: arcs.filter(F.col("node") != F.col("neighbour"))}

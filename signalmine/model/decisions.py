@@ -12,7 +12,7 @@ from signalmine.model.likelihood import under_each_prior
 from signalmine.operators.ordering import running_sums
 from signalmine.operators.reports import stack
 from signalmine.operators.scoring import min_support
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import lookup, spread
 from signalmine.prior import DEFAULT_PRIOR, Prior, RowPrior
 from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize
@@ -84,7 +84,7 @@ def prior_sensitivity(
     bound has to be solved for.
     """
     prior = RowPrior.from_columns()
-    scored = under_each_prior(supported, priors).select(
+    scored = under_each_prior(spread(supported, *TRIPLE), priors).select(
         *TRIPLE,
         ebgm("actual", "expected", prior).alias("ebgm"),
         (posterior_cdf(threshold, "actual", "expected", prior) <= 0.05).alias("is_flagged"),

@@ -13,9 +13,8 @@ from signalmine.functions.marginal import log_truncated_nb_pmf
 from signalmine.model import newton
 from signalmine.model.fitting import MAX_ITERATIONS, summarize_points
 from signalmine.model.likelihood import total_loglik
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import lookup, spread
 from signalmine.scratch import materialize
-from signalmine.session import shuffle_partitions
 
 PARAMETER_RANGE = (1e-6, 1000.0)
 
@@ -61,8 +60,7 @@ def fit_prior_per_group(points: DataFrame, key: str, n_min: int, min_rows: int =
             yield from (fit_batch(batch) for batch in batches if len(batch))
 
     groups = (
-        summarize_points(points, key, _RATIO_STEP)
-        .repartition(shuffle_partitions(points.sparkSession), key)
+        spread(summarize_points(points, key, _RATIO_STEP), key)
         .groupBy(key)
         .agg(
             F.sum("w").cast("long").alias("n_rows"),

@@ -74,7 +74,7 @@ def adjusted_effects(
 
 def _fit(examples: DataFrame, target: int, strength: float) -> tuple[list[float], float]:
     regression = LogisticRegression(
-        family="binomial", regParam=strength, standardization=False, maxIter=500, tol=1e-6
+        family="binomial", regParam=strength, standardization=False, maxIter=500, tol=1e-4
     )
     model = regression.fit(examples.select("features", F.col("labels")[target].alias("label")))
     intercept = np.clip(model.intercept, -_CERTAIN_LOG_ODDS, _CERTAIN_LOG_ODDS)

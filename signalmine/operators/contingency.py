@@ -6,13 +6,13 @@ Every function takes stored baskets without strata, one per report.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import literal_array
-from signalmine.functions.special import logistic
 from signalmine.operators.counts import (
     CELLS_PER_REPORT,
     drug_counts,
@@ -102,24 +102,22 @@ def two_way_baseline(baskets: DataFrame, at_least: int = Scoring.min_support) ->
     a, b, c, total = map(F.col, ("n_d1", "n_d2", "n_reac", "n_all"))
     rising = [abc, a - ab - ac + abc, b - ab - bc + abc, c - ac - bc + abc]
     falling = [ab - abc, ac - abc, bc - abc, total - a - b - c + ab + ac + bc - abc]
-    # Measure each cell from where the first of its group reaches zero: nothing is subtracted later.
-    floors = {"room": F.least(*rising) + F.least(*falling) + 2 * CONTINUITY_CORRECTION}
-    for group, cells in (("rising", rising), ("falling", falling)):
-        floors |= {f"{group}{i}": cell - F.least(*cells) for i, cell in enumerate(cells)}
 
-    def product(group: str, amount: Column) -> Column:
-        return reduce(Column.__mul__, (F.col(f"{group}{i}") + amount for i in range(4)))
+    @F.arrow_udf("double")
+    def first_fitted_cell(*cells: pa.Array) -> pa.Array:
+        up, down = np.split(np.array(cells, float) + CONTINUITY_CORRECTION, 2)
+        # Bisect for the log-odds at which the groups' two smallest cells share their sum. Each
+        # cell is then a sum of non-negative terms, and accurate even if it is nearly empty.
+        room = up.min(axis=0) + down.min(axis=0)
+        up, down, log_odds = up - up.min(axis=0), down - down.min(axis=0), np.zeros_like(room)
+        for step in _LOG_ODDS_RANGE / 2.0 ** np.arange(1, _BISECTIONS + 1):
+            taken, left = room / (1 + np.exp([-log_odds, log_odds]))
+            log_odds += step * np.sign((down + left).prod(axis=0) - (up + taken).prod(axis=0))
+        return pa.array(up[0] + room / (1 + np.exp(-log_odds)))
 
-    def bisect(log_odds: Column, step: Column) -> Column:
-        taken, left = (F.col("room") * logistic(side) for side in (log_odds, -log_odds))
-        return log_odds + step * F.signum(product("falling", left) - product("rising", taken))
-
-    steps = literal_array([_LOG_ODDS_RANGE / 2**i for i in range(1, _BISECTIONS + 1)])
-    fitted = F.col("rising0") + F.col("room") * logistic(F.aggregate(steps, F.lit(0.0), bisect))
     return (
         triple_margins(baskets, at_least)
-        .withColumns(floors)
-        .select(*TRIPLE, abc, fitted.alias("fitted"))
+        .select(*TRIPLE, abc, first_fitted_cell(*rising, *falling).alias("fitted"))
         .withColumn("excess_ratio", (abc + CONTINUITY_CORRECTION) / F.col("fitted"))
     )
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmine.session import shuffle_partitions
+
 HOT_KEYS = 4096
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 2048
@@ -34,7 +36,7 @@ def lookup(
     them.
     """
     keys = list(keys)
-    if _is_broadcast_by_spark(table):
+    if _fits_broadcast(table):
         return rows.join(table, keys, how)
 
     loads = rows.groupBy(*keys).count() if load is None else table.withColumn("count", load)
@@ -58,6 +60,19 @@ def lookup(
     return joined.drop("_salt")
 
 
-def _is_broadcast_by_spark(table: DataFrame) -> bool:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows between all tasks, ahead of work that is far greater than their size suggests.
+
+    The number of tasks is explicit, or adaptive execution would merge them again.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def prefer_broadcast(table: DataFrame) -> DataFrame:
+    """Make a stored table the broadcast side of its joins, if it is under the session's threshold."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import choose, sorted_set
-from signalmine.session import shuffle_partitions
+from signalmine.operators.skew import spread
 
 # A row that would expand into more rows than this is shared between tasks.
 ROWS_PER_SHARE = 50_000
@@ -51,10 +51,8 @@ def explode_subsets(df: DataFrame, items: str, k: int, number: str | None = None
         df.filter(size >= k)
         .withColumn("_shares", count_shares(size, k))
         .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-        # A fixed number, because adaptive coalescing cannot see the expansion coming.
-        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_share")
     )
-    subsets, positions = explode_positions(shares, size, k)
+    subsets, positions = explode_positions(spread(shares, *df.columns, "_share"), size, k)
     added = [F.col(items)[at].alias(name) for at, name in zip(positions, drug_columns(k))]
     if number:
         later = sum(choose(size - 1 - at, k - level) for level, at in enumerate(positions))

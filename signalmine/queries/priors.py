@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import astuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.functions.marginal import log_nb_pmf, nb_gradient, nb_tail
@@ -24,29 +24,26 @@ def truncated_count_probabilities(
     spark: SparkSession, data_dir: str, prior: Prior = TEXTBOOK_PRIOR
 ) -> DataFrame:
     """Per triple and component: the mass of supported counts, and its own count's share of it."""
-    log_tail = nb_tail("expected", "alpha", "beta", Scoring.min_support).log_mass
-    log_share = log_nb_pmf("actual", "expected", "alpha", "beta") - F.col("log_tail")
-    return (
-        _per_component(inputs.supported_totals(spark, data_dir), prior)
-        .withColumn("log_tail", log_tail)
-        .select(
-            *TRIPLE,
-            "component",
-            F.exp("log_tail").alias("tail_mass"),
-            F.least(log_share, F.lit(0.0)).alias("log_truncated"),
-        )
-    )
+
+    def values(alpha: float, beta: float) -> list[Column]:
+        log_tail = nb_tail("expected", alpha, beta, Scoring.min_support).log_mass
+        log_share = F.least(log_nb_pmf("actual", "expected", alpha, beta) - log_tail, F.lit(0.0))
+        return [F.exp(log_tail).alias("tail_mass"), log_share.alias("log_truncated")]
+
+    both = [F.struct(*values(*pair)) for pair in components(prior)]
+    return _per_component(inputs.supported_totals(spark, data_dir), both)
 
 
 def count_probability_gradients(
     spark: SparkSession, data_dir: str, prior: Prior = TEXTBOOK_PRIOR
 ) -> DataFrame:
     """Per triple and component: how its count's and its tail's probability move with the prior."""
-    gradient = nb_gradient("actual", "expected", "alpha", "beta", Scoring.min_support)
-    rows = _per_component(inputs.supported_totals(spark, data_dir), prior)
-    keys = [*TRIPLE, "component"]
-    slopes = rows.select(*keys, F.inline(F.array(gradient)))
-    return slopes.select(*keys, *map(flush_to_zero, slopes.columns[len(keys) :]))
+    both = [
+        nb_gradient("actual", "expected", *pair, Scoring.min_support) for pair in components(prior)
+    ]
+    slopes = _per_component(inputs.supported_totals(spark, data_dir), both)
+    names = slopes.drop(*TRIPLE, "component").columns
+    return slopes.withColumns({name: flush_to_zero(name) for name in names})
 
 
 def prior_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +122,8 @@ def _mixtures(spark: SparkSession, data_dir: str) -> dict[int, Prior]:
     return likelihood.true_mixtures(likelihood.valid_priors(inputs.priors(spark, data_dir)))
 
 
-def _per_component(rows: DataFrame, prior: Prior) -> DataFrame:
-    both = (
-        F.struct(F.lit(j).alias("component"), F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"))
-        for j, (alpha, beta) in enumerate(components(prior), 1)
-    )
-    return rows.select("*", F.inline(F.array(*both)))
+def _per_component(totals: DataFrame, structs: list[Column]) -> DataFrame:
+    """Two rows per triple, with the fields of one struct each."""
+    wide = totals.select(*TRIPLE, *(struct.alias(f"of{j}") for j, struct in enumerate(structs, 1)))
+    rows = wide.select(*TRIPLE, F.posexplode(F.array("of1", "of2")))
+    return rows.select(*TRIPLE, (F.col("pos") + 1).alias("component"), "col.*")
