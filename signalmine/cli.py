@@ -113,7 +113,7 @@ OPTIONS = {
     "--max-age": dict(type=int, default=Cohort.max_age, help="highest plausible age"),
     "--report": dict(choices=["first", "latest"], default="first", help="stands for its case"),
     "--strata": dict(choices=STRATA, default="exact", help="by age and day, or decade and year"),
-    "--min-support": dict(type=int, default=Scoring.min_support, help="reports that a triple needs"),
+    "--min-support": dict(type=int, default=Scoring.min_support, help="reports a triple needs"),
     "--threshold": dict(type=float, default=Scoring.threshold, help="EB05 that a signal needs"),
     "--posterior": dict(choices=["rate", "scale"], default="rate", help="reading of the bound"),
     "--cap": dict(type=float, help="drop triples whose bound is above this"),

@@ -67,3 +67,8 @@ def expand_tallies(tallies: Column) -> Column:
 def sorted_set(value: Column | str) -> Column:
     """Aggregate: the group's distinct non-null values, ascending."""
     return F.sort_array(F.collect_set(value))
+
+
+def each_of(n: Column | int) -> Column:
+    """Generator: one row for each of 0, ..., ``n - 1``, where ``n`` is at least 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -105,7 +105,7 @@ def mixture_cdf(x: np.ndarray, mixture: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def mixture_quantile(level: float, mixture: np.ndarray) -> np.ndarray:
-    """Invert :func:`mixture_cdf` by Newton steps on ln x, bisecting where one leaves its bracket."""
+    """Invert :func:`mixture_cdf` by Newton steps on ln x, safeguarded by bisection."""
     weight, shapes, rates = mixture[0], mixture[1::2], mixture[2::2]
     # P(X <= x) <= x^a / Gamma(a + 1) bounds each component's quantile from below, and Cantelli's
     # inequality from both sides; the mixture's quantile lies between those of its components.

@@ -79,7 +79,8 @@ def nb_tail(e: Number, alpha: Number, beta: Number, n_min: int) -> Tail:
     slope = F.exp(log_zero) * (spread * (1.0 + below(coefficients)) - below(slopes))
     series = from_n_min(coefficients)
 
-    is_fast = success * F.greatest(as_double((alpha + n_min) / (n_min + 1)), F.lit(1.0)) < fast_decay
+    decay = success * F.greatest(as_double((alpha + n_min) / (n_min + 1)), F.lit(1.0))
+    is_fast = decay < fast_decay
     log_mass = F.when(is_fast, log_unit + F.log(series)).otherwise(F.log(mass))
     return Tail(
         log_mass,

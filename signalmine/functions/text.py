@@ -33,7 +33,7 @@ def lenient_long(field: Column) -> Column:
 
 
 def clean_name(name: Column | str) -> Column:
-    """Upper case, single spaces, and no space or full stop at either end; null if nothing is left."""
+    """Upper case, single spaces, no space or full stop at either end; null if nothing is left."""
     single_spaced = F.regexp_replace(F.upper(name), " {2,}", " ")
     return F.nullif(F.btrim(single_spaced, F.lit(" .")), F.lit(""))
 

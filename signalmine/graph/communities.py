@@ -128,7 +128,7 @@ def _ties(graph: Graph, members: DataFrame) -> DataFrame:
 
 
 def _move_nodes(graph: Graph, members: DataFrame, sweep: int) -> DataFrame:
-    """Move half of the nodes to their best community; were all to move, pairs would swap forever."""
+    """Move half of the nodes to their best community; if all moved, pairs would swap forever."""
     sums = members.groupBy("parent").agg(F.sum("strength").alias("sum"), F.count("*").alias("size"))
     staying = members.select("node", "parent", F.lit(0.0).alias("weight"))
     may_move = F.pmod(F.hash("node", F.lit(sweep // 2)), 2) == sweep % 2

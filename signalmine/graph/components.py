@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.operators.skew import lookup
-from signalmine.scratch import materialize, materialize_and_measure
+from signalmine.scratch import materialize, materialize_and_count
 
 # A task merges this many Arrow batches of links at a time: a million links by default.
 _BATCHES_PER_MERGE = 100
@@ -35,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         between = links.filter(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        links, measured = materialize_and_measure(between.distinct(), "links", rows=F.count("*"))
-        if not measured["rows"]:
+        links, n_links = materialize_and_count(between.distinct(), "links")
+        if not n_links:
             break
 
     members = final_parents(levels)

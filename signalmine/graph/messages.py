@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import each_of
 from signalmine.operators.skew import lookup, prefer_broadcast, salts_for
 from signalmine.scratch import materialize, materialize_and_measure
 
@@ -56,7 +57,7 @@ class Graph:
 
     @cached_property
     def _each_salt(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), salts_for(F.col("degree")) - 1)).alias("salt")
+        return each_of(salts_for(F.col("degree"))).alias("salt")
 
     @cached_property
     def _routes(self) -> dict[bool, DataFrame]:

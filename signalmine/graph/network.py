@@ -23,7 +23,7 @@ def graph_edges(signals: DataFrame) -> DataFrame:
 
 
 def graph_nodes(signals: DataFrame) -> DataFrame:
-    """(node_id, label, degree, strength, n_signals), numbered by first appearance in the ranking."""
+    """(node_id, label, degree, strength, n_signals), numbered as the ranking first names them."""
     pairs = signals.groupBy("d1", "d2").agg(
         F.max("eb05").alias("weight"), F.max("ebgm").alias("ebgm"), F.count("*").alias("n_signals")
     )

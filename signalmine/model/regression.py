@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.operators.counts import reaction_counts
-from signalmine.scratch import materialize, materialize_and_measure
+from signalmine.scratch import materialize, materialize_and_count
 from signalmine.session import local_table, run_together
 
 # A model is one coefficient per drug, and is sent to every task.
@@ -45,14 +45,13 @@ def adjusted_effects(
             F.array(*map(F.count_if, has_target)).cast("array<long>").alias("n_both"),
         )
     )
-    features, measured = materialize_and_measure(
-        per_drug.filter(F.col("n_drug") >= min_reports), "features", rows=F.count("*")
-    )
-    if measured["rows"] > MAX_FEATURES:
+    features = per_drug.filter(F.col("n_drug") >= min_reports)
+    features, n_features = materialize_and_count(features, "features")
+    if n_features > MAX_FEATURES:
         raise ValueError(f"over {MAX_FEATURES} drugs qualify as features; raise min_reports")
 
     rows = []
-    if targets and measured["rows"]:
+    if targets and n_features:
         encoder = CountVectorizer(
             inputCol="drug_names", outputCol="features", minDF=min_reports, vocabSize=MAX_FEATURES
         ).fit(baskets)
@@ -60,8 +59,8 @@ def adjusted_effects(
         examples = materialize(encoder.transform(baskets).select("features", labels), "examples")
         # Spark minimises the mean loss, so the penalty is scaled down to match.
         strength = penalty / examples.count()
-        fits = run_together(spark, *(partial(_fit, examples, i, strength) for i in range(len(targets))))
-        drugs = encoder.vocabulary
+        jobs = (partial(_fit, examples, target, strength) for target in range(len(targets)))
+        fits, drugs = run_together(spark, *jobs), encoder.vocabulary
         for target, (reac, (coefficients, intercept)) in enumerate(zip(targets, fits)):
             rows += [(target, reac, *pair, intercept) for pair in zip(drugs, coefficients)]
 

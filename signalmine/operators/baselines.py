@@ -13,11 +13,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import each_of
 from signalmine.operators.counts import CELLS_PER_REPORT, count_totals, stratum_key
 from signalmine.operators.scoring import min_support
 from signalmine.operators.skew import lookup
 from signalmine.schemas import TOTALS, TRIPLE
-from signalmine.scratch import materialize, materialize_and_measure
+from signalmine.scratch import materialize, materialize_and_count
 from signalmine.session import shuffle_partitions
 from signalmine.settings import Scoring
 
@@ -43,18 +44,16 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
         known = vocabulary.filter(F.col("is_drug") == (item != "reac")).drop("is_drug")
         known = known.toDF(item, f"n_{item}", f"{item}_id")
         triples = lookup(triples, known, [item], load=F.col(f"n_{item}") * CELLS_PER_REPORT)
-    triples, n_triples = materialize_and_measure(triples, "triples", rows=F.count("*"))
+    triples, n_triples = materialize_and_count(triples, "triples")
 
-    counts = lookup(items, vocabulary, ["is_drug", "item"], load=F.col("count"))
+    known = lookup(items, vocabulary, ["is_drug", "item"], load=F.col("count"))
     sizes = keyed.groupBy("stratum").agg(F.count("*").alias("size"))
-    marginals = lookup(counts.groupBy("stratum", "id").count(), sizes, ["stratum"], load=F.col("size"))
+    counts = lookup(known.groupBy("stratum", "id").count(), sizes, ["stratum"], load=F.col("size"))
     # The product of three factors is a * b * r / N^2.
     factor = (F.col("count") / F.pow("size", 2 / 3)).alias("factor")
-    marginals, n_marginals = materialize_and_measure(
-        marginals.select("stratum", "id", factor), "marginals", rows=F.count("*")
-    )
+    factors, n_factors = materialize_and_count(counts.select("stratum", "id", factor), "factors")
 
-    sums = _sum_over_strata(triples.select(*_IDS), n_triples["rows"], marginals, n_marginals["rows"])
+    sums = _sum_over_strata(triples.select(*_IDS), n_triples, factors, n_factors)
     crude = F.col("n_d1").cast("double") * F.col("n_d2") * F.col("n_reac")
     return triples.join(sums, _IDS).select(
         *TOTALS.columns,
@@ -103,12 +102,10 @@ def _sum_over_strata(
         return chunk.loc[present, _IDS].assign(sum=sums)[sums > 0]
 
     def tiles(rows: DataFrame, chunk: Column, block: Column) -> GroupedData:
-        tile = (F.col("chunk").cast("long") * n_blocks + F.col("block")).alias("tile")
-        placed = rows.select("*", chunk.alias("chunk"), block.alias("block"))
-        return placed.select(*rows.columns, tile).repartition(n_tasks, "tile").groupBy("tile")
-
-    def each_of(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        placed = rows.select("*", chunk.alias("chunk"), block.alias("block")).select(
+            *rows.columns, (F.col("chunk") * n_blocks + F.col("block")).alias("tile")
+        )
+        return placed.repartitionById(n_tasks, "tile").groupBy("tile")
 
     chunks = tiles(triples, F.pmod(F.hash(*_IDS), n_chunks), each_of(n_blocks))
     blocks = tiles(marginals, each_of(n_chunks), F.pmod(F.hash("stratum"), n_blocks))

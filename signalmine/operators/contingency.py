@@ -83,8 +83,8 @@ def interaction_excess(baskets: DataFrame, at_least: int = Scoring.min_support)
     """A reaction's share under both drugs, and its ratio to the larger share under one alone."""
     n_triple, n_both = F.col("n_triple"), F.col("n_both")
     alone = {
-        f"risk_{drug}": F.try_divide(F.col(f"n_{drug}_reac") - n_triple, F.col(f"n_{drug}") - n_both)
-        for drug in ("d1", "d2")
+        f"risk_{d}": F.try_divide(F.col(f"n_{d}_reac") - n_triple, F.col(f"n_{d}") - n_both)
+        for d in ("d1", "d2")
     }
     risks = triple_margins(baskets, at_least).withColumns({"risk_both": n_triple / n_both, **alone})
     excess = F.try_divide("risk_both", F.greatest(*alone)).alias("excess_ratio")

@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import choose
+from signalmine.functions.arrays import choose, each_of
 from signalmine.operators.reports import baskets_from_rows, strata_of
 from signalmine.operators.skew import lookup
 from signalmine.operators.subsets import (
@@ -23,7 +23,7 @@ from signalmine.operators.subsets import (
     explode_positions,
     explode_subsets,
 )
-from signalmine.scratch import materialize, materialize_and_measure
+from signalmine.scratch import materialize, materialize_and_count
 from signalmine.session import run_together
 
 # A typical number of cells per report; it only steers how finely hot keys are salted.
@@ -55,7 +55,8 @@ def reaction_counts(baskets: DataFrame) -> DataFrame:
 
 def drug_reaction_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum, drug and reaction."""
-    rows = baskets.withColumn("drug", F.explode("drug_names")).withColumn("reac", F.explode("codes"))
+    rows = baskets.withColumn("drug", F.explode("drug_names"))
+    rows = rows.withColumn("reac", F.explode("codes"))
     return _count(rows, [*strata_of(baskets), "drug", "reac"])
 
 
@@ -177,7 +178,7 @@ def _combinations(
     kind, n_reports, entry = F.col("kind"), F.col("n_reports"), F.struct("item", "n_reports")
     shares = (
         _with_marginal(expanding, marginals)
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        .withColumn("_share", each_of(F.col("_shares")))
         .groupBy("isr", "_stratum", *keep, "_shares", "_share")
         .agg(
             F.max(F.when(kind == _REPORT, n_reports)).alias("total_count"),
@@ -213,10 +214,8 @@ def _supported_fingerprints(baskets: DataFrame, n_drugs: int, min_support: int)
         F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
     )
     frequent = _count(hashes, ["fingerprint"]).filter(F.col("n_reports") >= min_support)
-    supported, measured = materialize_and_measure(
-        frequent.select("fingerprint"), "fingerprints", rows=F.count("*")
-    )
-    return supported if measured["rows"] <= MAX_BROADCAST_FINGERPRINTS else None
+    supported, n_supported = materialize_and_count(frequent.select("fingerprint"), "fingerprints")
+    return supported if n_supported <= MAX_BROADCAST_FINGERPRINTS else None
 
 
 def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def link_cases(demographics: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
         shared = groups.filter(F.col("first_case") < F.col("last_case"))
-        links.append(lookup(rows, shared, key, load=F.col("n_rows")).select("case_id", "first_case"))
+        sharing = lookup(rows, shared, key, load=F.col("n_rows"))
+        links.append(sharing.select("case_id", "first_case"))
     patients = connected_components(materialize(stack(*links).distinct(), "case-links"))
     return (
         cases.select("case_id")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import each_of
 from signalmine.session import shuffle_partitions
 
 HOT_KEYS = 4096
@@ -53,9 +54,7 @@ def lookup(
     salted_rows = rows.join(hot, keys, "left").withColumn(
         "_salt", F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0)
     )
-    salted_table = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salted_table = table.join(hot, keys, "left").withColumn("_salt", each_of(salts))
     joined = salted_rows.drop("_salts").join(salted_table.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
@@ -69,7 +68,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def prefer_broadcast(table: DataFrame) -> DataFrame:
-    """Make a stored table the broadcast side of its joins, if it is under the session's threshold."""
+    """Make a stored table the broadcast side of joins, if it is under the session's threshold."""
     return F.broadcast(table) if _fits_broadcast(table) else table
 
 

@@ -52,7 +52,9 @@ def signal_emergence(baskets: DataFrame, scoring: Scoring = Scoring()) -> DataFr
     )
 
 
-def signal_case_listing(signals: DataFrame, baskets: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+def signal_case_listing(
+    signals: DataFrame, baskets: DataFrame, cohort_rows: DataFrame
+) -> DataFrame:
     """(d1, d2, reac, isr, eb05, other_drugs, died): every report behind each stored signal.
 
     ``cohort_rows`` are the demographics rows that passed the cohort filter.

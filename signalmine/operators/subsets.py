@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import choose, sorted_set
+from signalmine.functions.arrays import choose, each_of, sorted_set
 from signalmine.operators.skew import spread
 
 # A row that would expand into more rows than this is shared between tasks.
@@ -31,8 +31,8 @@ def explode_positions(df: DataFrame, size: Column, k: int) -> tuple[DataFrame, l
     """
     positions: list[Column] = []
     for level in range(k):
-        last = size - (k - level)
-        span = F.sequence(positions[-1] + 1, last) if level else F.sequence("_share", last, "_shares")
+        first, stride = (positions[-1] + 1, F.lit(1)) if level else ("_share", "_shares")
+        span = F.sequence(first, size - (k - level), stride)
         df = df.withColumn(f"_position{level}", F.explode(span))
         positions.append(F.col(f"_position{level}"))
     return df, positions
@@ -50,7 +50,7 @@ def explode_subsets(df: DataFrame, items: str, k: int, number: str | None = None
     shares = (
         df.filter(size >= k)
         .withColumn("_shares", count_shares(size, k))
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        .withColumn("_share", each_of(F.col("_shares")))
     )
     subsets, positions = explode_positions(spread(shares, *df.columns, "_share"), size, k)
     added = [F.col(items)[at].alias(name) for at, name in zip(positions, drug_columns(k))]

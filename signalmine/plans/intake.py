@@ -58,7 +58,9 @@ def merge_delivery(stored: ReportTables, delivery: Delivery, output: str) -> Rep
     return ReportTables(*run_together(spark, *stages))
 
 
-def summarize_merge(stored: ReportTables, delivered: ReportTables, merged: ReportTables) -> DataFrame:
+def summarize_merge(
+    stored: ReportTables, delivered: ReportTables, merged: ReportTables
+) -> DataFrame:
     """Per report: whether it was inserted, replaced or kept, its row counts, and its drugs."""
     rows = stack(
         *(table.select("isr", F.lit("stored").alias("source")) for table in stored),

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmine.schemas import Layout
-from signalmine.sources.filesystem import exists, is_finished, read_text, write_text
+from signalmine.sources.filesystem import exists, is_finished, pin_inputs
 from signalmine.sources.stages import read_stage, write_stage
 
 
@@ -44,22 +43,10 @@ class RunFolder:
     def stage(self, layout: Layout, build: Callable[..., DataFrame], *inputs: object) -> DataFrame:
         """The stored result of ``build(*inputs)``, which is called only if it is not there yet.
 
-        Tables among ``inputs`` are known by the names of their files, and settings by their value.
-        A stage that was finished from other inputs is an error, never a silently stale result.
+        A stage that was finished from other files or settings is an error, not a stale result.
         """
-        folder, recipe = self.locate(layout), "\n".join(map(_describe, inputs))
+        folder = self.locate(layout)
         if not is_finished(self.spark, folder):
             write_stage(build(*inputs), folder, layout)
-        record = f"{folder}/_inputs"
-        if not exists(self.spark, record):
-            write_text(self.spark, record, recipe)
-        elif read_text(self.spark, record) != recipe:
-            raise ValueError(f"{folder} was made from other inputs or settings; use a new folder")
+        pin_inputs(self.spark, folder, *inputs)
         return read_stage(self.spark, folder, layout)
-
-
-def _describe(value: object) -> str:
-    if not isinstance(value, DataFrame):
-        return repr(value)
-    files = sorted(value.inputFiles())
-    return f"{len(files)} files, {hashlib.sha256(' '.join(files).encode()).hexdigest()}"

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmine import schemas
-from signalmine.graph.network import drop_combination_products, graph_edges, graph_nodes, index_edges
+from signalmine.graph import network
 from signalmine.model.fitting import fit_best
 from signalmine.operators import counts, reports
 from signalmine.operators.cohort import select_reports
@@ -155,7 +155,7 @@ def store_squashed(
 
 
 def store_fit(squashed: DataFrame, run: RunFolder, starts: Sequence[Prior]) -> DataFrame:
-    """Store the best prior from ``starts`` with its log-likelihood; no row if there are no points."""
+    """Store the best prior from ``starts`` with its log-likelihood; no row without points."""
 
     def build(squashed: DataFrame, starts: Sequence[Prior]) -> DataFrame:
         fit = fit_best(fit_points(squashed), starts)
@@ -182,6 +182,6 @@ def store_signals(totals: DataFrame, run: RunFolder, scoring: Scoring = Scoring(
 
 def export_graph(spark: SparkSession, signals_folder: str, document: str) -> None:
     """Write the network of stored signals, less combination products, as one GEXF document."""
-    signals = drop_combination_products(read_stage(spark, signals_folder, schemas.SIGNALS))
-    nodes = graph_nodes(signals)
-    write_gexf(nodes, index_edges(graph_edges(signals), nodes), document)
+    signals = network.drop_combination_products(read_stage(spark, signals_folder, schemas.SIGNALS))
+    nodes = network.graph_nodes(signals)
+    write_gexf(nodes, network.index_edges(network.graph_edges(signals), nodes), document)

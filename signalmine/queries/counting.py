@@ -18,8 +18,9 @@ COUNT_KINDS = ("stratum", "drug", "reaction", "drug_reaction", "triple")
 
 
 def stratified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stored count tables as one, told apart by ``kind``; the row tables are stored too."""
-    stored = stages.store_rows_and_counts(read_report_tables(spark, data_dir), inputs.new_run(spark))
+    """The five stored count tables as one, told apart by ``kind``; the rows are stored too."""
+    tables = read_report_tables(spark, data_dir)
+    stored = stages.store_rows_and_counts(tables, inputs.new_run(spark))
     labelled = (
         counts.withColumn("kind", F.lit(kind)).withColumnRenamed("drug", "d1")
         for kind, counts in zip(COUNT_KINDS, stored)

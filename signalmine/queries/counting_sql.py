@@ -51,11 +51,11 @@ _MARGIN_STEPS = f"""
     margins AS (
         SELECT *, (SELECT count(DISTINCT isr) FROM reports) AS total
         FROM (SELECT d1, d2, reac, count(*) AS abc FROM sets GROUP BY ALL HAVING abc >= 3)
-        JOIN per_pair USING (d1, d2)
-        JOIN per_single AS s1(d1, reac, ac) USING (d1, reac)
-        JOIN per_single AS s2(d2, reac, bc) USING (d2, reac)
-        JOIN per_drug AS m1(d1, a) USING (d1) JOIN per_drug AS m2(d2, b) USING (d2)
-        JOIN per_reac AS m3(reac, c) USING (reac))"""
+        LEFT JOIN per_pair USING (d1, d2)
+        LEFT JOIN per_single AS s1(d1, reac, ac) USING (d1, reac)
+        LEFT JOIN per_single AS s2(d2, reac, bc) USING (d2, reac)
+        LEFT JOIN per_drug AS m1(d1, a) USING (d1) LEFT JOIN per_drug AS m2(d2, b) USING (d2)
+        LEFT JOIN per_reac AS m3(reac, c) USING (reac))"""
 
 DISPROPORTIONALITY = statement(
     _MARGIN_STEPS,
@@ -83,8 +83,8 @@ TWO_WAY_BASELINE = statement(
     _MARGIN_STEPS,
     """corrected AS (
         SELECT d1, d2, reac, abc,
-            [x + 0.5::DOUBLE FOR x IN [abc, a - ab - ac + abc, b - ab - bc + abc, c - ac - bc + abc]]
-                AS odd,
+            [x + 0.5::DOUBLE FOR x IN
+                [abc, a - ab - ac + abc, b - ab - bc + abc, c - ac - bc + abc]] AS odd,
             [x + 0.5::DOUBLE FOR x IN
                 [ab - abc, ac - abc, bc - abc, total - a - b - c + ab + ac + bc - abc]] AS even
         FROM margins),
@@ -124,7 +124,9 @@ FREQUENT_TRIPLES = statement(
         SELECT a.name AS d1, b.name AS d2, reac, count(*) AS estimate
         FROM named a JOIN named b USING (isr) JOIN coded USING (isr)
         WHERE a.name < b.name GROUP BY ALL)""",
-    "SELECT *, (sum(estimate) OVER ())::BIGINT AS total FROM counts QUALIFY estimate * 5000 >= total",
+    """
+    SELECT *, (sum(estimate) OVER ())::BIGINT AS total
+    FROM counts QUALIFY estimate * 5000 >= total""",
 )
 
 # The true values of what the analysis only estimates.

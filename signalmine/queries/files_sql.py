@@ -74,7 +74,8 @@ MERGED_REPORTS = statement(
         UNION ALL SELECT 'demographics', true, isr, NULL FROM delivered_demographics
         UNION ALL SELECT 'drugs', true, isr, name FROM delivered_drugs
         UNION ALL SELECT 'reactions', true, isr, NULL FROM delivered_reactions),
-    judged AS (SELECT *, is_new = max(is_new) OVER (PARTITION BY t, isr) AS stays FROM every_row)""",
+    judged AS (
+        SELECT *, is_new = max(is_new) OVER (PARTITION BY t, isr) AS stays FROM every_row)""",
     """
     SELECT isr,
         CASE WHEN min(is_new) THEN 'inserted' WHEN max(is_new) THEN 'replaced' ELSE 'kept' END

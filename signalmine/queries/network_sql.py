@@ -41,7 +41,8 @@ TRIANGLES = statement(
     SELECT ab.d1 AS drug_a, ab.d2 AS drug_b, bc.d2 AS drug_c,
         least(ab.weight, bc.weight, ac.weight) AS min_weight,
         len(list_intersect(list_intersect(ab.reacs, bc.reacs), ac.reacs)) AS n_shared
-    FROM edges ab JOIN edges bc ON bc.d1 = ab.d2 JOIN edges ac ON ac.d1 = ab.d1 AND ac.d2 = bc.d2""",
+    FROM edges ab JOIN edges bc ON bc.d1 = ab.d2
+    JOIN edges ac ON ac.d1 = ab.d1 AND ac.d2 = bc.d2""",
 )
 
 COMPONENTS = statement(

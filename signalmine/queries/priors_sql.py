@@ -80,7 +80,8 @@ PRIOR_LOG_LIKELIHOODS = statement(
             {log_truncated("n", "e", "alpha2", "beta2", "n_min")} AS t2
         FROM (SELECT *, min(n) OVER () AS n_min FROM points), candidates),
     sums AS (
-        SELECT prior_id, sum(w * {log_mixture("p", "t1", "t2")}) AS loglik FROM terms GROUP BY ALL)""",
+        SELECT prior_id, sum(w * {log_mixture("p", "t1", "t2")}) AS loglik
+        FROM terms GROUP BY ALL)""",
     f"""
     SELECT prior_id, coalesce({IS_VALID_PRIOR}, false) AS is_valid, loglik
     FROM priors LEFT JOIN sums USING (prior_id)""",

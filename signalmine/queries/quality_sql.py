@@ -11,11 +11,11 @@ def _absent_from(table: str) -> str:
 
 
 def _audit(table: str) -> str:
-    orphans = ", ".join(f"count(*) FILTER ({_absent_from(name)}) AS n_no_{name}" for name in _TABLES)
+    orphans = (f"count(*) FILTER ({_absent_from(name)}) AS n_no_{name}" for name in _TABLES)
     return f"""
     SELECT '{table}' AS table_name, file_quarter, count(*) AS n_rows,
-        count(*) - count(isr) AS n_null_isr, count(*) - count(DISTINCT whole) AS n_repeats, {orphans},
-        count(*) FILTER (began < file_quarter) AS n_split
+        count(*) - count(isr) AS n_null_isr, count(*) - count(DISTINCT whole) AS n_repeats,
+        {", ".join(orphans)}, count(*) FILTER (began < file_quarter) AS n_split
     FROM (SELECT isr, file_quarter, t AS whole FROM {table} t) LEFT JOIN beginnings USING (isr)
     GROUP BY file_quarter"""
 

@@ -35,7 +35,8 @@ REPORT_BASKETS = statement(
     """
     SELECT reports.*, coalesce(d.bag, []) AS drug_names, coalesce(r.bag, []) AS codes FROM reports
     LEFT JOIN (SELECT isr, list(name ORDER BY name) AS bag FROM named GROUP BY isr) d USING (isr)
-    LEFT JOIN (SELECT isr, list(reac ORDER BY reac) AS bag FROM coded GROUP BY isr) r USING (isr)""",
+    LEFT JOIN (SELECT isr, list(reac ORDER BY reac) AS bag FROM coded GROUP BY isr) r USING (isr)
+    """,
 )
 
 DRUG_REACTION_ROWS = statement(
@@ -56,8 +57,8 @@ DRUG_PAIR_REACTION_ROWS = statement(
 THREE_DRUG_COMBINATIONS = statement(
     "named AS (SELECT DISTINCT isr, name FROM drugs)",
     """
-    SELECT isr, row_number() OVER (PARTITION BY isr ORDER BY a.name, b.name, c.name) - 1 AS subset_no,
-        a.name AS d1, b.name AS d2, c.name AS d3
+    SELECT isr, row_number() OVER (PARTITION BY isr ORDER BY a.name, b.name, c.name) - 1
+        AS subset_no, a.name AS d1, b.name AS d2, c.name AS d3
     FROM named a JOIN named b USING (isr) JOIN named c USING (isr)
     WHERE a.name < b.name AND b.name < c.name""",
 )

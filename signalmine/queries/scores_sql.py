@@ -76,8 +76,8 @@ POSTERIOR_CURVES = statement(
 THRESHOLD_SWEEP = statement(
     scoring_steps("registry_triples", min_support=1),
     """grid AS (
-        FROM (SELECT unnest([1, 2, 3, 5, 10]) AS min_support), (SELECT unnest([1, 2, 5]) AS threshold))
-    """,
+        FROM (SELECT unnest([1, 2, 3, 5, 10]) AS min_support),
+            (SELECT unnest([1, 2, 5]) AS threshold))""",
     """
     SELECT min_support, threshold, count(actual) AS n_triples,
         count(*) FILTER (eb05 >= threshold) AS n_signals,

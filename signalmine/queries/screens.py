@@ -29,7 +29,7 @@ from signalmine.sources.tables import in_last_quarter, read_report_tables
 
 
 def detect_signals(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
-    """Drug pairs reported with a reaction more often than chance predicts, written in rank order."""
+    """Drug pairs reported with a reaction more often than by chance, written in rank order."""
     signals = screen.detect_signals(*read_report_tables(spark, data_dir), scoring=scoring)
     return store_stage(rank_signals(signals), new_folder(spark, "signals"), SIGNALS)
 

@@ -7,7 +7,9 @@ little in common with the Spark code that they check.
 from __future__ import annotations
 
 TEXTBOOK = ((0.2, 0.1), (2.0, 4.0))
-IN_COHORT = "age_code = 'YR' AND gender IN ('M', 'F') AND age BETWEEN 1 AND 100 AND fda_dt >= '2008'"
+IN_COHORT = (
+    "age_code = 'YR' AND gender IN ('M', 'F') AND age BETWEEN 1 AND 100 AND fda_dt >= '2008'"
+)
 IS_VALID_PRIOR = "alpha1 > 0 AND beta1 > 0 AND alpha2 > 0 AND beta2 > 0 AND p BETWEEN 0 AND 1"
 STRATUM = "gender, age_bucket, time_bucket"
 
@@ -168,4 +170,5 @@ SQUASHING_STEPS = f"""
     squashed AS (
         SELECT actual, bin, sum(expected) AS expected, count(*) AS weight FROM binned GROUP BY ALL),
     points AS (
-        SELECT actual AS n, bin, expected / weight AS e, weight AS w FROM squashed WHERE bin >= 1)"""
+        SELECT actual AS n, bin, expected / weight AS e, weight AS w
+        FROM squashed WHERE bin >= 1)"""

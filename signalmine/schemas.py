@@ -66,7 +66,9 @@ BASKETS = Layout(
 DRUG_REACTION_ROWS = Layout(
     "drug_reaction_rows", f"drug string, reac string, isr bigint, {STRATUM_DDL}"
 )
-DRUG_PAIR_REACTION_ROWS = Layout("drug_pair_reaction_rows", f"{TRIPLE_DDL}, isr bigint, {STRATUM_DDL}")
+DRUG_PAIR_REACTION_ROWS = Layout(
+    "drug_pair_reaction_rows", f"{TRIPLE_DDL}, isr bigint, {STRATUM_DDL}"
+)
 STRATUM_COUNTS = Layout("stratum_counts", f"{STRATUM_DDL}, n_reports bigint")
 DRUG_COUNTS = Layout("drug_counts", f"{STRATUM_DDL}, drug string, n_reports bigint")
 REACTION_COUNTS = Layout("reaction_counts", f"{STRATUM_DDL}, reac string, n_reports bigint")

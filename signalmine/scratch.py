@@ -14,6 +14,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +51,9 @@ def materialize_and_measure(
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return materialize(observed, label), observation.get
+
+
+def materialize_and_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows in the same pass."""
+    stored, measured = materialize_and_measure(df, label, rows=F.count("*"))
+    return stored, measured["rows"]

@@ -38,7 +38,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; without ``master``, spark-submit's is used."""
+    """A session with the recommended settings; without ``master``, spark-submit's is used."""
     builder = SparkSession.builder.appName("signalmine").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -87,7 +87,7 @@ def is_quarterly_file() -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_class`` to the lines of quarterly files: the first of LINE_CLASSES that applies."""
+    """Add ``line_class`` to quarterly files' lines: the first of LINE_CLASSES that applies."""
     widths = [F.when(_prefix() == key, len(layout.types)) for key, layout in FILE_PREFIXES.items()]
     content, width = F.col("content"), F.col("width")
 

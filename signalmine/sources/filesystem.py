@@ -5,6 +5,7 @@ Nothing here, or anywhere else in the library, deletes or overwrites a caller's
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -14,7 +15,7 @@ _FINISHED_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -53,11 +54,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    file_system, location = _locate(spark, path)
+def pin_inputs(spark: SparkSession, folder: str, *inputs: object) -> None:
+    """Record what a folder is made from, or fail if it was made from something else before.
+
+    A table among ``inputs`` is known by the names of its files, and a setting by its value.
+    """
+
+    def describe(value: object) -> str:
+        if not isinstance(value, DataFrame):
+            return repr(value)
+        files = sorted(value.inputFiles())
+        return f"{len(files)} files, {hashlib.sha256(' '.join(files).encode()).hexdigest()}"
+
+    record, description = f"{folder}/_inputs", "\n".join(map(describe, inputs))
+    file_system, location = _locate(spark, record)
+    if not file_system.exists(location):
+        write_text(spark, record, description)
+        return
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        # A job that died while writing the record left it empty.
+        if bytes(stream.readAllBytes()).decode() not in (description, ""):
+            raise ValueError(f"{folder} was made from other inputs or settings; use a new folder")
 
 
 def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:

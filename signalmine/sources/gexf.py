@@ -65,13 +65,13 @@ def write_gexf(nodes: DataFrame, edges: DataFrame, path: str) -> None:
 
 
 def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:
-    """The edges of a document from :func:`write_gexf`, with the labels ``d1``, ``d2`` of its ends."""
+    """The edges of a document from :func:`write_gexf`, with their ends' labels ``d1``, ``d2``."""
     lines = spark.read.text(path)
 
     def elements(tag: str, ddl: str) -> DataFrame:
         options = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
         parsed = evaluated_once(F.from_xml("value", ddl, options)).alias("element")
-        return lines.filter(F.col("value").startswith(f"<{tag} ")).select(parsed).select("element.*")
+        return lines.filter(lines.value.startswith(f"<{tag} ")).select(parsed).select("element.*")
 
     edges = elements(
         "edge",

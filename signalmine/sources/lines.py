@@ -28,7 +28,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def write_lines(lines: DataFrame, folder: str, *subfolders: str) -> None:
-    """Add the lines to ``folder`` as their files, below the values of any ``subfolders`` columns."""
+    """Add the lines to ``folder`` as their files, partitioned by any ``subfolders`` columns."""
     writer = lines.select(*subfolders, "file_name", "line_text").write.mode("append")
     writer.partitionBy(*subfolders, "file_name").text(folder)
 

@@ -29,7 +29,8 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     for name, ddl in TABLE_SCHEMAS.items():
         types = Layout(name, ddl).types
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in types.items()])
-        rows = [row if isinstance(row, dict) else dict(zip(types, row)) for row in tables.get(name, [])]
+        given = tables.get(name, [])
+        rows = [row if isinstance(row, dict) else dict(zip(types, row)) for row in given]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -87,7 +88,8 @@ def report_rows(dice: random.Random, first_isr: int) -> dict[str, list[dict]]:
                 mfr_num=mostly(f"N{number}", None, f"N{number - 1}", "UNKNOWN"),
             )
         names = dice.sample(NAMES, mostly(dice.randint(1, 3), 0, 12)) + ["HOT"] * (number % 3 == 0)
-        codes = dice.sample(CODES, mostly(dice.randint(1, 2), 0, 6)) + ["COMMON"] * (number % 3 == 1)
+        codes = dice.sample(CODES, mostly(dice.randint(1, 2), 0, 6))
+        codes += ["COMMON"] * (number % 3 == 1)
         if number % 13 == 0:
             names, codes = ["A&B <1>", "\N{PILL}", "\N{FULLWIDTH TILDE}"], ["0"]
         if number % 47 == 0:

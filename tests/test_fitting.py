@@ -53,7 +53,7 @@ def test_a_known_prior_is_recovered(spark):
     is_wide = random.random(e.size) < TRUE_PRIOR.p
     ratio = np.where(is_wide, random.gamma(1.5, 1 / 0.3, e.size), random.gamma(20, 1 / 20, e.size))
     rows = [(int(n), float(x), 1) for n, x in zip(random.poisson(ratio * e), e) if n >= 3]
-    points = materialize(local_table(spark, rows, "n long, e double, w long").repartition(3), "points")
+    points = materialize(local_table(spark, rows, "n long, e double, w long"), "points")
 
     fit = fitting.fit_best(points, fitting.random_starts(6))
     assert fit.loglik >= brute_force.loglik(rows, TRUE_PRIOR)
@@ -76,7 +76,8 @@ def test_fit_from_each_start(spark, data_dir):
     starts = true_mixtures(valid_priors(inputs.priors(spark, data_dir)))
     assert [row.prior_id for row in rows] == list(starts)
     for row in rows:
-        assert row.start_loglik == approx(brute_force.loglik(points, starts[row.prior_id]), rel=1e-8)
+        start = starts[row.prior_id]
+        assert row.start_loglik == approx(brute_force.loglik(points, start), rel=1e-8)
         assert row.loglik == approx(brute_force.loglik(points, prior_of(row)), rel=1e-8)
         assert row.loglik >= row.start_loglik and 0 < row.p < 1 and 1 <= row.n_rounds <= 100
     best = max(rows, key=lambda row: row.loglik)

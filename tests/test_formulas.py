@@ -160,10 +160,10 @@ def test_credible_intervals_hold_their_levels(spark, odd_dir):
         assert levels == approx([0.05, 0.5, 0.95], abs=1e-8)
 
 
-@pytest.mark.parametrize("parameters", [(0, 1, 1, 1, 0.5), (1, 1, 1, 1, 1.1), (1, math.nan, 1, 1, 0)])
-def test_invalid_priors_are_refused(parameters):
+@pytest.mark.parametrize("values", [(0, 1, 1, 1, 0.5), (1, 1, 1, 1, 1.1), (1, math.nan, 1, 1, 0)])
+def test_invalid_priors_are_refused(values):
     with pytest.raises(ValueError):
-        Prior(*parameters)
+        Prior(*values)
 
 
 def test_invalid_bound_settings_are_refused(spark):

@@ -90,7 +90,9 @@ def test_resampled_totals_equal_a_recount_of_the_drawn_cases(salting_spark, odd_
         for basket in drawn:
             strata[basket[1:4]] += [basket] * basket.draws[resample]
         for members, (d1, d2, reac) in itertools.product(strata.values(), supported):
-            has = np.array([(d1 in b.drug_names, d2 in b.drug_names, reac in b.codes) for b in members])
+            has = np.array(
+                [(d1 in one.drug_names, d2 in one.drug_names, reac in one.codes) for one in members]
+            )
             if members and (n := has.all(axis=1).sum()):
                 wanted[resample, d1, d2, reac] += n, has.sum(axis=0).prod() / len(members) ** 2
     assert assert_same_rows(

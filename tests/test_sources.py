@@ -21,7 +21,7 @@ PAIRS = Layout("pairs", "shelf bigint, slot bigint, item string", keys=("shelf",
     "function, cases",
     [
         (lenient_long, {" 42 ": 42, "+007.9": 7, "-4.": -4, "9223372036854775807": 2**63 - 1}),
-        (lenient_long, dict.fromkeys(["", ".5", "1e3", "4 2", "\t4", "4\r", "9223372036854775808"])),
+        (lenient_long, dict.fromkeys(["", ".5", "1e3", "4 2", "\t4", "4\r", str(2**63)])),
         (clean_name, {" aspirin  100 mg. ": "ASPIRIN 100 MG", "é": "É", " . ": None}),
         (calendar_day, dict.fromkeys(["20090229", "01152008", "2008011", "200801155", "UNKNOWN"])),
     ],
@@ -32,11 +32,11 @@ def test_text_functions(spark, function, cases):
 
 
 def test_quarterly_files_load_leniently(spark, tmp_path):
-    (tmp_path / "REAC08Q1.TXT").write_bytes(b'ISR$PT\r\n1$RASH$\r\n\r\n2$ "A\rB\r\n3\nx$Y\n4.5$Z$more')
+    reactions = b'ISR$PT\r\n1$RASH$\r\n\r\n2$ "A\rB\r\n3\nx$Y\n4.5$Z$more'
+    (tmp_path / "REAC08Q1.TXT").write_bytes(reactions)
     (tmp_path / "DRUG08Q1.TXT").write_bytes(b"1$7$PS$ASPIRIN$1$ORAL$5$ DOSE$Y$N$12$20100101$99\n")
-    assert_same_rows(
-        read_reactions(spark, f"{tmp_path}/REAC*"), [(1, "RASH"), (2, ' "A\rB'), (3, None), (4, "Z")]
-    )
+    loaded = [(1, "RASH"), (2, ' "A\rB'), (3, None), (4, "Z")]
+    assert_same_rows(read_reactions(spark, f"{tmp_path}/REAC*"), loaded)
     shifted = (1, 7, "PS", "ASPIRIN", 1, "ORAL", "5", " DOSE", "Y", None, "12", 20100101)
     assert_same_rows(read_drugs(spark, f"{tmp_path}/DRUG*"), [shifted])
 
@@ -72,7 +72,8 @@ def test_stages_come_back_unchanged(spark, tmp_path):
 def test_stage_text_is_bare(spark, tmp_path):
     table = local_table(spark, [(' "A", ', "B", None, 3, 0.5)], TOTALS.ddl)
     write_stage(table, f"{tmp_path}/totals", TOTALS)
-    assert "".join(part.read_text() for part in tmp_path.glob("totals/part*")) == ' "A", $B$$3$0.5\n'
+    text = "".join(part.read_text() for part in tmp_path.glob("totals/part*"))
+    assert text == ' "A", $B$$3$0.5\n'
     with pytest.raises(Exception, match="already exists"):
         write_stage(table, f"{tmp_path}/totals", TOTALS)
 
