@@ -32,11 +32,13 @@ _IDS = [f"{item}_id" for item in TRIPLE]
 def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support) -> DataFrame:
     """The supported totals of stored baskets, with ``expected_all`` and ``expected_crude``."""
     keyed = baskets.withColumn("stratum", stratum_key(baskets))
-    items = keyed.select("stratum", F.posexplode(F.array("drug_names", "codes"))).select(
-        "stratum", (F.col("pos") == 0).alias("is_drug"), F.explode("col").alias("item")
+    items = keyed.select("*", F.posexplode(F.array("drug_names", "codes"))).select(
+        "isr", "stratum", (F.col("pos") == 0).alias("is_drug"), F.explode("col").alias("item")
     )
+    # Without strata, a report that lies in several of them counts once.
+    n_reports = F.count_distinct("isr").alias("count")
+    vocabulary = items.groupBy("is_drug", "item").agg(n_reports).filter(F.col("count") >= at_least)
     # The ids are arbitrary, and fixed by storing them.
-    vocabulary = items.groupBy("is_drug", "item").count().filter(F.col("count") >= at_least)
     vocabulary = materialize(vocabulary.withColumn("id", F.monotonically_increasing_id()), "items")
 
     triples = min_support(count_totals(baskets, min_support=at_least), at_least)
@@ -58,7 +60,7 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
     return triples.join(sums, _IDS).select(
         *TOTALS.columns,
         F.greatest("sum", "expected").alias("expected_all"),
-        (crude / float(baskets.count()) ** 2).alias("expected_crude"),
+        (crude / F.pow(baskets.agg(n_reports).scalar(), 2)).alias("expected_crude"),
     )
 
 

@@ -27,14 +27,15 @@ ALL_STRATA_BASELINE = statement(
         SELECT {STRATUM}, a.name AS d1, b.name AS d2, a.n * b.n / total_count ** 2 AS share
         FROM by_drug a JOIN by_drug b USING ({STRATUM}) JOIN by_stratum USING ({STRATUM})
         WHERE (a.name, b.name) IN (SELECT (d1, d2) FROM supported)),
-    per_drug AS (SELECT name, sum(n) AS n FROM by_drug GROUP BY name),
-    per_reac AS (SELECT reac, sum(reac_count) AS n FROM by_reac GROUP BY reac),
+    per_drug AS (SELECT name, count(*) AS n FROM named GROUP BY name),
+    per_reac AS (SELECT reac, count(*) AS n FROM coded GROUP BY reac),
     everywhere AS (
         SELECT d1, d2, reac, actual, expected, sum(share * reac_count) AS expected_all
         FROM supported JOIN pair_strata USING (d1, d2) JOIN by_reac USING ({STRATUM}, reac)
         GROUP BY ALL)""",
     """
-    SELECT everywhere.*, a.n * b.n * r.n / (SELECT count(*) ** 2 FROM reports) AS expected_crude
+    SELECT everywhere.*,
+        a.n * b.n * r.n / (SELECT count(DISTINCT isr) ** 2 FROM reports) AS expected_crude
     FROM everywhere JOIN per_reac r USING (reac)
     JOIN per_drug a ON a.name = d1 JOIN per_drug b ON b.name = d2""",
 )
