@@ -100,6 +100,7 @@ def _choose_parents(graph: Graph, arcs: DataFrame) -> DataFrame:
         .select("node", "strength", "degree", "best.*")
         .withColumn("applies", (F.col("gain") > 0) & is_weaker)
     )
+    choices = materialize(choices, "community-choices")
     applications = choices.filter("applies").select("neighbour", strength.alias("incoming"))
     staying = choices.filter(~F.col("applies")).select(
         F.col("node").alias("neighbour"), F.col("neighbour").alias("favourite")

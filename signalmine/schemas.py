@@ -80,7 +80,6 @@ CELLS = Layout(
     "cells",
     f"{STRATUM_DDL}, {TRIPLE_DDL}, dr_count bigint, total_count bigint, d1_count bigint, "
     "d2_count bigint, reac_count bigint",
-    keys=(*STRATUM, *TRIPLE),
 )
 TOTALS = Layout("totals", f"{TRIPLE_DDL}, actual bigint, expected double", keys=TRIPLE)
 SQUASHED = Layout("squashed", "actual bigint, bin int, expected double, weight bigint", ",")

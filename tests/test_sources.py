@@ -8,7 +8,7 @@ from signalmine.plans import intake
 from signalmine.plans.run_folder import RunFolder
 from signalmine.schemas import CELLS, REJECTED_LINES, TOTALS, UNREADABLE_LINES, Layout
 from signalmine.session import local_table
-from signalmine.sources.batches import AppendTable, KeyedTable
+from signalmine.sources.batches import AppendTable, KeyedTable, SummedTable
 from signalmine.sources.deliveries import read_drugs, read_reactions
 from signalmine.sources.stages import read_stage, store_stage, write_stage
 from tests.made_up_tables import ODD_NAMES
@@ -112,12 +112,21 @@ def test_keyed_table_inserts_updates_and_deletes(spark, tmp_path, compact_every)
     table.upsert(0, rows((1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d"), (None, 1, "e")))
     table.upsert(1, rows((None, 1, "f")))
     shelf = local_table(spark, [(1,)], "shelf long")
-    table.replace(2, shelf, rows((1, 1, "a"), (1, 2, None), (1, 4, "g")))
-    assert_same_rows(table.changed_keys(after=1), [(1, 2), (1, 3), (1, 4)])
+    table.upsert(2, rows((1, 1, "a"), (1, 2, None), (1, 4, "g")), within=shelf)
+    assert {row.shelf for row in table.changes(after=1).collect()} == {1}
     assert_same_rows(table.read(shelf), [(1, 1, "a"), (1, 2, None), (1, 4, "g")])
 
     table.upsert(3, rows((1, 3, "back")))
-    table.replace(4, local_table(spark, [(2,)], "shelf long"), rows())
+    table.upsert(4, rows(), within=local_table(spark, [(2,)], "shelf long"))
     assert_same_rows(
         table.read(), [(1, 1, "a"), (1, 2, None), (1, 3, "back"), (1, 4, "g"), (None, 1, "f")]
     )
+
+
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_summed_table_drops_rows_that_return_to_zero(spark, tmp_path, compact_every):
+    table = SummedTable(spark, str(tmp_path), TOTALS, compact_every)
+    batches = [[("X", 2, 0.3), ("Y", 1, 0.5)], [("X", -1, -0.1), ("Y", 0, 0.25)], [("X", -1, -0.2)]]
+    for batch, rows in enumerate(batches):
+        table.add(batch, local_table(spark, [("A", "B", *row) for row in rows], TOTALS.ddl))
+    assert_same_rows(table.read(), [("A", "B", "Y", 1, 0.75)])
