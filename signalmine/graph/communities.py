@@ -18,14 +18,15 @@ from signalmine.operators.skew import lookup
 from signalmine.scratch import materialize, materialize_and_measure
 
 
-def communities(edges: DataFrame, max_levels: int = 40, sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 1e-3, sweeps: int = 4) -> DataFrame:
     """(node, community, size, strength, inside_share) over distinct edges (d1, d2, weight).
 
     A community is named after its smallest node. ``inside_share`` is the share of the node's own
-    strength that stays within its community.
+    strength that stays within its community. Merging ends with the first level that adds less
+    than ``min_gain`` to the modularity.
     """
     graph = Graph.from_edges(edges)
-    members = graph.nodes.join(final_parents(_merge_levels(graph, max_levels)), "node")
+    members = graph.nodes.join(final_parents(_merge_levels(graph, min_gain)), "node")
     for sweep in range(sweeps):
         members = materialize(_move_nodes(graph, members, sweep), "communities")
 
@@ -46,20 +47,16 @@ def _gain(graph: Graph, strength: Column, other_strength: Column) -> Column:
     return gain.cast("float").alias("gain")
 
 
-def _merge_levels(graph: Graph, max_levels: int) -> list[DataFrame]:
-    arcs = graph.arcs
-    levels = [graph.nodes.withColumn("parent", F.col("node"))]
-    for _ in range(max_levels):
-        arcs = materialize(_contract(arcs, levels[-1]), "community-arcs")
+def _merge_levels(graph: Graph, min_gain: float) -> list[DataFrame]:
+    arcs, parents, levels = graph.arcs, graph.nodes.withColumn("parent", F.col("node")), []
+    while True:
+        arcs = materialize(_contract(arcs, parents), "community-arcs")
         parents, measured = materialize_and_measure(
-            _choose_parents(graph, arcs),
-            "community-parents",
-            merges=F.count_if(F.col("parent") != F.col("node")),
+            _choose_parents(graph, arcs), "community-parents", gain=F.sum("gain")
         )
-        if not measured["merges"]:
-            break
         levels.append(parents)
-    return levels
+        if 2 * (measured["gain"] or 0.0) <= min_gain * graph.total_strength:
+            return levels
 
 
 def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _choose_parents(graph: Graph, arcs: DataFrame) -> DataFrame:
-    """(node, degree, strength, parent): a node joins its best partner if that one stays put.
+    """(node, degree, strength, gain, parent): a node joins its best partner if that one stays put.
 
     Only the weaker of two ever moves. Unless the choice is mutual, the move must still pay if all
     other applicants join the partner too.
@@ -114,8 +111,9 @@ def _choose_parents(graph: Graph, arcs: DataFrame) -> DataFrame:
     still_pays = _gain(graph, strength, theirs + F.col("incoming") - strength) > 0
     joins = F.col("applies") & ((F.col("favourite") == F.col("node")) | still_pays)
     parent = F.when(joins, F.col("neighbour")).otherwise(F.col("node"))
+    gain = F.when(joins, F.col("gain")).alias("gain")
     return lookup(choices, hosts, ["neighbour"], "left").select(
-        "node", "degree", "strength", parent.alias("parent")
+        "node", "degree", "strength", gain, parent.alias("parent")
     )
 
 

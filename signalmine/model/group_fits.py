@@ -22,6 +22,7 @@ PARAMETER_RANGE = (1e-6, 1000.0)
 _RATIO_STEP = 0.02
 _START_SHAPES = (0.3, 10.0)
 _TOLERANCE = 1e-5
+_GROUPS_AT_ONCE = 256
 
 
 def fit_prior_per_group(points: DataFrame, key: str, n_min: int, min_rows: int = 10) -> DataFrame:
@@ -57,7 +58,9 @@ def fit_prior_per_group(points: DataFrame, key: str, n_min: int, min_rows: int =
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(all="ignore"):
-            yield from (fit_batch(batch) for batch in batches if len(batch))
+            for batch in batches:
+                for first in range(0, len(batch), _GROUPS_AT_ONCE):
+                    yield fit_batch(batch.slice(first, _GROUPS_AT_ONCE))
 
     groups = (
         spread(summarize_points(points, key, _RATIO_STEP), key)

@@ -35,9 +35,10 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
     items = keyed.select("*", F.posexplode(F.array("drug_names", "codes"))).select(
         "isr", "stratum", (F.col("pos") == 0).alias("is_drug"), F.explode("col").alias("item")
     )
-    # Without strata, a report that lies in several of them counts once.
+    # A report in several strata gives support in each, but without strata it counts once.
     n_reports = F.count_distinct("isr").alias("count")
-    vocabulary = items.groupBy("is_drug", "item").agg(n_reports).filter(F.col("count") >= at_least)
+    vocabulary = items.groupBy("is_drug", "item").agg(n_reports, F.count("*").alias("support"))
+    vocabulary = vocabulary.filter(F.col("support") >= at_least).drop("support")
     # The ids are arbitrary, and fixed by storing them.
     vocabulary = materialize(vocabulary.withColumn("id", F.monotonically_increasing_id()), "items")
 

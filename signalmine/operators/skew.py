@@ -48,12 +48,10 @@ def lookup(
         .select(*keys, salts_for(F.col("count")).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    # The partition id spreads even a key whose rows are exact copies of each other.
-    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
-    salted_rows = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0)
-    )
+    # Salting by source partition spreads even exact copies, reads no further column, and gives a
+    # retried task the same salts.
+    salt = F.pmod(F.spark_partition_id(), salts)
+    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", salt)
     salted_table = table.join(hot, keys, "left").withColumn("_salt", each_of(salts))
     joined = salted_rows.drop("_salts").join(salted_table.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")

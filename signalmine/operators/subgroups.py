@@ -61,11 +61,8 @@ def signal_case_listing(
     """
     reports = baskets.select("isr", "drug_names", "codes").distinct()
     deaths = cohort_rows.dropna(subset="death_dt").select("isr").distinct()
-    reports = reports.join(deaths.withColumn("died", F.lit(True)), "isr", "left")
-    return lookup(report_triples(reports), signals, TRIPLE, load=F.col("actual")).select(
-        *TRIPLE,
-        "isr",
-        "eb05",
-        (F.size("drug_names") - 2).cast("long").alias("other_drugs"),
-        F.col("died").isNotNull().alias("died"),
+    reports = reports.join(deaths.withColumn("died", F.lit(True)), "isr", "left").withColumns(
+        {"other_drugs": (F.size("drug_names") - 2).cast("long"), "died": F.col("died").isNotNull()}
     )
+    listing = lookup(report_triples(reports), signals, TRIPLE, load=F.col("actual"))
+    return listing.select(*TRIPLE, "isr", "eb05", "other_drugs", "died")

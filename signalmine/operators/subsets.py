@@ -52,7 +52,7 @@ def explode_subsets(df: DataFrame, items: str, k: int, number: str | None = None
         .withColumn("_shares", count_shares(size, k))
         .withColumn("_share", each_of(F.col("_shares")))
     )
-    subsets, positions = explode_positions(spread(shares, *df.columns, "_share"), size, k)
+    subsets, positions = explode_positions(spread(shares), size, k)
     added = [F.col(items)[at].alias(name) for at, name in zip(positions, drug_columns(k))]
     if number:
         later = sum(choose(size - 1 - at, k - level) for level, at in enumerate(positions))

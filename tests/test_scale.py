@@ -30,7 +30,7 @@ def largest_share(df) -> float:
 def skewed(salting_spark):
     """Nine rows in ten have key 0; a few have no key or no partner."""
     key = F.when(F.col("id") < 2700, 0).when(F.col("id") < 2990, F.col("id") - 2700)
-    rows = salting_spark.range(3000).select(key.alias("key"), "id")
+    rows = salting_spark.range(3000, numPartitions=100).select(key.alias("key"), "id")
     return rows, salting_spark.range(200).select(F.col("id").alias("key"), F.lit("x").alias("v"))
 
 
@@ -69,6 +69,11 @@ def test_the_cohort_filter_and_pruning_reach_the_scans(spark, sample_dir, capsys
     assert max(schema.count(":") for schema in re.findall(r"ReadSchema: (.*)", plan)) <= 6
 
 
+def test_salting_does_not_widen_the_scans(salting_spark, sample_dir, capsys):
+    plan = plan_of(reports.representative_reports(salting_spark, sample_dir), capsys)
+    assert "_salt" in plan and "reporter_country" not in plan
+
+
 def test_the_default_screen_stays_in_the_jvm(spark, sample_dir, capsys):
     plan = plan_of(detect_signals(*read_report_tables(spark, sample_dir)), capsys)
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
