@@ -6,6 +6,7 @@ from signalmine.queries.shared_sql import (
     SUPPORTED,
     TEXTBOOK,
     digamma,
+    falls_fast,
     log_mixture,
     log_pmf,
     log_truncated,
@@ -35,8 +36,8 @@ def _tail_slope(parameter: str) -> str:
         "beta": _slopes("k")["beta"],
     }[parameter]
     term = f"exp({log_pmf('k', 'expected', 'alpha', 'beta')}) * {slope}"
-    return f"""CASE WHEN expected < beta / 10
-        THEN list_sum([{term} FOR k IN range(n_min, n_min + 25)])
+    return f"""CASE WHEN {falls_fast("expected", "alpha", "beta", "n_min")}
+        THEN list_sum([{term} FOR k IN range(n_min, 9 * n_min)])
         ELSE -list_sum([{term} FOR k IN range(n_min)]) END"""
 
 

@@ -41,10 +41,16 @@ def log_pmf(n: str, e: str, alpha: str | float, beta: str | float) -> str:
         - {n} * ln(1 + {beta} / {e}) - {alpha} * ln(1 + {e} / {beta}))"""
 
 
+def falls_fast(e: str, alpha: str | float, beta: str | float, n_min: str) -> str:
+    """Whether the probabilities vanish before count ``9 * n_min``."""
+    decay = f"{e} / ({e} + {beta}) * greatest(1, ({alpha} + {n_min}) / ({n_min} + 1))"
+    return f"({decay}) ** {n_min} < 0.01"
+
+
 def tail_mass(e: str, alpha: str | float, beta: str | float, n_min: str = "3") -> str:
     pmf, x = f"exp({log_pmf('k', e, alpha, beta)})", f"({alpha} * ln(1 + {e} / {beta}))"
-    return f"""(CASE WHEN {e} < {beta} / 3
-        THEN list_sum([{pmf} FOR k IN range({n_min}, {n_min} + 50)])
+    return f"""(CASE WHEN {falls_fast(e, alpha, beta, n_min)}
+        THEN list_sum([{pmf} FOR k IN range({n_min}, 9 * {n_min})])
         ELSE CASE WHEN {x} < 1 THEN 2 * sinh({x} / 2) * exp(-{x} / 2) ELSE 1 - exp(-{x}) END
             - list_sum([{pmf} FOR k IN range(1, {n_min})]) END)"""
 

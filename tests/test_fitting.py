@@ -13,11 +13,12 @@ from signalmine.model import fitting
 from signalmine.model.likelihood import true_mixtures, valid_priors
 from signalmine.operators.squash import squash
 from signalmine.prior import PARAMETERS, Prior
-from signalmine.queries import counting_sql, inputs, priors, screens, squashing_sql
+from signalmine.queries import counting_sql, inputs, priors, priors_sql, screens, squashing_sql
 from signalmine.scratch import materialize
 from signalmine.session import local_table
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.made_up_tables import odd_tables, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 TRUE_PRIOR = Prior(1.5, 0.3, 20.0, 20.0, 0.25)
 
@@ -98,6 +99,18 @@ def test_degenerate_points_still_give_a_prior(spark, rows):
     assert fit.loglik == approx(brute_force.loglik(rows, fit.prior), abs=1e-6)
 
 
+@pytest.mark.parametrize("n_min", [4, 40])
+def test_likelihoods_are_truncated_at_the_smallest_count(spark, tmp_path, n_min):
+    tables = odd_tables()
+    triples = [(*row[:3], (row[3] or 0) + n_min, row[4]) for row in tables["registry_triples"][:60]]
+    folder = write_tables(tmp_path, {"registry_triples": triples, "priors": tables["priors"][:1]})
+    for query, sql in (
+        (priors.prior_log_likelihoods, priors_sql.PRIOR_LOG_LIKELIHOODS),
+        (priors.likelihood_scores, priors_sql.LIKELIHOOD_SCORES),
+    ):
+        assert assert_matches_sql(query(spark, folder), sql, folder)
+
+
 def test_cross_validation(spark, data_dir):
     folds = defaultdict(list)
     for row in inputs.supported_totals(spark, data_dir).collect():
