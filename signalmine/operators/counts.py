@@ -8,7 +8,7 @@ tables that were stored apart. :func:`count_cells` goes straight from baskets an
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -111,7 +111,7 @@ def count_cells(baskets: DataFrame, n_drugs: int = 2) -> DataFrame:
     items = _items(baskets, n_drugs)
     rows = _combinations(items, _above_one(_count(items, _ITEM_KEY)), n_drugs, strata_of(baskets))
     members = _items_of(rows)
-    cells = _count(rows, rows.drop("_stratum").columns, "dr_count")
+    cells = _count(rows, rows.drop("isr", "_stratum").columns, "dr_count")
     return cells.select(*strata_of(baskets), *members, *_count_columns(members))
 
 
@@ -122,18 +122,20 @@ def count_totals(
 
     ``by`` names stratum columns whose values are totalled apart. Combinations with fewer than
     ``min_support`` reports over all strata may be left out, which is usually most of them.
+    Sets of over two drugs are grown from supported triples only, so their number follows the
+    associations in the data and not the cube of the longest drug list.
     """
-    items = _items(baskets, n_drugs)
-    marginals, supported = run_together(
+    size = min(n_drugs, 2)
+    items = _items(baskets, size)
+    marginals, keep_supported = run_together(
         baskets.sparkSession,
         lambda: _above_one(_count(items, _ITEM_KEY)),
-        lambda: _supported_fingerprints(baskets, n_drugs, min_support),
+        lambda: _support_filter(baskets, size, min_support, at_any_size=n_drugs > size),
     )
-    rows = _combinations(items, marginals, n_drugs, by)
-    if supported is not None:
-        is_supported = F.xxhash64(*_items_of(rows)) == F.col("fingerprint")
-        rows = rows.join(F.broadcast(supported), is_supported, "left_semi")
-    return actual_expected(_count(rows, rows.columns, "dr_count"), *by)
+    rows = keep_supported(_combinations(items, marginals, size, by))
+    if n_drugs > size:
+        rows = _grow(rows, n_drugs)
+    return actual_expected(_count(rows, rows.drop("isr").columns, "dr_count"), *by)
 
 
 def stratum_key(baskets: DataFrame) -> Column:
@@ -190,6 +192,7 @@ def _combinations(
     members = {name: F.col("drugs")[at] for name, at in zip(drug_columns(n_drugs), positions)}
     members["reac"] = F.col("reaction")
     return subsets.withColumn("reaction", F.explode("reactions")).select(
+        "isr",
         "_stratum",
         *keep,
         *(member["item"].alias(name) for name, member in members.items()),
@@ -198,24 +201,49 @@ def _combinations(
     )
 
 
-def _supported_fingerprints(baskets: DataFrame, n_drugs: int, min_support: int) -> DataFrame | None:
-    """Hashes of the combinations with enough reports, or None if too many to broadcast.
+def _grow(triples: DataFrame, n_drugs: int) -> DataFrame:
+    """The larger combinations that each report's triples with one first drug and reaction form."""
+    shared = triples.drop("d2", "d2_count").columns
+    partner = F.struct(F.col("d2").alias("item"), F.col("d2_count").alias("n_reports"))
+    groups = triples.groupBy(*shared).agg(F.sort_array(F.collect_list(partner)).alias("partners"))
+    others = drug_columns(n_drugs)[1:]
+    return explode_subsets(groups, "partners", len(others), names=others).select(
+        *shared,
+        *(F.col(name)["item"].alias(name) for name in others),
+        *(F.col(name)["n_reports"].alias(f"{name}_count") for name in others),
+    )
+
+
+def _support_filter(
+    baskets: DataFrame, n_drugs: int, min_support: int, at_any_size: bool
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops rows of combinations with fewer than ``min_support`` reports.
 
-    Counting eight-byte hashes is several times cheaper than counting names. A collision can only
-    let an unsupported combination through, never lose or miscount a supported one.
+    It counts eight-byte hashes, which is several times cheaper than counting names. A collision can
+    only let an unsupported combination through, never lose or miscount a supported one. Unless
+    wanted ``at_any_size``, it drops nothing when the supported hashes are too many to broadcast.
     """
-    if min_support < 2:
-        return None
     per_basket = choose(F.size("drug_names"), n_drugs) * F.size("codes")
-    if (baskets.agg(F.sum(per_basket)).first()[0] or 0) > MAX_FINGERPRINTED:
-        return None
-    rows = explode_subsets(baskets.select("isr", "drug_names", "codes"), "drug_names", n_drugs)
-    hashes = rows.withColumn("reac", F.explode("codes")).select(
-        F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
-    )
-    frequent = _count(hashes, ["fingerprint"]).filter(F.col("n_reports") >= min_support)
-    supported, n_supported = materialize_and_count(frequent.select("fingerprint"), "fingerprints")
-    return supported if n_supported <= MAX_BROADCAST_FINGERPRINTS else None
+    if min_support < 2 or not (
+        at_any_size or (baskets.agg(F.sum(per_basket)).first()[0] or 0) <= MAX_FINGERPRINTED
+    ):
+        return lambda rows: rows
+
+    fingerprint = F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
+    subsets = explode_subsets(baskets, "drug_names", n_drugs)
+    counted = subsets.withColumn("reac", F.explode("codes")).groupBy(fingerprint).count()
+    frequent = counted.filter(F.col("count") >= min_support)
+    supported, n_supported = materialize_and_count(frequent, "fingerprints")
+
+    def keep_supported(rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", fingerprint)
+        if n_supported <= MAX_BROADCAST_FINGERPRINTS:
+            marked = marked.join(F.broadcast(supported), "fingerprint", "left_semi")
+        elif at_any_size:
+            marked = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
+        return marked.drop("fingerprint")
+
+    return keep_supported
 
 
 def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:
@@ -244,7 +272,7 @@ def actual_expected(cells: DataFrame, *by: str) -> DataFrame:
 
 
 def _items_of(cells: DataFrame) -> list[str]:
-    return [name for name in cells.columns if re.fullmatch(r"d\d+|reac", name)]
+    return [*(name for name in cells.columns if re.fullmatch(r"d\d+", name)), "reac"]
 
 
 def _count_columns(items: list[str]) -> list[str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,13 @@ def explode_positions(df: DataFrame, size: Column, k: int) -> tuple[DataFrame, l
     return df, positions
 
 
-def explode_subsets(df: DataFrame, items: str, k: int, number: str | None = None) -> DataFrame:
+def explode_subsets(
+    df: DataFrame, items: str, k: int, number: str | None = None, names: Sequence[str] = ()
+) -> DataFrame:
     """Add ``d1`` < ... < ``dk``: one row per subset of the sorted, distinct array ``items``.
 
-    ``number`` names a column for the subset's lexicographic position, from 0. Long arrays are
-    spread over several tasks before they are expanded.
+    ``names`` replaces those column names, and ``number`` names one for the subset's lexicographic
+    position, from 0. Long arrays are spread over several tasks before they are expanded.
     """
     if k < 1:
         raise ValueError(f"subsets need at least one element, not {k}")
@@ -53,7 +57,7 @@ def explode_subsets(df: DataFrame, items: str, k: int, number: str | None = None
         .withColumn("_share", each_of(F.col("_shares")))
     )
     subsets, positions = explode_positions(spread(shares), size, k)
-    added = [F.col(items)[at].alias(name) for at, name in zip(positions, drug_columns(k))]
+    added = [F.col(items)[at].alias(name) for at, name in zip(positions, names or drug_columns(k))]
     if number:
         later = sum(choose(size - 1 - at, k - level) for level, at in enumerate(positions))
         added.insert(0, (choose(size, k) - 1 - later).alias(number))
