@@ -27,6 +27,14 @@ def split_fields(line: Column, separator: str = "$") -> Column:
     return F.split(line, re.escape(separator), -1)
 
 
+def row_key(*columns: str) -> Column:
+    """Several columns as one compact join key, under which nulls are equal to each other."""
+    values = (F.col(name).cast("string") for name in columns)
+    # With each value's length before it, no separator within a value can make two keys collide.
+    parts = (F.concat_ws(":", F.octet_length(value), value) for value in values)
+    return F.concat_ws(",", *parts)
+
+
 def lenient_long(field: Column) -> Column:
     """A signed integer, ignoring surrounding spaces and a fraction; anything else is null."""
     return F.when(field.rlike(_LENIENT_INTEGER), F.substring_index(field, ".", 1).try_cast("long"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import each_of
-from signalmine.operators.counts import CELLS_PER_REPORT, count_totals, stratum_key
+from signalmine.operators.counts import CELLS_PER_REPORT, stratum_key
+from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.scoring import min_support
 from signalmine.operators.skew import lookup
 from signalmine.schemas import TOTALS, TRIPLE

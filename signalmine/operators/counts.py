@@ -1,69 +1,62 @@
 """Counting reports per stratum, and turning the counts into actual and expected totals.
 
 A *cell* is one combination of drugs and a reaction in one stratum, with its own count and its
-marginal counts. There are two routes to the same cells. :func:`attach_marginals` joins count
-tables that were stored apart. :func:`count_cells` goes straight from baskets and is much cheaper.
+marginal counts. Here they are joined together from count tables that can be stored apart;
+:mod:`signalmine.operators.direct_counts` gets the same cells with much less shuffling.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import choose, each_of
-from signalmine.operators.reports import baskets_from_rows, strata_of
+from signalmine.functions.text import row_key
+from signalmine.operators.reports import strata_of
 from signalmine.operators.skew import lookup
-from signalmine.operators.subsets import (
-    count_shares,
-    drug_columns,
-    explode_positions,
-    explode_subsets,
-)
-from signalmine.scratch import materialize, materialize_and_count
+from signalmine.operators.subsets import explode_subsets
+from signalmine.scratch import materialize
 from signalmine.session import run_together
 
 # A typical number of cells per report; it only steers how finely hot keys are salted.
 CELLS_PER_REPORT = 20
 
-# Beyond this many combinations, the supported ones are unlikely to fit under the second limit.
-MAX_FINGERPRINTED = 1_000_000_000
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
-_REPORT, _DRUG, _REACTION = range(3)
-_ITEM_KEY = ["_stratum", "kind", "item"]
+def count_reports(rows: DataFrame, keys: list[str], name: str = "n_reports") -> DataFrame:
+    """Rows per key; a basket holds each item once, so these are distinct reports."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def stratum_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum."""
-    return _count(baskets, strata_of(baskets))
+    return count_reports(baskets, strata_of(baskets))
 
 
 def drug_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum and drug."""
     rows = baskets.withColumn("drug", F.explode("drug_names"))
-    return _count(rows, [*strata_of(baskets), "drug"])
+    return count_reports(rows, [*strata_of(baskets), "drug"])
 
 
 def reaction_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum and reaction."""
-    return _count(baskets.withColumn("reac", F.explode("codes")), [*strata_of(baskets), "reac"])
+    return count_reports(baskets.withColumn("reac", F.explode("codes")), [*strata_of(baskets), "reac"])
 
 
 def drug_reaction_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum, drug and reaction."""
     rows = baskets.withColumn("drug", F.explode("drug_names"))
     rows = rows.withColumn("reac", F.explode("codes"))
-    return _count(rows, [*strata_of(baskets), "drug", "reac"])
+    return count_reports(rows, [*strata_of(baskets), "drug", "reac"])
 
 
 def drug_pair_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum and drug pair."""
     pairs = explode_subsets(baskets.drop("codes"), "drug_names", 2)
-    return _count(pairs, [*strata_of(baskets), "d1", "d2"])
+    return count_reports(pairs, [*strata_of(baskets), "d1", "d2"])
 
 
 def report_triples(baskets: DataFrame) -> DataFrame:
@@ -74,21 +67,17 @@ def report_triples(baskets: DataFrame) -> DataFrame:
 
 def triple_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum, drug pair and reaction."""
-    return _count(report_triples(baskets), [*strata_of(baskets), "d1", "d2", "reac"])
-
-
-def _count(rows: DataFrame, keys: list[str], name: str = "n_reports") -> DataFrame:
-    # A basket holds each item once, so a plain count is a count of distinct reports.
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+    return count_reports(report_triples(baskets), [*strata_of(baskets), "d1", "d2", "reac"])
 
 
 def attach_marginals(
     triples: DataFrame, strata: DataFrame, drugs: DataFrame, reactions: DataFrame
 ) -> DataFrame:
     """Cells from the triple, stratum, drug and reaction counts. Null reactions are left out."""
-    stratum = strata_of(strata)
+    stratum, key = strata_of(strata), stratum_key(strata).alias("_stratum")
+    keyed = (table.select(key, "*").drop(*stratum) for table in (strata, drugs, reactions))
     strata, drugs, reactions = run_together(
-        triples.sparkSession, *(partial(_above_one, table) for table in (strata, drugs, reactions))
+        triples.sparkSession, *(partial(counts_above_one, table) for table in keyed)
     )
     marginals = {
         "total_count": strata,
@@ -96,165 +85,17 @@ def attach_marginals(
         "d2_count": drugs.withColumnRenamed("drug", "d2"),
         "reac_count": reactions,
     }
-    cells = triples.filter(F.col("reac").isNotNull()).withColumnRenamed("n_reports", "dr_count")
+    cells = triples.withColumnRenamed("n_reports", "dr_count").select(key, "*")
+    cells = cells.filter(F.col("reac").isNotNull())
     for name, table in marginals.items():
-        cells = _with_marginal(cells, table, CELLS_PER_REPORT).withColumnRenamed("n_reports", name)
+        cells = with_marginal(cells, table, CELLS_PER_REPORT).withColumnRenamed("n_reports", name)
     return cells.select(*stratum, "d1", "d2", "reac", "dr_count", *marginals)
 
 
-def count_cells(baskets: DataFrame, n_drugs: int = 2) -> DataFrame:
-    """Cells of ``n_drugs`` drugs and a reaction, straight from stored baskets.
-
-    The marginals are joined to each report's few items and carried through the expansion, so the
-    far more numerous combinations are never joined, only aggregated.
-    """
-    items = _items(baskets, n_drugs)
-    rows = _combinations(items, _above_one(_count(items, _ITEM_KEY)), n_drugs, strata_of(baskets))
-    members = _items_of(rows)
-    cells = _count(rows, rows.drop("isr", "_stratum").columns, "dr_count")
-    return cells.select(*strata_of(baskets), *members, *_count_columns(members))
-
-
-def count_totals(
-    baskets: DataFrame, n_drugs: int = 2, min_support: int = 1, by: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`actual_expected` of :func:`count_cells`, for callers that do not need the cells.
-
-    ``by`` names stratum columns whose values are totalled apart. Combinations with fewer than
-    ``min_support`` reports over all strata may be left out, which is usually most of them.
-    Sets of over two drugs are grown from supported triples only, so their number follows the
-    associations in the data and not the cube of the longest drug list.
-    """
-    size = min(n_drugs, 2)
-    items = _items(baskets, size)
-    marginals, keep_supported = run_together(
-        baskets.sparkSession,
-        lambda: _above_one(_count(items, _ITEM_KEY)),
-        lambda: _support_filter(baskets, size, min_support, at_any_size=n_drugs > size),
-    )
-    rows = keep_supported(_combinations(items, marginals, size, by))
-    if n_drugs > size:
-        rows = _grow(rows, n_drugs)
-    return actual_expected(_count(rows, rows.drop("isr").columns, "dr_count"), *by)
-
-
-def stratum_key(baskets: DataFrame) -> Column:
-    """The stratum as one compact value, under which one with a null in it still joins to itself."""
-    values = [F.col(name).cast("string") for name in strata_of(baskets)]
-    return F.to_json(F.array(*values)) if values else F.lit("")
-
-
-def _items(baskets: DataFrame, n_drugs: int) -> DataFrame:
-    """One row per drug and reaction of each basket, and one for the basket itself."""
-    keyed = baskets.withColumns(
-        {
-            "_stratum": stratum_key(baskets),
-            "_shares": count_shares(F.size("drug_names"), n_drugs, F.size("codes")),
-        }
-    )
-    by_kind = F.array(F.array(F.lit("")), "drug_names", "codes")
-    return (
-        keyed.select("*", F.posexplode(by_kind).alias("kind", "items"))
-        .withColumn("item", F.explode("items"))
-        .drop("drug_names", "codes", "items")
-    )
-
-
-def _above_one(counts: DataFrame) -> DataFrame:
-    """The stored counts above 1. In sparse strata these are few, and the rest need no row."""
-    return materialize(counts.filter(F.col("n_reports") > 1), "marginals")
-
-
-def _with_marginal(rows: DataFrame, above_one: DataFrame, rows_per_report: int = 1) -> DataFrame:
-    """Add ``n_reports`` from a table of :func:`_above_one`, matching on all its other columns."""
-    keys = [name for name in above_one.columns if name != "n_reports"]
-    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports") * rows_per_report)
-    return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))
-
-
-def _combinations(
-    items: DataFrame, marginals: DataFrame, n_drugs: int, keep: Sequence[str]
-) -> DataFrame:
-    """One row per basket and combination, with its marginal counts."""
-    expanding = items.filter(F.col("_shares") > 0).select("isr", *keep, "_shares", *_ITEM_KEY)
-    kind, n_reports, entry = F.col("kind"), F.col("n_reports"), F.struct("item", "n_reports")
-    shares = (
-        _with_marginal(expanding, marginals)
-        .withColumn("_share", each_of(F.col("_shares")))
-        .groupBy("isr", "_stratum", *keep, "_shares", "_share")
-        .agg(
-            F.max(F.when(kind == _REPORT, n_reports)).alias("total_count"),
-            F.sort_array(F.collect_list(F.when(kind == _DRUG, entry))).alias("drugs"),
-            F.collect_list(F.when(kind == _REACTION, entry)).alias("reactions"),
-        )
-    )
-    subsets, positions = explode_positions(shares, F.size("drugs"), n_drugs)
-    members = {name: F.col("drugs")[at] for name, at in zip(drug_columns(n_drugs), positions)}
-    members["reac"] = F.col("reaction")
-    return subsets.withColumn("reaction", F.explode("reactions")).select(
-        "isr",
-        "_stratum",
-        *keep,
-        *(member["item"].alias(name) for name, member in members.items()),
-        "total_count",
-        *(member["n_reports"].alias(f"{name}_count") for name, member in members.items()),
-    )
-
-
-def _grow(triples: DataFrame, n_drugs: int) -> DataFrame:
-    """The larger combinations that each report's triples with one first drug and reaction form."""
-    shared = triples.drop("d2", "d2_count").columns
-    partner = F.struct(F.col("d2").alias("item"), F.col("d2_count").alias("n_reports"))
-    groups = triples.groupBy(*shared).agg(F.sort_array(F.collect_list(partner)).alias("partners"))
-    others = drug_columns(n_drugs)[1:]
-    return explode_subsets(groups, "partners", len(others), names=others).select(
-        *shared,
-        *(F.col(name)["item"].alias(name) for name in others),
-        *(F.col(name)["n_reports"].alias(f"{name}_count") for name in others),
-    )
-
-
-def _support_filter(
-    baskets: DataFrame, n_drugs: int, min_support: int, at_any_size: bool
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops rows of combinations with fewer than ``min_support`` reports.
-
-    It counts eight-byte hashes, which is several times cheaper than counting names. A collision can
-    only let an unsupported combination through, never lose or miscount a supported one. Unless
-    wanted ``at_any_size``, it drops nothing when the supported hashes are too many to broadcast.
-    """
-    per_basket = choose(F.size("drug_names"), n_drugs) * F.size("codes")
-    if min_support < 2 or not (
-        at_any_size or (baskets.agg(F.sum(per_basket)).first()[0] or 0) <= MAX_FINGERPRINTED
-    ):
-        return lambda rows: rows
-
-    fingerprint = F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
-    subsets = explode_subsets(baskets, "drug_names", n_drugs)
-    counted = subsets.withColumn("reac", F.explode("codes")).groupBy(fingerprint).count()
-    frequent = counted.filter(F.col("count") >= min_support)
-    supported, n_supported = materialize_and_count(frequent, "fingerprints")
-
-    def keep_supported(rows: DataFrame) -> DataFrame:
-        marked = rows.select("*", fingerprint)
-        if n_supported <= MAX_BROADCAST_FINGERPRINTS:
-            marked = marked.join(F.broadcast(supported), "fingerprint", "left_semi")
-        elif at_any_size:
-            marked = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
-        return marked.drop("fingerprint")
-
-    return keep_supported
-
-
-def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:
-    """Cells from drug-reaction rows alone."""
-    return count_cells(materialize(baskets_from_rows(drug_reaction_rows), "baskets"))
-
-
 def expected_count(cells: DataFrame) -> DataFrame:
     """Add ``expected``: the cell's count if its items were independent within the stratum."""
-    items = _items_of(cells)
-    product = reduce(Column.__mul__, (F.col(f"{item}_count").cast("double") for item in items))
+    items = items_of(cells)
+    product = reduce(mul, (F.col(f"{item}_count").cast("double") for item in items))
     return cells.withColumn("expected", F.try_divide(product, F.pow("total_count", len(items) - 1)))
 
 
@@ -266,14 +107,28 @@ def actual_expected(cells: DataFrame, *by: str) -> DataFrame:
     """
     return (
         expected_count(cells)
-        .groupBy(*by, *_items_of(cells))
+        .groupBy(*by, *items_of(cells))
         .agg(F.sum("dr_count").alias("actual"), F.sum("expected").alias("expected"))
     )
 
 
-def _items_of(cells: DataFrame) -> list[str]:
+def stratum_key(baskets: DataFrame) -> Column:
+    """A basket's stratum as one value."""
+    return row_key(*strata_of(baskets))
+
+
+def items_of(cells: DataFrame) -> list[str]:
+    """The drug columns of cells, then ``reac``."""
     return [*(name for name in cells.columns if re.fullmatch(r"d\d+", name)), "reac"]
 
 
-def _count_columns(items: list[str]) -> list[str]:
-    return ["dr_count", "total_count", *(f"{item}_count" for item in items)]
+def counts_above_one(counts: DataFrame) -> DataFrame:
+    """The stored counts above 1. In sparse strata these are few, and the rest need no row."""
+    return materialize(counts.filter(F.col("n_reports") > 1), "marginals")
+
+
+def with_marginal(rows: DataFrame, above_one: DataFrame, rows_per_report: int = 1) -> DataFrame:
+    """Add ``n_reports`` from a table of :func:`counts_above_one`, matching on all its other columns."""
+    keys = [name for name in above_one.columns if name != "n_reports"]
+    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports") * rows_per_report)
+    return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmine.graph.components import connected_components
 from signalmine.operators.reports import stack, strata_of
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import lookup, spread
 from signalmine.scratch import materialize
 
 # Two cases are one patient if rows of theirs agree in all columns of one of these.
@@ -73,26 +73,29 @@ def drug_name_corrections(drugs: DataFrame, min_ratio: int = 10) -> DataFrame:
     if min_ratio <= 1:
         raise ValueError(f"min_ratio must be above 1, not {min_ratio}")
     reported = drugs.select("isr", "name").dropna().distinct()
-    names = materialize(reported.groupBy("name").agg(F.count("*").alias("n_reports")), "names")
-    n_reports = F.col("n_reports")
+    names = reported.groupBy("name").agg(F.count("*").alias("n_reports"))
+    # A name has two keys per character, so they carry an id in its place; storing it fixes the ids.
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()), "names")
+    n_reports, offered_reports = F.col("n_reports"), -F.col("offer.rank")
     offers = (
         _edit_keys(names.filter(n_reports >= min_ratio), _OFFER_IS_LONGER, _NAME_IS_LONGER)
         .groupBy("stem", "edit")
         .agg(F.min(F.struct((-n_reports).alias("rank"), "name")).alias("offer"))
     )
-    return (
-        # Names with one key differ in one character, so no key is hot.
-        _edit_keys(names, _NAME_IS_LONGER, _OFFER_IS_LONGER)
-        .join(offers, ["stem", "edit"])
-        .filter(-F.col("offer.rank") >= n_reports * min_ratio)
-        .groupBy("name", "n_reports")
+    best_offers = (
+        # Names with one key differ in one character, so no key is hot. The hint rules out a
+        # broadcast, since Spark estimates exploded rows at the size that they had before.
+        _edit_keys(spread(names), _NAME_IS_LONGER, _OFFER_IS_LONGER)
+        .join(offers.hint("shuffle_hash"), ["stem", "edit"])
+        .filter(offered_reports >= n_reports * min_ratio)
+        .groupBy("id")
         .agg(F.min("offer").alias("offer"))
-        .select(
-            "name",
-            "n_reports",
-            F.col("offer.name").alias("suggestion"),
-            (-F.col("offer.rank")).alias("suggestion_reports"),
-        )
+    )
+    return names.join(best_offers, "id").select(
+        "name",
+        n_reports,
+        F.col("offer.name").alias("suggestion"),
+        offered_reports.alias("suggestion_reports"),
     )
 
 

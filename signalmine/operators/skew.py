@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import each_of
+from signalmine.functions.text import row_key
 from signalmine.session import shuffle_partitions
 
 HOT_KEYS = 4096
@@ -57,6 +58,13 @@ def lookup(
     return joined.drop("_salt")
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all its columns, null matching null."""
+    key = row_key(*wanted.columns).alias("_key")
+    found = lookup(rows.select("*", key), wanted.select(key).distinct(), ["_key"], "left_semi")
+    return found.drop("_key")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows between all tasks, ahead of work that is far greater than their size suggests.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmine.operators.counts import count_totals, report_triples
+from signalmine.operators.counts import report_triples
+from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.scoring import supported_bound
 from signalmine.operators.skew import lookup
 from signalmine.schemas import TRIPLE

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from signalmine.operators.counts import count_totals
+from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.reports import report_baskets
 from signalmine.operators.scoring import find_signals
 from signalmine.scratch import materialize

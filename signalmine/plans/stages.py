@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmine import schemas
 from signalmine.graph import network
 from signalmine.model.fitting import fit_best
-from signalmine.operators import counts, reports
+from signalmine.operators import counts, direct_counts, reports
 from signalmine.operators.cohort import select_reports
 from signalmine.operators.scoring import find_signals, rank_signals
 from signalmine.operators.squash import fit_points, squash
@@ -116,13 +116,13 @@ def store_rows_and_counts(
 def store_cells(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
     """Store the baskets, and the cells that they give."""
     baskets = run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)
-    return run.stage(schemas.CELLS, counts.count_cells, baskets)
+    return run.stage(schemas.CELLS, direct_counts.count_cells, baskets)
 
 
 def cells_from_rows(spark: SparkSession, rows_folder: str, output: str) -> DataFrame:
     """Store the cells of stored drug-reaction rows."""
     rows = read_stage(spark, rows_folder, schemas.DRUG_REACTION_ROWS)
-    return RunFolder(spark, output).stage(schemas.CELLS, counts.daily_counts, rows)
+    return RunFolder(spark, output).stage(schemas.CELLS, direct_counts.daily_counts, rows)
 
 
 def totals_from_counts(spark: SparkSession, counts_folder: str, output: str) -> DataFrame:

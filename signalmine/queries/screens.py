@@ -14,7 +14,7 @@ from signalmine.model.likelihood import valid_priors
 from signalmine.operators import subgroups
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
-from signalmine.operators.counts import count_totals
+from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.reports import clean_names, suspect_drugs
 from signalmine.operators.scoring import filter_signals, min_support, rank_signals, score_triples
 from signalmine.plans import screen, stages

@@ -10,7 +10,7 @@ from pytest import approx
 
 from signalmine.model import bootstrap
 from signalmine.model.regression import adjusted_effects
-from signalmine.operators.counts import count_totals
+from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.scoring import min_support
 from signalmine.queries import counting, inputs, screens
 from signalmine.scratch import materialize

@@ -4,7 +4,7 @@ import pytest
 
 from signalmine import schemas
 from signalmine.cli import main
-from signalmine.operators import counts, reports
+from signalmine.operators import direct_counts, reports
 from signalmine.plans import intake, stages
 from signalmine.plans.incremental import RunningScreen
 from signalmine.plans.run_folder import RunFolder
@@ -37,7 +37,7 @@ def test_a_stopped_run_resumes_without_recounting(spark, odd_dir, tmp_path, monk
         run.read(schemas.TOTALS)
 
     monkeypatch.setattr(reports, "report_baskets", pytest.fail)
-    monkeypatch.setattr(counts, "count_cells", pytest.fail)
+    monkeypatch.setattr(direct_counts, "count_cells", pytest.fail)
     assert assert_matches_sql(stages.screen_tables(tables, run), screens_sql.SIGNALS, odd_dir)
     assert run.locate(schemas.TOTALS).endswith("totals.2") and leftover.exists()
 
