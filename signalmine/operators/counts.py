@@ -43,7 +43,8 @@ def drug_counts(baskets: DataFrame) -> DataFrame:
 
 def reaction_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum and reaction."""
-    return count_reports(baskets.withColumn("reac", F.explode("codes")), [*strata_of(baskets), "reac"])
+    rows = baskets.withColumn("reac", F.explode("codes"))
+    return count_reports(rows, [*strata_of(baskets), "reac"])
 
 
 def drug_reaction_counts(baskets: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def counts_above_one(counts: DataFrame) -> DataFrame:
 
 
 def with_marginal(rows: DataFrame, above_one: DataFrame, rows_per_report: int = 1) -> DataFrame:
-    """Add ``n_reports`` from a table of :func:`counts_above_one`, matching on all its other columns."""
+    """Add ``n_reports`` from a table of :func:`counts_above_one`, keyed by its other columns."""
     keys = [name for name in above_one.columns if name != "n_reports"]
     found = lookup(rows, above_one, keys, "left", load=F.col("n_reports") * rows_per_report)
     return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))
