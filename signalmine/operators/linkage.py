@@ -86,7 +86,7 @@ def drug_name_corrections(drugs: DataFrame, min_ratio: int = 10) -> DataFrame:
         # Names with one key differ in one character, so no key is hot. The hint rules out a
         # broadcast, since Spark estimates exploded rows at the size that they had before.
         _edit_keys(spread(names), _NAME_IS_LONGER, _OFFER_IS_LONGER)
-        .join(offers.hint("shuffle_hash"), ["stem", "edit"])
+        .join(offers.hint("merge"), ["stem", "edit"])
         .filter(offered_reports >= n_reports * min_ratio)
         .groupBy("id")
         .agg(F.min("offer").alias("offer"))
