@@ -19,7 +19,7 @@ class Layout:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split() for field in self.ddl.split(","))
+        return dict(field.split() for field in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmine.sources.filesystem import expand_glob
+
 # Only a line feed ends a line; a carriage return is left for the parsers to judge.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PARTS_FOLDER = "file_name="
@@ -16,7 +18,8 @@ _PARTS_FOLDER = "file_name="
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under a folder or glob."""
-    return _named_lines(spark.read.text(path, **_READ_OPTIONS))
+    # Spark would expand the glob too, but logs a stack trace when it does.
+    return _named_lines(spark.read.text(expand_glob(spark, path), **_READ_OPTIONS))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from signalmine.functions.text import split_fields
 from signalmine.operators.ordering import row_in_partition
 from signalmine.schemas import CELLS, Layout
 from signalmine.sources.cell_files import without_key_prefix
-from signalmine.sources.filesystem import marked_writer
+from signalmine.sources.filesystem import is_finished, is_folder, marked_writer
 
 _BOM = "\N{BYTE ORDER MARK}"
 
@@ -46,9 +46,11 @@ def write_stage(df: DataFrame, path: str, layout: Layout) -> None:
 def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Reload a stored stage. A malformed line is an error, since a job wrote it.
 
-    Files of older counting jobs load too: their ages may read ``40.0``, and their cell lines may
-    start with ``0`` and a tab.
+    A folder must be marked as finished; a file or glob is taken as it is. Files of older counting
+    jobs load too: their ages may read ``40.0``, and their cell lines may start with ``0`` and tab.
     """
+    if not is_finished(spark, path) and is_folder(spark, path):
+        raise FileNotFoundError(f"{path} is not marked as finished; if it is, name its files")
     if layout.separator is None:
         return spark.read.schema(layout.ddl).parquet(path)
     # Split by hand: the CSV reader alters fields that start with NUL or a byte-order mark.

@@ -86,7 +86,9 @@ def test_text_that_would_corrupt_a_stage_is_refused(spark, tmp_path):
 
 def test_cells_of_older_jobs_reload(spark, tmp_path):
     (tmp_path / "part-0").write_text("0\tF$40.0$2008$A$B$X$1$9$2$3$4\n")
-    cells = read_stage(spark, str(tmp_path), CELLS)
+    with pytest.raises(FileNotFoundError, match="not marked as finished"):
+        read_stage(spark, str(tmp_path), CELLS)
+    cells = read_stage(spark, f"{tmp_path}/part-0", CELLS)
     assert_same_rows(cells, [("F", 40, "2008", "A", "B", "X", 1, 9, 2, 3, 4)])
 
 
@@ -130,3 +132,10 @@ def test_summed_table_drops_rows_that_return_to_zero(spark, tmp_path, compact_ev
     for batch, rows in enumerate(batches):
         table.add(batch, local_table(spark, [("A", "B", *row) for row in rows], TOTALS.ddl))
     assert_same_rows(table.read(), [("A", "B", "Y", 1, 0.75)])
+
+
+def test_summed_table_keeps_a_tiny_rest_exact(spark, tmp_path):
+    table = SummedTable(spark, str(tmp_path), TOTALS)
+    for batch, rows in enumerate([[(1, 1 / 3)], [(-1, -1 / 3), (1, 1e-15)]]):
+        table.add(batch, local_table(spark, [("A", "B", "X", *row) for row in rows], TOTALS.ddl))
+    assert_same_rows(table.read(), [("A", "B", "X", 1, 1e-15)], floor=0)
