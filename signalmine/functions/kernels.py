@@ -42,18 +42,21 @@ def stirling_remainder(z):
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln Gamma(x) for positive x."""
     z = x + SHIFT
     rising = np.prod([x + step for step in range(SHIFT)], axis=0)
     return (z - 0.5) * np.log(z) - z + stirling_remainder(z) + np.log(np.sqrt(2 * np.pi) / rising)
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
+    """The first derivative of :func:`log_gamma`."""
     z = x + SHIFT
     series = polynomial(1 / (z * z), DIGAMMA_SERIES) / (z * z)
     return np.log(z) - 0.5 / z - series - sum(1 / (x + step) for step in range(SHIFT))
 
 
 def trigamma(x: np.ndarray) -> np.ndarray:
+    """The second derivative of :func:`log_gamma`."""
     z = x + SHIFT
     series = polynomial(1 / (z * z), BERNOULLI) / (z * z)
     return (1 + 0.5 / z + series) / z + sum(1 / (x + step) ** 2 for step in range(SHIFT))

@@ -16,7 +16,8 @@ def squash(
     """(actual, bin, upper_edge, expected, weight) of the triples with support ``at_least``.
 
     Within each actual count, the expected counts are binned at their ``q`` cut points; ``expected``
-    is a bin's sum and ``weight`` its number of triples.
+    is a bin's sum and ``weight`` its number of triples. ``totals`` must be a stored table: it is
+    read twice, and a sum that is computed again may no longer equal the edge taken from it.
     """
     counts = min_support(totals, at_least).select("actual", "expected")
     edges = group_quantiles(counts, ["actual"], "expected", q, exact)

@@ -21,22 +21,26 @@ def statement(*parts: str) -> str:
 
 
 def digamma(x: str) -> str:
+    """The derivative of lgamma."""
     z = f"({x} + 20.0::DOUBLE)"
     return f"""(ln({z}) - 1 / (2 * {z}) - 1 / (12 * {z} ** 2) + 1 / (120 * {z} ** 4)
         - 1 / (252 * {z} ** 6) - list_sum([1 / ({x} + j::DOUBLE) FOR j IN range(20)]))"""
 
 
 def gamma_density(shape: str, x: str) -> str:
+    """The density of a unit gamma."""
     return f"exp(({shape} - 1) * ln({x}) - ({x}) - lgamma({shape}))"
 
 
 def gamma_cdf(shape: str, x: str) -> str:
+    """P(X <= x) for a unit gamma, from the terms of its power series that matter."""
     peak, reach = f"greatest({x} - ({shape}), 0)", f"(8 * sqrt({x}) + 30)"
     terms = f"range(greatest({peak} - {reach}, 0)::BIGINT, ({peak} + {reach})::BIGINT)"
     return f"least(list_sum([{gamma_density(f'{shape} + i + 1', x)} FOR i IN {terms}]), 1)"
 
 
 def log_pmf(n: str, e: str, alpha: str | float, beta: str | float) -> str:
+    """ln P(count = n) under one component."""
     return f"""(lgamma({n}::DOUBLE + {alpha}) - lgamma({alpha}) - lgamma({n} + 1)
         - {n} * ln(1 + {beta} / {e}) - {alpha} * ln(1 + {e} / {beta}))"""
 
@@ -48,6 +52,7 @@ def falls_fast(e: str, alpha: str | float, beta: str | float, n_min: str) -> str
 
 
 def tail_mass(e: str, alpha: str | float, beta: str | float, n_min: str = "3") -> str:
+    """P(count >= n_min) under one component."""
     pmf, x = f"exp({log_pmf('k', e, alpha, beta)})", f"({alpha} * ln(1 + {e} / {beta}))"
     return f"""(CASE WHEN {falls_fast(e, alpha, beta, n_min)}
         THEN list_sum([{pmf} FOR k IN range({n_min}, 9 * {n_min})])
@@ -56,20 +61,24 @@ def tail_mass(e: str, alpha: str | float, beta: str | float, n_min: str = "3") -
 
 
 def log_truncated(n: str, e: str, alpha: str | float, beta: str | float, n_min: str = "3") -> str:
+    """ln P(count = n | count >= n_min) under one component."""
     return f"({log_pmf(n, e, alpha, beta)} - ln({tail_mass(e, alpha, beta, n_min)}))"
 
 
 def log_mixture(p: str, t1: str, t2: str) -> str:
+    """ln(p * exp(t1) + (1 - p) * exp(t2))."""
     top = f"greatest({t1}, {t2})"
     return f"""(CASE {p} WHEN 1 THEN {t1} WHEN 0 THEN {t2}
         ELSE {top} + ln({p} * exp({t1} - {top}) + (1 - {p}) * exp({t2} - {top})) END)"""
 
 
 def share(p: str, t1: str, t2: str) -> str:
+    """The first term's share of that sum."""
     return f"(1 / (1 + (1 - {p}) / ({p}) * exp(least({t2} - {t1}, 700))))"
 
 
 def lenient_long(field: str) -> str:
+    """An integer field of a quarterly file, or null."""
     return rf"TRY_CAST(regexp_extract({field}, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT)"
 
 

@@ -30,11 +30,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
@@ -47,6 +49,7 @@ def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 

@@ -49,7 +49,7 @@ def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     A folder must be marked as finished; a file or glob is taken as it is. Files of older counting
     jobs load too: their ages may read ``40.0``, and their cell lines may start with ``0`` and tab.
     """
-    if not is_finished(spark, path) and is_folder(spark, path):
+    if is_folder(spark, path) and not is_finished(spark, path):
         raise FileNotFoundError(f"{path} is not marked as finished; if it is, name its files")
     if layout.separator is None:
         return spark.read.schema(layout.ddl).parquet(path)

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    # Like a cluster, the session gives a failed task another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

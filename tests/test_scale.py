@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalmine.operators.ordering import number_rows, running_sums
@@ -11,7 +12,7 @@ from signalmine.operators.skew import lookup
 from signalmine.operators.subsets import drug_combinations
 from signalmine.plans.screen import detect_signals
 from signalmine.queries import reports, scores
-from signalmine.scratch import materialize, shared_folder
+from signalmine.scratch import materialize, materialize_and_count, shared_folder
 from signalmine.sources.tables import read_report_tables
 from tests.support import assert_same_rows
 
@@ -63,6 +64,19 @@ def test_numbering_and_running_sums_span_partitions(salting_spark):
     assert_same_rows(sums, [(i, i * (i + 1) // 2, i * (i + 1) / 4) for i in range(1000)])
 
 
+def test_a_retried_task_neither_loses_nor_doubles_rows(skewed):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up failure, after the task has passed its rows on")
+
+    rows, table = skewed
+    joined = lookup(rows.coalesce(5).mapInArrow(fail_on_first_attempt, rows.schema), table, ["key"])
+    flaky = joined.mapInArrow(fail_on_first_attempt, joined.schema)
+    stored, n_rows = materialize_and_count(flaky, "retried")
+    assert len(assert_same_rows(stored, rows.join(table, "key"))) == n_rows
+
+
 def test_the_cohort_filter_and_pruning_reach_the_scans(spark, sample_dir, capsys):
     plan = plan_of(reports.report_baskets(spark, sample_dir), capsys)
     assert "EqualTo(age_code,YR)" in plan and "GreaterThanOrEqual(fda_dt,2008)" in plan
