@@ -1,10 +1,13 @@
 """Running aggregates for :func:`signalmine.streaming.sinks.maintain`, each with its table's layout.
 
-None depends on the order in which rows arrive, and all are aggregated before they are shuffled.
+None depends on the order in which rows arrive, and all reduce their rows before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +58,9 @@ def daily_intake(demographics: DataFrame) -> DataFrame:
     own_quarter = F.concat(F.substring("fda_dt", 1, 4), F.lit("Q"), F.quarter(day))
     # Every row marks its report as seen, and a late one also as late; each mark counts once.
     marks = F.array_distinct(F.array(F.lit(False), F.col("file_quarter") > own_quarter))
+    marked = demographics.select(day.alias("received_on"), "isr", F.explode(marks).alias("late"))
     return (
-        demographics.select(day.alias("received_on"), "isr", F.explode(marks).alias("late"))
-        .dropna()
-        .dropDuplicates()
+        _first_copies(marked.dropna())
         .groupBy("received_on")
         .agg(F.count_if(~F.col("late")).alias("n_reports"), F.count_if("late").alias("n_late"))
     )
@@ -90,7 +92,7 @@ def assembled_reports(demographics: DataFrame, drugs: DataFrame, reactions: Data
 
 def cell_totals(lines: DataFrame) -> DataFrame:
     """Totals per run of (run_name, line_text) cell lines; a cell sent twice counts once."""
-    cells = canonicalize_pairs(countable_cells(lines, "run_name")).dropDuplicates()
+    cells = _first_copies(canonicalize_pairs(countable_cells(lines, "run_name")))
     return (
         expected_count(cells)
         .groupBy(*CELL_TOTALS.keys)
@@ -100,3 +102,18 @@ def cell_totals(lines: DataFrame) -> DataFrame:
             F.sum("expected").alias("expected"),
         )
     )
+
+
+def _first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark shuffles every copy to the task that holds the row's state. Thinning each Arrow batch
+    first keeps a flood of copies away from that task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()
