@@ -10,12 +10,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="signalmine-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -40,7 +44,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet and return the stored table."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with _discarding_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -57,3 +62,16 @@ def materialize_and_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
     stored, measured = materialize_and_measure(df, label, rows=F.count("*"))
     return stored, measured["rows"]
+
+
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files at its end, instead of at some garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
