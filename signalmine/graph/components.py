@@ -68,6 +68,16 @@ def network_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each reaches by the links of one task."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _pick_parents(links: DataFrame, level: int) -> DataFrame:
     """(node, parent, degree): the lowest-hashed node that any task found connected to each."""
 
@@ -77,12 +87,7 @@ def _pick_parents(links: DataFrame, level: int) -> DataFrame:
         hashes = np.empty(len(nodes), np.int64)
         hashes[ids] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
         by_hash = np.argsort(hashes)
-        a, b = np.split(np.argsort(by_hash)[ids], 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(len(nodes), *np.split(np.argsort(by_hash)[ids], 2))
         return pa.record_batch(
             {
                 "node": nodes.take(by_hash),
