@@ -8,7 +8,6 @@ also discards chance collisions. An item shorter than a window is winnowed at it
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,13 +18,10 @@ from pyspark.sql import functions as F
 
 from signalmine.llm import ranges, tasks, vectors
 from signalmine.llm.tables import ROW_KEY, keyed_rows, row_key
+from signalmine.llm.words import FOLD_WORDS
 from signalmine.operators.skew import lookup
 from signalmine.scratch import materialize, materialize_and_measure
 
-# Words consist of ASCII letters and digits and of all other characters beyond ASCII.
-_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
-_FOLD = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
-
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _LARGEST_FILTER_BITS = 1 << 28
 _WINNOWED = (
@@ -160,7 +156,7 @@ class _Words:
     """The words of several texts, end to end."""
 
     def __init__(self, texts: pa.Array):
-        self.folded = b" ".join([b"", *texts.to_pylist(), b""]).translate(_FOLD)
+        self.folded = b" ".join([b"", *texts.to_pylist(), b""]).translate(FOLD_WORDS)
         data = np.frombuffer(self.folded, np.uint8)
         edges = np.flatnonzero(np.diff(data != ord(" "))) + 1
         self.starts, self.stops = edges[::2], edges[1::2]

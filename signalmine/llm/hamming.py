@@ -31,6 +31,11 @@ def bit_blocks(mask: int, n_blocks: int) -> list[int]:
     return [sum(bits[start:stop]) for start, stop in zip(cuts, cuts[1:])]
 
 
+def signed(bits: int) -> int:
+    """The long, as Spark has it, with these 64 bits."""
+    return bits - (bits >> 63 << 64)
+
+
 def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as 16 lower-case hexadecimal digits."""
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))

@@ -137,7 +137,7 @@ def _shard_trees(
     n_cells = max(1, math.ceil(2 * len(masks) * n_fingerprints / shard_size))
     cells = [
         F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), F.lit(n_cells))
-        for mask in np.array(masks, np.uint64).view(np.int64).tolist()
+        for mask in map(hamming.signed, masks)
     ]
     filed = fingerprints.withColumn("cell", F.explode(F.array_distinct(F.array(*cells))))
     hot = materialize(filed.groupBy("cell").count().filter(F.col("count") > shard_size), "cells")

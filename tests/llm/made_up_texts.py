@@ -36,6 +36,14 @@ def prose(seed, n_words: int, lang: str = "aa") -> str:
     return " ".join(words)
 
 
+def clustered_fingerprints(rng, n_centres: int, n: int) -> list[int]:
+    values = [rng.getrandbits(64) for _ in range(n_centres)]
+    while len(values) < n:
+        flips = rng.sample(range(64), rng.randint(1, 4))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flips))
+    return sorted(set(values))
+
+
 def texts_table(spark, rows, partitions: int = 3):
     return spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions)
 
