@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmine.llm import hamming, ranges
 from signalmine.llm.decontamination import find_contamination
+from signalmine.llm.html_extraction import extract_main_text
 from signalmine.llm.language_id import identify_language, train_language_identifier
 from signalmine.llm.near_dedup import near_duplicate_groups
 from signalmine.llm.packing import pack_documents
@@ -74,6 +75,13 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
