@@ -1,7 +1,7 @@
 """The chat template, as column expressions in both directions.
 
-A turn reads ``### role:``, a line feed, its text, and ``</turn>`` with a line feed. Inside a role or
-text, ``###`` and ``</turn>`` are replaced by backslash codes, so no text can forge a turn.
+A turn reads ``### role:``, a line feed, its text, and ``</turn>`` with a line feed. Inside a role
+or text, ``###`` and ``</turn>`` are replaced by backslash codes, so no text can forge a turn.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def parse_turns(formatted: DataFrame, keys: Sequence[str]) -> DataFrame:
     span if that is in the loss mask, and otherwise empty.
     """
     pieces = F.array_remove(F.split("text", f"(?<={_CLOSER})"), "").alias("piece")
-    turns = formatted.select(*keys, F.posexplode(F.arrays_zip(pieces, "spans")).alias("turn", "part"))
-    turns = turns.select(*keys, "turn", "part.piece", "part.spans.*")
+    each_part = F.posexplode(F.arrays_zip(pieces, "spans")).alias("turn", "part")
+    turns = formatted.select(*keys, each_part).select(*keys, "turn", "part.piece", "part.spans.*")
 
     piece, role_end = F.col("piece"), F.instr("piece", _AFTER_ROLE)
     role = F.substring(piece, len(_OPENER) + 1, role_end - len(_OPENER) - 1)

@@ -76,7 +76,8 @@ def _findings(
     winnowed = tasks.apply_kernel(winnow, _WINNOWED, tasks.utf8("text")).alias("winnowed")
     rows = docs.select(*row_key(), "doc_id", winnowed).select(*ROW_KEY, "doc_id", "winnowed.*")
     rows = materialize(rows, "training-fingerprints")
-    hits = _extend(lookup(rows.select(*ROW_KEY, F.inline("fingerprints")), tests, ["hash", "window"]))
+    training = rows.select(*ROW_KEY, F.inline("fingerprints"))
+    hits = _extend(lookup(training, tests, ["hash", "window"]))
 
     reach = F.max("stop").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
     per_row = hits.withColumn("hit", ranges.span(F.col("start"), reach)).groupBy(*ROW_KEY)

@@ -82,7 +82,7 @@ def count_neighbours(rows: DataFrame, radius: int = 3, longest_run: int = 1024)
             for left, right in _matches(batch, radius):
                 near[left] += copies[right]
                 near[right] += copies[left]
-            yield pa.record_batch({"fingerprint": batch["fingerprint"], "near": near}).filter(near > 0)
+            yield batch.select(["fingerprint"]).append_column("near", near).filter(near > 0)
 
     distinct = _distinct(rows)
     tables = _sorted_tables(distinct, radius, longest_run)
@@ -94,7 +94,8 @@ def count_neighbours(rows: DataFrame, radius: int = 3, longest_run: int = 1024)
         .filter(F.col("near") > 0)
     )
     packed = rows.select("fingerprint", F.struct("*").alias("row"))
-    found = lookup(packed, materialize(totals, "neighbours"), ["fingerprint"], "left", F.col("near"))
+    totals = materialize(totals, "neighbours")
+    found = lookup(packed, totals, ["fingerprint"], "left", load=F.col("near"))
     counted = F.col("row").withField("n_neighbours", F.zeroifnull("near"))
     return found.select(counted.alias("row")).select("row.*")
 

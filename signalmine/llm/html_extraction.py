@@ -41,10 +41,11 @@ def extract_main_text(
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     rows = pages.select(host, "html", F.struct("*").dropFields("html").alias("row"))
     templates = _site_templates(rows, min_pages, min_share).groupBy("host")
+    is_pervasive = F.col("share") >= article_share
     # A host has at most as many of these as its average page has subtrees, over ``min_share``.
     templates = templates.agg(
         F.collect_list("subtree").alias("frequent"),
-        F.collect_list(F.when(F.col("share") >= article_share, F.col("subtree"))).alias("pervasive"),
+        F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
     )
 
     def extract(htmls: pa.Array, frequent: pa.Array, pervasive: pa.Array) -> pa.Array:

@@ -38,7 +38,12 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
-_NOTICES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under a {}")
+_NOTICES = (
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under a {}",
+)
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -81,8 +86,8 @@ _GRANTS = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "

@@ -121,9 +121,10 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     templates = templates.withColumn("template", F.xxhash64("license", "text"))
     known = _term_frequencies(templates, "template", "license")
     idf = known.groupBy("term").agg(rarity(F.count_distinct("license")).alias("idf"))
+    posting = F.struct("template", "license", unit_weight("template").alias("unit"))
     postings = (
         known.join(idf, "term")
-        .withColumn("posting", F.struct("template", "license", unit_weight("template").alias("unit")))
+        .withColumn("posting", posting)
         .groupBy("term", "idf")
         .agg(F.collect_list("posting").alias("postings"))
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -98,7 +99,7 @@ def pack_documents(
     is_full = F.col("window_tokens") == F.col("tier")
     neighbours = F.floor(F.shiftright("window", _WINDOW_BITS) / _TASKS_PER_REPACK)
     ends = packed.filter(~is_full).repartition(neighbours).sortWithinPartitions("window", "offset")
-    repacked = materialize(tasks.map_batches(ends, lambda batches: pack(batches, 1), schema), "ends")
+    repacked = materialize(tasks.map_batches(ends, partial(pack, level=1), schema), "ends")
     pieces = packed.filter(is_full).unionByName(repacked)
     return Packing(pieces.drop("tier", "window_tokens"), _steps(pieces, ranks, tokens_per_rank))
 

@@ -77,9 +77,9 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
-    )
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,15 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     parent = F.when(F.isnotnull("parent_id"), node("parent_id")).alias("up")
     link = F.struct(F.zeroifnull("score").cast("double").alias("total"), parent).alias("link")
-    versions = messages.select(node("message_id").alias("node"), link, "role", "text").groupBy("node")
+    versions = messages.select(node("message_id").alias("node"), link, "role", "text")
+    versions = versions.groupBy("node")
 
     links = versions.agg(F.max("link").alias("link")).select("node", "link.*")
     rooted, jumps = _climb(links.withColumn("depth", F.lit(1).cast("long")))
     members = _path_members(_best_leaves(rooted, jumps[0], branches), jumps)
     contents = versions.agg(F.max(F.struct("link", "role", "text")).alias("best"))
-    return format_turns(members.join(contents.select("node", "best.role", "best.text"), "node"), BRANCH)
+    contents = contents.select("node", "best.role", "best.text")
+    return format_turns(members.join(contents, "node"), BRANCH)
 
 
 def _climb(state: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -75,8 +77,8 @@ def _climb(state: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if measured["climbing"] in (0, n_climbing):
             return reduce(DataFrame.unionByName, rooted), jumps
         n_climbing = measured["climbing"]
-        above = reduce(DataFrame.unionByName, rooted, climbing)
-        above = above.select(F.col("node").alias("up"), F.struct("total", "up", "depth").alias("next"))
+        known = reduce(DataFrame.unionByName, rooted, climbing)
+        above = known.select("node", F.struct("total", "up", "depth")).toDF("up", "next")
         state = lookup(climbing, above, ["up"], "left").select(
             "node",
             (F.col("total") + F.zeroifnull("next.total")).alias("total"),

@@ -98,7 +98,7 @@ class _BlindTries:
         return (self.data[self.positions[suffixes] + (index >> 3)] >> (7 - (index & 7))) & 1
 
     def _descend(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaf that each suffix reaches by the parting bits alone, and the leaves left of it."""
+        """The leaf that each suffix reaches by parting bits alone, and the leaves left of it."""
         node, passed = self.links[self.root_link[suffixes]], np.zeros(len(suffixes), np.int64)
         moving = np.flatnonzero(node >= 0)
         while len(moving):

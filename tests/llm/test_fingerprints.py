@@ -23,8 +23,8 @@ def distance(a: int, b: int) -> int:
 
 
 def signed_votes(text: str | None) -> int:
-    votes = [0] * 64
-    for word, n in Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())).items():
+    votes, words = [0] * 64, re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    for word, n in Counter(words).items():
         weight = round(min(len(word), 16) * (1 + math.log(n)))
         for bit in range(64):
             votes[bit] += weight if xxh3_64_intdigest(word) >> bit & 1 else -weight

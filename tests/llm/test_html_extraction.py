@@ -15,12 +15,16 @@ from tests.support import assert_same_rows
 
 PAGES = "url string, html string"
 WELCOME, SMALL_PRINT = "Welcome to our <b>site</b>", "Printed on recycled pixels"
+SOUP = '< > </ <p> </p> <li> <td> <b> </b> <div> </div> = " x &'.split()
 
 MARKUP_CASES = [
     (None, ""),
     ("", ""),
     ("just text, 1 < 2", "just text, 1 < 2"),
-    ("<P>a &amp;lt; b&nbsp;&#233; \n c<P>in<i>line</i> <b>tags<br>next", "a &lt; b é c\ninline tags\nnext"),
+    (
+        "<P>a &amp;lt; b&nbsp;&#233; \n c<P>in<i>line</i> <b>tags<br>next",
+        "a &lt; b é c\ninline tags\nnext",
+    ),
     ('<script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
     ("<p>cut off <a href='x", "cut off"),
     ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
@@ -31,8 +35,14 @@ MARKUP_CASES = [
         "<section id='comments'><article>First!</article></section><footer>Bye</footer>",
         "Title\nBody\nEnd",
     ),
-    ("<form><div class='has-sidebar'><main><p>All wrapped</main><nav>Home</nav></form>", "All wrapped"),
-    ("<div><a>Home</a> | <a>About us</a></div><div>Read <a>this</a> first</div>", "Read this first"),
+    (
+        "<form><div class='has-sidebar'><main><p>All wrapped</main><nav>Home</nav></form>",
+        "All wrapped",
+    ),
+    (
+        "<div><a>Home</a> | <a>About us</a></div><div>Read <a>this</a> first</div>",
+        "Read this first",
+    ),
     ("<div>" * 50_000 + "deep", "deep"),
     ("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
 ]
@@ -82,7 +92,7 @@ def test_a_named_article_loses_only_what_is_on_nearly_every_page(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <b> </b> <div> </div> = \" x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_parsed(parts):
     page = Page("".join(parts))
     assert page.elements[0].n_chars == sum(len(piece.text.strip()) for piece in page.fragments)
@@ -96,6 +106,6 @@ def test_the_sample_pages_give_their_articles(spark, larger_dir):
     expected = []
     for page_id, url, page in brute_force.table_rows(larger_dir, "pages", "page_id", "url", "html"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, larger_dir).drop("n_template_blocks"), expected)
