@@ -7,15 +7,16 @@ predicts. The full sum needs every stratum that holds the three items, even in d
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import each_of
 from signalmine.operators.counts import CELLS_PER_REPORT, stratum_key
 from signalmine.operators.direct_counts import count_totals
+from signalmine.operators.ordering import number_rows
 from signalmine.operators.scoring import min_support
 from signalmine.operators.skew import lookup
 from signalmine.schemas import TOTALS, TRIPLE
@@ -48,7 +49,9 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
         known = vocabulary.filter(F.col("is_drug") == (item != "reac")).drop("is_drug")
         known = known.toDF(item, f"n_{item}", f"{item}_id")
         triples = lookup(triples, known, [item], load=F.col(f"n_{item}") * CELLS_PER_REPORT)
-    triples, n_triples = materialize_and_count(triples, "triples")
+    by_size = [F.struct(F.col(f"n_{x}").alias("n"), F.col(f"{x}_id").alias("id")) for x in TRIPLE]
+    triples = triples.withColumn("rarest", F.least(*by_size)["id"])
+    triples = number_rows(triples, ["rarest", *_IDS], "position")
 
     known = lookup(items, vocabulary, ["is_drug", "item"], load=F.col("count"))
     sizes = keyed.groupBy("stratum").agg(F.count("*").alias("size"))
@@ -57,7 +60,7 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
     factor = (F.col("count") / F.pow("size", 2 / 3)).alias("factor")
     factors, n_factors = materialize_and_count(counts.select("stratum", "id", factor), "factors")
 
-    sums = _sum_over_strata(triples.select(*_IDS), n_triples, factors, n_factors)
+    sums = _sum_over_strata(*_tiles(triples, factors, n_factors))
     crude = F.col("n_d1").cast("double") * F.col("n_d2") * F.col("n_reac")
     return triples.join(sums, _IDS).select(
         *TOTALS.columns,
@@ -66,17 +69,44 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
     )
 
 
-def _sum_over_strata(
-    triples: DataFrame, n_triples: int, marginals: DataFrame, n_marginals: int
-) -> DataFrame:
+def _tiles(
+    triples: DataFrame, marginals: DataFrame, n_marginals: int
+) -> tuple[DataFrame, DataFrame]:
+    """The triples and the marginals, each repeated for every ``tile`` that has a use for it.
+
+    A tile is a block of the strata and a chunk of the triples, which are in order of their rarest
+    item. A triple goes to the blocks that hold all three of its items. A marginal goes to a tile
+    only if a triple there has its item, and its stratum has the rarest item of one.
+    """
+    n_blocks = max(math.ceil(n_marginals / ROWS_PER_TILE), shuffle_partitions(triples.sparkSession))
+    marginals = marginals.withColumn("block", F.pmod(F.hash("stratum"), n_blocks))
+    presence = materialize(marginals.groupBy("id").agg(F.collect_set("block").alias("at")), "ids")
+    for name in _IDS:
+        triples = lookup(triples, presence.toDF(name, f"{name}_in"), [name])
+    shared = reduce(F.array_intersect, (f"{name}_in" for name in _IDS))
+    tile = (F.floor(F.col("position") / ROWS_PER_TILE) * n_blocks + F.col("block")).alias("tile")
+    placed = triples.withColumn("block", F.explode(shared)).select(*_IDS, "rarest", "block", tile)
+    placed = materialize(placed, "tiled-triples")
+
+    def tiles_with(*items: str) -> DataFrame:
+        uses = placed.withColumn("id", F.explode(F.array(*items))).groupBy("id", "block")
+        return uses.agg(F.collect_set("tile").alias("tiles"))
+
+    walked = marginals.join(tiles_with("rarest"), ["id", "block"])
+    walked = walked.withColumn("tile", F.explode("tiles")).groupBy("stratum")
+    walked = materialize(walked.agg(F.collect_set("tile").alias("walkers")), "walked-strata")
+    wanted = lookup(marginals, walked, ["stratum"]).join(tiles_with(*_IDS), ["id", "block"])
+    each_tile = F.explode(F.array_intersect("tiles", "walkers")).alias("tile")
+    return placed.select(*_IDS, "tile"), wanted.select("stratum", "id", "factor", each_tile)
+
+
+def _sum_over_strata(triples: DataFrame, marginals: DataFrame) -> DataFrame:
     """Per triple, the ``sum`` over strata of the product of its three items' factors.
 
-    This is a sparse tensor product, and is tiled like one: a task gets one chunk of the triples and
-    one block of the strata. Joins would shuffle a row per triple and stratum instead.
+    This is a sparse tensor product, and is computed tile by tile like one. Joins would shuffle a
+    row per triple and stratum instead.
     """
     n_tasks = shuffle_partitions(triples.sparkSession)
-    n_chunks = max(math.ceil(n_triples / ROWS_PER_TILE), 1)
-    n_blocks = max(math.ceil(n_marginals / ROWS_PER_TILE), math.ceil(n_tasks / n_chunks))
 
     def tile_sums(chunk: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
@@ -105,14 +135,11 @@ def _sum_over_strata(
             np.add.at(sums, triple, product)
         return chunk.loc[present, _IDS].assign(sum=sums)[sums > 0]
 
-    def tiles(rows: DataFrame, chunk: Column, block: Column) -> GroupedData:
-        placed = rows.select("*", chunk.alias("chunk"), block.alias("block")).select(
-            *rows.columns, (F.col("chunk") * n_blocks + F.col("block")).alias("tile")
-        )
-        return placed.repartitionById(n_tasks, "tile").groupBy("tile")
+    def by_tile(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("tile", F.col("tile").cast("int"))
+        return numbered.repartitionById(n_tasks, "tile").groupBy("tile")
 
-    chunks = tiles(triples, F.pmod(F.hash(*_IDS), n_chunks), each_of(n_blocks))
-    blocks = tiles(marginals, each_of(n_chunks), F.pmod(F.hash("stratum"), n_blocks))
+    chunks, blocks = by_tile(triples), by_tile(marginals)
     schema = ", ".join([*(f"{name} long" for name in _IDS), "sum double"])
     partial_sums = chunks.cogroup(blocks).applyInPandas(tile_sums, schema)
     return partial_sums.groupBy(*_IDS).agg(F.sum("sum").alias("sum"))

@@ -18,6 +18,7 @@ from signalmine.functions.text import row_key
 from signalmine.operators.reports import strata_of
 from signalmine.operators.skew import lookup
 from signalmine.operators.subsets import explode_subsets
+from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize
 from signalmine.session import run_together
 
@@ -76,21 +77,28 @@ def attach_marginals(
 ) -> DataFrame:
     """Cells from the triple, stratum, drug and reaction counts. Null reactions are left out."""
     stratum, key = strata_of(strata), stratum_key(strata).alias("_stratum")
-    keyed = (table.select(key, "*").drop(*stratum) for table in (strata, drugs, reactions))
-    strata, drugs, reactions = run_together(
-        triples.sparkSession, *(partial(counts_above_one, table) for table in keyed)
+    strata, drugs, reactions = (
+        table.select(key, "*").drop(*stratum) for table in (strata, drugs, reactions)
+    )
+    # The stratum's size rides along with its reactions, which saves one join of the cells.
+    sizes = strata.filter(F.col("n_reports") > 1).toDF("_stratum", "total_count")
+    reactions = reactions.withColumnRenamed("n_reports", "reac_count")
+    drugs, reactions = run_together(
+        triples.sparkSession,
+        partial(counts_above_one, drugs),
+        lambda: materialize(
+            lookup(reactions, sizes, ["_stratum"], load=F.col("total_count")), "marginals"
+        ),
     )
-    marginals = {
-        "total_count": strata,
-        "d1_count": drugs.withColumnRenamed("drug", "d1"),
-        "d2_count": drugs.withColumnRenamed("drug", "d2"),
-        "reac_count": reactions,
-    }
     cells = triples.withColumnRenamed("n_reports", "dr_count").select(key, "*")
     cells = cells.filter(F.col("reac").isNotNull())
-    for name, table in marginals.items():
-        cells = with_marginal(cells, table, CELLS_PER_REPORT).withColumnRenamed("n_reports", name)
-    return cells.select(*stratum, "d1", "d2", "reac", "dr_count", *marginals)
+    for drug in ("d1", "d2"):
+        cells = with_marginal(cells, drugs.withColumnRenamed("drug", drug), CELLS_PER_REPORT)
+        cells = cells.withColumnRenamed("n_reports", f"{drug}_count")
+    load = F.col("reac_count") * CELLS_PER_REPORT
+    cells = lookup(cells, reactions, ["_stratum", "reac"], "left", load)
+    counts = (f"{name}_count" for name in ("dr", "total", *TRIPLE))
+    return cells.fillna(1, ["total_count", "reac_count"]).select(*stratum, *TRIPLE, *counts)
 
 
 def expected_count(cells: DataFrame) -> DataFrame:

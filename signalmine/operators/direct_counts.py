@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.functions.arrays import choose, each_of
+from signalmine.functions.arrays import each_of
 from signalmine.operators.counts import (
     actual_expected,
     count_reports,
@@ -28,13 +28,9 @@ from signalmine.operators.subsets import (
     explode_positions,
     explode_subsets,
 )
-from signalmine.scratch import materialize, materialize_and_count
+from signalmine.scratch import materialize
 from signalmine.session import run_together
 
-# Beyond this many combinations, the supported ones are unlikely to fit under the second limit.
-MAX_FINGERPRINTED = 1_000_000_000
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
-
 _REPORT, _DRUG, _REACTION = range(3)
 _ITEM_KEY = ["_stratum", "kind", "item"]
 
@@ -55,7 +51,7 @@ def count_totals(
     """:func:`actual_expected` of :func:`count_cells`, for callers that do not need the cells.
 
     ``by`` names stratum columns whose values are totalled apart. Combinations with fewer than
-    ``min_support`` reports over all strata may be left out, which is usually most of them.
+    ``min_support`` reports over all strata, usually most, are left out before they are grouped.
     Sets of over two drugs are grown from supported triples only, so their number follows the
     associations in the data and not the cube of the longest drug list.
     """
@@ -64,7 +60,7 @@ def count_totals(
     marginals, keep_supported = run_together(
         baskets.sparkSession,
         lambda: _marginals(items),
-        lambda: _support_filter(baskets, size, min_support, at_any_size=n_drugs > size),
+        lambda: _support_filter(baskets, size, min_support),
     )
     rows = keep_supported(_combinations(items, marginals, size, by))
     if n_drugs > size:
@@ -140,32 +136,25 @@ def _grow(triples: DataFrame, n_drugs: int) -> DataFrame:
 
 
 def _support_filter(
-    baskets: DataFrame, n_drugs: int, min_support: int, at_any_size: bool
+    baskets: DataFrame, n_drugs: int, min_support: int
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that drops rows of combinations with fewer than ``min_support`` reports.
 
     It counts eight-byte hashes, which is several times cheaper than counting names. A collision can
-    only let an unsupported combination through, never lose or miscount a supported one. Unless
-    wanted ``at_any_size``, it drops nothing when the supported hashes are too many to broadcast.
+    only let an unsupported combination through, never lose or miscount a supported one. So the
+    named rows of unsupported combinations are shuffled once at most, instead of twice.
     """
-    per_basket = choose(F.size("drug_names"), n_drugs) * F.size("codes")
-    if min_support < 2 or not (
-        at_any_size or (baskets.agg(F.sum(per_basket)).first()[0] or 0) <= MAX_FINGERPRINTED
-    ):
+    if min_support < 2:
         return lambda rows: rows
 
     fingerprint = F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
     subsets = explode_subsets(baskets, "drug_names", n_drugs)
     counted = subsets.withColumn("reac", F.explode("codes")).groupBy(fingerprint).count()
-    frequent = counted.filter(F.col("count") >= min_support)
-    supported, n_supported = materialize_and_count(frequent, "fingerprints")
+    supported = materialize(counted.filter(F.col("count") >= min_support), "fingerprints")
 
     def keep_supported(rows: DataFrame) -> DataFrame:
         marked = rows.select("*", fingerprint)
-        if n_supported <= MAX_BROADCAST_FINGERPRINTS:
-            marked = marked.join(F.broadcast(supported), "fingerprint", "left_semi")
-        elif at_any_size:
-            marked = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
-        return marked.drop("fingerprint")
+        kept = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
+        return kept.drop("fingerprint")
 
     return keep_supported
