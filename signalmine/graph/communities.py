@@ -1,13 +1,15 @@
 """Communities of a weighted network, by greedy gains in modularity.
 
 Modularity is the share of the weight that lies inside communities, less the share that chance
-would put there. Communities are first merged level by level on a shrinking graph; single nodes
-then get a few chances to move, which undoes early mistakes. The result is deterministic, and close
-to that of the sequential Louvain method.
+would put there. Communities are first merged level by level on a shrinking graph, until no merger
+gains anything; single nodes then move until no move helps, which undoes early mistakes. Conflicts
+are settled by hashes, so the result is deterministic and a constant share merges at each level.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +20,22 @@ from signalmine.operators.skew import lookup
 from signalmine.scratch import materialize, materialize_and_measure
 
 
-def communities(edges: DataFrame, min_gain: float = 1e-3, sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """(node, community, size, strength, inside_share) over distinct edges (d1, d2, weight).
 
     A community is named after its smallest node. ``inside_share`` is the share of the node's own
-    strength that stays within its community. Merging ends with the first level that adds less
-    than ``min_gain`` to the modularity.
+    strength that stays within its community. A move helps if it gains more than ``tolerance`` times
+    the node's own strength, which means the same in a graph of any size.
     """
     graph = Graph.from_edges(edges)
-    members = graph.nodes.join(final_parents(_merge_levels(graph, min_gain)), "node")
-    for sweep in range(sweeps):
-        members = materialize(_move_nodes(graph, members, sweep), "communities")
+    members = graph.nodes.join(final_parents(_merge_levels(graph)), "node")
+    members = _settle(graph, members, tolerance)
 
     groups = members.groupBy("parent").agg(
         F.min("node").alias("community"), F.count("*").alias("size")
     )
-    inside = members.join(_ties(graph, members), ["node", "parent"], "left")
-    inside_share = F.least(F.zeroifnull("weight") / F.col("strength"), F.lit(1.0))
-    return lookup(inside, groups, ["parent"], load=F.col("size")).select(
+    inside_share = F.least(F.col("inside") / F.col("strength"), F.lit(1.0))
+    return lookup(members, groups, ["parent"], load=F.col("size")).select(
         "node", "community", "size", "strength", inside_share.alias("inside_share")
     )
 
@@ -47,16 +47,22 @@ def _gain(graph: Graph, strength: Column, other_strength: Column) -> Column:
     return gain.cast("float").alias("gain")
 
 
-def _merge_levels(graph: Graph, min_gain: float) -> list[DataFrame]:
-    arcs, parents, levels = graph.arcs, graph.nodes.withColumn("parent", F.col("node")), []
-    while True:
-        arcs = materialize(_contract(arcs, parents), "community-arcs")
-        parents, measured = materialize_and_measure(
-            _choose_parents(graph, arcs), "community-parents", gain=F.sum("gain")
+def _lot(draw: int, *columns: Column | str) -> Column:
+    """A number from 0 to 1 that is fixed by the draw and the columns."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(draw), *columns), 11) / 2.0**53
+
+
+def _merge_levels(graph: Graph) -> list[DataFrame]:
+    arcs, levels = graph.arcs, [graph.nodes.withColumn("parent", F.col("node"))]
+    for level in count():
+        arcs, measured = materialize_and_measure(
+            _contract(arcs, levels[-1]),
+            "community-arcs",
+            gain=F.max(_gain(graph, F.col("strength"), F.col("neighbour_strength"))),
         )
-        levels.append(parents)
-        if 2 * (measured["gain"] or 0.0) <= min_gain * graph.total_strength:
-            return levels
+        if (measured["gain"] or 0.0) <= 0:
+            return levels[1:] or levels
+        levels.append(materialize(_choose_parents(graph, arcs, level), "community-parents"))
 
 
 def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
@@ -80,14 +86,16 @@ def _contract(arcs: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def _choose_parents(graph: Graph, arcs: DataFrame) -> DataFrame:
-    """(node, degree, strength, gain, parent): a node joins its best partner if that one stays put.
+def _choose_parents(graph: Graph, arcs: DataFrame, level: int) -> DataFrame:
+    """(node, degree, strength, parent): a node joins its best partner if that one is a host.
 
-    Only the weaker of two ever moves. Unless the choice is mutual, the move must still pay if all
-    other applicants join the partner too.
+    It is mostly the weaker of two that applies. A node with applicants is a host unless it applies
+    itself, and then the lot decides, which breaks up chains. If the move would not pay once all
+    other applicants had joined, only the host's favourite and a fitting share of the rest get in.
     """
-    strength, theirs = F.col("strength"), F.col("neighbour_strength")
-    offer = F.struct(_gain(graph, strength, theirs), "neighbour", "weight", theirs)
+    strength, theirs, lot = F.col("strength"), F.col("neighbour_strength"), _lot(level, "node")
+    tie_break = _lot(level, F.least("node", "neighbour"), F.greatest("node", "neighbour"))
+    offer = F.struct(_gain(graph, strength, theirs), tie_break, "neighbour", "weight", theirs)
     is_weaker = F.struct(strength.cast("float").alias("s"), F.col("node").alias("n")) < F.struct(
         theirs.cast("float").alias("s"), F.col("neighbour").alias("n")
     )
@@ -95,48 +103,72 @@ def _choose_parents(graph: Graph, arcs: DataFrame) -> DataFrame:
         arcs.groupBy("node", "strength")
         .agg(F.count("*").alias("degree"), F.max(offer).alias("best"))
         .select("node", "strength", "degree", "best.*")
-        .withColumn("applies", (F.col("gain") > 0) & is_weaker)
+        .withColumn("applies", (F.col("gain") > 0) & (is_weaker | (lot < 1 / 8)))
     )
     choices = materialize(choices, "community-choices")
     applications = choices.filter("applies").select("neighbour", strength.alias("incoming"))
-    staying = choices.filter(~F.col("applies")).select(
+    willing = choices.filter(~F.col("applies") | (lot >= 1 / 2)).select(
         F.col("node").alias("neighbour"), F.col("neighbour").alias("favourite")
     )
     hosts = (
-        stack(applications, staying)
+        stack(applications, willing)
         .groupBy("neighbour")
         .agg(F.sum("incoming").alias("incoming"), F.max("favourite").alias("favourite"))
         .dropna()
     )
-    still_pays = _gain(graph, strength, theirs + F.col("incoming") - strength) > 0
-    joins = F.col("applies") & ((F.col("favourite") == F.col("node")) | still_pays)
+    room = F.col("weight") * graph.total_strength / strength - theirs
+    rivals = F.col("incoming") - strength
+    gets_in = (rivals < room) | (2 * _lot(~level, "node") * rivals < room)
+    joins = F.col("applies") & F.isnull("hosts") & ((F.col("favourite") == F.col("node")) | gets_in)
     parent = F.when(joins, F.col("neighbour")).otherwise(F.col("node"))
-    gain = F.when(joins, F.col("gain")).alias("gain")
-    return lookup(choices, hosts, ["neighbour"], "left").select(
-        "node", "degree", "strength", gain, parent.alias("parent")
-    )
+    hosting = hosts.select(F.col("neighbour").alias("node"), F.lit(True).alias("hosts"))
+    decided = lookup(choices, hosts, ["neighbour"], "left").join(hosting, "node", "left")
+    return decided.select("node", "degree", "strength", parent.alias("parent"))
 
 
-def _ties(graph: Graph, members: DataFrame) -> DataFrame:
-    """(node, parent, weight): how strongly each node is tied to each neighbouring community."""
-    return (
-        graph.send(members)
-        .groupBy(F.col("neighbour").alias("node"), "parent")
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _settle(graph: Graph, members: DataFrame, tolerance: float) -> DataFrame:
+    """Move nodes until none wishes to, and add each one's weight ``inside`` its community.
 
-
-def _move_nodes(graph: Graph, members: DataFrame, sweep: int) -> DataFrame:
-    """Move half of the nodes to their best community; if all moved, pairs would swap forever."""
+    Moves that are made together can undo each other. A sweep therefore counts only if it raises the
+    modularity, and is otherwise drawn again with fewer nodes, down to one, whose move cannot fail.
+    """
+    wishes = F.col("best.gain") - F.col("staying") > tolerance * F.col("strength")
+    settled, best, share = None, None, 1.0
+    for sweep in count():
+        options, measured = materialize_and_measure(
+            _options(graph, members), "communities", score=F.sum("staying"), n=F.count_if(wishes)
+        )
+        if best is None or measured["score"] > best["score"]:
+            settled, best = options, measured
+        elif share * best["n"] <= 1:
+            return settled
+        else:
+            share /= 2
+        if not best["n"]:
+            return settled
+        lot = _lot(sweep, "node")
+        first_lot = settled.filter(wishes).agg(F.min(lot)).scalar()
+        moves = wishes & (lot <= (share if share * best["n"] > 1 else first_lot))
+        parent = F.when(moves, F.col("best.parent")).otherwise(F.col("parent")).alias("parent")
+        members = settled.select("node", "degree", "strength", parent)
+
+
+def _options(graph: Graph, members: DataFrame) -> DataFrame:
+    """Add each node's weight ``inside``, its gain from ``staying``, and its ``best`` community.
+
+    The gains from staying add up to the modularity, but for a constant factor and term.
+    """
     sums = members.groupBy("parent").agg(F.sum("strength").alias("sum"), F.count("*").alias("size"))
-    staying = members.select("node", "parent", F.lit(0.0).alias("weight"))
-    may_move = F.pmod(F.hash("node", F.lit(sweep // 2)), 2) == sweep % 2
-    options = _ties(graph, members).filter(may_move).union(staying)
-    options = lookup(options, sums, ["parent"], load=F.col("size"))
+    ties = graph.send(members, to_self=True).groupBy(F.col("neighbour").alias("node"), "parent")
+    ties = ties.agg(F.sum("weight").alias("weight"))
+    options = lookup(ties, sums, ["parent"], load=F.col("size"))
     options = lookup(
         options, members.withColumnRenamed("parent", "current"), ["node"], load=F.col("degree")
     )
     strength, is_current = F.col("strength"), F.col("parent") == F.col("current")
-    others = F.col("sum") - F.when(is_current, strength).otherwise(0.0)
-    best = F.max(F.struct(_gain(graph, strength, others), is_current, "parent"))
-    return options.groupBy("node", "degree", "strength").agg(best["parent"].alias("parent"))
+    gain = _gain(graph, strength, F.col("sum") - F.when(is_current, strength).otherwise(0.0))
+    return options.groupBy("node", "degree", "strength", F.col("current").alias("parent")).agg(
+        F.max(F.when(is_current, F.col("weight"))).alias("inside"),
+        F.max(F.when(is_current, gain)).alias("staying"),
+        F.max(F.struct(gain, "parent")).alias("best"),
+    )
