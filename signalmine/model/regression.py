@@ -6,23 +6,25 @@ gives each drug's effect with the others held fixed.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalmine.operators.counts import reaction_counts
-from signalmine.scratch import materialize, materialize_and_count
+from signalmine.operators.ordering import number_rows
+from signalmine.operators.skew import lookup
+from signalmine.scratch import new_folder
 from signalmine.session import local_table, run_together
 
-# A model is one coefficient per drug, and is sent to every task.
-MAX_FEATURES = 5_000_000
-
 # Stands in for the infinite intercept of a reaction that every report has.
 _CERTAIN_LOG_ODDS = 50.0
+_COEFFICIENTS = "target int, index bigint, coefficient double, intercept double"
 
 
 def adjusted_effects(
@@ -45,36 +47,51 @@ def adjusted_effects(
             F.array(*map(F.count_if, has_target)).cast("array<long>").alias("n_both"),
         )
     )
-    features = per_drug.filter(F.col("n_drug") >= min_reports)
-    features, n_features = materialize_and_count(features, "features")
-    if n_features > MAX_FEATURES:
-        raise ValueError(f"over {MAX_FEATURES} drugs qualify as features; raise min_reports")
+    features = number_rows(per_drug.filter(F.col("n_drug") >= min_reports), ["drug"], "index")
 
-    rows = []
-    if targets and n_features:
-        encoder = CountVectorizer(
-            inputCol="drug_names", outputCol="features", minDF=min_reports, vocabSize=MAX_FEATURES
-        ).fit(baskets)
-        labels = F.array(*has_target).cast("array<double>").alias("labels")
-        examples = materialize(encoder.transform(baskets).select("features", labels), "examples")
+    fits = []
+    if targets and (n_features := features.count()):
+        examples = _examples(baskets, F.array(*has_target), features, n_features)
         # Spark minimises the mean loss, so the penalty is scaled down to match.
-        strength = penalty / examples.count()
+        strength = penalty / baskets.count()
         jobs = (partial(_fit, examples, target, strength) for target in range(len(targets)))
-        fits, drugs = run_together(spark, *jobs), encoder.vocabulary
-        for target, (reac, (coefficients, intercept)) in enumerate(zip(targets, fits)):
-            rows += [(target, reac, *pair, intercept) for pair in zip(drugs, coefficients)]
+        fits = run_together(spark, *jobs)
 
-    ddl = "target int, reac string, drug string, coefficient double, intercept double"
+    coefficients = reduce(DataFrame.union, fits, local_table(spark, [], _COEFFICIENTS))
+    reac = F.get(F.lit(targets).cast("array<string>"), "target").alias("reac")
     n_both = F.get("n_both", "target").alias("n_both")
-    return features.join(local_table(spark, rows, ddl), "drug").select(
-        "reac", "drug", "n_drug", n_both, "coefficient", "intercept"
+    return features.join(coefficients, "index").select(
+        reac, "drug", "n_drug", n_both, "coefficient", "intercept"
+    )
+
+
+def _examples(
+    baskets: DataFrame, labels: Column, features: DataFrame, n_features: int
+) -> DataFrame:
+    """Stored (labels, features): each report's drugs as a sparse vector of their indexes."""
+    named = baskets.select("isr", F.explode("drug_names").alias("drug"))
+    indexed = lookup(named, features.drop("n_both"), ["drug"], load=F.col("n_drug"))
+    indexes = indexed.groupBy("isr").agg(F.sort_array(F.collect_list("index")).alias("indices"))
+    indices = F.coalesce("indices", F.array())
+    sparse, ones = F.lit(0), F.array_repeat(F.lit(1), F.size(indices))
+    vector = F.struct(sparse, F.lit(n_features), indices, ones)
+    rows = baskets.join(indexes, "isr", "left").select(
+        labels.cast("array<double>").alias("labels"),
+        vector.cast(VectorUDT.sqlType()).alias("features"),
     )
+    # SQL cannot build a vector, but Parquet reads one from the struct that it is stored as.
+    folder = new_folder(baskets.sparkSession, "examples")
+    rows.write.parquet(folder)
+    schema = StructType([rows.schema["labels"]]).add("features", VectorUDT())
+    return baskets.sparkSession.read.schema(schema).parquet(folder)
 
 
-def _fit(examples: DataFrame, target: int, strength: float) -> tuple[list[float], float]:
+def _fit(examples: DataFrame, target: int, strength: float) -> DataFrame:
     regression = LogisticRegression(
         family="binomial", regParam=strength, standardization=False, maxIter=500, tol=1e-4
     )
     model = regression.fit(examples.select("features", F.col("labels")[target].alias("label")))
-    intercept = np.clip(model.intercept, -_CERTAIN_LOG_ODDS, _CERTAIN_LOG_ODDS)
-    return model.coefficients.toArray().tolist(), float(intercept)
+    weights = model.coefficients.toArray()
+    intercept = float(np.clip(model.intercept, -_CERTAIN_LOG_ODDS, _CERTAIN_LOG_ODDS))
+    table = pa.table({"index": np.arange(len(weights)), "coefficient": weights})
+    return examples.sparkSession.createDataFrame(table).select(F.lit(target), "*", F.lit(intercept))

@@ -20,6 +20,11 @@ from tests.support import assert_same_rows
 BASKETS_DDL = "isr long, drug_names array<string>, codes array<string>"
 
 
+def triples_of(basket):
+    pairs = itertools.combinations(basket.drug_names, 2)
+    return [(*pair, reac) for pair in pairs for reac in basket.codes]
+
+
 def ridge_objective(x, y, weights):
     margins = x @ weights
     return (np.logaddexp(0, margins) - y * margins).sum() + weights[1:] @ weights[1:] / 2
@@ -81,23 +86,24 @@ def test_cases_are_drawn_a_poisson_number_of_times(spark):
 def test_resampled_totals_equal_a_recount_of_the_drawn_cases(salting_spark, odd_dir):
     baskets = inputs.baskets(salting_spark, odd_dir)
     totals = materialize(min_support(count_totals(baskets)), "totals")
-    supported = {row[:3] for row in totals.collect()}
     drawn = baskets.withColumn("draws", bootstrap.case_draws(F.col("isr"), 3, seed=9)).collect()
 
-    wanted = defaultdict(lambda: np.zeros(2))
+    # Every triple of every drawn report is counted, whatever the full data says about it.
+    wanted, witnesses = defaultdict(lambda: np.zeros(2)), Counter()
     for resample in range(3):
         strata = defaultdict(list)
-        for basket in drawn:
+        for basket in filter(lambda basket: basket.draws[resample], drawn):
             strata[basket[1:4]] += [basket] * basket.draws[resample]
-        for members, (d1, d2, reac) in itertools.product(strata.values(), supported):
-            has = np.array(
-                [(d1 in one.drug_names, d2 in one.drug_names, reac in one.codes) for one in members]
-            )
-            if members and (n := has.all(axis=1).sum()):
-                wanted[resample, d1, d2, reac] += n, has.sum(axis=0).prod() / len(members) ** 2
+            witnesses.update((resample, *triple) for triple in triples_of(basket))
+        for members in strata.values():
+            names = Counter(name for one in members for name in one.drug_names)
+            codes = Counter(code for one in members for code in one.codes)
+            for (d1, d2, reac), n in Counter(t for one in members for t in triples_of(one)).items():
+                expected = names[d1] * names[d2] * codes[reac] / len(members) ** 2
+                wanted[resample, d1, d2, reac] += n, expected
     assert assert_same_rows(
-        bootstrap.resampled_totals(baskets, totals, 3, seed=9),
-        [(*key, int(n), float(e)) for key, (n, e) in wanted.items()],
+        bootstrap.resampled_totals(baskets, totals, 3, seed=9, at_least=3),
+        [(*key, int(n), float(e)) for key, (n, e) in wanted.items() if witnesses[key] >= 3],
     )
 
 
@@ -114,7 +120,9 @@ def test_a_planted_interaction_comes_back_in_every_resample(spark):
     assert found.keys() == {"HARM", "RARE"}
     assert found["HARM"].stability == 1
     assert found["HARM"].ebgm_low < found["HARM"].ebgm < found["HARM"].ebgm_high
-    assert 0.2 < found["RARE"].stability < 0.9
+    draws = spark.range(6000, 6003).select(bootstrap.case_draws(F.col("id"), 20, seed=0)).collect()
+    with_all_three = np.all([row[0] for row in draws], axis=0)
+    assert 0 < found["RARE"].n_recurred == with_all_three.sum() < 20
 
 
 def test_stability_of_odd_reports(spark, odd_dir):
