@@ -46,7 +46,9 @@ class RunFolder:
         A stage that was finished from other files or settings is an error, not a stale result.
         """
         folder = self.locate(layout)
-        if not is_finished(self.spark, folder):
-            write_stage(build(*inputs), folder, layout)
+        rows = None if is_finished(self.spark, folder) else build(*inputs)
+        # The record comes first, so that no stage is ever finished without one.
         pin_inputs(self.spark, folder, *inputs)
+        if rows is not None:
+            write_stage(rows, folder, layout, claimed=True)
         return read_stage(self.spark, folder, layout)

@@ -6,16 +6,19 @@ Nothing here, or anywhere else in the library, deletes or overwrites a caller's
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
+_PATH = "org.apache.hadoop.fs.Path"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -54,6 +57,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder under a name that nothing has had, and remove it when the block ends."""
+    folder = f"{prefix}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -77,13 +92,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def pin_inputs(spark: SparkSession, folder: str, *inputs: object) -> None:
     """Record what a folder is made from, or fail if it was made from something else before.
 
-    A table among ``inputs`` is known by the names of its files, and a setting by its value.
+    A table among ``inputs`` is known by the name, length and time of change of each of its files,
+    and a setting by its value.
     """
 
+    def version(path: str) -> str:
+        file_system, location = _locate(spark, unquote(path))
+        status = file_system.getFileStatus(location)
+        return f"{path} {status.getLen()} {status.getModificationTime()}"
+
     def describe(value: object) -> str:
         if not isinstance(value, DataFrame):
             return repr(value)
-        files = sorted(value.inputFiles())
+        files = sorted(map(version, value.inputFiles()))
         return f"{len(files)} files, {hashlib.sha256(' '.join(files).encode()).hexdigest()}"
 
     record, description = f"{folder}/_inputs", "\n".join(map(describe, inputs))
@@ -97,11 +118,28 @@ def pin_inputs(spark: SparkSession, folder: str, *inputs: object) -> None:
             raise ValueError(f"{folder} was made from other inputs or settings; use a new folder")
 
 
-def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
-    """Create ``target`` from the bytes of ``sources``, streamed through a fixed buffer."""
+def publish_joined(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+    """Join some files of a scratch folder into ``target``, which appears only once it is whole.
+
+    A file system that can join files, as HDFS does by relinking their blocks, is left to do so.
+    On any other the bytes are streamed through a fixed buffer.
+    """
     file_system, location = _locate(spark, target)
-    with closing(file_system.create(location, False)) as output:
-        for source in sources:
-            source_system, source_location = _locate(spark, source)
-            with closing(source_system.open(source_location)) as stream:
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} exists already")
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    draft, *parts = (_locate(spark, f"{folder}/{name}")[1] for name in ("joined", *names))
+    parts = [part for part in parts if file_system.getFileStatus(part).getLen()]
+
+    can_join = file_system.hasPathCapability(draft, "fs.capability.paths.concat")
+    with closing(file_system.create(draft, False)) as output:
+        for part in [] if can_join else parts:
+            with closing(file_system.open(part)) as stream:
                 stream.transferTo(output)
+    if can_join:
+        sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(parts))
+        sources[:] = parts
+        file_system.concat(draft, sources)
+    if not file_system.rename(draft, location):
+        raise OSError(f"{target} could not be published")

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from signalmine.functions.arrays import evaluated_once
 from signalmine.functions.text import xml_attribute
 from signalmine.operators.skew import lookup
-from signalmine.scratch import new_folder
 from signalmine.session import local_table
-from signalmine.sources.filesystem import concatenate, list_names
+from signalmine.sources.filesystem import list_names, publish_joined, temporary_folder
 
 # The fixed parts of the document: before the nodes, between nodes and edges, and after the edges.
 _OPENING = (
@@ -52,16 +51,15 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def write_gexf(nodes: DataFrame, edges: DataFrame, path: str) -> None:
-    """Write the document as one new file.
+    """Write the document as one new file; an export that was stopped can simply be run again.
 
-    Tasks render and sort it in parallel; only the finished parts' bytes are joined end to end.
+    Tasks render and sort it in parallel, beside ``path``, and the file system joins the parts.
     """
-    spark = nodes.sparkSession
-    parts = new_folder(spark, "gexf-parts")
-    gexf_lines(nodes, edges).orderBy("pos").select("line").write.text(parts, compression="none")
-    names = [name for name in list_names(spark, parts) if name.startswith("part-")]
-    names.sort(key=lambda name: int(name.split("-")[1]))
-    concatenate(spark, [f"{parts}/{name}" for name in names], path)
+    spark, lines = nodes.sparkSession, gexf_lines(nodes, edges).orderBy("pos").select("line")
+    with temporary_folder(spark, path) as parts:
+        lines.write.mode("append").text(parts, compression="none")
+        names = [name for name in list_names(spark, parts) if name.startswith("part-")]
+        publish_joined(spark, parts, sorted(names, key=lambda name: int(name.split("-")[1])), path)
 
 
 def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ is written without passing through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.sources.filesystem import expand_glob
@@ -14,6 +14,7 @@ from signalmine.sources.filesystem import expand_glob
 # Only a line feed ends a line; a carriage return is left for the parsers to judge.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PARTS_FOLDER = "file_name="
+_BOM = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,8 +33,19 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 def write_lines(lines: DataFrame, folder: str, *subfolders: str) -> None:
     """Add the lines to ``folder`` as their files, partitioned by any ``subfolders`` columns."""
-    writer = lines.select(*subfolders, "file_name", "line_text").write.mode("append")
-    writer.partitionBy(*subfolders, "file_name").text(folder)
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        columns = rows.select(*subfolders, "file_name", "line_text")
+        return columns.write.mode("append").partitionBy(*subfolders, "file_name")
+
+    is_marked, seen = F.col("line_text").startswith(_BOM).eqNullSafe(True), Observation()
+    writer(lines.observe(seen, F.count_if(is_marked).alias("n")).filter(~is_marked)).text(folder)
+    # Readers drop a byte-order mark at the start of a file. The rare line that starts with one is
+    # therefore a part of its own, with a second mark in front.
+    if seen.get["n"]:
+        doubled = F.concat(F.lit(_BOM), "line_text")
+        marked = lines.filter(is_marked).withColumn("line_text", doubled)
+        writer(marked).option("maxRecordsPerFile", 1).text(folder)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

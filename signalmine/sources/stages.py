@@ -18,13 +18,15 @@ from signalmine.sources.filesystem import is_finished, is_folder, marked_writer
 _BOM = "\N{BYTE ORDER MARK}"
 
 
-def write_stage(df: DataFrame, path: str, layout: Layout) -> None:
+def write_stage(df: DataFrame, path: str, layout: Layout, claimed: bool = False) -> None:
     """Write the layout's columns to a new folder, in the order of ``df``; nulls are empty fields.
 
     The format cannot escape, so text holding the separator or a line feed fails the write.
+    ``claimed`` says that the caller has just made the folder, to put a record into it.
     """
+    mode = "append" if claimed else "errorifexists"
     if layout.separator is None:
-        marked_writer(df.select(*layout.columns)).parquet(path)
+        marked_writer(df.select(*layout.columns)).mode(mode).parquet(path)
         return
 
     def field(name: str, kind: str) -> Column:
@@ -40,7 +42,7 @@ def write_stage(df: DataFrame, path: str, layout: Layout) -> None:
     # Readers drop a byte-order mark at the start of a file, so one that is data is doubled there.
     is_first = row_in_partition(F.monotonically_increasing_id()) == 0
     marked = F.when(is_first & lines.line.startswith(_BOM), F.concat(F.lit(_BOM), "line"))
-    marked_writer(lines.select(marked.otherwise(lines.line))).text(path)
+    marked_writer(lines.select(marked.otherwise(lines.line))).mode(mode).text(path)
 
 
 def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from signalmine.graph.communities import communities
-from signalmine.graph.components import connected_components
+from signalmine.graph.components import connected_components, final_parents
 from signalmine.graph.cores import core_numbers
 from signalmine.graph.pagerank import pagerank
 from signalmine.plans.stages import export_graph
@@ -61,6 +61,20 @@ def test_no_signals_still_make_a_document(spark, tmp_path):
     assert len(root.find(".//nodes", GEXF)) == len(root.find(".//edges", GEXF)) == 0
 
 
+def test_a_stopped_export_leaves_nothing_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("a made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(spark.sparkContext._gateway, "new_array", stop)
+        document_of(spark, tmp_path, [("A", "B", "X", 5.0, 3.0)])
+    assert [path.name for path in tmp_path.iterdir()] == ["signals"]
+    export_graph(spark, f"{tmp_path}/signals", f"{tmp_path}/graph.gexf")
+    assert len(ElementTree.parse(tmp_path / "graph.gexf").findall(".//edge", GEXF)) == 1
+    with pytest.raises(FileExistsError):
+        export_graph(spark, f"{tmp_path}/signals", f"{tmp_path}/graph.gexf")
+
+
 def test_components_of_a_long_chain_and_a_hub(salting_spark):
     pairs = [(i, i + 1) for i in range(2999)] + [(9000, i) for i in range(5000, 5500)] + [(-1, -1)]
     links = edges_of(salting_spark, pairs).drop("weight").repartition(5)
@@ -95,6 +109,22 @@ def test_planted_communities_are_found(spark):
     assert_same_rows(members, [(node, node // 20 * 20, 20) for node in range(120)])
 
 
+@pytest.mark.parametrize(("n_edges", "rise"), [(2999, 0.0), (3000, 0.01)], ids=["chain", "ring"])
+def test_long_paths_fall_into_communities_in_few_levels(spark, monkeypatch, n_edges, rise):
+    levels = []
+    monkeypatch.setattr(
+        "signalmine.graph.communities.final_parents",
+        lambda found: levels.extend(found) or final_parents(found),
+    )
+    edges = [(i, (i + 1) % 3000, 1 + rise * i) for i in range(n_edges)]
+    rows = communities(local_table(spark, edges, "d1 long, d2 long, weight double")).collect()
+    sums, total = Counter(), sum(row.strength for row in rows)
+    for row in rows:
+        sums[row.community] += row.strength / total
+    inside = sum(row.strength * row.inside_share for row in rows) / total
+    assert inside - sum(share**2 for share in sums.values()) > 0.9 and len(levels) < 36
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_communities_describe_themselves_truly(request, salting_spark, folder):
     data_dir = request.getfixturevalue(folder)

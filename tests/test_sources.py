@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from signalmine.functions.text import calendar_day, clean_name, lenient_long
 from signalmine.plans import intake
 from signalmine.plans.run_folder import RunFolder
-from signalmine.schemas import CELLS, REJECTED_LINES, TOTALS, UNREADABLE_LINES, Layout
+from signalmine.schemas import CELLS, REACTIONS, REJECTED_LINES, TOTALS, UNREADABLE_LINES, Layout
 from signalmine.session import local_table
 from signalmine.sources.batches import AppendTable, KeyedTable, SummedTable
 from signalmine.sources.deliveries import read_drugs, read_reactions
+from signalmine.sources.lines import read_lines, write_lines
 from signalmine.sources.stages import read_stage, store_stage, write_stage
 from tests.made_up_tables import ODD_NAMES
 from tests.support import assert_same_rows
@@ -139,3 +140,25 @@ def test_summed_table_keeps_a_tiny_rest_exact(spark, tmp_path):
     for batch, rows in enumerate([[(1, 1 / 3)], [(-1, -1 / 3), (1, 1e-15)]]):
         table.add(batch, local_table(spark, [("A", "B", "X", *row) for row in rows], TOTALS.ddl))
     assert_same_rows(table.read(), [("A", "B", "X", 1, 1e-15)], floor=0)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_line_keeps_its_byte_order_mark_wherever_it_stands(spark, tmp_path, step):
+    texts = ["\N{BYTE ORDER MARK}1$X", "\N{BYTE ORDER MARK}2$Y", "3$Z"][::step]
+    rows = [("REAC11Q1.TXT", text) for text in texts]
+    lines = local_table(spark, rows, "file_name string, line_text string")
+    write_lines(lines.coalesce(1), str(tmp_path))
+    assert_same_rows(read_lines(spark, str(tmp_path)), rows)
+
+
+def test_a_file_that_changed_under_its_name_is_refused_on_resume(spark, tmp_path):
+    source, run = tmp_path / "REAC11Q1 100%.TXT", RunFolder(spark, f"{tmp_path}/run")
+
+    def load():
+        return run.stage(REACTIONS, lambda rows: rows, read_reactions(spark, str(source)))
+
+    source.write_text("1$NAUSEA\n")
+    assert load().collect() == load().collect() == [(1, "NAUSEA")]
+    source.write_text("2$NAUSEA\n")
+    with pytest.raises(ValueError, match="other inputs"):
+        load()
