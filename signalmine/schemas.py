@@ -10,12 +10,15 @@ class Layout:
     """A table's name, its columns in file order, and its key if its rows get updated.
 
     ``separator`` delimits the table's text form; a table without one is stored as Parquet.
+    ``locator`` is SQL for a non-null bigint of the key, by which batches are sorted so that a read
+    of some keys can skip the rest. Keys that change together should have close locators.
     """
 
     name: str
     ddl: str
     separator: str | None = "$"
     keys: tuple[str, ...] = ()
+    locator: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -57,7 +60,8 @@ REJECTED_LINES = Layout("quarantine", "file_name string, line_class string, line
 
 # What the stages of a screen hand to each other.
 STRATUM_DDL = "gender string, age_bucket bigint, time_bucket string"
-TRIPLE_DDL = "d1 string, d2 string, reac string"
+PAIR_DDL = "d1 string, d2 string"
+TRIPLE_DDL = f"{PAIR_DDL}, reac string"
 PRIOR_DDL = "alpha1 double, beta1 double, alpha2 double, beta2 double, p double"
 
 BASKETS = Layout(

@@ -12,13 +12,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from signalmine.session import with_defaults
+from signalmine.sources.filesystem import temporary_folder
+
+# Has Spark free a job's shuffle files at its end, instead of at some later garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,14 +44,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/signalmine-{application}/{label}-{uuid.uuid4().hex[:16]}"
+    application = f"signalmine-{spark.sparkContext.applicationId}"
+    parent = _scope.get() or f"{shared_folder(spark)}/{application}"
+    return f"{parent}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Gather the tables that are stored within this block in a new folder, and remove it after."""
+    with temporary_folder(spark, new_folder(spark, label)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet and return the stored table."""
     path = new_folder(df.sparkSession, label)
-    with _discarding_shuffles(df.sparkSession):
+    with with_defaults(df.sparkSession, _DISCARD_SHUFFLES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -62,16 +81,3 @@ def materialize_and_count(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
     stored, measured = materialize_and_measure(df, label, rows=F.count("*"))
     return stored, measured["rows"]
-
-
-@contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files at its end, instead of at some garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)

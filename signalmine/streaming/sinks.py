@@ -11,8 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from signalmine.session import with_defaults
 from signalmine.sources.batches import KeyedTable
 
+# Stream state is never evicted, since no row is too late, so it must be able to spill.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -23,7 +32,8 @@ def start(
     """Pass each batch's new or updated rows to ``handle``, keeping the checkpoint in ``folder``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with with_defaults(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def maintain(table: KeyedTable, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,9 +1,12 @@
 """Comparing results, and running SQL over a data folder."""
 
+import json
 import math
+from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from signalmine.sources.tables import TABLE_SCHEMAS
 
@@ -45,6 +48,28 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> list[tuple]:
     return assert_same_rows(df, rows)
 
 
+def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files, by an event log of just that time."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log_folder.mkdir()
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in (log_folder / "events").open())
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
+
+
 def _sort_key(row: tuple) -> tuple:
     doubles = [value for value in row if isinstance(value, float)]
     return repr([value for value in row if not isinstance(value, float)]), doubles
