@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from signalmine.functions.arrays import expand_tallies, sorted_set
 from signalmine.functions.text import clean_name
 from signalmine.operators.cohort import assign_strata, filter_cohort, first_report_per_case
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import fan_out
 from signalmine.operators.subsets import explode_subsets
 from signalmine.settings import Cohort
 
@@ -130,7 +130,7 @@ def complete_reports(reports: DataFrame) -> DataFrame:
 def drug_reaction_rows(selected: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
     """(drug, reac, isr, stratum columns) for each selected row, drugs row and reactions row."""
     named = drugs.select("isr", F.col("name").alias("drug"))
-    rows = lookup(named, _reaction_rows(selected, reactions), ["isr"])
+    rows = fan_out([*_strata_and_codes(selected, reactions), named], "isr")
     return rows.select("drug", "reac", "isr", *strata_of(selected))
 
 
@@ -139,14 +139,14 @@ def drug_pair_reaction_rows(
 ) -> DataFrame:
     """(d1, d2, reac, isr, stratum columns) for each selected row, drug pair and reactions row."""
     names = drugs.groupBy("isr").agg(sorted_set("name").alias("drug_names"))
-    rows = lookup(_reaction_rows(selected, reactions), names, ["isr"])
+    rows = fan_out([*_strata_and_codes(selected, reactions), names], "isr")
     pairs = explode_subsets(rows, "drug_names", 2)
     return pairs.select("d1", "d2", "reac", "isr", *strata_of(selected))
 
 
-def _reaction_rows(selected: DataFrame, reactions: DataFrame) -> DataFrame:
+def _strata_and_codes(selected: DataFrame, reactions: DataFrame) -> list[DataFrame]:
     coded = reactions.select("isr", F.col("code").alias("reac"))
-    return lookup(coded, selected.select("isr", *strata_of(selected)), ["isr"])
+    return [selected.select("isr", *strata_of(selected)), coded]
 
 
 def suspect_drugs(drugs: DataFrame, roles: Sequence[str] = SUSPECT_ROLES) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import each_of
 from signalmine.functions.text import row_key
+from signalmine.scratch import materialize_and_count
 from signalmine.session import shuffle_partitions
 
 HOT_KEYS = 4096
@@ -35,7 +38,7 @@ def lookup(
     has at most ``HOT_KEYS`` entries, so no unsalted key holds over ``1 / HOT_KEYS`` of the rows.
 
     ``load`` estimates the rows per key from a ``table`` with one row per key, which saves counting
-    them.
+    them. Where keys repeat in ``table`` too, use :func:`fan_out`.
     """
     keys = list(keys)
     if _fits_broadcast(table):
@@ -58,6 +61,46 @@ def lookup(
     return joined.drop("_salt")
 
 
+def fan_out(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """Inner-join tables in each of which ``key`` may repeat, so that its rows multiply.
+
+    A key is salted by the size of its result. The table in which it has the most rows is dealt out
+    row by row, wherever those rows lie, and its rows in the others go to every salt.
+    """
+    sides = (table.select(key, F.lit(side).alias("side")) for side, table in enumerate(tables))
+    sizes = [F.count_if(F.col("side") == side).cast("double") for side in range(len(tables))]
+    n_results, n_most = reduce(mul, sizes), F.greatest(*sizes)
+    hot = (
+        reduce(DataFrame.union, sides)
+        .dropna()
+        .groupBy(key)
+        .agg(
+            n_results.alias("count"),
+            F.least(salts_for(n_results), n_most).cast("int").alias("_salts"),
+            (F.array_position(F.array(*sizes), n_most) - 1).alias("_dealt"),
+        )
+        .filter(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(HOT_KEYS)
+    )
+    hot, n_hot = materialize_and_count(hot.drop("count"), "hot-keys")
+    if not n_hot:
+        return reduce(lambda joined, table: joined.join(table, key), tables)
+
+    def salted(side: int, table: DataFrame) -> DataFrame:
+        is_dealt, salts = F.col("_dealt") == side, F.coalesce("_salts", F.lit(1))
+        # Sorted by their content, the rows get the same salts in a retried task.
+        marked = table.join(F.broadcast(hot), key, "left")
+        marked = marked.sortWithinPartitions(F.when(is_dealt, F.xxhash64(*table.columns)))
+        own = F.array(F.pmod(F.col("_row") + F.spark_partition_id(), salts))
+        salt = F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), salts - 1)))
+        numbered = marked.withColumn("_row", F.monotonically_increasing_id())
+        return spread(numbered.select(*table.columns, salt.alias("_salt")), key, "_salt")
+
+    parts = (salted(side, table) for side, table in enumerate(tables))
+    return reduce(lambda joined, table: joined.join(table, [key, "_salt"]), parts).drop("_salt")
+
+
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all its columns, null matching null."""
     key = row_key(*wanted.columns).alias("_key")

@@ -1,5 +1,6 @@
 """What keeps the jobs fast and safe on a cluster: spread keys, lean plans, shared storage."""
 
+import math
 import re
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalmine.operators.ordering import number_rows, running_sums
+from signalmine.operators.reports import drug_pair_reaction_rows, drug_reaction_rows
 from signalmine.operators.skew import lookup
 from signalmine.operators.subsets import drug_combinations
 from signalmine.plans.screen import detect_signals
@@ -47,6 +49,24 @@ def test_salted_lookup_spreads_a_hot_key(skewed):
     assert largest_share(lookup(rows, table, ["key"])) < 0.45
 
 
+@pytest.mark.parametrize("hot_table", range(3))
+@pytest.mark.parametrize("rows_of_reports", [drug_reaction_rows, drug_pair_reaction_rows])
+def test_a_report_that_is_hot_in_any_table_is_spread(salting_spark, hot_table, rows_of_reports):
+    def table(index, item):
+        # One partition, in which report 0 has a third of the rows or else two, like the others.
+        ids = salting_spark.range(-300 * (index == hot_table), 600, numPartitions=1)
+        return ids.selectExpr("greatest(id, 0) div 2 AS isr", f"string(id) AS {item}")
+
+    rows = rows_of_reports(*(table(*one) for one in enumerate(("gender", "name", "code"))))
+    sizes = rows.groupBy(F.spark_partition_id(), "isr").count().collect()
+    hot = [n for _, isr, n in sizes if isr == 0]
+    per_report = 8 if rows_of_reports is drug_reaction_rows else 4
+    is_long_list = rows_of_reports is drug_pair_reaction_rows and hot_table == 1
+    assert sum(hot) == (math.comb(302, 2) if is_long_list else 151) * per_report
+    assert sum(n for *_, n in sizes) == sum(hot) + 299 * per_report
+    assert max(hot) <= sum(hot) / 2
+
+
 def test_one_huge_report_is_expanded_by_several_tasks(salting_spark):
     drugs = salting_spark.range(60).select(F.lit(1).alias("isr"), F.col("id").alias("name"))
     assert largest_share(drug_combinations(drugs, 3)) < 0.6
@@ -103,7 +123,8 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
