@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from signalmine import schemas
-from signalmine.model.fitting import N_STARTS, random_starts
+from signalmine.model.fitting import N_STARTS, TOLERANCE, random_starts
 from signalmine.plans import intake, stages
 from signalmine.plans.incremental import RunningScreen
 from signalmine.plans.run_folder import RunFolder
@@ -27,9 +27,15 @@ STRATA = {"exact": EXACT_STRATA, "banded": BANDED_STRATA}
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Run the whole screen, from quarterly files to ranked signals."""
-    starts = random_starts(args.starts, args.seed) if args.fit else ()
+    starts = _starts(args) if args.fit else ()
     cohort, scoring = _cohort(args), _scoring(spark, args)
-    stages.screen_files(spark, _delivery(args), args.output, cohort, scoring, starts)
+    stages.screen_files(spark, _delivery(args), args.output, cohort, scoring, starts, args.tol)
+
+
+def sets(spark: SparkSession, args: Namespace) -> None:
+    """Screen single drugs, or sets of any size, against reactions."""
+    tables, run = read_delivery(spark, _delivery(args)), RunFolder(spark, args.output)
+    stages.screen_sets(tables, run, args.size, _cohort(args), _scoring(spark, args))
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
@@ -68,7 +74,7 @@ def squash(spark: SparkSession, args: Namespace) -> None:
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit the prior to a stored squashed table."""
     table, run = read_stage(spark, args.squashed, schemas.SQUASHED), RunFolder(spark, args.output)
-    stages.store_fit(table, run, random_starts(args.starts, args.seed)).show(truncate=False)
+    stages.store_fit(table, run, _starts(args), args.tol).show(truncate=False)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -115,30 +121,37 @@ OPTIONS = {
     "--strata": dict(choices=STRATA, default="exact", help="by age and day, or decade and year"),
     "--min-support": dict(type=int, default=Scoring.min_support, help="reports a triple needs"),
     "--threshold": dict(type=float, default=Scoring.threshold, help="EB05 that a signal needs"),
+    "--level": dict(type=float, default=Scoring.level, help="posterior mass below the bound"),
+    "--size": dict(type=int, default=3, help="drugs in a set"),
     "--posterior": dict(choices=["rate", "scale"], default="rate", help="reading of the bound"),
     "--cap": dict(type=float, help="drop triples whose bound is above this"),
     "--prior": dict(type=float, nargs=5, metavar=PARAMETERS, help="score under this prior"),
     "--prior-from": dict(metavar="FOLDER", help="score under the prior that 'fit' stored"),
     "--fit": dict(action="store_true", help="score under a prior fitted to the same reports"),
     "--starts": dict(type=int, default=N_STARTS, help="random starts of the fit"),
+    "--start": dict(type=float, nargs=5, metavar=PARAMETERS, help="fit from here instead"),
+    "--tol": dict(type=float, default=TOLERANCE, help="gain in log-likelihood that ends the fit"),
     "--seed": dict(type=int, default=0, help="seed of the random starts"),
     "--cut-points": dict(type=int, default=11, help="cut points per actual count"),
     "--sketch": dict(action="store_true", help="estimate the cut points instead of sorting"),
     "--every": dict(metavar="INTERVAL", help="keep watching, such as every '5 minutes'"),
 }
 _COHORT = [*Delivery._fields, "--min-year", "--max-age", "--report", "--strata"]
-_SCORING = ["--min-support", "--threshold", "--posterior", "--cap", "--prior", "--prior-from"]
+_BOUND = ["--threshold", "--level", "--posterior", "--cap"]
+_SCORING = ["--min-support", *_BOUND, "--prior", "--prior-from"]
+_FITTING = ["--starts", "--seed", "--start", "--tol"]
 
 # Each job's input folders and options.
 JOBS = {
-    screen: [*_COHORT, *_SCORING, "--fit", "--starts", "--seed"],
+    screen: [*_COHORT, *_SCORING, "--fit", *_FITTING],
+    sets: [*_COHORT, *_SCORING, "--size"],
     count: _COHORT,
     totals: ["counts"],
     rows: _COHORT,
     cells: ["rows"],
     cell_totals: ["cells"],
     squash: ["totals", "--min-support", "--cut-points", "--sketch"],
-    fit: ["squashed", "--starts", "--seed"],
+    fit: ["squashed", *_FITTING],
     score: ["totals", *_SCORING],
     graph: ["signals"],
     compare: ["new", "old"],
@@ -176,10 +189,14 @@ def _cohort(args: Namespace) -> Cohort:
     return Cohort(args.min_year, args.max_age, args.report, STRATA[args.strata])
 
 
+def _starts(args: Namespace) -> list[Prior]:
+    return [Prior(*args.start)] if args.start else random_starts(args.starts, args.seed)
+
+
 def _scoring(spark: SparkSession, args: Namespace) -> Scoring:
     prior = Prior(*args.prior) if args.prior else DEFAULT_PRIOR
     if args.prior_from:
         prior = stages.fitted_prior(read_stage(spark, args.prior_from, schemas.FIT))
         if prior is None:
             raise ValueError(f"{args.prior_from} holds no prior")
-    return Scoring(prior, args.min_support, args.threshold, args.posterior, args.cap)
+    return Scoring(prior, args.min_support, args.threshold, args.posterior, args.cap, args.level)

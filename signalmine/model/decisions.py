@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.posterior import credible_bound, ebgm, posterior_cdf
-from signalmine.model.likelihood import under_each_prior
+from signalmine.model.likelihood import over_valid_priors, under_each_prior
 from signalmine.operators.ordering import running_sums
 from signalmine.operators.reports import stack
 from signalmine.operators.scoring import min_support
@@ -76,7 +76,7 @@ def threshold_sweep(
 
 
 def prior_sensitivity(
-    supported: DataFrame, priors: Mapping[int, Prior], threshold: float = Scoring.threshold
+    supported: DataFrame, priors: DataFrame, threshold: float = Scoring.threshold
 ) -> DataFrame:
     """The triples that some candidate prior flags: by how many, and their range of ``ebgm``.
 
@@ -84,21 +84,22 @@ def prior_sensitivity(
     bound has to be solved for.
     """
     prior = RowPrior.from_columns()
-    scored = under_each_prior(spread(supported, *TRIPLE), priors).select(
-        *TRIPLE,
-        ebgm("actual", "expected", prior).alias("ebgm"),
-        (posterior_cdf(threshold, "actual", "expected", prior) <= 0.05).alias("is_flagged"),
-    )
-    return (
-        scored.groupBy(*TRIPLE)
-        .agg(
-            F.count("*").alias("n_priors"),
-            F.count_if("is_flagged").alias("n_flagged"),
-            F.min("ebgm").alias("min_ebgm"),
-            F.max("ebgm").alias("max_ebgm"),
+    is_flagged = posterior_cdf(threshold, "actual", "expected", prior) <= 0.05
+    merges = {"n_priors": F.sum, "n_flagged": F.sum, "min_ebgm": F.min, "max_ebgm": F.max}
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TRIPLE).agg(*(how(name).alias(name) for name, how in merges.items()))
+
+    def scores(chunk: Mapping[int, Prior]) -> DataFrame:
+        rows = under_each_prior(spread(supported, *TRIPLE), chunk).select(
+            *TRIPLE,
+            F.lit(1).alias("n_priors"),
+            is_flagged.cast("int").alias("n_flagged"),
+            ebgm("actual", "expected", prior).alias("min_ebgm"),
         )
-        .filter(F.col("n_flagged") > 0)
-    )
+        return merged(rows.withColumn("max_ebgm", F.col("min_ebgm")))
+
+    return merged(over_valid_priors(priors, scores)).filter(F.col("n_flagged") > 0)
 
 
 def false_discovery_ranking(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmine.functions.posterior import credible_bound, ebgm, reporting_ratio
+from signalmine.operators.counts import items_of
 from signalmine.operators.ordering import number_rows
 from signalmine.prior import DEFAULT_PRIOR, AnyPrior
-from signalmine.schemas import TRIPLE
 from signalmine.settings import Reading, Scoring
 
 
@@ -22,13 +22,14 @@ def score_triples(
     prior: AnyPrior = DEFAULT_PRIOR,
     posterior: Reading = "rate",
     cap: float | None = None,
+    level: float = Scoring.level,
 ) -> DataFrame:
     """Add the raw ratio ``rr``, the shrunken ratio ``ebgm`` and its lower bound ``eb05``."""
     return totals.withColumns(
         {
             "rr": reporting_ratio("actual", "expected"),
             "ebgm": ebgm("actual", "expected", prior),
-            "eb05": credible_bound("actual", "expected", prior, 0.05, posterior, cap),
+            "eb05": credible_bound("actual", "expected", prior, level, posterior, cap),
         }
     )
 
@@ -41,28 +42,30 @@ def filter_signals(scored: DataFrame, threshold: float = Scoring.threshold) -> D
 def find_signals(totals: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Filter by support, score, and filter by bound."""
     supported = min_support(totals, scoring.min_support)
-    scored = score_triples(supported, scoring.prior, scoring.posterior, scoring.cap)
+    scored = score_triples(supported, scoring.prior, scoring.posterior, scoring.cap, scoring.level)
     return filter_signals(scored, scoring.threshold)
 
 
 def supported_bound(actual: str, expected: str, scoring: Scoring) -> Column:
     """The lower bound of a pair of count columns, or null below the minimum support."""
-    bound = credible_bound(actual, expected, scoring.prior, 0.05, scoring.posterior, scoring.cap)
+    bound = credible_bound(
+        actual, expected, scoring.prior, scoring.level, scoring.posterior, scoring.cap
+    )
     return F.when(F.col(actual) >= scoring.min_support, bound)
 
 
-def _rank_order() -> list[Column | str]:
-    return [F.desc("ebgm"), *TRIPLE]
+def _rank_order(signals: DataFrame) -> list[Column | str]:
+    return [F.desc("ebgm"), *items_of(signals)]
 
 
 def rank_signals(signals: DataFrame) -> DataFrame:
     """Sort by ``ebgm``, strongest first, and ties by name."""
-    return signals.orderBy(*_rank_order())
+    return signals.orderBy(*_rank_order(signals))
 
 
 def number_signals(signals: DataFrame) -> DataFrame:
     """Add ``signal_rank``, from 1, in the order of :func:`rank_signals`."""
-    return number_rows(signals, _rank_order(), "signal_rank", start=1)
+    return number_rows(signals, _rank_order(signals), "signal_rank", start=1)
 
 
 def top_signals_per_reaction(signals: DataFrame, k: int = 10) -> DataFrame:
@@ -71,6 +74,6 @@ def top_signals_per_reaction(signals: DataFrame, k: int = 10) -> DataFrame:
     The count is kept out of the window so that Spark can cut each reaction down to ``k`` rows per
     task before it shuffles them.
     """
-    position = F.row_number().over(Window.partitionBy("reac").orderBy(*_rank_order()))
+    position = F.row_number().over(Window.partitionBy("reac").orderBy(*_rank_order(signals)))
     strongest = signals.withColumn("signal_rank", position).filter(F.col("signal_rank") <= k)
     return strongest.join(signals.groupBy("reac").agg(F.count("*").alias("n_signals")), "reac")

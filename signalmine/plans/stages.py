@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import astuple, replace
 from functools import partial
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmine import schemas
 from signalmine.graph import network
-from signalmine.model.fitting import fit_best
+from signalmine.model.fitting import TOLERANCE, fit_best, fit_from_candidates
 from signalmine.operators import counts, direct_counts, reports
 from signalmine.operators.cohort import select_reports
 from signalmine.operators.scoring import find_signals, rank_signals
 from signalmine.operators.squash import fit_points, squash
+from signalmine.operators.subsets import drug_columns
 from signalmine.plans.run_folder import RunFolder
 from signalmine.prior import PARAMETERS, Prior
 from signalmine.schemas import Layout
@@ -53,6 +55,7 @@ def screen_files(
     cohort: Cohort = Cohort(),
     scoring: Scoring = Scoring(),
     starts: Sequence[Prior] = (),
+    tol: float = TOLERANCE,
 ) -> DataFrame:
     """The whole screen, from folders of quarterly files to the ranked signal file in ``output``.
 
@@ -65,7 +68,7 @@ def screen_files(
     squashed = partial(store_squashed, totals, run, scoring.min_support)
     if not starts:
         return run_together(spark, squashed, partial(store_signals, totals, run, scoring))[1]
-    prior = fitted_prior(store_fit(squashed(), run, starts)) or scoring.prior
+    prior = fitted_prior(store_fit(squashed(), run, starts, tol)) or scoring.prior
     return store_signals(totals, run, replace(scoring, prior=prior))
 
 
@@ -76,41 +79,68 @@ def screen_tables(
     return store_signals(store_totals(store_cells(tables, run, cohort), run), run, scoring)
 
 
-def store_rows(
+def screen_sets(
     tables: ReportTables,
     run: RunFolder,
+    n_drugs: int,
     cohort: Cohort = Cohort(),
-    layout: Layout = schemas.DRUG_REACTION_ROWS,
+    scoring: Scoring = Scoring(),
 ) -> DataFrame:
-    """Store one of the per-report ``ROW_TABLES``."""
+    """The screen of ``n_drugs`` drugs with a reaction: reports, supported totals and signals.
+
+    The last two are stored as ``totals_of_<n>`` and ``signals_of_<n>``, with ``n`` drug columns.
+    """
+
+    def widened(layout: Layout) -> Layout:
+        drugs = ", ".join(f"{name} string" for name in drug_columns(n_drugs))
+        return Layout(f"{layout.name}_of_{n_drugs}", layout.ddl.replace(schemas.PAIR_DDL, drugs))
+
+    baskets = run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)
+    totals = run.stage(
+        widened(schemas.TOTALS), direct_counts.count_totals, baskets, n_drugs, scoring.min_support
+    )
+    return run.stage(widened(schemas.SIGNALS), _ranked_signals, totals, scoring)
 
-    def build(*_: object) -> DataFrame:
-        selected = materialize(select_reports(tables.demographics, cohort), "selected")
-        return ROW_TABLES[layout](selected, tables.drugs, tables.reactions)
 
-    return run.stage(layout, build, *tables, cohort)
+def store_rows(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
+    """Store the drug-reaction rows of each report."""
+    return _store_from_reports(tables, run, cohort, [schemas.DRUG_REACTION_ROWS])[0]
 
 
 def store_counts(
     tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()
 ) -> list[DataFrame]:
     """Store the five ``COUNT_TABLES``, in which a null name or code is an item of its own."""
-    baskets = reports.report_baskets(*tables, cohort, keep_nulls=True)
-    if not all(map(run.is_finished, COUNT_TABLES)):
-        baskets = materialize(baskets, "baskets")
-
-    def store(layout: Layout) -> DataFrame:
-        return run.stage(layout, lambda *_: COUNT_TABLES[layout](baskets), *tables, cohort)
-
-    return run_together(run.spark, *(partial(store, layout) for layout in COUNT_TABLES))
+    return _store_from_reports(tables, run, cohort, [*COUNT_TABLES])
 
 
 def store_rows_and_counts(
     tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()
 ) -> list[DataFrame]:
     """:func:`store_counts`, and beside it both row tables, which trace a count to its reports."""
-    rows = (partial(store_rows, tables, run, cohort, layout) for layout in ROW_TABLES)
-    return run_together(run.spark, partial(store_counts, tables, run, cohort), *rows)[0]
+    stored = _store_from_reports(tables, run, cohort, [*COUNT_TABLES, *ROW_TABLES])
+    return stored[: len(COUNT_TABLES)]
+
+
+def _store_from_reports(
+    tables: ReportTables, run: RunFolder, cohort: Cohort, layouts: Sequence[Layout]
+) -> list[DataFrame]:
+    """Store row and count tables side by side, selecting the cohort only once for all of them."""
+    missing = {layout for layout in layouts if not run.is_finished(layout)}
+    selected, baskets = None, reports.report_baskets(*tables, cohort, keep_nulls=True)
+    if missing & ROW_TABLES.keys():
+        selected = materialize(select_reports(tables.demographics, cohort), "selected")
+        baskets = reports.assemble_baskets(selected, selected, *tables[1:], keep_nulls=True)
+    if missing & COUNT_TABLES.keys():
+        baskets = materialize(baskets, "baskets")
+
+    def build(layout: Layout, *_: object) -> DataFrame:
+        if layout in COUNT_TABLES:
+            return COUNT_TABLES[layout](baskets)
+        return ROW_TABLES[layout](selected, tables.drugs, tables.reactions)
+
+    stages = (partial(run.stage, one, partial(build, one), *tables, cohort) for one in layouts)
+    return run_together(run.spark, *stages)
 
 
 def store_cells(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
@@ -154,15 +184,23 @@ def store_squashed(
     return run.stage(schemas.SQUASHED, squash, totals, q, min_support, exact)
 
 
-def store_fit(squashed: DataFrame, run: RunFolder, starts: Sequence[Prior]) -> DataFrame:
-    """Store the best prior from ``starts`` with its log-likelihood; no row without points."""
+def store_fit(
+    squashed: DataFrame, run: RunFolder, starts: Sequence[Prior] | DataFrame, tol: float = TOLERANCE
+) -> DataFrame:
+    """Store the best prior from a list or table of ``starts``, with its log-likelihood.
+
+    There is no row without points.
+    """
 
-    def build(squashed: DataFrame, starts: Sequence[Prior]) -> DataFrame:
-        fit = fit_best(fit_points(squashed), starts)
+    def build(squashed: DataFrame, starts: Sequence[Prior] | DataFrame, tol: float) -> DataFrame:
+        fit_from = fit_from_candidates if isinstance(starts, DataFrame) else fit_best
+        fit = fit_from(fit_points(squashed), starts, tol=tol)
+        if fit and fit.at_bounds:
+            logging.getLogger(__name__).warning("the fit ended at the bounds of %s", fit.at_bounds)
         rows = [(*astuple(fit.prior), fit.loglik)] if fit else []
         return local_table(run.spark, rows, schemas.FIT.ddl)
 
-    return run.stage(schemas.FIT, build, squashed, list(starts))
+    return run.stage(schemas.FIT, build, squashed, starts, tol)
 
 
 def fitted_prior(fit: DataFrame) -> Prior | None:
@@ -173,11 +211,11 @@ def fitted_prior(fit: DataFrame) -> Prior | None:
 
 def store_signals(totals: DataFrame, run: RunFolder, scoring: Scoring = Scoring()) -> DataFrame:
     """Store the signals; read in the order of their names, the files are in rank order."""
+    return run.stage(schemas.SIGNALS, _ranked_signals, totals, scoring)
 
-    def build(totals: DataFrame, scoring: Scoring) -> DataFrame:
-        return rank_signals(find_signals(totals, scoring))
 
-    return run.stage(schemas.SIGNALS, build, totals, scoring)
+def _ranked_signals(totals: DataFrame, scoring: Scoring) -> DataFrame:
+    return rank_signals(find_signals(totals, scoring))
 
 
 def export_graph(spark: SparkSession, signals_folder: str, document: str) -> None:

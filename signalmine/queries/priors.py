@@ -15,7 +15,8 @@ from signalmine.operators.squash import fit_points, triple_points
 from signalmine.plans.stages import store_fit, store_squashed
 from signalmine.prior import TEXTBOOK_PRIOR, Prior, components
 from signalmine.queries import inputs, squashing
-from signalmine.schemas import FIT, PRIOR_DDL, TRIPLE
+from signalmine.schemas import FIT, TRIPLE
+from signalmine.scratch import materialize
 from signalmine.session import local_table
 from signalmine.settings import Scoring
 
@@ -62,7 +63,7 @@ def component_responsibilities(
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate prior and component: the likelihood's gradient over all supported triples."""
     points = triple_points(inputs.supported_totals(spark, data_dir))
-    return likelihood.likelihood_score(points, _mixtures(spark, data_dir))
+    return likelihood.likelihood_score(points, inputs.priors(spark, data_dir))
 
 
 def fit_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +81,8 @@ def fit_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_em_from_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the fit to the squashed table ends from each candidate prior."""
-    fits = fitting.fit_em(squashing.fit_points(spark, data_dir), _mixtures(spark, data_dir))
-    rows = [
-        (prior_id, start_loglik, *astuple(fit.prior), fit.loglik, fit.iterations)
-        for prior_id, (start_loglik, fit) in fits.items()
-    ]
-    ddl = f"prior_id bigint, start_loglik double, {PRIOR_DDL}, loglik double, n_rounds int"
-    return local_table(spark, rows, ddl)
+    points = materialize(squashing.fit_points(spark, data_dir), "points")
+    return fitting.fit_em(points, inputs.priors(spark, data_dir))
 
 
 def fit_prior_unsquashed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +114,6 @@ def prior_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.goodness_of_fit(inputs.registry_totals(spark, data_dir), TEXTBOOK_PRIOR)
 
 
-def _mixtures(spark: SparkSession, data_dir: str) -> dict[int, Prior]:
-    return likelihood.true_mixtures(likelihood.valid_priors(inputs.priors(spark, data_dir)))
-
-
 def _per_component(totals: DataFrame, structs: list[Column]) -> DataFrame:
     """Two rows per triple, with the fields of one struct each."""
     wide = totals.select(*TRIPLE, *(struct.alias(f"of{j}") for j, struct in enumerate(structs, 1)))

@@ -11,7 +11,6 @@ from signalmine.functions import posterior
 from signalmine.functions.marginal import log_nb_pmf
 from signalmine.functions.special import flush_to_zero
 from signalmine.model import decisions
-from signalmine.model.likelihood import valid_priors
 from signalmine.operators import scoring
 from signalmine.plans.stages import store_signals
 from signalmine.prior import TEXTBOOK_PRIOR, Prior, components
@@ -102,7 +101,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which signals depend on the choice among the candidate priors."""
-    candidates = valid_priors(inputs.priors(spark, data_dir))
+    candidates = inputs.priors(spark, data_dir)
     return decisions.prior_sensitivity(inputs.supported_totals(spark, data_dir), candidates)
 
 

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.model.bootstrap import signal_stability
-from signalmine.model.fitting import random_starts
-from signalmine.model.likelihood import valid_priors
 from signalmine.operators import subgroups
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
@@ -47,9 +45,7 @@ def detect_signals_fitted_prior(spark: SparkSession, data_dir: str) -> DataFrame
     run, baskets = inputs.new_run(spark), inputs.baskets(spark, data_dir)
     totals = min_support(count_totals(baskets, min_support=Scoring.min_support))
     totals = materialize(totals, "totals")
-    candidates = valid_priors(inputs.priors(spark, data_dir))
-    starts = list(candidates.values()) or random_starts()
-    fit = stages.store_fit(stages.store_squashed(totals, run), run, starts)
+    fit = stages.store_fit(stages.store_squashed(totals, run), run, inputs.priors(spark, data_dir))
     prior = stages.fitted_prior(fit) or DEFAULT_PRIOR
     scored = materialize(score_triples(totals, prior), "scored")
     write_stage(rank_signals(filter_signals(scored)), run.locate(SIGNALS), SIGNALS)

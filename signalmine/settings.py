@@ -39,7 +39,8 @@ class Scoring:
 
     ``posterior`` says how the bound reads ``beta + expected``. The model makes it a rate. Older
     screens read it as a scale and gave up on bounds above a ``cap``; both can be chosen in order
-    to reproduce their lists.
+    to reproduce their lists. ``level`` is the posterior mass below the bound; its column is named
+    ``eb05`` at any level.
     """
 
     prior: Prior = DEFAULT_PRIOR
@@ -47,6 +48,7 @@ class Scoring:
     threshold: float = 2.0
     posterior: Reading = "rate"
     cap: float | None = None
+    level: float = 0.05
 
 
 SCALE_SCORING = Scoring(posterior="scale", cap=10.0)

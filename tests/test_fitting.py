@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from signalmine.model import fitting
-from signalmine.model.likelihood import true_mixtures, valid_priors
+from signalmine.model import decisions, fitting, likelihood
+from signalmine.model.likelihood import prior_table, true_mixtures, valid_priors
 from signalmine.operators.squash import squash
 from signalmine.prior import PARAMETERS, Prior
 from signalmine.queries import counting_sql, inputs, priors, priors_sql, screens, squashing_sql
@@ -74,8 +74,8 @@ def test_fit_to_the_squashed_table(spark, data_dir):
 
 def test_fit_from_each_start(spark, data_dir):
     rows, points = priors.fit_em_from_starts(spark, data_dir).collect(), squashed_points(data_dir)
-    starts = true_mixtures(valid_priors(inputs.priors(spark, data_dir)))
-    assert [row.prior_id for row in rows] == list(starts)
+    (starts,) = valid_priors(true_mixtures(inputs.priors(spark, data_dir)))
+    assert sorted(row.prior_id for row in rows) == list(starts)
     for row in rows:
         start = starts[row.prior_id]
         assert row.start_loglik == approx(brute_force.loglik(points, start), rel=1e-8)
@@ -85,6 +85,38 @@ def test_fit_from_each_start(spark, data_dir):
     assert_is_peak(points, prior_of(best), best.loglik)
 
 
+def test_the_rounds_of_a_fit_are_real(spark, sample_dir):
+    points = local_table(spark, squashed_points(sample_dir), "n long, e double, w long")
+    points, start = materialize(points.coalesce(1), "points"), prior_table(spark, {0: TRUE_PRIOR})
+    limited = [fitting.fit_em(points, start, max_iter=n).first() for n in (1, 2, 3)]
+    loose, tight = (fitting.fit_em(points, start, tol).first() for tol in (5.0, 0.01))
+    assert [fit.n_rounds for fit in limited] == [1, 2, 3] and loose.n_rounds < tight.n_rounds
+    climb = [tight.start_loglik, *(fit.loglik for fit in limited), tight.loglik]
+    assert all(later > earlier + 0.01 for earlier, later in itertools.pairwise(climb))
+
+
+def test_any_number_of_candidates_is_compared(spark):
+    rows = [(3, 0.5, 2), (7, 1.5, 1)]
+    candidates = {i: Prior(0.5 + i / 1000, 0.3, 2.0, 4.0, 0.25) for i in range(10_001)}
+    points = local_table(spark, rows, "n long, e double, w long")
+    assert_same_rows(
+        likelihood.log_likelihood(points, prior_table(spark, candidates)),
+        [(i, True, brute_force.loglik(rows, prior)) for i, prior in candidates.items()],
+    )
+
+
+def test_chunks_of_candidates_add_up_to_one_pass(spark, odd_dir, monkeypatch):
+    tables = inputs.supported_totals(spark, odd_dir), inputs.priors(spark, odd_dir)
+    at_once = decisions.prior_sensitivity(*tables)
+    monkeypatch.setattr(likelihood, "PRIORS_PER_PASS", 2)
+    assert len(list(valid_priors(tables[1]))) > 1
+    assert assert_same_rows(decisions.prior_sensitivity(*tables), at_once)
+
+
+def test_a_fit_names_the_parameters_at_their_bounds():
+    assert fitting.Fit(Prior(1e-7, 1.0, 1e5, 2.0, 0.5), 0.0, 1).at_bounds == ["alpha1", "alpha2"]
+
+
 def test_fit_without_squashing(spark, data_dir):
     (row,) = priors.fit_prior_unsquashed(spark, data_dir).collect()
     points = as_points(inputs.supported_totals(spark, data_dir).collect())
@@ -149,7 +181,8 @@ def test_screen_with_a_fitted_prior(spark, data_dir):
     (prior,) = set(map(prior_of, rows))
     bins = squash(result).filter("bin >= 1").collect()
     points = [(row.actual, row.expected / row.weight, row.weight) for row in bins]
-    for start in valid_priors(inputs.priors(spark, data_dir)).values():
+    (starts,) = valid_priors(inputs.priors(spark, data_dir))
+    for start in starts.values():
         assert brute_force.loglik(points, prior) > brute_force.loglik(points, start)
     for row in rows:
         counts = row.actual, row.expected

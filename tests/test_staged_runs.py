@@ -9,10 +9,12 @@ from signalmine.plans import intake, stages
 from signalmine.plans.incremental import RunningScreen
 from signalmine.plans.run_folder import RunFolder
 from signalmine.plans.screen import detect_signals
+from signalmine.prior import Prior
 from signalmine.queries import inputs, screens_sql
 from signalmine.settings import Scoring
 from signalmine.sources.deliveries import read_delivery
 from signalmine.sources.tables import read_report_tables
+from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -93,6 +95,33 @@ def test_a_fitted_prior_is_handed_to_scoring(spark, delivery, tmp_path):
     assert assert_same_rows(*signals, rel=1e-4)
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_sets_of_any_size_at_any_level(spark, delivery, tmp_path, size):
+    options = ["--size", str(size), "--level", "0.25", "--threshold", "0.5", "--min-support", "2"]
+    main(["sets", *delivery, str(tmp_path), *options])
+    parts = tmp_path.glob(f"signals_of_{size}/part-*")
+    rows = [line.split("$") for part in parts for line in part.read_text().split("\n") if line]
+    scoring = Scoring(min_support=2, threshold=0.5, level=0.25)
+    expected = detect_signals(*read_delivery(spark, delivery), scoring=scoring, n_drugs=size)
+    assert len(rows) == expected.count() > 0
+    for *items, actual, expected, _, _, bound in rows:
+        below = brute_force.posterior_cdf(float(bound), int(actual), float(expected), scoring.prior)
+        assert len(items) == size + 1 and below == pytest.approx(0.25)
+
+
+def test_a_fit_takes_a_given_start_and_tolerance(spark, sample_dir, tmp_path, monkeypatch):
+    run, calls, fit_best = RunFolder(spark, str(tmp_path)), [], stages.fit_best
+
+    def recorded(points, starts, tol):
+        calls.append((starts, tol))
+        return fit_best(points, starts, tol=tol)
+
+    monkeypatch.setattr(stages, "fit_best", recorded)
+    stages.store_squashed(inputs.registry_totals(spark, sample_dir), run)
+    main(["fit", f"{tmp_path}/squashed", str(tmp_path), *"--start 1 2 3 4 0.5 --tol 1e-3".split()])
+    assert calls == [([Prior(1, 2, 3, 4, 0.5)], 1e-3)] and run.read(schemas.FIT).count() == 1
+
+
 def test_intake_from_the_command_line(spark, delivery, delivered_signals, tmp_path, capsys):
     main(["validate", delivery.reactions, f"{tmp_path}/checked"])
     assert "REAC11Q1.TXT\t" in capsys.readouterr().out
