@@ -99,5 +99,5 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.load(spark, STORE_TOKENIZER, END_ID)
     store = write_token_store(docs, vocabulary, new_folder(spark, "token-store"))
-    checksum = ids_crc32(F.col("ids"), store.id_bytes).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum)

@@ -70,14 +70,15 @@ class TokenStore:
         place, fingerprint = np.array(hashes, np.uint64).view(np.int64).reshape(2, 1)
         _, slots = self._probe(place.item() % self.n_parts, place, fingerprint)
         for _, shard, offset, n_tokens in slots.tolist():
-            return np.frombuffer(self._read(shard, offset, n_tokens), f"<u{self.id_bytes}")
+            return self._read(shard, offset, n_tokens)
         return None
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """(doc_id, occurrence, start, n_tokens, ids) for each row of ``keys`` that is stored.
 
-        ``start`` counts the ids of all documents before it. Without a column ``occurrence``, the
-        first document of each id is meant. Each distinct key is looked up and read only once.
+        ``ids`` are 32-bit integers whatever their stored width, and ``start`` counts the ids of all
+        documents before. Without a column ``occurrence``, the first document of each id is meant.
+        Each distinct key is looked up and read only once.
         """
         occurrence = F.col("occurrence") if "occurrence" in keys.columns else F.lit(0)
         wanted = keys.groupBy("doc_id", occurrence.cast("long").alias("occurrence")).count()
@@ -97,8 +98,8 @@ class TokenStore:
                     starts = batch["offset"].to_numpy()
                     stops = starts + batch["n_tokens"].to_numpy()
                     data = self._read(shard, starts[0], stops[-1] - starts[0])
-                    bounds = (self.id_bytes * (np.stack([starts, stops], 1) - starts[0])).tolist()
-                    ids = pa.array([data[start:stop] for start, stop in bounds], pa.binary())
+                    bounds = (np.stack([starts, stops], axis=1) - starts[0]).tolist()
+                    ids = pa.array([data[a:b].tobytes() for a, b in bounds], pa.binary())
                     yield batch.select([*carried, "start", "n_tokens"]).append_column("ids", ids)
 
         hashed = _with_hashes(wanted, self.n_parts)
@@ -139,12 +140,12 @@ class TokenStore:
         found = np.flatnonzero(slots["fingerprint"] == fingerprint)
         return found, slots[found]
 
-    def _read(self, shard: int, offset: int, n_tokens: int) -> bytes:
+    def _read(self, shard: int, offset: int, n_tokens: int) -> np.ndarray:
         with _reading(_shard_path(self.folder, shard)) as file:
             data = file.read_at(n_tokens * self.id_bytes, offset * self.id_bytes)
         if len(data) < n_tokens * self.id_bytes:
             raise OSError(f"{_shard_path(self.folder, shard)} is shorter than its index says")
-        return data
+        return np.frombuffer(data, f"<u{self.id_bytes}").astype("<u4")
 
 
 def write_token_store(

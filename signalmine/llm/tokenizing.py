@@ -1,8 +1,8 @@
 """Token ids for whole texts, from a ``tokenizers`` file, as raw little-endian integers.
 
-Most words of a corpus are repeats. Texts are therefore cut before each space that ends a word,
-which no token of a word-splitting tokenizer crosses, and a worker encodes each distinct chunk only
-once. A tokenizer for which that would change the ids of a probe gets the texts uncut.
+Most words of a corpus are repeats. Texts are therefore cut where a word ends, which no token of a
+word-splitting tokenizer crosses, and a worker encodes each distinct chunk only once. A tokenizer
+for which that would change the ids of a probe gets the texts uncut.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +23,11 @@ from tokenizers import Tokenizer
 
 from signalmine.llm import tasks
 
-_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_CHUNKS = 400_000
 _LONGEST_REMEMBERED = 32
-_CHUNKS_PER_CALL = 4096
-_PROBE = "It's one of the 12,345  café tables \n in the U.S. ... isn't it?\n\nYes \t".encode()
+_CHUNKS_PER_CALL = 512
+_MARKER = b" ~"
+_PROBE = "It's 12,345  café tables, \n in the U.S. ... isn't it?\n\nYes.\na.com \t".encode()
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,13 @@ class Vocabulary:
         return cls(spark.sparkContext.broadcast(definition), end_id, 2 if largest < 1 << 16 else 4)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each UTF-8 text and then ``end_id``. Special tokens in a text are plain text."""
+        """The ids of each UTF-8 text and then ``end_id``. Special tokens count as plain text."""
         ids = _encoder(self.definition.value, self.id_bytes).encode(texts)
         return pc.binary_join_element_wise(ids, self.end_id.to_bytes(self.id_bytes, "little"), b"")
 
 
 def ids_crc32(ids: Column, id_bytes: int) -> Column:
-    """The CRC-32 of raw ids as 32-bit integers, so that it does not depend on their stored width."""
+    """The CRC-32 of raw ids as 32-bit integers, whatever their stored width."""
 
     def checksums(payloads: pa.Array) -> pa.Array:
         data, offsets = tasks.flat_bytes(payloads)
@@ -73,6 +74,7 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.id_bytes = id_bytes
         self.remembered: dict[bytes, bytes] = {}
+        self.marker_ids = self.tokenizer.encode(_MARKER.decode(), add_special_tokens=False).ids
         self.cuts_words = self._by_chunk(pa.array([_PROBE])).to_pylist() == self._whole([_PROBE])
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -90,10 +92,13 @@ class _Encoder:
 
     def _by_chunk(self, texts: pa.Array) -> pa.Array:
         data, offsets = tasks.flat_bytes(texts)
+        before, here = data[1:-1], data[2:]
         # Neither visible ASCII nor a two-byte character from U+00C0 up is white space.
-        ends_word = ((data[1:-1] > ord(" ")) & (data[1:-1] < 0x7F)) | (data[:-2] >= 0xC3)
+        after_text = ((before > ord(" ")) & (before < 0x7F)) | (data[:-2] >= 0xC3)
+        after_letter = (before >= ord("a")) & (before <= ord("z"))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = ends_word & (data[2:] == ord(" "))
+        is_cut[2:-1] = after_text & ((here == ord(" ")) | (here == ord("\n")))
+        is_cut[2:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -104,17 +109,36 @@ class _Encoder:
 
     def _recall(self, chunks: list[bytes]) -> list[bytes]:
         if len(self.remembered) > _REMEMBERED_CHUNKS:
-            # Frequent words turn up early, so the oldest entries are the ones to keep.
-            self.remembered = dict(islice(self.remembered.items(), 3 * _REMEMBERED_CHUNKS // 4))
+            # Frequent words turn up early, so the newest entries are the ones to forget.
+            for _ in range(len(self.remembered) - 3 * _REMEMBERED_CHUNKS // 4):
+                self.remembered.popitem()
         ids = list(map(self.remembered.get, chunks))
-        missing = [index for index, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            part = missing[start : start + _CHUNKS_PER_CALL]
-            for index, found in zip(part, self._whole([chunks[index] for index in part])):
-                ids[index] = found
-                if len(chunks[index]) <= _LONGEST_REMEMBERED:
-                    self.remembered[chunks[index]] = found
+        words, others = [], []
+        for index in [index for index, found in enumerate(ids) if found is None]:
+            (words if _is_word(chunks[index]) else others).append(index)
+        for missing, encode in ((words, self._in_one_text), (others, self._whole)):
+            for part in batched(missing, _CHUNKS_PER_CALL):
+                for index, found in zip(part, encode([chunks[index] for index in part])):
+                    ids[index] = found
+                    if len(chunks[index]) <= _LONGEST_REMEMBERED:
+                        self.remembered[chunks[index]] = found
         return ids
 
+    def _in_one_text(self, words: list[bytes]) -> list[bytes]:
+        """Like :meth:`_whole`, but with markers between the words, since each text is costly."""
+        (raw,) = self._whole([_MARKER.join([*words, b""])])
+        markers = np.flatnonzero(np.isin(np.frombuffer(raw, f"<u{self.id_bytes}"), self.marker_ids))
+        if len(self.marker_ids) != 1 or len(markers) != len(words):
+            return self._whole(words)
+        stops = (self.id_bytes * markers).tolist()
+        starts = [0, *(stop + self.id_bytes for stop in stops)]
+        return [raw[start:stop] for start, stop in zip(starts, stops)]
+
+
+def _is_word(chunk: bytes) -> bool:
+    """Whether the chunk would be cut out again if it stood between two markers."""
+    ends_in_text = ord(" ") < chunk[-1] < ord("~") or chunk[-2:-1] >= b"\xc3"
+    return ends_in_text and chunk[0] in b" \n"
+
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -15,7 +15,7 @@ from signalmine.llm.tokenizing import Vocabulary
 from tests.llm import brute_force
 from tests.llm.made_up_texts import ODD_ROWS, prose, texts_table, with_clashing_columns
 
-FRAGMENTS = [*"aZ1 .'\n\té́Σ日 \u0085 　\x1c😀", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1 .,~'\n\té\u0301Σ日\xa0\x85\u2003\u3000\x1c😀", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -40,7 +40,7 @@ def test_every_row_comes_back_from_its_place_in_the_shards(spark, folder):
     store = TokenStore.open(str(folder))
     fetched = store.fetch(store.keys(spark)).orderBy("start").collect()
     expected = [(i, tuple(brute_force.token_ids(STORE_TOKENIZER, text))) for i, text in ROWS]
-    read = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u2").tolist())) for row in fetched]
+    read = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in fetched]
     assert Counter(read) == Counter(expected)
 
     keys = [(row.doc_id is None, row.doc_id or 0, row.occurrence) for row in fetched]
@@ -49,7 +49,8 @@ def test_every_row_comes_back_from_its_place_in_the_shards(spark, folder):
     assert [row.start for row in fetched] == starts[:-1]
     shards = sorted((folder / "tokens").iterdir())
     assert len(shards) > 5
-    assert b"".join(shard.read_bytes() for shard in shards) == b"".join(r.ids for r in fetched)
+    stored = np.concatenate([np.fromfile(shard, "<u2") for shard in shards])
+    assert stored.tolist() == [token for _, ids in read for token in ids]
 
 
 def test_single_keys_are_read_without_spark(folder):
