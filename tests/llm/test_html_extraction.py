@@ -43,6 +43,11 @@ MARKUP_CASES = [
         "<div><a>Home</a> | <a>About us</a></div><div>Read <a>this</a> first</div>",
         "Read this first",
     ),
+    (
+        "<div>Buy now</div><div><div><h1>Title</h1></div><div>The story, at some length</div></div>"
+        "<div>Nice post</div>",
+        "Title\nThe story, at some length",
+    ),
     ("<div>" * 50_000 + "deep", "deep"),
     ("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
 ]
