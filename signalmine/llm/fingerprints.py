@@ -24,7 +24,6 @@ from signalmine.llm import hamming, tasks, vectors
 from signalmine.llm.words import FOLD_WORDS
 from signalmine.operators.skew import lookup, spread
 from signalmine.scratch import materialize, materialize_and_measure
-from signalmine.session import local_table
 
 _HEAVIEST_LENGTH = 16
 _RUN = ["table", "key"]
@@ -118,6 +117,13 @@ def _table(number: int, radius: int) -> _Table:
     return _Table(front | blocks[block], (*earlier, *blocks[:block]))
 
 
+def _below(number: int, radius: int) -> Column:
+    """(table, mask) for each of the tables in which a long run of this one is filed again."""
+    tables = range(number * (radius + 1) + 1, (number + 1) * (radius + 1) + 1)
+    entries = (f"({table}L, {hamming.signed(_table(table, radius).front)}L)" for table in tables)
+    return F.expr(f"array({', '.join(entries)})").cast("array<struct<table long, mask long>>")
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     known = rows.select("fingerprint").dropna()
     return materialize(known.groupBy("fingerprint").agg(F.count("*").alias("copies")), "distinct")
@@ -129,14 +135,9 @@ def _sorted_tables(distinct: DataFrame, radius: int, longest_run: int) -> DataFr
         raise ValueError("longest_run must be at least 2 ** radius, or a run could not be split")
     crowded, tables, settled = distinct.withColumn("above", F.lit(0)), [0], []
     while tables:
-        masks = [
-            (above, table, hamming.signed(_table(table, radius).front))
-            for above in tables
-            for table in range(above * (radius + 1) + 1, (above + 1) * (radius + 1) + 1)
-        ]
-        masks = local_table(distinct.sparkSession, masks, "above long, table long, mask long")
-        key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-        filed = lookup(crowded, masks, ["above"]).select("fingerprint", "copies", "table", key)
+        below = F.map_from_arrays(F.lit(tables), F.array(*(_below(one, radius) for one in tables)))
+        filed = crowded.select("fingerprint", "copies", F.inline(below[F.col("above")]))
+        filed = filed.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
         too_long, measured = materialize_and_measure(
             filed.groupBy(*_RUN).count().filter(F.col("count") > longest_run),
             "long-runs",
