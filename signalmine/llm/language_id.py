@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 _CALIBRATION_FOLDS = 10
 # Below about this many characters, chance outweighs style in a text's cost per character.
 _NOISY_LENGTH = 100
-_VERDICT = (
+_DECISION = (
     "struct<lang_pred string, score double, cross_entropy double, n_symbols long, rejected boolean>"
 )
 
@@ -68,7 +68,7 @@ def train_language_identifier(
     labelled: DataFrame,
     max_grams: int = 1_000_000,
     false_rejection: float = 0.001,
-    min_excess: float = 1.0,
+    margin: float = 2.0,
 ) -> LanguageIdentifier:
     """Learn from all rows of (text, lang) that have a label and a letter.
 
@@ -77,8 +77,9 @@ def train_language_identifier(
 
     A tenth of the texts, chosen by their hash, calibrates the rejection against models of the rest.
     A language tolerates the excess over its median cost that all but ``false_rejection`` of them
-    keep to, and at least ``min_excess`` bits. A language with no such text rejects nothing.
-    Repeated rows count each time, and other columns are ignored.
+    keep to. Since few texts say little, ``margin`` bits over the root of their number are added,
+    and a language with none rejects nothing. Repeated rows count each time, and other columns are
+    ignored.
     """
     rows = labelled.filter(F.isnotnull("lang") & F.isnotnull("text")).select(
         F.col("lang").cast("string"),
@@ -87,7 +88,7 @@ def train_language_identifier(
     )
     counts = _most_frequent(_count_grams(rows), max_grams)
     trial = LanguageIdentifier(_estimate(counts, "n_fitting"))
-    limits = _calibrate(rows.filter("calibrates"), trial, false_rejection, min_excess)
+    limits = _calibrate(rows.filter("calibrates"), trial, false_rejection, margin)
     return LanguageIdentifier(_estimate(counts, "n"), limits)
 
 
@@ -101,21 +102,21 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     learned, other texts are ``und`` too, but not rejected. Long texts are read in full, and every
     row is returned. Other columns pass through, unless they have one of the five names.
     """
-    judged = docs.select(F.struct("*").alias("row"), _verdict(docs, identifier).alias("verdict"))
+    judged = docs.select(F.struct("*").alias("row"), _decision(docs, identifier).alias("decision"))
     row = F.col("row")
-    for name in judged.schema["verdict"].dataType.names:
-        row = row.withField(name, F.col("verdict")[name])
+    for name in judged.schema["decision"].dataType.names:
+        row = row.withField(name, F.col("decision")[name])
     return judged.select(row.alias("row")).select("row.*")
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, with all their columns, that :func:`identify_language` does not reject."""
-    return docs.filter(~_verdict(docs, identifier)["rejected"])
+    return docs.filter(~_decision(docs, identifier)["rejected"])
 
 
-def _verdict(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
+def _decision(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
-    return tasks.apply_kernel(lambda texts: shared.value.judge(texts), _VERDICT, tasks.utf8("text"))
+    return tasks.apply_kernel(lambda part: shared.value.judge(part), _DECISION, tasks.utf8("text"))
 
 
 def _excess(cost: np.ndarray, usual: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -163,14 +164,14 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
 
 
 def _calibrate(
-    rows: DataFrame, trial: LanguageIdentifier, false_rejection: float, min_excess: float
+    rows: DataFrame, trial: LanguageIdentifier, false_rejection: float, margin: float
 ) -> dict[str, tuple[float, float]]:
     """The limits, from a histogram of cost and length whose size does not depend on the rows."""
-    verdicts = rows.select("lang", _verdict(rows, trial).alias("verdict"))
-    histogram = verdicts.groupBy(
-        F.when(F.col("lang") == F.col("verdict.lang_pred"), F.col("lang")).alias("lang"),
-        F.round("verdict.cross_entropy", 2).alias("cost"),
-        F.pow(2, F.round(F.log2("verdict.n_symbols"))).alias("length"),
+    decisions = rows.select("lang", _decision(rows, trial).alias("decision"))
+    histogram = decisions.groupBy(
+        F.when(F.col("lang") == F.col("decision.lang_pred"), F.col("lang")).alias("lang"),
+        F.round("decision.cross_entropy", 2).alias("cost"),
+        F.pow(2, F.round(F.log2("decision.n_symbols"))).alias("length"),
     )
     histogram = _by_language(histogram.count().toArrow().drop_null(), "cost", "length", "count")
     limits = {}
@@ -178,7 +179,7 @@ def _calibrate(
         usual = np.quantile(cost, 0.5, weights=n, method="inverted_cdf")
         excess = _excess(cost, usual, length)
         tolerated = np.quantile(excess, 1 - false_rejection, weights=n, method="inverted_cdf")
-        limits[lang] = (float(usual), max(float(tolerated), min_excess))
+        limits[lang] = (float(usual), float(tolerated + margin / np.sqrt(n.sum())))
     return limits
 
 

@@ -27,7 +27,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for working or output columns.
-CLASHING = "row count id_hash text_hash fingerprint data start unique twin verdict n _salt".split()
+CLASHING = "row count id_hash text_hash fingerprint data start unique twin decision n _salt".split()
 
 
 def prose(seed, n_words: int, lang: str = "aa") -> str:

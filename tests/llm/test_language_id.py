@@ -78,7 +78,7 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
         assert row.rejected or (row.lang_pred == row.lang and 0.9 < row.score <= 1)
 
 
-def test_odd_rows_get_a_verdict_and_keep_their_columns(spark, identifier):
+def test_odd_rows_get_a_decision_and_keep_their_columns(spark, identifier):
     docs = with_clashing_columns(texts_table(spark, [*ODD_ROWS, (1, prose(1, 30))]))
     judged = identify_language(docs.withColumn("score", F.lit("old")), identifier).collect()
     assert len(judged) == len(ODD_ROWS) + 1
@@ -91,10 +91,19 @@ def test_odd_rows_get_a_verdict_and_keep_their_columns(spark, identifier):
     assert identify_language(texts_table(spark, []), identifier).count() == 0
 
 
+def test_the_share_of_false_rejections_is_the_one_asked_for(spark):
+    known, fresh = (
+        labelled_table(spark, [(prose(i, 20), "aa") for i in range(first, first + 5000)])
+        for first in (0, 5000)
+    )
+    strict = train_language_identifier(known, false_rejection=0.1, margin=0)
+    assert drop_rejected(fresh, strict).count() / 5000 == pytest.approx(0.9, abs=0.04)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_identifier(labelled_table(spark, [("same", "y"), ("same", "x")]))
-    verdict = identify_language(texts_table(spark, [(1, "same")]), twins).first()
-    assert (verdict.lang_pred, verdict.score) == ("x", 0.5)
+    decision = identify_language(texts_table(spark, [(1, "same")]), twins).first()
+    assert (decision.lang_pred, decision.score) == ("x", 0.5)
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
