@@ -53,11 +53,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into sequences of up to 2,048 tokens, and list the pieces with a checksum."""
+    """Pack ``docs`` into sequences of up to 2,048 tokens, and list each piece with its ids."""
     vocabulary = Vocabulary.load(docs.sparkSession, PACKING_TOKENIZER, END_ID)
     pieces, sequences = pack_documents(docs, vocabulary)
     pieces = pieces.withColumn("ids_crc32", ids_crc32(F.col("ids"), vocabulary.id_bytes))
@@ -72,6 +72,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
         "tier",
         "step",
         "rank",
+        "ids",
     )
 
 
