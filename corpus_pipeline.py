@@ -60,7 +60,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document in a sequence of up to 2,048 tokens.
+    """Each piece of a document, with its ids and its place in a sequence of up to 2,048 tokens.
 
     A null or empty text is just the end id, and repeated rows are each packed.
     """
