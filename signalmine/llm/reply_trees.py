@@ -24,11 +24,11 @@ BRANCH = ["tree_id", "branch", "leaf_id", "score"]
 def chain_turns(conversations: DataFrame) -> DataFrame:
     """Rows (conv_id, turn, role, text) as messages that each reply to the turn before.
 
-    No row is dropped. Null turns come last, rows that share a turn are ordered by role and text,
-    and rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    No row is dropped. Null turns come last, rows that share a turn are ordered by role and a hash
+    of the text, and rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
     turns = conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    order = ["tree_id", F.asc_nulls_last("turn"), "role", "text"]
+    order = ["tree_id", F.asc_nulls_last("turn"), "role", F.md5("text")]
     messages = number_rows(turns, order, "message_id").drop("turn")
     return messages.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
