@@ -59,7 +59,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     members = _path_members(_best_leaves(rooted, jumps[0], branches), jumps)
     contents = versions.agg(F.max(F.struct("link", "role", "text")).alias("best"))
     contents = contents.select("node", "best.role", "best.text")
-    return format_turns(members.join(contents, "node"), BRANCH)
+    # Left to partition by all keys, Spark would shuffle again at each step, as one is a double.
+    return format_turns(members.join(contents, "node").repartition("tree_id", "branch"), BRANCH)
 
 
 def _climb(state: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
