@@ -61,9 +61,8 @@ def scan_licenses(
     if templates is None:
         templates = local_table(files.sparkSession, TEMPLATES, "license string, text string")
     passages = scanned.select("file", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.md5("text"))
     matches = materialize(_best_templates(passages, templates, min_similarity), "license-matches")
-    own = lookup(passages.drop("text"), matches, ["passage"]).groupBy("file")
+    own = lookup(passages.select("file", _passage_key()), matches, ["passage"]).groupBy("file")
     judged = scanned.drop("passages").join(own.agg(F.min("match").alias("match")), "file", "left")
     found = F.struct(F.isnull("match"), "match", F.col("row.path"))
     judged = judged.withColumn("own", F.when(F.isnotnull("match") | F.col("declares"), found))
@@ -95,6 +94,10 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), gather)[0])
 
 
+def _passage_key() -> Column:
+    return F.md5("text").alias("passage")
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """(keys, term, tf): the damped count of each word and pair of words in ``text``."""
     plain = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
@@ -129,8 +132,8 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
         .agg(F.collect_list("posting").alias("postings"))
     )
 
-    distinct = spread(passages.select("passage", "text").dropDuplicates(["passage"]), "passage")
-    terms = _term_frequencies(distinct, "passage")
+    distinct = passages.select("text").distinct().select("text", _passage_key())
+    terms = _term_frequencies(spread(distinct, "passage"), "passage")
     cosines = (
         lookup(terms, materialize(postings.coalesce(1), "license-terms"), ["term"], "left")
         .withColumn("own_unit", unit_weight("passage"))
