@@ -1,8 +1,10 @@
 from collections import Counter
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from signalmine.llm import perfect_hash, queries
 from signalmine.llm.queries import STORE_TOKENIZER
@@ -80,6 +82,22 @@ def test_a_used_folder_is_refused_and_a_cut_shard_noticed(spark, vocabulary, tmp
         store.get("a/b")
 
 
+def test_a_task_that_dies_inside_a_shard_leaves_the_store_whole(spark, vocabulary, tmp_path):
+    def encode(texts):
+        if b"last" in texts.to_pylist() and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up failure")
+        return vocabulary.encode(texts)
+
+    rows = [*((i, prose(i, 100)) for i in range(9)), (9, "last")]
+    flaky = SimpleNamespace(encode=encode, id_bytes=vocabulary.id_bytes)
+    store = write_token_store(texts_table(spark, rows), flaky, str(tmp_path), shard_tokens=4000)
+    expected = [brute_force.token_ids(STORE_TOKENIZER, text) for _, text in rows]
+    assert list(tmp_path.glob("tokens/*.draft"))
+    assert [store.get(doc_id).tolist() for doc_id, _ in rows] == expected
+    stored_bytes = sum(shard.stat().st_size for shard in tmp_path.glob("tokens/*.bin"))
+    assert stored_bytes == 2 * sum(map(len, expected))
+
+
 def test_no_rows_make_an_empty_store(spark, vocabulary, tmp_path):
     store = write_token_store(texts_table(spark, []), vocabulary, str(tmp_path))
     assert store.fetch(store.keys(spark)).count() == 0 and store.get(1) is None
