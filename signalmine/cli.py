@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 
 from signalmine import schemas
 from signalmine.model.fitting import N_STARTS, TOLERANCE, random_starts
+from signalmine.operators.squash import CUT_POINTS
 from signalmine.plans import intake, stages
 from signalmine.plans.incremental import RunningScreen
 from signalmine.plans.run_folder import RunFolder
+from signalmine.plans.sets import screen_sets
 from signalmine.prior import DEFAULT_PRIOR, PARAMETERS, Prior
 from signalmine.session import build_session
 from signalmine.settings import BANDED_STRATA, EXACT_STRATA, Cohort, Scoring
@@ -35,7 +37,8 @@ def screen(spark: SparkSession, args: Namespace) -> None:
 def sets(spark: SparkSession, args: Namespace) -> None:
     """Screen single drugs, or sets of any size, against reactions."""
     tables, run = read_delivery(spark, _delivery(args)), RunFolder(spark, args.output)
-    stages.screen_sets(tables, run, args.size, _cohort(args), _scoring(spark, args))
+    starts = _starts(args) if args.fit else None
+    screen_sets(tables, run, args.size, _cohort(args), _scoring(spark, args), starts, args.tol)
 
 
 def count(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +135,7 @@ OPTIONS = {
     "--start": dict(type=float, nargs=5, metavar=PARAMETERS, help="fit from here instead"),
     "--tol": dict(type=float, default=TOLERANCE, help="gain in log-likelihood that ends the fit"),
     "--seed": dict(type=int, default=0, help="seed of the random starts"),
-    "--cut-points": dict(type=int, default=11, help="cut points per actual count"),
+    "--cut-points": dict(type=int, default=CUT_POINTS, help="cut points per actual count"),
     "--sketch": dict(action="store_true", help="estimate the cut points instead of sorting"),
     "--every": dict(metavar="INTERVAL", help="keep watching, such as every '5 minutes'"),
 }
@@ -144,7 +147,7 @@ _FITTING = ["--starts", "--seed", "--start", "--tol"]
 # Each job's input folders and options.
 JOBS = {
     screen: [*_COHORT, *_SCORING, "--fit", *_FITTING],
-    sets: [*_COHORT, *_SCORING, "--size"],
+    sets: [*_COHORT, *_SCORING, "--size", "--fit", *_FITTING],
     count: _COHORT,
     totals: ["counts"],
     rows: _COHORT,

@@ -35,12 +35,13 @@ _REPORT, _DRUG, _REACTION = range(3)
 _ITEM_KEY = ["_stratum", "kind", "item"]
 
 
-def count_cells(baskets: DataFrame, n_drugs: int = 2) -> DataFrame:
-    """Cells of ``n_drugs`` drugs and a reaction, from stored baskets."""
-    items = _items(baskets, n_drugs)
-    rows = _combinations(items, _marginals(items), n_drugs, strata_of(baskets))
-    members = items_of(rows)
-    cells = count_reports(rows, rows.drop("isr", "_stratum").columns, "dr_count")
+def count_cells(baskets: DataFrame, n_drugs: int = 2, min_support: int = 1) -> DataFrame:
+    """Cells of ``n_drugs`` drugs and a reaction, from stored baskets.
+
+    A combination with fewer than ``min_support`` reports keeps either all its cells or none.
+    """
+    cells = _cells(baskets, n_drugs, min_support, strata_of(baskets))
+    members = [*drug_columns(n_drugs), "reac"]
     marginals = (f"{name}_count" for name in ["total", *members])
     return cells.select(*strata_of(baskets), *members, "dr_count", *marginals)
 
@@ -55,22 +56,60 @@ def count_totals(
     Sets of over two drugs are grown from supported triples only, so their number follows the
     associations in the data and not the cube of the longest drug list.
     """
+    return actual_expected(_cells(baskets, n_drugs, min_support, by), *by)
+
+
+def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:
+    """Cells from drug-reaction rows alone."""
+    return count_cells(materialize(baskets_from_rows(drug_reaction_rows), "baskets"))
+
+
+def baskets_with_marginals(baskets: DataFrame) -> DataFrame:
+    """(isr, _stratum, total_count, drugs, reactions) for each stored basket.
+
+    The last two list (item, n_reports): an item with its count in the stratum. The drugs ascend.
+    """
+    items = _items(baskets, 1).select("isr", *_ITEM_KEY)
+    return _regrouped(with_marginal(items, _marginals(items)), ["isr", "_stratum"])
+
+
+def support_filter(
+    rows: DataFrame, keys: Sequence[str], min_support: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops the rows whose ``keys`` occur under ``min_support`` times in ``rows``.
+
+    It counts eight-byte hashes, which is several times cheaper than counting names. A collision can
+    only let an unsupported combination through, never lose or miscount a supported one. So the
+    named rows of unsupported combinations are shuffled once at most, instead of twice.
+    """
+    if min_support < 2:
+        return lambda table: table
+
+    fingerprint = F.xxhash64(*keys).alias("fingerprint")
+    counted = rows.groupBy(fingerprint).count()
+    supported = materialize(counted.filter(F.col("count") >= min_support), "fingerprints")
+
+    def keep_supported(table: DataFrame) -> DataFrame:
+        marked = table.select("*", fingerprint)
+        kept = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
+        return kept.drop("fingerprint")
+
+    return keep_supported
+
+
+def _cells(baskets: DataFrame, n_drugs: int, min_support: int, keep: Sequence[str]) -> DataFrame:
     size = min(n_drugs, 2)
     items = _items(baskets, size)
+    named = explode_subsets(baskets, "drug_names", size).withColumn("reac", F.explode("codes"))
     marginals, keep_supported = run_together(
         baskets.sparkSession,
         lambda: _marginals(items),
-        lambda: _support_filter(baskets, size, min_support),
+        lambda: support_filter(named, [*drug_columns(size), "reac"], min_support),
     )
-    rows = keep_supported(_combinations(items, marginals, size, by))
+    rows = keep_supported(_combinations(items, marginals, size, keep))
     if n_drugs > size:
         rows = _grow(rows, n_drugs)
-    return actual_expected(count_reports(rows, rows.drop("isr").columns, "dr_count"), *by)
-
-
-def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:
-    """Cells from drug-reaction rows alone."""
-    return count_cells(materialize(baskets_from_rows(drug_reaction_rows), "baskets"))
+    return count_reports(rows, rows.drop("isr").columns, "dr_count")
 
 
 def _items(baskets: DataFrame, n_drugs: int) -> DataFrame:
@@ -93,22 +132,23 @@ def _marginals(items: DataFrame) -> DataFrame:
     return counts_above_one(count_reports(items, _ITEM_KEY))
 
 
+def _regrouped(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold items with their counts back into one row per basket."""
+    kind, entry = F.col("kind"), F.struct("item", "n_reports")
+    return items.groupBy(*keys).agg(
+        F.max(F.when(kind == _REPORT, F.col("n_reports"))).alias("total_count"),
+        F.sort_array(F.collect_list(F.when(kind == _DRUG, entry))).alias("drugs"),
+        F.collect_list(F.when(kind == _REACTION, entry)).alias("reactions"),
+    )
+
+
 def _combinations(
     items: DataFrame, marginals: DataFrame, n_drugs: int, keep: Sequence[str]
 ) -> DataFrame:
     """One row per basket and combination, with its marginal counts."""
     expanding = items.filter(F.col("_shares") > 0).select("isr", *keep, "_shares", *_ITEM_KEY)
-    kind, n_reports, entry = F.col("kind"), F.col("n_reports"), F.struct("item", "n_reports")
-    shares = (
-        with_marginal(expanding, marginals)
-        .withColumn("_share", each_of(F.col("_shares")))
-        .groupBy("isr", "_stratum", *keep, "_shares", "_share")
-        .agg(
-            F.max(F.when(kind == _REPORT, n_reports)).alias("total_count"),
-            F.sort_array(F.collect_list(F.when(kind == _DRUG, entry))).alias("drugs"),
-            F.collect_list(F.when(kind == _REACTION, entry)).alias("reactions"),
-        )
-    )
+    shared = with_marginal(expanding, marginals).withColumn("_share", each_of(F.col("_shares")))
+    shares = _regrouped(shared, ["isr", "_stratum", *keep, "_shares", "_share"])
     subsets, positions = explode_positions(shares, F.size("drugs"), n_drugs)
     members = {name: F.col("drugs")[at] for name, at in zip(drug_columns(n_drugs), positions)}
     members["reac"] = F.col("reaction")
@@ -133,28 +173,3 @@ def _grow(triples: DataFrame, n_drugs: int) -> DataFrame:
         *(F.col(name)["item"].alias(name) for name in others),
         *(F.col(name)["n_reports"].alias(f"{name}_count") for name in others),
     )
-
-
-def _support_filter(
-    baskets: DataFrame, n_drugs: int, min_support: int
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops rows of combinations with fewer than ``min_support`` reports.
-
-    It counts eight-byte hashes, which is several times cheaper than counting names. A collision can
-    only let an unsupported combination through, never lose or miscount a supported one. So the
-    named rows of unsupported combinations are shuffled once at most, instead of twice.
-    """
-    if min_support < 2:
-        return lambda rows: rows
-
-    fingerprint = F.xxhash64(*drug_columns(n_drugs), "reac").alias("fingerprint")
-    subsets = explode_subsets(baskets, "drug_names", n_drugs)
-    counted = subsets.withColumn("reac", F.explode("codes")).groupBy(fingerprint).count()
-    supported = materialize(counted.filter(F.col("count") >= min_support), "fingerprints")
-
-    def keep_supported(rows: DataFrame) -> DataFrame:
-        marked = rows.select("*", fingerprint)
-        kept = lookup(marked, supported, ["fingerprint"], "left_semi", load=F.col("count"))
-        return kept.drop("fingerprint")
-
-    return keep_supported

@@ -9,9 +9,11 @@ from signalmine.operators.quantiles import assign_bins, group_quantiles
 from signalmine.operators.scoring import min_support
 from signalmine.settings import Scoring
 
+CUT_POINTS = 11
+
 
 def squash(
-    totals: DataFrame, q: int = 11, at_least: int = Scoring.min_support, exact: bool = True
+    totals: DataFrame, q: int = CUT_POINTS, at_least: int = Scoring.min_support, exact: bool = True
 ) -> DataFrame:
     """(actual, bin, upper_edge, expected, weight) of the triples with support ``at_least``.
 

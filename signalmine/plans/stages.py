@@ -22,8 +22,7 @@ from signalmine.model.fitting import TOLERANCE, fit_best, fit_from_candidates
 from signalmine.operators import counts, direct_counts, reports
 from signalmine.operators.cohort import select_reports
 from signalmine.operators.scoring import find_signals, rank_signals
-from signalmine.operators.squash import fit_points, squash
-from signalmine.operators.subsets import drug_columns
+from signalmine.operators.squash import CUT_POINTS, fit_points, squash
 from signalmine.plans.run_folder import RunFolder
 from signalmine.prior import PARAMETERS, Prior
 from signalmine.schemas import Layout
@@ -79,29 +78,6 @@ def screen_tables(
     return store_signals(store_totals(store_cells(tables, run, cohort), run), run, scoring)
 
 
-def screen_sets(
-    tables: ReportTables,
-    run: RunFolder,
-    n_drugs: int,
-    cohort: Cohort = Cohort(),
-    scoring: Scoring = Scoring(),
-) -> DataFrame:
-    """The screen of ``n_drugs`` drugs with a reaction: reports, supported totals and signals.
-
-    The last two are stored as ``totals_of_<n>`` and ``signals_of_<n>``, with ``n`` drug columns.
-    """
-
-    def widened(layout: Layout) -> Layout:
-        drugs = ", ".join(f"{name} string" for name in drug_columns(n_drugs))
-        return Layout(f"{layout.name}_of_{n_drugs}", layout.ddl.replace(schemas.PAIR_DDL, drugs))
-
-    baskets = run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)
-    totals = run.stage(
-        widened(schemas.TOTALS), direct_counts.count_totals, baskets, n_drugs, scoring.min_support
-    )
-    return run.stage(widened(schemas.SIGNALS), _ranked_signals, totals, scoring)
-
-
 def store_rows(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
     """Store the drug-reaction rows of each report."""
     return _store_from_reports(tables, run, cohort, [schemas.DRUG_REACTION_ROWS])[0]
@@ -143,10 +119,14 @@ def _store_from_reports(
     return run_together(run.spark, *stages)
 
 
+def store_baskets(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
+    """Store the cohort's complete reports."""
+    return run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)
+
+
 def store_cells(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
     """Store the baskets, and the cells that they give."""
-    baskets = run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)
-    return run.stage(schemas.CELLS, direct_counts.count_cells, baskets)
+    return run.stage(schemas.CELLS, direct_counts.count_cells, store_baskets(tables, run, cohort))
 
 
 def cells_from_rows(spark: SparkSession, rows_folder: str, output: str) -> DataFrame:
@@ -177,7 +157,7 @@ def store_squashed(
     totals: DataFrame,
     run: RunFolder,
     min_support: int = Scoring.min_support,
-    q: int = 11,
+    q: int = CUT_POINTS,
     exact: bool = True,
 ) -> DataFrame:
     """Store the squashed table."""
@@ -187,20 +167,21 @@ def store_squashed(
 def store_fit(
     squashed: DataFrame, run: RunFolder, starts: Sequence[Prior] | DataFrame, tol: float = TOLERANCE
 ) -> DataFrame:
-    """Store the best prior from a list or table of ``starts``, with its log-likelihood.
+    """Store the result of :func:`best_fit`."""
+    return run.stage(schemas.FIT, best_fit, squashed, starts, tol)
 
-    There is no row without points.
-    """
 
-    def build(squashed: DataFrame, starts: Sequence[Prior] | DataFrame, tol: float) -> DataFrame:
-        fit_from = fit_from_candidates if isinstance(starts, DataFrame) else fit_best
-        fit = fit_from(fit_points(squashed), starts, tol=tol)
-        if fit and fit.at_bounds:
-            logging.getLogger(__name__).warning("the fit ended at the bounds of %s", fit.at_bounds)
-        rows = [(*astuple(fit.prior), fit.loglik)] if fit else []
-        return local_table(run.spark, rows, schemas.FIT.ddl)
+def best_fit(squashed: DataFrame, starts: Sequence[Prior] | DataFrame, tol: float) -> DataFrame:
+    """The best prior from a list or table of ``starts``, with its log-likelihood, as one row.
 
-    return run.stage(schemas.FIT, build, squashed, starts, tol)
+    There is no row without points.
+    """
+    fit_from = fit_from_candidates if isinstance(starts, DataFrame) else fit_best
+    fit = fit_from(fit_points(squashed), starts, tol=tol)
+    if fit and fit.at_bounds:
+        logging.getLogger(__name__).warning("the fit ended at the bounds of %s", fit.at_bounds)
+    rows = [(*astuple(fit.prior), fit.loglik)] if fit else []
+    return local_table(squashed.sparkSession, rows, schemas.FIT.ddl)
 
 
 def fitted_prior(fit: DataFrame) -> Prior | None:
@@ -211,10 +192,11 @@ def fitted_prior(fit: DataFrame) -> Prior | None:
 
 def store_signals(totals: DataFrame, run: RunFolder, scoring: Scoring = Scoring()) -> DataFrame:
     """Store the signals; read in the order of their names, the files are in rank order."""
-    return run.stage(schemas.SIGNALS, _ranked_signals, totals, scoring)
+    return run.stage(schemas.SIGNALS, ranked_signals, totals, scoring)
 
 
-def _ranked_signals(totals: DataFrame, scoring: Scoring) -> DataFrame:
+def ranked_signals(totals: DataFrame, scoring: Scoring) -> DataFrame:
+    """The signals among ``totals``, strongest first."""
     return rank_signals(find_signals(totals, scoring))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.model.regression import adjusted_effects
-from signalmine.operators import baselines, contingency, itemsets
+from signalmine.operators import baselines, contingency, itemsets, profiles
 from signalmine.operators.reports import stack
 from signalmine.plans import stages
 from signalmine.queries import inputs
@@ -82,3 +82,9 @@ def approx_drug_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drug: its rows and reports, and estimates of its partner drugs and reactions."""
     _, drugs, reactions = read_report_tables(spark, data_dir)
     return itemsets.drug_reach(drugs, reactions)
+
+
+def similar_reaction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every drug, the ten whose over-reported reactions are most alike, as in a drug class."""
+    baskets = inputs.unstratified_baskets(spark, data_dir)
+    return profiles.similar_profiles(profiles.reaction_profiles(baskets))

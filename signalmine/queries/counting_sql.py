@@ -143,3 +143,26 @@ EXACT_DRUG_REACH = statement(
         SELECT name, count(DISTINCT reac) AS n_reactions
         FROM named LEFT JOIN coded USING (isr) GROUP BY 1) USING (name)""",
 )
+
+SIMILAR_PROFILES = statement(
+    population_steps(),
+    """
+    by_drug AS (SELECT name, count(*) AS a FROM named GROUP BY ALL),
+    by_reac AS (SELECT reac, count(*) AS r FROM coded GROUP BY ALL),
+    by_both AS (
+        SELECT name, reac, count(*) * (SELECT count(DISTINCT isr) FROM reports) AS observed
+        FROM named JOIN coded USING (isr) GROUP BY name, reac HAVING count(*) >= 3),
+    weights AS (
+        SELECT name, reac, ln(observed / (a * r)) AS w
+        FROM by_both JOIN by_drug USING (name) JOIN by_reac USING (reac) WHERE observed > a * r),
+    units AS (SELECT name, reac, w / sqrt(sum(w * w) OVER (PARTITION BY name)) AS w FROM weights),
+    cosines AS (
+        SELECT x.name AS drug, y.name AS similar_drug, sum(x.w * y.w) AS similarity,
+            count(*) AS n_shared
+        FROM units x JOIN units y ON x.reac = y.reac AND x.name <> y.name GROUP BY ALL)""",
+    """
+    SELECT drug, similar_drug, row_number() OVER (
+            PARTITION BY drug ORDER BY round(similarity, 9) DESC, similar_drug
+        )::INTEGER AS similarity_rank, similarity, n_shared
+    FROM cosines QUALIFY similarity_rank <= 10""",
+)

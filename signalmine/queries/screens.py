@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmine.functions.posterior import credible_bound
 from signalmine.model.bootstrap import signal_stability
+from signalmine.model.likelihood import true_mixtures
+from signalmine.model.permutation import N_SHUFFLES, calibrate_signals
 from signalmine.operators import subgroups
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
 from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.reports import clean_names, suspect_drugs
 from signalmine.operators.scoring import filter_signals, min_support, rank_signals, score_triples
+from signalmine.operators.subsets import drug_columns
 from signalmine.plans import screen, stages
-from signalmine.prior import DEFAULT_PRIOR
+from signalmine.plans.sets import screen_sets
+from signalmine.prior import DEFAULT_PRIOR, RowPrior
 from signalmine.queries import inputs
-from signalmine.schemas import SIGNALS, TOTALS
+from signalmine.schemas import PRIOR_DDL, SIGNALS, TOTALS
 from signalmine.scratch import materialize, new_folder
-from signalmine.session import run_together
+from signalmine.session import local_table, run_together
 from signalmine.settings import BANDED_STRATA, SCALE_SCORING, Cohort, Scoring, Strata
 from signalmine.sources.stages import store_stage, write_stage
 from signalmine.sources.tables import in_last_quarter, read_report_tables
 
+SET_SIZES = (1, 2, 3)
+STRICT_LEVEL = 0.01
+_SCORED_SETS_DDL = (
+    f"n_drugs int, drug_set string, reac string, actual bigint, expected double, {PRIOR_DDL}, "
+    "ebgm double, eb05 double, eb01 double, is_signal boolean, is_strict_signal boolean"
+)
+
 
 def detect_signals(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Drug pairs reported with a reaction more often than by chance, written in rank order."""
@@ -119,3 +131,47 @@ def signal_changes_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame
 def bootstrap_signal_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each signal comes back when the cases are resampled and the prior is refitted."""
     return signal_stability(inputs.baskets(spark, data_dir))
+
+
+def chance_signal_calibration(
+    spark: SparkSession, data_dir: str, n_shuffles: int = N_SHUFFLES
+) -> DataFrame:
+    """Each signal against those that arise when reactions are shuffled within their strata."""
+    return calibrate_signals(inputs.baskets(spark, data_dir), n_shuffles)
+
+
+def staged_multi_item_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every supported set of one to three drugs, under a prior fitted to the sets of its size.
+
+    Signals are stored at the 5% and the 1% level. The fits start from the candidate priors that are
+    true mixtures; without any there are no rows.
+    """
+    starts = true_mixtures(inputs.priors(spark, data_dir)).filter(RowPrior.from_columns().is_valid)
+    if starts.isEmpty():
+        return local_table(spark, [], _SCORED_SETS_DDL)
+    tables, run = read_report_tables(spark, data_dir), inputs.new_run(spark)
+    stages.store_baskets(tables, run)
+
+    def scored_sets(n_drugs: int) -> DataFrame:
+        at_level = partial(screen_sets, tables, run, n_drugs, starts=starts)
+        totals, prior, _ = at_level(scoring=Scoring())
+        at_level(scoring=Scoring(level=STRICT_LEVEL))
+        return score_triples(totals, prior).select(
+            F.lit(n_drugs).alias("n_drugs"),
+            F.concat_ws("$", *drug_columns(n_drugs)).alias("drug_set"),
+            "reac",
+            "actual",
+            "expected",
+            *(F.lit(value).alias(name) for name, value in asdict(prior).items()),
+            "ebgm",
+            "eb05",
+            credible_bound("actual", "expected", prior, STRICT_LEVEL).alias("eb01"),
+        )
+
+    by_size = run_together(spark, *(partial(scored_sets, size) for size in SET_SIZES))
+    return reduce(DataFrame.union, by_size).withColumns(
+        {
+            "is_signal": F.col("eb05") >= Scoring.threshold,
+            "is_strict_signal": F.col("eb01") >= Scoring.threshold,
+        }
+    )

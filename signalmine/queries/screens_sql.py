@@ -3,6 +3,7 @@
 from signalmine.queries.files_sql import DELIVERY_STEPS
 from signalmine.queries.shared_sql import (
     SCALE_SIGNALS,
+    STRATUM,
     counting_steps,
     population_steps,
     scoring_steps,
@@ -101,3 +102,40 @@ SIGNAL_CHANGES = f"""
         b.actual AS actual_before, b.eb05 AS eb05_before,
         a.actual AS actual_after, a.eb05 AS eb05_after
     FROM ({_EARLIER_SIGNALS}) b FULL JOIN ({SIGNALS}) a USING (d1, d2, reac)"""
+
+CALIBRATED_SIGNALS = statement(
+    population_steps(),
+    counting_steps(),
+    f"""
+    seats AS (
+        SELECT b, isr, {STRATUM},
+            row_number() OVER (PARTITION BY b, {STRATUM} ORDER BY isr) AS takes,
+            row_number() OVER (
+                PARTITION BY b, {STRATUM} ORDER BY if(b = 0, '', md5(b || '$' || isr)), isr
+            ) AS gives
+        FROM reports, range(21) AS shuffles(b)),
+    swaps AS (
+        SELECT b, {STRATUM}, taker.isr, donor FROM seats AS taker
+        JOIN (SELECT b, {STRATUM}, isr AS donor, gives AS takes FROM seats)
+        USING (b, {STRATUM}, takes)),
+    dealt_cells AS (
+        SELECT b, {STRATUM}, d1, d2, reac, count(*) AS n FROM swaps
+        JOIN named AS x(isr, d1) USING (isr) JOIN named AS y(isr, d2) USING (isr)
+        JOIN coded AS z(donor, reac) USING (donor) WHERE d1 < d2 GROUP BY ALL),
+    dealt_totals AS (
+        SELECT b, d1, d2, reac, sum(n)::BIGINT AS actual, sum({_EXPECTED}) AS expected
+        FROM dealt_cells JOIN by_stratum USING ({STRATUM}) JOIN by_reac USING ({STRATUM}, reac)
+        JOIN by_drug AS x({STRATUM}, d1, d1_count) USING ({STRATUM}, d1)
+        JOIN by_drug AS y({STRATUM}, d2, d2_count) USING ({STRATUM}, d2) GROUP BY ALL)""",
+    scoring_steps("dealt_totals"),
+    """
+    SELECT d1, d2, reac, actual, eb05,
+        (SELECT count(*) FROM dealt_totals t WHERE t.b > 0 AND t.actual >= s.actual
+            AND t.d1 = s.d1 AND t.d2 = s.d2 AND t.reac = s.reac)::INTEGER AS n_as_frequent,
+        (SELECT count(*) FROM signals t WHERE t.b = 0 AND t.eb05 >= floor(s.eb05)) AS n_real,
+        (SELECT count(*) FROM signals t WHERE t.b > 0 AND t.eb05 >= floor(s.eb05))
+            / 20 AS mean_chance,
+        (SELECT 1 + count(DISTINCT b) FROM signals t WHERE t.b > 0 AND t.eb05 >= 0.999999 * s.eb05)
+            / 21 AS p_adjusted
+    FROM signals s WHERE b = 0""",
+)

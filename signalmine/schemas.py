@@ -61,6 +61,7 @@ REJECTED_LINES = Layout("quarantine", "file_name string, line_class string, line
 # What the stages of a screen hand to each other.
 STRATUM_DDL = "gender string, age_bucket bigint, time_bucket string"
 PAIR_DDL = "d1 string, d2 string"
+PAIR_COUNTS_DDL = "d1_count bigint, d2_count bigint"
 TRIPLE_DDL = f"{PAIR_DDL}, reac string"
 PRIOR_DDL = "alpha1 double, beta1 double, alpha2 double, beta2 double, p double"
 
@@ -82,8 +83,8 @@ DRUG_REACTION_COUNTS = Layout(
 TRIPLE_COUNTS = Layout("triple_counts", f"{STRATUM_DDL}, {TRIPLE_DDL}, n_reports bigint")
 CELLS = Layout(
     "cells",
-    f"{STRATUM_DDL}, {TRIPLE_DDL}, dr_count bigint, total_count bigint, d1_count bigint, "
-    "d2_count bigint, reac_count bigint",
+    f"{STRATUM_DDL}, {TRIPLE_DDL}, dr_count bigint, total_count bigint, {PAIR_COUNTS_DDL}, "
+    "reac_count bigint",
 )
 TOTALS = Layout("totals", f"{TRIPLE_DDL}, actual bigint, expected double", keys=TRIPLE)
 SQUASHED = Layout("squashed", "actual bigint, bin int, expected double, weight bigint", ",")

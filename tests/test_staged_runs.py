@@ -99,7 +99,7 @@ def test_a_fitted_prior_is_handed_to_scoring(spark, delivery, tmp_path):
 def test_sets_of_any_size_at_any_level(spark, delivery, tmp_path, size):
     options = ["--size", str(size), "--level", "0.25", "--threshold", "0.5", "--min-support", "2"]
     main(["sets", *delivery, str(tmp_path), *options])
-    parts = tmp_path.glob(f"signals_of_{size}/part-*")
+    parts = tmp_path.glob(f"signals_of_{size}_at_0.25/part-*")
     rows = [line.split("$") for part in parts for line in part.read_text().split("\n") if line]
     scoring = Scoring(min_support=2, threshold=0.5, level=0.25)
     expected = detect_signals(*read_delivery(spark, delivery), scoring=scoring, n_drugs=size)
