@@ -2,8 +2,11 @@
 
 Repeated self-joins double how far each message sees up its tree, until it knows the length and
 score of its path from the root. The leaves are then ranked, and the chosen paths are filled in
-from the stored jumps, longest first. A tree of depth d takes 2 log d joins of narrow rows, and the
-texts are joined in once, at the end. Only the turns of one output row ever meet in a task.
+from the stored jumps, longest first. A tree of depth d takes 2 log d joins of narrow rows, which
+know their text by its digest.
+
+The texts are shuffled once, to the task that formats their tree. A crowded tree's texts are first
+thinned, over all tasks, to those on its chosen paths, so a task gets little more than it returns.
 """
 
 from __future__ import annotations
@@ -16,21 +19,24 @@ from pyspark.sql import functions as F
 from signalmine.llm.chat_template import format_turns
 from signalmine.operators.ordering import number_rows
 from signalmine.operators.skew import lookup
-from signalmine.scratch import materialize, materialize_and_measure
+from signalmine.scratch import materialize, materialize_and_count, materialize_and_measure
 
 BRANCH = ["tree_id", "branch", "leaf_id", "score"]
+CROWDED_TREE_ROWS = 10_000
 
 
-def chain_turns(conversations: DataFrame) -> DataFrame:
-    """Rows (conv_id, turn, role, text) as messages that each reply to the turn before.
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """:func:`format_reply_trees` of rows (conv_id, turn, role, text) that each answer the last.
 
     No row is dropped. Null turns come last, rows that share a turn are ordered by role and a hash
-    of the text, and rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    of the text, and rows without a ``conv_id`` are one conversation. No rows give no conversations,
+    and other columns are ignored.
     """
     turns = conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    order = ["tree_id", F.asc_nulls_last("turn"), "role", F.md5("text")]
-    messages = number_rows(turns, order, "message_id").drop("turn")
-    return messages.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    order = ["tree_id", F.asc_nulls_last("turn"), "role", "digest"]
+    chained = number_rows(turns.select("tree_id", "turn", "role", _digest()), order, "message_id")
+    chained = chained.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    return _format_best_paths(chained, turns, branches=1)
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -45,22 +51,51 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     message id is an id like any other. Of rows with the same ids, the best scored counts. Texts of
     any length are kept whole, and other columns are ignored.
     """
+    outline = messages.select("tree_id", "message_id", "parent_id", "score", "role", _digest())
+    return _format_best_paths(outline, messages, branches)
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text")).alias("digest")
+
+
+def _format_best_paths(outline: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
+    """``outline`` is the messages with a digest in place of their text, which is in ``texts``."""
 
     def node(column: str) -> Column:
         return F.struct("tree_id", F.col(column).alias("id"))
 
     parent = F.when(F.isnotnull("parent_id"), node("parent_id")).alias("up")
-    link = F.struct(F.zeroifnull("score").cast("double").alias("total"), parent).alias("link")
-    versions = messages.select(node("message_id").alias("node"), link, "role", "text")
-    versions = versions.groupBy("node")
+    total = F.zeroifnull("score").cast("double").alias("total")
+    version = F.struct(total, parent, "role", "digest")
+    nodes = outline.groupBy(node("message_id").alias("node")).agg(F.max(version).alias("best"))
+    nodes = materialize(nodes.select("node", "best.*"), "messages")
 
-    links = versions.agg(F.max("link").alias("link")).select("node", "link.*")
-    rooted, jumps = _climb(links.withColumn("depth", F.lit(1).cast("long")))
+    links = nodes.select("node", "total", "up", F.lit(1).cast("long").alias("depth"))
+    rooted, jumps = _climb(links)
     members = _path_members(_best_leaves(rooted, jumps[0], branches), jumps)
-    contents = versions.agg(F.max(F.struct("link", "role", "text")).alias("best"))
-    contents = contents.select("node", "best.role", "best.text")
-    # Left to partition by all keys, Spark would shuffle again at each step, as one is a double.
-    return format_turns(members.join(contents, "node").repartition("tree_id", "branch"), BRANCH)
+    members = members.join(nodes, "node").select(*BRANCH, "turn", "role", "digest")
+    texts = _thinned(texts.select("tree_id", _digest(), "text"), members)
+
+    text = F.first("text", ignorenulls=True).over(Window.partitionBy("tree_id", "digest"))
+    gathered = members.unionByName(texts, allowMissingColumns=True).repartition("tree_id")
+    return format_turns(gathered.withColumn("text", text).dropna(subset="turn"), BRANCH)
+
+
+def _thinned(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts``, of which a crowded tree keeps only one copy of each that ``members`` name."""
+    tree = F.xxhash64("tree_id").alias("tree")
+    crowded = texts.groupBy(tree).count().filter(F.col("count") > CROWDED_TREE_ROWS)
+    crowded, n_crowded = materialize_and_count(crowded, "crowded-trees")
+    if not n_crowded:
+        return texts
+    keyed = texts.select(tree, "*")
+    ordinary, many = (
+        lookup(keyed, crowded, ["tree"], how, F.col("count")) for how in ("left_anti", "left_semi")
+    )
+    key = ["tree", "digest"]
+    wanted = many.dropDuplicates(key).join(members.select(tree, "digest").distinct(), key)
+    return ordinary.unionByName(wanted).drop("tree")
 
 
 def _climb(state: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

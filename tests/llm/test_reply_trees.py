@@ -3,8 +3,11 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from signalmine.llm import reply_trees
 from signalmine.llm.chat_template import format_turns, parse_turns
-from signalmine.llm.reply_trees import chain_turns, format_reply_trees
+from signalmine.llm.reply_trees import format_conversations, format_reply_trees
 from tests.support import assert_same_rows
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -39,7 +42,9 @@ def test_the_best_paths_equal_a_walk_of_every_tree(salting_spark):
     assert_same_rows(formatted.drop("spans"), expected)
 
 
-def test_broken_trees_have_a_defined_result(spark):
+@pytest.mark.parametrize("crowded_rows", [0, 3, reply_trees.CROWDED_TREE_ROWS])
+def test_broken_trees_have_a_defined_result(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(reply_trees, "CROWDED_TREE_ROWS", crowded_rows)
     rows = [
         (1, 1, 99, "user", "the parent is missing", None),
         (1, 2, 1, "assistant", "worse version", 1.0),
@@ -60,7 +65,7 @@ def test_turns_are_chained_in_order_without_python(spark, tmp_path):
     rows = [(1, 7, "b", "x"), (1, None, "a", None), (1, 2, "z", ""), (1, 7, "a", "y")]
     rows += [(2, 0, "a", "again")] * 2 + [(None, 0, None, "alone")]
     spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS score").write.parquet(f"{tmp_path}/t")
-    formatted = format_reply_trees(chain_turns(spark.read.parquet(f"{tmp_path}/t")))
+    formatted = format_conversations(spark.read.parquet(f"{tmp_path}/t"))
     expected = [
         (1, plain(("z", ""), ("a", "y"), ("b", "x"), ("a", ""))),
         (2, plain(("a", "again")) * 2),
@@ -91,4 +96,4 @@ def test_any_text_survives_the_template(spark):
 
 
 def test_no_turns_make_no_conversations(spark):
-    assert format_reply_trees(chain_turns(spark.createDataFrame([], TURNS))).count() == 0
+    assert format_conversations(spark.createDataFrame([], TURNS)).count() == 0
