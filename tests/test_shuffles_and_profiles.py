@@ -3,11 +3,15 @@
 import hashlib
 import math
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark import cloudpickle
 
+from signalmine.functions.sparse_cosine import best_in_tile
 from signalmine.model.permutation import calibrate_signals, shuffled_totals
 from signalmine.operators import profiles
 from signalmine.schemas import BASKETS
@@ -107,3 +111,9 @@ def test_small_tiles_find_the_exact_neighbours(salting_spark, monkeypatch):
     rows = [(name, *weight) for name, own in vectors.items() for weight in own.items()]
     table = local_table(salting_spark, rows, "drug string, reac string, weight double")
     assert_same_rows(profiles.similar_profiles(table, k=3), expected)
+
+
+def test_a_worker_without_the_library_can_load_the_tile_kernel():
+    script = "import pickle, sys; sys.modules['signalmine'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(best_in_tile)
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
