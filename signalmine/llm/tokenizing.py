@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from signalmine.llm import tasks
 
-_REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_CHUNKS = 650_000
 _LONGEST_REMEMBERED = 32
 _CHUNKS_PER_CALL = 512
 _MARKER = b" ~"
