@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,8 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from signalmine.llm import tasks
+from signalmine.llm.word_cache import WordCache
 
-_REMEMBERED_CHUNKS = 650_000
-_LONGEST_REMEMBERED = 32
 _CHUNKS_PER_CALL = 512
 _MARKER = b" ~"
 _PROBE = "It's 12,345  café tables, \n in the U.S. ... isn't it?\n\nYes.\na.com \t".encode()
@@ -73,7 +73,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.encode_special_tokens = True
         self.id_bytes = id_bytes
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = WordCache()
         self.marker_ids = self.tokenizer.encode(_MARKER.decode(), add_special_tokens=False).ids
         self.cuts_words = self._by_chunk(pa.array([_PROBE])).to_pylist() == self._whole([_PROBE])
 
@@ -82,7 +82,7 @@ class _Encoder:
             return self._by_chunk(texts)
         return pa.array(self._whole(texts.to_pylist()), pa.binary())
 
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
+    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
@@ -103,28 +103,27 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
 
         chunks = tasks.binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(self._recall(chunks.dictionary.to_numpy(False).tolist()), pa.binary())
-        ids, id_offsets = tasks.flat_bytes(distinct.take(chunks.indices))
+        ids, id_offsets = tasks.flat_bytes(self._recall(chunks.dictionary).take(chunks.indices))
         return tasks.binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
-    def _recall(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self.remembered) > _REMEMBERED_CHUNKS:
-            # Frequent words turn up early, so the newest entries are the ones to forget.
-            for _ in range(len(self.remembered) - 3 * _REMEMBERED_CHUNKS // 4):
-                self.remembered.popitem()
-        ids = list(map(self.remembered.get, chunks))
-        words, others = [], []
-        for index in [index for index, found in enumerate(ids) if found is None]:
-            (words if _is_word(chunks[index]) else others).append(index)
-        for missing, encode in ((words, self._in_one_text), (others, self._whole)):
-            for part in batched(missing, _CHUNKS_PER_CALL):
-                for index, found in zip(part, encode([chunks[index] for index in part])):
-                    ids[index] = found
-                    if len(chunks[index]) <= _LONGEST_REMEMBERED:
-                        self.remembered[chunks[index]] = found
-        return ids
-
-    def _in_one_text(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Only those not remembered go to the tokenizer."""
+        ids = self.remembered.get(chunks)
+        if not ids.null_count:
+            return ids
+        new = chunks.filter(ids.is_null())
+        new_ids = pa.array(self._each_alone(new.to_numpy(False).tolist()), pa.binary())
+        self.remembered.add(new, new_ids)
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _each_alone(self, chunks: list[bytes]) -> list[bytes]:
+        ids = {}
+        for select, encode in ((filter, self._in_one_text), (filterfalse, self._whole)):
+            for part in batched(select(_is_word, chunks), _CHUNKS_PER_CALL):
+                ids.update(zip(part, encode(part)))
+        return [ids[chunk] for chunk in chunks]
+
+    def _in_one_text(self, words: Sequence[bytes]) -> list[bytes]:
         """Like :meth:`_whole`, but with markers between the words, since each text is costly."""
         (raw,) = self._whole([_MARKER.join([*words, b""])])
         markers = np.flatnonzero(np.isin(np.frombuffer(raw, f"<u{self.id_bytes}"), self.marker_ids))
