@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.operators.skew import lookup
@@ -32,18 +32,28 @@ def signal_triangles(signals: DataFrame) -> DataFrame:
         degree = f"{drug}_degree"
         edges = lookup(edges, degrees.toDF(drug, degree), [drug], load=F.col(degree))
 
-    ascends = F.col("d1_degree") <= F.col("d2_degree")
-    low = F.when(ascends, F.col("d1")).otherwise(F.col("d2"))
-    high = F.when(ascends, F.col("d2")).otherwise(F.col("d1"))
-    targets = F.map_from_entries(F.collect_list(F.struct(high, "weight"))).alias("from_low")
-    pointers = materialize(edges.groupBy("layer", low.alias("low")).agg(targets), "pointers")
+    first, second = (
+        F.struct(F.col(f"{drug}_degree").alias("degree"), F.col(drug).alias("drug"), "weight")
+        for drug in ("d1", "d2")
+    )
+    targets = F.sort_array(F.collect_list(F.greatest(first, second))).alias("targets")
+    pointers = edges.groupBy("layer", F.least(first, second)["drug"].alias("low")).agg(targets)
+    pointers = materialize(pointers, "pointers")
 
-    arcs = pointers.filter(F.size("from_low") > 1).select(
-        "*", F.explode("from_low").alias("middle", "weight")
+    # A target can point only to later ones, so an arc takes just those along into the join.
+    n_later = F.size("targets") - F.col("place") - 1
+    arcs = pointers.select("*", F.posexplode("targets").alias("place", "target"))
+    arcs = arcs.filter(n_later > 0).select(
+        "layer",
+        "low",
+        F.col("target.drug").alias("middle"),
+        "target.weight",
+        _weights_by_drug(F.slice("targets", F.col("place") + 2, n_later)).alias("from_low"),
     )
+    onward = pointers.withColumn("targets", _weights_by_drug(F.col("targets")))
     shared = F.array_intersect(F.map_keys("from_low"), F.map_keys("from_middle"))
     triangles = lookup(
-        arcs, pointers.toDF("layer", "middle", "from_middle"), ["layer", "middle"]
+        arcs, onward.toDF("layer", "middle", "from_middle"), ["layer", "middle"]
     ).withColumn("high", F.explode(shared))
 
     drugs = F.sort_array(F.array("low", "middle", "high"))
@@ -52,3 +62,7 @@ def signal_triangles(signals: DataFrame) -> DataFrame:
         F.max(F.when(is_whole, weakest)).alias("min_weight"),
         F.count_if(~is_whole).alias("n_shared"),
     )
+
+
+def _weights_by_drug(targets: Column) -> Column:
+    return F.map_from_arrays(targets["drug"], targets["weight"])

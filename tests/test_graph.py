@@ -12,6 +12,7 @@ from signalmine.graph.communities import communities
 from signalmine.graph.components import connected_components, final_parents
 from signalmine.graph.cores import core_numbers
 from signalmine.graph.pagerank import pagerank
+from signalmine.graph.triangles import signal_triangles
 from signalmine.plans.stages import export_graph
 from signalmine.queries import network
 from signalmine.schemas import SIGNALS
@@ -75,6 +76,23 @@ def test_a_stopped_export_leaves_nothing_and_can_be_run_again(spark, tmp_path, m
         export_graph(spark, f"{tmp_path}/signals", f"{tmp_path}/graph.gexf")
 
 
+def test_triangles_of_a_dense_network_equal_a_search_of_all_trios(salting_spark):
+    rng, drugs = random.Random(0), "ABCDEFGHIJKLMN"
+    bounds = {
+        pair: {reac: rng.uniform(2, 9) for reac in rng.sample("XYZ", rng.randint(1, 3))}
+        for pair in rng.sample(list(itertools.combinations(drugs, 2)), 60)
+    }
+    wanted = []
+    for trio in itertools.combinations(drugs, 3):
+        sides = [bounds.get(pair) for pair in itertools.combinations(trio, 2)]
+        if all(sides):
+            shared = set.intersection(*map(set, sides))
+            wanted.append((*trio, min(max(side.values()) for side in sides), len(shared)))
+    rows = [(*pair, *signal) for pair, signals in bounds.items() for signal in signals.items()]
+    signals = local_table(salting_spark, rows, "d1 string, d2 string, reac string, eb05 double")
+    assert_same_rows(signal_triangles(signals), wanted)
+
+
 def test_components_of_a_long_chain_and_a_hub(salting_spark):
     pairs = [(i, i + 1) for i in range(2999)] + [(9000, i) for i in range(5000, 5500)] + [(-1, -1)]
     links = edges_of(salting_spark, pairs).drop("weight").repartition(5)
