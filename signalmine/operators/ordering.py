@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import literal_array
 from signalmine.scratch import materialize
+from signalmine.session import local_table
 
 # monotonically_increasing_id keeps the partition above this many bits and the row below.
 _ROW_BITS = 33
@@ -29,6 +30,27 @@ def number_rows(
     return ranges.select(*df.columns, (rows_before + F.col("_row") + start).alias(name))
 
 
+def number_in_file_order(stored: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """:func:`number_rows` of a table that one job wrote in order, without sorting it again.
+
+    Spark reads the splits of its files in any order, so each split's rows are shifted to their
+    place. One row per split is collected.
+    """
+    split = {"_file": F.col("_metadata.file_name"), "_byte": F.col("_metadata.file_block_start")}
+    slots = stored.withColumns(split | {"_slot": F.monotonically_increasing_id()})
+    slots = materialize(slots, "slots")
+    sizes = slots.groupBy(*split).agg(F.min("_slot"), F.count("*")).collect()
+    # A task's number outgrows its five digits in the name from 100,000 files on.
+    sizes.sort(key=lambda size: (len(size[0]), *size))
+    shifts, position = [], start
+    for file, byte, first_slot, n_rows in sizes:
+        shifts.append((file, byte, position - first_slot))
+        position += n_rows
+    shifts = local_table(stored.sparkSession, shifts, "_file string, _byte long, _shift long")
+    number = (F.col("_slot") + F.col("_shift")).alias(name)
+    return slots.join(shifts, list(split)).select(*stored.columns, number)
+
+
 def running_sums(df: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add, under each given name, the sum of its value over this row and all rows before it."""
     ranges = _sorted_ranges(df, order)

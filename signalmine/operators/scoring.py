@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from signalmine.functions.posterior import credible_bound, ebgm, reporting_ratio
 from signalmine.operators.counts import items_of
-from signalmine.operators.ordering import number_rows
 from signalmine.prior import DEFAULT_PRIOR, AnyPrior
 from signalmine.settings import Reading, Scoring
 
@@ -63,11 +62,6 @@ def rank_signals(signals: DataFrame) -> DataFrame:
     return signals.orderBy(*_rank_order(signals))
 
 
-def number_signals(signals: DataFrame) -> DataFrame:
-    """Add ``signal_rank``, from 1, in the order of :func:`rank_signals`."""
-    return number_rows(signals, _rank_order(signals), "signal_rank", start=1)
-
-
 def top_signals_per_reaction(signals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` strongest signals of each reaction, with ``signal_rank`` and ``n_signals``.
 

@@ -12,6 +12,7 @@ from signalmine.functions.marginal import log_nb_pmf
 from signalmine.functions.special import flush_to_zero
 from signalmine.model import decisions
 from signalmine.operators import scoring
+from signalmine.operators.ordering import number_in_file_order
 from signalmine.plans.stages import store_signals
 from signalmine.prior import TEXTBOOK_PRIOR, Prior, components
 from signalmine.queries import inputs
@@ -30,8 +31,8 @@ def score_signals_rate_bound(
     spark: SparkSession, data_dir: str, settings: Scoring = Scoring()
 ) -> DataFrame:
     """The signals under a true lower credible bound, written in rank order and numbered."""
-    totals = inputs.registry_totals(spark, data_dir)
-    return scoring.number_signals(store_signals(totals, inputs.new_run(spark), settings))
+    ranked = store_signals(inputs.registry_totals(spark, data_dir), inputs.new_run(spark), settings)
+    return number_in_file_order(ranked, "signal_rank", start=1)
 
 
 def score_signals_scale_bound(
