@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalmine.llm.vectors import mix
+from signalmine.operators.skew import lookup
+from signalmine.scratch import materialize
 
 ORDER = 4
 _SYMBOL_BITS = 16
@@ -43,6 +47,46 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams.copy()[~(is_start[3:] | is_start[2:-1])], counts
 
 
+def estimate_weights(counts: DataFrame) -> DataFrame:
+    """:meth:`CharacterModel.estimate` for each language of a (lang, gram, n) table of any size.
+
+    The result is (lang, gram, share, backoff) for the grams of all orders. A row holds either a
+    gram's share or what it passes down as a context, and null for the other.
+    """
+    levels = []
+    for order in range(ORDER, 0, -1):
+        context = F.col("gram").bitwiseAND(_context_mask(order))
+        levels.append(counts.withColumns({"order": F.lit(order), "context": context}))
+        shorter = F.shiftrightunsigned("gram", _SYMBOL_BITS).alias("gram")
+        counts = counts.groupBy("lang", shorter).agg(F.count("*").alias("n"))
+    grams = materialize(reduce(DataFrame.unionByName, levels), "grams-of-all-orders")
+
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice))
+    discount = discount.otherwise(_FALLBACK_DISCOUNT).alias("discount")
+    discounts = materialize(grams.groupBy("lang", "order").agg(discount), "discounts")
+    grams = lookup(grams, discounts, ["lang", "order"])
+
+    backoff = (F.first("discount") * F.count("*") / F.sum("n")).cast("float").alias("backoff")
+    contexts = grams.groupBy("lang", "context").agg(F.sum("n").alias("total"), backoff)
+    contexts = materialize(contexts, "gram-contexts")
+    share = ((F.col("n") - F.col("discount")) / F.col("total")).cast("float").alias("share")
+    # A context has at most one gram per symbol, so no key of this join is crowded.
+    shares = grams.join(contexts, ["lang", "context"]).select("lang", "gram", share)
+    backoffs = contexts.select("lang", F.col("context").alias("gram"), "backoff")
+    return materialize(shares.unionByName(backoffs, allowMissingColumns=True), "gram-weights")
+
+
+def consulted_grams(grams: np.ndarray) -> np.ndarray:
+    """The distinct grams of all orders whose weights go into the cost of some grams."""
+    consulted = []
+    for order in range(ORDER, 0, -1):
+        grams = np.unique(grams)
+        consulted += [grams, _context(grams, order)]
+        grams = grams >> _SYMBOL_BITS
+    return np.unique(np.concatenate(consulted))
+
+
 @cache
 def _symbol_table() -> np.ndarray:
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
@@ -68,6 +112,8 @@ class _HashArray(NamedTuple):
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(grams), default, np.float32)
         wanted = mix(grams)
         index = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[index] == wanted, self.values[index], default)
@@ -94,6 +140,22 @@ class CharacterModel(NamedTuple):
             grams, counts = np.unique(grams >> _SYMBOL_BITS, return_counts=True)
         return model
 
+    @classmethod
+    def of_weights(
+        cls, grams: np.ndarray, shares: np.ndarray, backoffs: np.ndarray
+    ) -> CharacterModel:
+        """The part of a model that is in some rows of :func:`estimate_weights`, NaN for null."""
+        lengths = sum(grams >> _SYMBOL_BITS * shift > 0 for shift in range(ORDER))
+
+        def of_length(length: int, values: np.ndarray) -> _HashArray:
+            chosen = (lengths == length) & ~np.isnan(values)
+            return _HashArray.of(grams[chosen], values[chosen])
+
+        return cls(
+            [of_length(length + 1, shares) for length in range(ORDER)],
+            [of_length(length, backoffs) for length in range(ORDER)],
+        )
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The cost, in bits, of each gram's last symbol after those before it."""
         probability = np.full(len(grams), 2.0**-_SYMBOL_BITS)
@@ -105,4 +167,8 @@ class CharacterModel(NamedTuple):
 
 
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & ((1 << _SYMBOL_BITS * (order - 1)) - 1)
+    return grams & _context_mask(order)
+
+
+def _context_mask(order: int) -> int:
+    return (1 << _SYMBOL_BITS * (order - 1)) - 1

@@ -3,11 +3,13 @@
 A text gets the language under which it costs the fewest bits per character. It is rejected if
 even that cost is far above what texts of the language have; how far is calibrated on labelled
 texts that the calibrating models have not seen.
+
+The models hold every gram. They are broadcast while small, and joined to the texts beyond that.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.llm import tasks
-from signalmine.llm.kneser_ney import CharacterModel, character_grams
-from signalmine.operators.skew import lookup
-from signalmine.scratch import materialize
+from signalmine.llm.kneser_ney import (
+    CharacterModel,
+    character_grams,
+    consulted_grams,
+    estimate_weights,
+)
+from signalmine.operators.skew import lookup, spread
+from signalmine.scratch import materialize, materialize_and_count, materialize_and_measure
 
 UNDETERMINED = "und"
 
@@ -37,6 +44,13 @@ class LanguageIdentifier:
     models: dict[str, CharacterModel]
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
+    def decide(self, docs: DataFrame) -> DataFrame:
+        """(row, decision): each row of ``docs``, and what :meth:`judge` says of its text."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        text = tasks.utf8("text")
+        decision = tasks.apply_kernel(lambda part: shared.value.judge(part), _DECISION, text)
+        return docs.select(F.struct("*").alias("row"), decision.alias("decision"))
+
     def judge(self, texts: pa.Array) -> pa.Array:
         """The columns of :func:`identify_language` for some UTF-8 texts."""
         grams, lengths = character_grams(texts)
@@ -64,16 +78,57 @@ class LanguageIdentifier:
         return np.array([np.add.reduceat(costs, starts) for costs in bits]) / lengths
 
 
+@dataclass(frozen=True)
+class StoredIdentifier:
+    """An identifier whose models are too large to broadcast, and stay in a table of weights."""
+
+    weights: DataFrame
+    languages: list[str]
+    limits: dict[str, tuple[float, float]] = field(default_factory=dict)
+
+    def decide(self, docs: DataFrame) -> DataFrame:
+        """The same as :meth:`LanguageIdentifier.decide`.
+
+        The distinct texts are dealt into blocks, and a block gets just the weights it consults.
+        """
+        languages, limits = self.languages, self.limits
+
+        def request(block: pa.Table) -> pa.Table:
+            grams = consulted_grams(character_grams(block["text"])[0]).view(np.int64)
+            return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+        def judge(block: pa.Table, weights: pa.Table) -> pa.Table:
+            models = {}
+            for lang in languages:
+                own = weights.filter(pc.equal(weights["lang"], lang))
+                grams, *values = (own[name].to_numpy() for name in ("gram", "share", "backoff"))
+                models[lang] = CharacterModel.of_weights(grams.view(np.uint64), *values)
+            decisions = LanguageIdentifier(models, limits).judge(block["text"])
+            return pa.table({"digest": block["digest"], "decision": decisions})
+
+        digest = F.sha2(tasks.utf8("text"), 256).alias("digest")
+        blocks = _text_blocks(docs).withColumn("digest", digest).groupBy("block")
+        weights = blocks.applyInArrow(request, "block long, gram long").join(self.weights, "gram")
+        paired = blocks.cogroup(spread(weights, "block").groupBy("block"))
+        tasks.prepare(docs.sparkSession)
+        decisions = paired.applyInArrow(judge, f"digest string, decision {_DECISION}")
+        rows = docs.select(F.struct("*").alias("row"), digest)
+        return lookup(rows, materialize(decisions, "decisions"), ["digest"]).drop("digest")
+
+
+Identifier = LanguageIdentifier | StoredIdentifier
+
+
 def train_language_identifier(
     labelled: DataFrame,
-    max_grams: int = 1_000_000,
+    broadcast_grams: int = 1_000_000,
     false_rejection: float = 0.001,
     margin: float = 2.0,
-) -> LanguageIdentifier:
+) -> Identifier:
     """Learn from all rows of (text, lang) that have a label and a letter.
 
-    Grams are counted over the whole table. The models keep the ``max_grams`` that are most
-    frequent within their language, which bounds what is collected and broadcast.
+    Grams are counted over the whole table, and the models keep them all. Up to ``broadcast_grams``
+    they are estimated in memory and broadcast, and beyond it in Spark and joined, to equal scores.
 
     A tenth of the texts, chosen by their hash, calibrates the rejection against models of the rest.
     A language tolerates the excess over its median cost that all but ``false_rejection`` of them
@@ -86,13 +141,14 @@ def train_language_identifier(
         (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrates"),
         "text",
     )
-    counts = _most_frequent(_count_grams(rows), max_grams)
-    trial = LanguageIdentifier(_estimate(counts, "n_fitting"))
+    counts, n_grams = materialize_and_count(_count_grams(rows), "gram-counts")
+    is_small = n_grams <= broadcast_grams
+    trial = _estimate(counts, "n_fitting", is_small)
     limits = _calibrate(rows.filter("calibrates"), trial, false_rejection, margin)
-    return LanguageIdentifier(_estimate(counts, "n"), limits)
+    return replace(_estimate(counts, "n", is_small), limits=limits)
 
 
-def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def identify_language(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """Add lang_pred, score, cross_entropy, n_symbols and rejected, from ``text`` alone.
 
     ``score`` is the chosen language's share of the likelihood, with a text's evidence counted as
@@ -102,21 +158,26 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     learned, other texts are ``und`` too, but not rejected. Long texts are read in full, and every
     row is returned. Other columns pass through, unless they have one of the five names.
     """
-    judged = docs.select(F.struct("*").alias("row"), _decision(docs, identifier).alias("decision"))
+    judged = identifier.decide(docs)
     row = F.col("row")
     for name in judged.schema["decision"].dataType.names:
         row = row.withField(name, F.col("decision")[name])
     return judged.select(row.alias("row")).select("row.*")
 
 
-def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """The rows, with all their columns, that :func:`identify_language` does not reject."""
-    return docs.filter(~_decision(docs, identifier)["rejected"])
+    return identifier.decide(docs).filter(~F.col("decision.rejected")).select("row.*")
 
 
-def _decision(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
-    return tasks.apply_kernel(lambda part: shared.value.judge(part), _DECISION, tasks.utf8("text"))
+def _text_blocks(docs: DataFrame) -> DataFrame:
+    """(text, block): the bytes of the distinct texts, about one slice of them to a block."""
+    texts = docs.select(tasks.utf8("text").alias("text")).distinct()
+    texts, measured = materialize_and_measure(texts, "texts", size=F.sum(F.length("text")))
+    n_blocks = (measured["size"] or 0) // tasks.SLICE_BYTES + 1
+    # Salted, since the texts that calibrate were chosen by their plain hash.
+    block = F.pmod(F.xxhash64("text", F.lit("block")), F.lit(n_blocks))
+    return spread(texts.withColumn("block", block), "block")
 
 
 def _excess(cost: np.ndarray, usual: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -149,25 +210,22 @@ def _count_grams(rows: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> pa.Table:
-    counts = materialize(counts, "gram-counts")
-    totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")), "gram-totals")
-    ranked = lookup(counts, totals, ["lang"]).orderBy(F.col("total") / F.col("n"), "lang", "gram")
-    return ranked.limit(max_grams).toArrow()
-
-
-def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    seen = _by_language(counts.filter(pc.greater(counts[column], 0)), "gram", column)
-    return {
-        lang: CharacterModel.estimate(grams.view(np.uint64), n) for lang, (grams, n) in seen.items()
-    }
+def _estimate(counts: DataFrame, column: str, is_small: bool) -> Identifier:
+    seen = counts.select("lang", "gram", F.col(column).alias("n")).filter(F.col("n") > 0)
+    if not is_small:
+        languages = sorted(row.lang for row in seen.select("lang").distinct().collect())
+        return StoredIdentifier(estimate_weights(seen), languages)
+    collected = _by_language(seen.toArrow(), "gram", "n").items()
+    return LanguageIdentifier(
+        {lang: CharacterModel.estimate(grams.view(np.uint64), n) for lang, (grams, n) in collected}
+    )
 
 
 def _calibrate(
-    rows: DataFrame, trial: LanguageIdentifier, false_rejection: float, margin: float
+    rows: DataFrame, trial: Identifier, false_rejection: float, margin: float
 ) -> dict[str, tuple[float, float]]:
     """The limits, from a histogram of cost and length whose size does not depend on the rows."""
-    decisions = rows.select("lang", _decision(rows, trial).alias("decision"))
+    decisions = trial.decide(rows).select("row.lang", "decision")
     histogram = decisions.groupBy(
         F.when(F.col("lang") == F.col("decision.lang_pred"), F.col("lang")).alias("lang"),
         F.round("decision.cross_entropy", 2).alias("cost"),

@@ -32,7 +32,7 @@ def utf8(text: Column | str) -> Column:
 
 def map_batches(df: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a kernel that uses this package."""
-    _prepare(df.sparkSession)
+    prepare(df.sparkSession)
     return df.mapInArrow(kernel, schema)
 
 
@@ -45,7 +45,7 @@ def apply_kernel(
         parts = slices(pc.binary_length(columns[0]))
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
-    _prepare(SparkSession.active())
+    prepare(SparkSession.active())
     return F.arrow_udf(over_slices, kind)(payload, *others)
 
 
@@ -91,7 +91,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready to run kernels that use this package."""
     # Spark's default lets one batch of long texts take a large part of a worker's memory.
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

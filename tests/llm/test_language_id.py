@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalmine.llm import queries
+from signalmine.llm import queries, tasks
 from signalmine.llm.kneser_ney import CharacterModel, character_grams
 from signalmine.llm.language_id import drop_rejected, identify_language, train_language_identifier
 from tests.llm import brute_force
@@ -113,11 +113,35 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     assert_same_rows(judged.select("doc_id", "lang_pred", "rejected"), expected)
 
 
-def test_the_bound_on_grams_leaves_room_for_a_rare_language(spark):
-    rows = [(prose(0, 20_000), "aa"), (prose(0, 100, "bb"), "bb")]
-    small = train_language_identifier(labelled_table(spark, rows), max_grams=200)
-    sizes = [len(model.shares[-1].hashes) for model in small.models.values()]
-    assert sum(sizes) == 200 and min(sizes) > 40
+def test_over_a_million_grams_all_count_and_leave_room_for_a_rare_language(spark):
+    # Random ideographs, made up for the test.
+    points = np.random.default_rng(0).integers(0x4E00, 0x4E00 + 100, 1_100_000)
+    training = {"zh": "".join(map(chr, points)), "bb": prose(0, 100, "bb")}
+    assert len(np.unique(grams_of(training["zh"]))) > 1_000_000
+    rows = [(text, lang) for lang, text in training.items()]
+    large = train_language_identifier(labelled_table(spark, rows))
+    expected = []
+    for text, lang in rows:
+        model = CharacterModel.estimate(*np.unique(grams_of(text), return_counts=True))
+        expected.append((text[:500], lang, float(model.bits(grams_of(text[:500])).mean())))
+    judged = identify_language(labelled_table(spark, [row[:2] for row in expected]), large)
+    assert_same_rows(judged.select("text", "lang_pred", "cross_entropy"), expected)
+
+
+@pytest.mark.parametrize("languages", [LEARNED, ()])
+def test_joined_models_decide_exactly_like_broadcast_ones(salting_spark, monkeypatch, languages):
+    monkeypatch.setattr(tasks, "SLICE_BYTES", 500)
+    rows = [(f"{prose(i, 5 + i, lang)} 語한", lang) for lang in languages for i in range(40)]
+    probes = [(i, prose("new", 9 * i, lang)) for lang in (*LEARNED, "dd") for i in range(1, 5)]
+    probes += [*ODD_ROWS, *[(0, "tako 語한")] * 50]
+    labelled = labelled_table(salting_spark, rows)
+    broadcast = train_language_identifier(labelled)
+    joined = train_language_identifier(labelled, broadcast_grams=-1)
+    assert (joined.languages, joined.limits) == (list(broadcast.models), broadcast.limits)
+    docs = with_clashing_columns(texts_table(salting_spark, probes))
+    expected = identify_language(docs, broadcast)
+    assert_same_rows(identify_language(docs, joined), expected, rel=0, floor=0)
+    assert drop_rejected(texts_table(salting_spark, []), joined).count() == 0
 
 
 def test_held_out_sample_documents_are_identified(spark, larger_dir):
