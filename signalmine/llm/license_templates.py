@@ -43,6 +43,7 @@ _NOTICES = (
     "Licensed under the {}",
     "Released under the {}",
     "This work is licensed under a {}",
+    "This software is provided under the {}",
 )
 
 _GNU_HEADER = (

@@ -18,17 +18,31 @@ from signalmine.session import local_table
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*|\.lesser)?(\.(txt|md|rst))?$"
-_CUE = (
-    r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut"
+_GRANT_CUE = (
+    r"licen[cs](?!or)|rights reserved|public domain|permission|redistribut"
     r"|creative commons|cc[ -]?(by|0)"
 )
+_CUE = rf"(?i)copyright|licen[cs]or|{_GRANT_CUE}"
 # A paragraph ends at a line without letters or digits, so comment marks count as blank.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _COPYRIGHT_HOLDER = r"(copyright|©)[ (c)©]*[0-9]{4}[^.\n]*"
-# Warranty disclaimers read alike in all licences, and are often longer than the grant.
-_DISCLAIMER = r"(?is)th(is|e) software is provided.*"
 _WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
+_GAP = r"[^\p{L}\p{N}]++"
+_AS_IS = rf"\bas{_GAP}is\b"
+_WARRANTY = r"warrant|liab|damages"
+# A character, and then the end, of a sentence that grants nothing.
+_PLAIN = rf"(?!{_GRANT_CUE}|{_PARAGRAPH_BREAK})(?:[^.]|\.(?=\w))"
+_END = rf"(?:\.(?!\w)|(?={_PARAGRAPH_BREAK})|\z)"
+# Warranty disclaimers read alike in all licences, and are often longer than the grant. One opens
+# with "as is", and lasts while sentences grant nothing and either deny warranty or are in capitals.
+_DISCLAIMER = (
+    rf"(?i)\bth(?:is|e){_GAP}software{_GAP}is{_GAP}provided{_GAP}"
+    rf"(?:by\b(?:(?!{_AS_IS}|provided){_PLAIN})*+)?{_AS_IS}"
+    rf"(?:(?:{_GAP})?+(?:(?!{_WARRANTY}){_PLAIN})*+(?:{_WARRANTY})(?:{_PLAIN})*+{_END}"
+    rf"|(?:(?!(?-i:[\p{{Ll}}\p{{Lo}}])){_PLAIN})*+{_END})*+"
+)
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.7
@@ -88,7 +102,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         return F.filter(F.split(text, separator), lambda part: part.rlike(_CUE))
 
     def gather(paragraphs: Column) -> Column:
-        wholes = F.array(F.array_join(paragraphs, "\n"), F.when(is_license_file, text))
+        wholes = F.array(F.array_join(paragraphs, "\n\n"), F.when(is_license_file, text))
         return F.array_distinct(F.concat(with_cue("\n"), paragraphs, F.array_compact(wholes)))
 
     return F.when(text.rlike(_CUE), F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), gather)[0])
@@ -100,8 +114,9 @@ def _passage_key() -> Column:
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """(keys, term, tf): the damped count of each word and pair of words in ``text``."""
-    plain = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    plain = F.regexp_replace(F.regexp_replace(plain, _DISCLAIMER, ""), _COPYRIGHT_HOLDER, "")
+    plain = F.lower(F.regexp_replace("text", _DISCLAIMER, "\n"))
+    plain = F.replace(plain, F.lit("licence"), F.lit("license"))
+    plain = F.regexp_replace(plain, _COPYRIGHT_HOLDER, "")
     words = texts.select(*keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, then: F.concat(word, F.lit(" "), then))

@@ -41,6 +41,29 @@ def test_headers_and_notices_are_told_apart(spark):
     assert_same_rows(scan_licenses(files).select("path", "license"), expected)
 
 
+def test_a_disclaimer_hides_no_grant_in_or_after_it(spark):
+    short = 'This software is provided "as is", without warranty of any kind.'
+    long = (
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE. In no event shall the copyright holders be liable for any damages."
+    )
+    cases = [
+        (commented(f"{disclaimer} {GRANTS[name]} {disclaimer}"), name)
+        for disclaimer in (short, long, f"{DISCLAIMER}.")
+        for name in ("MIT", "ISC", "GPL-3.0")
+    ]
+    cases += [
+        (f"{short} MIT LICENSE", "MIT"),
+        ('THE SOFTWARE IS PROVIDED "AS IS", RELEASED UNDER THE MIT LICENSE.', "MIT"),
+    ]
+    files = [("r", str(i), text) for i, (text, _) in enumerate(cases)]
+    files += [("r", "LICENSE", "This software is provided under the Apache License, Version 2.0")]
+    found = {row.path: row for row in scan_licenses(spark.createDataFrame(files, FILES)).collect()}
+    for i, (_, name) in enumerate(cases):
+        assert (found[str(i)].license, found[str(i)].similarity) == (name, 1.0)
+    assert found["LICENSE"].license == "Apache-2.0"
+
+
 def test_files_inherit_from_the_nearest_licence_file(salting_spark):
     mit, isc = (f"{HOLDER}\n\n{GRANTS[name]}\n\n{DISCLAIMER}" for name in ("MIT", "ISC"))
     cases = [
