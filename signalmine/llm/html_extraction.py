@@ -7,7 +7,6 @@ adverts and comments, nor anything on a host with few pages, so the markup is as
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
@@ -35,6 +34,9 @@ def extract_main_text(
     ``article_share`` of the pages. A page that would lose all its text, or most of a named article,
     is a near copy of others and loses nothing. ``n_template_blocks`` counts what counting found.
 
+    Marked furniture goes too. A page that names an article or main part gives only that. Any other
+    keeps every remaining line that is not nearly all links, wherever it stands.
+
     Null and empty pages give an empty text, and long or broken ones are read to their end. Copies
     of a page, repeated rows among them, count once and each keep their row. A page without a host
     has no template. Other columns pass through, unless they have one of the two names.
@@ -111,7 +113,7 @@ def _without_template(page: Page, frequent: set[int], pervasive: set[int]) -> tu
     if whole and whole[0].element in named:
         kept = rest if 2 * _n_chars(rest) >= _n_chars(whole) else whole
     else:
-        kept = _around_title(page, rest if _n_chars(rest) else whole)
+        kept = rest if _n_chars(rest) else whole
     blocks = groupby(kept, lambda fragment: fragment.block)
     lines = (" ".join("".join(fragment.text for fragment in block).split()) for _, block in blocks)
     return "\n".join(filter(None, lines)), len(template)
@@ -141,22 +143,6 @@ def _by_markup(page: Page) -> list[Fragment]:
     return [fragment for block in blocks if not is_menu(block) for fragment in block]
 
 
-def _around_title(page: Page, fragments: list[Fragment]) -> list[Fragment]:
-    """Those in the smallest element that holds a title and over half of their text, or else all."""
-    sizes, titled = Counter(), set()
-    for fragment in fragments:
-        sizes[fragment.element] += _n_chars([fragment])
-    total = sizes.total()
-    for element in reversed(page.elements):
-        if element in titled and 2 * sizes[element] > total:
-            inside = _below(page, lambda candidate: candidate is element)
-            return [fragment for fragment in fragments if fragment.element in inside]
-        sizes[element.parent] += sizes[element]
-        if element in titled or (element.tag == "h1" and sizes[element]):
-            titled.add(element.parent)
-    return fragments
-
-
 def _below(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
     """The elements that pass a test, and all their descendants."""
     found: set[Element] = set()

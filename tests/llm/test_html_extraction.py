@@ -46,6 +46,11 @@ MARKUP_CASES = [
     (
         "<div>Buy now</div><div><div><h1>Title</h1></div><div>The story, at some length</div></div>"
         "<div>Nice post</div>",
+        "Buy now\nTitle\nThe story, at some length\nNice post",
+    ),
+    (
+        "<div class=ad>Buy now</div><div><div><h1>Title</h1></div>"
+        "<div>The story, at some length</div></div><div class=comment>Nice post</div>",
         "Title\nThe story, at some length",
     ),
     ("<div>" * 50_000 + "deep", "deep"),
@@ -70,6 +75,14 @@ def test_markup_is_read_like_a_browser_would(spark):
     assert texts_of(spark, rows) == [text for _, text in MARKUP_CASES]
 
 
+def test_an_article_split_over_containers_is_kept_whole(spark):
+    articles = [(f"Title {i}", prose(i, 60), prose(-i, 40), f"By {i}") for i in range(1, 7)]
+    split = "<div><h1>{}</h1><p>{}</p></div><nav>Home</nav><div><p>{}</p></div><div>{}</div>"
+    rows = [(None, split.format(*parts)) for parts in articles]
+    rows += [("//a.example/", unmarked_page(split.format(*parts))) for parts in articles]
+    assert texts_of(spark, rows) == ["\n".join(parts) for parts in articles] * 2
+
+
 def test_only_what_recurs_on_a_host_is_removed(salting_spark):
     bodies = [[prose(i, 12), *["A quote on a few pages"] * (i < 5)] for i in range(60)]
     rows = [
