@@ -25,6 +25,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme, authority and working folder that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def marked_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that refuses an existing folder, and marks its own once all of it is written."""
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
