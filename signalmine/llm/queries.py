@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.llm import hamming, ranges
 from signalmine.llm.decontamination import find_contamination
+from signalmine.llm.embedding_dedup import embedding_duplicate_groups
 from signalmine.llm.html_extraction import extract_main_text
 from signalmine.llm.language_id import identify_language, train_language_identifier
+from signalmine.llm.merkle import build_manifest, verify_documents
 from signalmine.llm.near_dedup import near_duplicate_groups
 from signalmine.llm.packing import pack_documents
+from signalmine.llm.periodic_runs import find_periodic_runs, longest_run
 from signalmine.llm.substring_dedup import find_repeats, remaining_bytes
 from signalmine.llm.tables import read_corpus_table
 from signalmine.llm.token_store import write_token_store
@@ -102,3 +105,39 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store = write_token_store(docs, vocabulary, new_folder(spark, "token-store"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
+    return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest run, with digests of all its runs and of its collapsed text."""
+
+    def spelled_out(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", longest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", spelled_out), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_audit(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether each received document is the published one, by the proofs of a Merkle manifest."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return verify_documents(received, build_manifest(published)).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )

@@ -10,7 +10,7 @@ ROW_KEY = ["id_hash", "text_hash"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark``, ``pages`` or ``conversations``, stored as ``NAME.parquet``."""
+    """A table such as ``documents``, ``pages`` or ``embeddings``, stored as ``NAME.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

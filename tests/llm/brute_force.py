@@ -1,5 +1,6 @@
 """Plain, slow statements of what the text operators compute."""
 
+import hashlib
 import re
 import zlib
 from collections import Counter
@@ -105,3 +106,108 @@ def token_ids(name: str, text: str | None) -> list[int]:
 
 def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def spaced_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """(start, length, period), by trying every period."""
+    ids, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(ids) // min_repeats + 1):
+        edges = np.diff(ids[period:] == ids[:-period], prepend=False, append=False)
+        starts, stops = np.flatnonzero(edges).reshape(-1, 2).T
+        lengths = stops - starts + period
+        is_long = lengths >= max(min_words, min_repeats * period)
+        for stretch in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, q) for stretch, q in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words, runs) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_report(words) -> tuple:
+    runs = periodic_runs(words)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return len(runs), *described, sha256(listed), sha256(collapsed(words, runs))
+
+
+def merkle_leaf(doc: tuple) -> str:
+    doc_id, text, lang, source, n_chars = doc
+    fields = (doc_id, source, lang, n_chars, text)
+    return sha256("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and the proof of each leaf."""
+    if len(leaves) == 1:
+        return leaves[0], [[]]
+    families = [leaves[first : first + arity] for first in range(0, len(leaves), arity)]
+    root, above = merkle_tree([sha256("".join(family)) for family in families], arity)
+    return root, [
+        [("".join(family[:at]), "".join(family[at + 1 :])), *proof]
+        for family, proof in zip(families, above)
+        for at in range(len(family))
+    ]
+
+
+def merkle_manifest(docs, arity: int = 3) -> list[tuple]:
+    """(doc_id, source, position, leaf, subroot, root, proof) in order of position."""
+
+    def place(doc):
+        return doc[3] is not None, (doc[3] or "").encode(), doc[0] is None, doc[0], merkle_leaf(doc)
+
+    sources = [list(group) for _, group in groupby(sorted(docs, key=place), lambda doc: doc[3])]
+    trees = [merkle_tree(list(map(merkle_leaf, group)), arity) for group in sources]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    rows = []
+    for group, (subroot, proofs), upper in zip(sources, trees, upper_proofs):
+        for doc, proof in zip(group, proofs):
+            rows.append((doc[0], doc[3], len(rows), merkle_leaf(doc), subroot, root, proof + upper))
+    return rows
+
+
+def manifest_audit(published, received) -> list[tuple]:
+    """(doc_id, leaf, subroot, root, proof digest, folded root, verified), for distinct ids."""
+    claimed, rows = {doc[0]: merkle_leaf(doc) for doc in received}, []
+    for doc_id, _, _, leaf, subroot, root, proof in merkle_manifest(published):
+        folded = claimed[doc_id]
+        for before, after in proof:
+            folded = sha256(before + folded + after)
+        siblings = sha256("".join(before + after for before, after in proof))
+        rows.append((doc_id, leaf, subroot, root, siblings, folded, folded == root))
+    return rows
+
+
+def embedding_groups(rows, threshold: float = 0.95) -> list[tuple]:
+    """(vec_id, n_links, component_id, component_size, kept), from all cosines."""
+    by_length, partners = {}, [[] for _ in rows]
+    for at, (_, vector) in enumerate(rows):
+        if vector and None not in vector and np.isfinite(vector).all() and any(vector):
+            by_length.setdefault(len(vector), []).append(at)
+    for members in map(np.array, by_length.values()):
+        matrix = np.array([rows[at][1] for at in members], np.float64)
+        norms = np.linalg.norm(matrix, axis=1)
+        for at, cosines in zip(members, matrix @ matrix.T / np.outer(norms, norms)):
+            partners[at] = members[(cosines >= threshold) & (members != at)].tolist()
+    found, seen = [], set()
+    for seed in range(len(rows)):
+        group = [] if seed in seen else [seed]
+        seen.add(seed)
+        for at in group:
+            group += [other for other in partners[at] if other not in seen]
+            seen.update(partners[at])
+        name = min((rows[at][0] for at in group if rows[at][0] is not None), default=None)
+        for at in group:
+            found.append((rows[at][0], len(partners[at]), name, len(group), rows[at][0] == name))
+    return found
