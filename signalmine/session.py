@@ -58,6 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session wants to broadcast at once; negative for none at all."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A handful of rows, such as fitted parameters, as a table that needs no task to be read."""
     schema = StructType.fromDDL(ddl)

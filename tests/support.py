@@ -3,6 +3,8 @@
 import json
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 from pathlib import Path
 
 import duckdb
@@ -48,8 +50,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> list[tuple]:
     return assert_same_rows(df, rows)
 
 
-def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
-    """How many rows the tasks of ``action`` read from files, by an event log of just that time."""
+def events_of(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> list[dict]:
+    """Spark's event log of just the time in which ``action`` runs."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -66,8 +68,33 @@ def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(logger)
         logger.stop()
-    tasks = (json.loads(line).get("Task Metrics") for line in (log_folder / "events").open())
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
+    return [json.loads(line) for line in (log_folder / "events").read_text().splitlines()]
+
+
+def task_total(events: list[dict], *metric: str) -> int:
+    """The sum over all tasks of one metric, named by its path within their metrics."""
+    tasks = filter(None, (event.get("Task Metrics") for event in events))
+    return sum(reduce(getitem, metric, task) for task in tasks)
+
+
+def rows_read(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the tasks of ``action`` read from files."""
+    return task_total(events_of(spark, log_folder, action), "Input Metrics", "Records Read")
+
+
+def shuffled(
+    spark: SparkSession, log_folder: Path, action: Callable[[], object], unit: str = "Records"
+) -> int:
+    """How many ``Records`` or ``Bytes`` the tasks of ``action`` write to shuffles."""
+    events = events_of(spark, log_folder, action)
+    return task_total(events, "Shuffle Write Metrics", f"Shuffle {unit} Written")
+
+
+def rows_made(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
+    """The output rows of all the operators that ``action`` runs, joins among them, added up."""
+    ends = (e for e in events_of(spark, log_folder, action) if e["Event"] == "SparkListenerTaskEnd")
+    metrics = (metric for end in ends for metric in end["Task Info"]["Accumulables"])
+    return sum(int(one["Update"]) for one in metrics if one["Name"] == "number of output rows")
 
 
 def _sort_key(row: tuple) -> tuple:
