@@ -1,27 +1,26 @@
 """The main text of web pages, by removing each site's template.
 
 Every block element's subtree is hashed, the hashes are counted per host, and subtrees that recur on
-many of a host's pages are deleted. Counting cannot find what changes from page to page, such as
-adverts and comments, nor anything on a host with few pages, so the markup is asked about the rest.
+many of a host's pages are deleted. Menus, adverts and comments change their text from page to page,
+so the subtrees around the article are counted a second time, by a hash of their frame alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import groupby
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from signalmine.llm import tasks
-from signalmine.llm.html_tree import Element, Fragment, Page, Role
+from signalmine.llm.html_layout import Layout
+from signalmine.llm.html_tree import Page
 from signalmine.operators.skew import lookup
 from signalmine.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_MENU_LINK_SHARE = 0.8
+# No subtree has this hash. Every page lists it, so it recurs on every host with pages enough.
+_ANY_PAGE = -1
 
 
 def extract_main_text(
@@ -30,16 +29,18 @@ def extract_main_text(
     """Replace ``html`` in (url, html) by ``text``, one line per block, and ``n_template_blocks``.
 
     A subtree is template if it is on ``min_pages`` of its host's distinct pages and on
-    ``min_share`` of them. Where the markup names the article, a subtree inside it must be on
-    ``article_share`` of the pages. A page that would lose all its text, or most of a named article,
-    is a near copy of others and loses nothing. ``n_template_blocks`` counts what counting found.
+    ``min_share`` of them, or on ``article_share`` if it lies in a named article or main part. It
+    goes however much or little of the page is left. Subtrees beside the article, and lists of links
+    outside the text, are template too if their frame recurs that often with any text in it.
+    ``n_template_blocks`` counts the blocks that went for recurring.
 
-    Marked furniture goes too. A page that names an article or main part gives only that. Any other
-    keeps every remaining line that is not nearly all links, wherever it stands.
+    Beyond that, only furniture that the markup names goes, and never if it wraps the main text. On
+    a host with too few pages to count, and without a host, those lists of links go, and so does
+    what lies beside an article that has most of the page's prose.
 
     Null and empty pages give an empty text, and long or broken ones are read to their end. Copies
-    of a page, repeated rows among them, count once and each keep their row. A page without a host
-    has no template. Other columns pass through, unless they have one of the two names.
+    of a story, repeated rows among them, count once and each keep their row. No rows give no rows.
+    Other columns pass through, unless they have one of the two names.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     rows = pages.select(host, "html", F.struct("*").dropFields("html").alias("row"))
@@ -67,23 +68,23 @@ def extract_main_text(
 
 
 def _site_templates(rows: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, n_pages, subtree, share) for the subtrees that recur on enough distinct pages."""
+    """(host, n_pages, subtree, share) for the hashes that recur on enough distinct pages."""
 
     def outline(html: bytes) -> tuple[int, list[int]]:
-        page = _parse(html)
-        content = "".join(fragment.text for fragment in _by_markup(page))
-        subtrees = {element.digest for element in page.elements} - {None}
-        return xxh3_64_intdigest(content.encode()) >> 1, sorted(subtrees)
+        layout = _parse(html)
+        hashes = {element.digest for element in layout.page.elements} - {None}
+        hashes |= {element.frame for element, is_sure in layout.suspects.items() if is_sure}
+        return xxh3_64_intdigest(layout.story().encode()) >> 1, [_ANY_PAGE, *sorted(hashes)]
 
     def kernel(htmls: pa.Array) -> pa.Array:
-        kind = pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())})
+        kind = pa.struct({"story": pa.int64(), "subtrees": pa.list_(pa.int64())})
         return pa.array(map(outline, htmls.to_pylist()), kind)
 
-    kind = "struct<content long, subtrees array<long>>"
+    kind = "struct<story long, subtrees array<long>>"
     distinct = (
         rows.filter(F.isnotnull("host") & (F.col("html") != ""))
         .select("host", tasks.apply_kernel(kernel, kind, tasks.utf8("html")).alias("outline"))
-        .groupBy("host", "outline.content")
+        .groupBy("host", "outline.story")
         .agg(F.min("outline.subtrees").alias("subtrees"))
     )
     distinct = materialize(distinct, "page-outlines")
@@ -97,60 +98,16 @@ def _site_templates(rows: DataFrame, min_pages: int, min_share: float) -> DataFr
     )
 
 
-def _parse(html: bytes) -> Page:
-    return Page(html.decode(errors="replace"))
+def _parse(html: bytes) -> Layout:
+    return Layout(Page(html.decode(errors="replace")))
 
 
-def _without_template(page: Page, frequent: set[int], pervasive: set[int]) -> tuple[str, int]:
-    named = _below(page, lambda element: element.role in (Role.MAIN, Role.ARTICLE))
-    often = _below(page, lambda element: element.digest in frequent)
-    always = _below(page, lambda element: element.digest in pervasive)
-    deleted = always | (often - named)
+def _without_template(layout: Layout, frequent: set[int], pervasive: set[int]) -> tuple[str, int]:
+    page, suspects = layout.page, layout.suspects
+    often = page.below(lambda e: e.digest in frequent or (e in suspects and e.frame in frequent))
+    deleted = page.below(lambda element: element.digest in pervasive) | (often - layout.named)
     template = {f.block for f in page.fragments if f.element in deleted and f.text.strip()}
-
-    whole = _by_markup(page)
-    rest = [fragment for fragment in whole if fragment.element not in deleted]
-    if whole and whole[0].element in named:
-        kept = rest if 2 * _n_chars(rest) >= _n_chars(whole) else whole
-    else:
-        kept = rest if _n_chars(rest) else whole
-    blocks = groupby(kept, lambda fragment: fragment.block)
-    lines = (" ".join("".join(fragment.text for fragment in block).split()) for _, block in blocks)
-    return "\n".join(filter(None, lines)), len(template)
-
-
-def _by_markup(page: Page) -> list[Fragment]:
-    """The fragments outside furniture, and within the article or else the main part, if named."""
-    articles = _below(page, lambda element: element.role is Role.ARTICLE)
-    main = _below(page, lambda element: element.role is Role.MAIN)
-
-    def is_furniture(element: Element) -> bool:
-        heads_page = element.role is Role.HEADER and not (element in articles or element in main)
-        wraps_page = element.has_title and 2 * element.n_chars > page.elements[0].n_chars
-        return heads_page or (element.role is Role.FURNITURE and not wraps_page)
-
-    furniture = _below(page, is_furniture)
-    fragments = [fragment for fragment in page.fragments if fragment.element not in furniture]
-    titles = {element for element in main if element.tag == "h1"}
-    for scope in (articles, main):
-        if _n_chars(fragment for fragment in fragments if fragment.element in scope):
-            return [f for f in fragments if f.element in scope or f.element in titles]
-
-    def is_menu(block: list[Fragment]) -> bool:
-        return _n_chars(f for f in block if f.is_link) >= _MENU_LINK_SHARE * _n_chars(block)
-
-    blocks = (list(block) for _, block in groupby(fragments, lambda fragment: fragment.block))
-    return [fragment for block in blocks if not is_menu(block) for fragment in block]
-
-
-def _below(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
-    """The elements that pass a test, and all their descendants."""
-    found: set[Element] = set()
-    for element in page.elements:
-        if element.parent in found or is_top(element):
-            found.add(element)
-    return found
-
-
-def _n_chars(fragments: Iterable[Fragment]) -> int:
-    return sum(len(fragment.text.strip()) for fragment in fragments)
+    if _ANY_PAGE not in frequent:
+        deleted = page.below(suspects.get)
+    kept = (line.text for line in layout.lines if line.element not in deleted)
+    return "\n".join(kept), len(template)

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from enum import Enum, auto
 from html import unescape
 from itertools import batched
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# Comments, elements whose content is never shown as text, tags, and declarations.
+from signalmine.llm.html_marks import Mark, Role, classify
+
+# Comments, elements whose content is never shown (unless self-closed), tags, and declarations.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^>]*/>)
+             .*?(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) (?:>|\Z)
            | [!?][^>]*(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Class names such as "has-sidebar" or "tag-ads" describe the page, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
+_FIRST_CLASS = re.compile(r"""\bclass\s*=\s*["']?\s*([^\s"'\d]*)""", re.IGNORECASE)
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 
 # Tag names, by what they mean for the text.
 _BLOCKS = frozenset(
@@ -31,42 +33,27 @@ _BLOCKS = frozenset(
     "section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg video".split()
-)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "search share sidebar social sponsor sponsored subscribe topbar widget".split()
-)
-
-
-class Role(Enum):
-    """What the markup says that an element is."""
-
-    PLAIN = auto()
-    FURNITURE = auto()
-    HEADER = auto()
-    MAIN = auto()
-    ARTICLE = auto()
-
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``digest`` hashes the tags and text of a block's subtree; it is None if that has no text."""
+    """``digest`` hashes the tags and text of a block's subtree; it is None if that has no text.
+
+    ``frame`` hashes only the tags and classes that lead to the subtree, so it stays the same where
+    a site fills one box with ever new text.
+    """
 
     tag: str
-    role: Role
-    parent: Element | None
+    parent: Element | None = None
+    role: Role = Role.PLAIN
+    mark: Mark | None = None
+    frame: int = 0
     digest: int | None = None
     n_chars: int = 0
-    has_title: bool = False
+    has_end_tag: bool = False
     content: list[str] = field(default_factory=list)
 
 
@@ -80,10 +67,10 @@ class Fragment(NamedTuple):
 
 
 class Page:
-    """``elements`` are in document order. An inline element is listed only if it has a role."""
+    """``elements`` are in document order. An inline one is listed only with a role or a mark."""
 
     def __init__(self, html: str):
-        root = Element("", Role.PLAIN, None)
+        root = Element("")
         self.elements, self.fragments = [root], []
         self._open: list[tuple[str, Element]] = [("", root)]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -100,6 +87,14 @@ class Page:
                 self._add_text(text)
         self._close_from(1)
 
+    def below(self, is_top: Callable[[Element], bool]) -> set[Element]:
+        """The elements that pass a test, and all their descendants."""
+        found: set[Element] = set()
+        for element in self.elements:
+            if element.parent in found or is_top(element):
+                found.add(element)
+        return found
+
     def _add_text(self, text: str) -> None:
         text, element = unescape(text), self._open[-1][1]
         self.fragments.append(Fragment(text, self._block, element, bool(self._depths["a"])))
@@ -108,25 +103,33 @@ class Page:
             element.n_chars += len(shown)
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag in _BLOCKS
+        is_block, depths = tag in _BLOCKS, self._depths
         self._block += is_block or tag in ("br", "hr")
-        if tag in _VOID or (not is_block and attributes[-2:] in ("/", " /", '"/')):
+        if tag in _VOID or (not is_block and attributes[-2:] in _SELF_CLOSING):
             return
+        if is_block and depths["svg"] and not depths["foreignobject"]:
+            self._close_from(depths["svg"][0])
         while is_block and self._open[self._block_depths[-1]][0] in ("p", *_ENDS.get(tag, ())):
             self._close_from(self._block_depths[-1])
-        element, role = self._open[-1][1], _role(tag, attributes)
-        if is_block or role is not Role.PLAIN:
-            element = Element(tag, role, element, has_title=tag in ("h1", "main"))
+
+        in_text, in_code = depths["article"] or depths["main"], depths["pre"] or depths["code"]
+        role, mark = classify(tag, attributes, bool(in_text), bool(in_code))
+        element = self._open[-1][1]
+        if is_block or mark or role is not Role.PLAIN:
+            label = " ".join([tag, *_FIRST_CLASS.findall(attributes if tag != "body" else "")])
+            frame = xxh3_64_intdigest(label.encode(), element.frame) >> 1
+            element = Element(tag, element, role, mark, frame)
             self.elements.append(element)
         element.content.append(f"<{tag}>")
         if is_block:
             self._block_depths.append(len(self._open))
-        self._depths[tag].append(len(self._open))
+        depths[tag].append(len(self._open))
         self._open.append((tag, element))
 
     def _end(self, tag: str) -> None:
         self._block += tag in _BLOCKS
         if self._depths[tag]:
+            self._open[self._depths[tag][-1]][1].has_end_tag |= tag in _BLOCKS
             self._close_from(self._depths[tag][-1])
 
     def _close_from(self, depth: int) -> None:
@@ -141,22 +144,13 @@ class Page:
             element.digest = digest if tag in _BLOCKS else None
             element.parent.content.append(str(digest))
             element.parent.n_chars += element.n_chars
-            element.parent.has_title |= element.has_title
-
-
-def _role(tag: str, attributes: str) -> Role:
-    if tag in ("html", "body"):
-        return Role.PLAIN
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if tag == "main" or values.get("role") == "main":
-        return Role.MAIN
-    labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = labels and re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", labels))
-    words = set(map(str.lower, words))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS:
-        return Role.FURNITURE
-    if tag == "header" or "header" in words:
-        return Role.HEADER
-    is_article = "article" in (tag, values.get("role")) or values.get("itemprop") == "articleBody"
-    return Role.ARTICLE if is_article else Role.PLAIN
+
+
+def with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    """The elements, and all that hold one of them."""
+    found: set[Element] = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

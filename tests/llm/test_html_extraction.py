@@ -1,13 +1,16 @@
 """The sites and pages below, broken ones included, are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from signalmine.llm import queries
 from signalmine.llm.html_extraction import extract_main_text
+from signalmine.llm.html_layout import Layout
 from signalmine.llm.html_tree import Page
 from tests.llm import brute_force
 from tests.llm.made_up_texts import prose
@@ -16,6 +19,7 @@ from tests.support import assert_same_rows
 PAGES = "url string, html string"
 WELCOME, SMALL_PRINT = "Welcome to our <b>site</b>", "Printed on recycled pixels"
 SOUP = '< > </ <p> </p> <li> <td> <b> </b> <div> </div> = " x &'.split()
+SOUP += "<a> </a> <h1> <article> </article> <main> <header> <nav> <form> <svg> <title/>".split()
 
 MARKUP_CASES = [
     (None, ""),
@@ -57,6 +61,33 @@ MARKUP_CASES = [
     ("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
 ]
 
+# Pages whose markup misleads, and what must be left of them. Titles and prose differ on each page.
+STORY = "<h1>{title}</h1><p>{prose}</p>"
+MISLEADING_CASES = [
+    ('<article class="post comments-open"><h2>{title}</h2><p>{prose}</p></article>', "title prose"),
+    (f'<article>{STORY}<section id="related-work">{{more}}</section>', "title prose more"),
+    (f'<article>{STORY}<div id="cookies"><p>{{more}}</p></div></article>', "title prose more"),
+    (f'{STORY}<section id="social-history"><p>{{more}}</p></section>', "title prose more"),
+    ('<article><h2 id="binary-search">{title}</h2><h2 id="search">{more}</h2>', "title more"),
+    ('<h1>{title}</h1><div class="content-sidebar-wrap"><article><p>{prose}', "title prose"),
+    ('<h1>{title}</h1><p>{more}<div id="sidebar"><article>{prose}</div>', "title more prose"),
+    (f"<main><div>{STORY}</div><article><p>{{more}}</p></article></main>", "title prose more"),
+    ("<main><div>{prose}</div><article><h1>{title}</h1>{more}</article>", "prose title more"),
+    ("<form><nav>{more}</nav><p>{prose}</p><label>Mail</label></form>", "prose"),
+    ("<main><h1>{title}</h1><form><p>{prose}</p></form></main>", "title prose"),
+    ("<svg><title/><text>{more}</text></svg><p>{prose}</p>", "prose"),
+    ("<svg viewBox='0 0 1 1'><path d='M0 0'/><p>{prose}</p>", "prose"),
+    (f"<nav><a href='/'>{{more}}</a>{STORY}", "title prose"),
+    ("<div><header><h1>{title}</h1></header><p>{prose}</p></div>", "title prose"),
+    ("<h1>{title}</h1><ul><li><a href='/'>{more}</a></ul><p>{prose}</p>", "title more prose"),
+    (f"<div><a>Home</a></div>{STORY}<ul><li><a href='/'>{{more}}</a></ul>", "title prose more"),
+    ("<pre><span class='comment'>{more}</span></pre><p>{prose}</p>", "more prose"),
+    ("<article><h1>{title}</h1></article><form><p>{prose}</p></form>", "title"),
+    ("<article><h1>{title}</h1>{more}</article><aside><article>{prose}</aside>", "title more"),
+    ("<p>{more}</p><div id='comments'><article><p>{prose}</p></article></div>", "more"),
+    ("<nav>{title}</nav><div class='cookie-banner'><p>{prose}</p></div>", ""),
+]
+
 
 def texts_of(session, rows, **settings):
     pages = session.createDataFrame([(i, *row) for i, row in enumerate(rows)], f"i long, {PAGES}")
@@ -109,11 +140,83 @@ def test_a_named_article_loses_only_what_is_on_nearly_every_page(spark):
     assert texts_of(spark, rows) == ["\n".join(body) for body in own + near_copies]
 
 
+def test_misleading_markup_costs_no_prose_with_or_without_a_host(spark):
+    rows, expected = [], []
+    for site, (page, kept) in enumerate(MISLEADING_CASES):
+        for i, url in enumerate([None, *[f"//site{site}.example/"] * 6]):
+            parts = {"title": f"Title {i}", "prose": prose(i, 40), "more": prose(-i - 1, 6)}
+            rows.append((url, page.format(**parts)))
+            expected.append("\n".join(parts[name] for name in kept.split()))
+    assert list(zip(rows, texts_of(spark, rows))) == list(zip(rows, expected))
+
+
+def test_a_recurring_notice_goes_from_short_and_long_articles_alike(spark):
+    notice, rows, expected = f"<p>{prose('notice', 40)}</p>", [], []
+    pages = ["<h1>{title}</h1>{notice}<p>{own}</p>", "<p>{own}</p>{notice}", "{notice}<p>{own}</p>"]
+    for site, page in enumerate(pages):
+        for i, n_words in enumerate([1, 2, 3, 5, 100, 200, 300, 400]):
+            title, own = f"Title {i}", prose(i, n_words)
+            body = page.format(title=title, notice=notice, own=own)
+            rows.append((f"//site{site}.example/", f"<article>{body}</article>"))
+            expected.append(f"{title}\n{own}" if "h1" in page else own)
+    assert texts_of(spark, rows) == expected
+
+
+def test_unmarked_boxes_with_ever_new_text_go_by_their_recurring_frames(spark):
+    rows, expected = [], []
+    for i in range(12):
+        title, own, chatter = f"Title {i}", prose(i, 2 if i < 4 else 90), prose(-i - 1, 20)
+        rest = [f"The story of page {i} goes on here"] * (i == 7)
+        page = (
+            f"<div class='box{i}'>Offer {i}</div><article><h1>{title}</h1><p>{own}</article>"
+            f"<section>{''.join(rest)}</section><div class='talk'><p>{chatter}</p></div>"
+        )
+        rows.append(("//a.example/", page))
+        expected.append("\n".join([title, own, *rest]))
+    assert texts_of(spark, rows) == expected
+
+
+def test_generated_sites_equal_a_plain_count_of_subtrees_per_host(salting_spark):
+    """A subtree is a line of text or a tuple of subtrees."""
+    rng = random.Random(0)
+
+    def grow(depth: int, shared: list):
+        if shared and rng.random() < 0.5:
+            return rng.choices(shared, [0.7**rank for rank in range(len(shared))])[0]
+        if not depth or rng.random() < 0.4:
+            return prose(rng.random(), rng.choice([3, 30]))
+        return tuple(grow(depth - 1, shared) for _ in range(rng.randint(1, 3)))
+
+    def subtrees(tree) -> set:
+        return {tree}.union(*map(subtrees, () if isinstance(tree, str) else tree))
+
+    def render(tree) -> str:
+        is_line = isinstance(tree, str)
+        return f"<p>{tree}</p>" if is_line else f"<div>{''.join(map(render, tree))}</div>"
+
+    def lines(tree, template: set) -> list[str]:
+        if tree in template or isinstance(tree, str):
+            return [tree] * (tree not in template)
+        return [line for child in tree for line in lines(child, template)]
+
+    rows, expected, n_templates = [], [], 0
+    for site, n_pages in enumerate([1, 3, 4, 5, 8, 13, 40, 150]):
+        shared = [grow(2, []) for _ in range(8)]
+        pages = [(grow(2, shared), f"Page {i}", grow(3, shared)) for i in range(n_pages)]
+        counts = Counter(subtree for page in pages for subtree in subtrees(page))
+        template = {subtree for subtree, n in counts.items() if n >= 4 and n / n_pages >= 0.3}
+        rows += [(f"//site{site}.example/", render(page)) for page in pages]
+        expected += ["\n".join(lines(page, template)) for page in pages]
+        n_templates += len(template)
+    assert texts_of(salting_spark, rows) == expected and n_templates > 10
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_parsed(parts):
     page = Page("".join(parts))
     assert page.elements[0].n_chars == sum(len(piece.text.strip()) for piece in page.fragments)
+    assert all(line.text for line in Layout(page).lines)
 
 
 def test_no_pages_give_no_texts(spark):
@@ -126,4 +229,6 @@ def test_the_sample_pages_give_their_articles(spark, larger_dir):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.page_texts(spark, larger_dir).drop("n_template_blocks"), expected)
+    found = queries.page_texts(spark, larger_dir).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert sum(row.n_template_blocks >= 3 for row in found) > len(found) / 2
