@@ -32,24 +32,35 @@ _PROBE = "It's 12,345  café tables, \n in the U.S. ... isn't it?\n\nYes.\na.com
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer that tasks can use. Its ids take ``id_bytes`` each: 2 if they fit, or else 4."""
+    """A tokenizer that tasks can use. Its ids take ``id_bytes`` each: 2 if they fit, or else 4.
+
+    A special token that a text spells out gets its id, as in the ``tokenizers`` library. With
+    ``specials_as_text`` it is encoded like other text, so that no document can forge one.
+    """
 
     definition: Broadcast
     end_id: int
     id_bytes: int
+    specials_as_text: bool = False
 
     @classmethod
     def load(
-        cls, spark: SparkSession, name: str, end_id: int, folder: str | None = None
+        cls,
+        spark: SparkSession,
+        name: str,
+        end_id: int,
+        folder: str | None = None,
+        specials_as_text: bool = False,
     ) -> Vocabulary:
         """Read a tokenizer file from ``folder``, by default the one that TOKENIZER_DIR names."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(spark.sparkContext.broadcast(definition), end_id, 2 if largest < 1 << 16 else 4)
+        id_bytes = 2 if largest < 1 << 16 else 4
+        return cls(spark.sparkContext.broadcast(definition), end_id, id_bytes, specials_as_text)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each UTF-8 text and then ``end_id``. Special tokens count as plain text."""
-        ids = _encoder(self.definition.value, self.id_bytes).encode(texts)
+        """The ids of each UTF-8 text and then ``end_id``."""
+        ids = _encoder(self.definition.value, self.id_bytes, self.specials_as_text).encode(texts)
         return pc.binary_join_element_wise(ids, self.end_id.to_bytes(self.id_bytes, "little"), b"")
 
 
@@ -65,17 +76,19 @@ def ids_crc32(ids: Column, id_bytes: int) -> Column:
 
 
 class _Encoder:
-    def __init__(self, definition: str, id_bytes: int):
+    def __init__(self, definition: str, id_bytes: int, specials_as_text: bool):
         # Spark already runs a worker on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = specials_as_text
         self.id_bytes = id_bytes
         self.remembered = WordCache()
         self.marker_ids = self.tokenizer.encode(_MARKER.decode(), add_special_tokens=False).ids
-        self.cuts_words = self._by_chunk(pa.array([_PROBE])).to_pylist() == self._whole([_PROBE])
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = "".join(f"a {token} b{token}\n{token}." for token in added).encode() + _PROBE
+        self.cuts_words = self._by_chunk(pa.array([probe])).to_pylist() == self._whole([probe])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.cuts_words:

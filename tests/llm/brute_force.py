@@ -95,9 +95,7 @@ def contamination(texts, items, window: int = 13) -> list[tuple]:
 
 @cache
 def tokenizer(name: str) -> Tokenizer:
-    loaded = Tokenizer.from_file(str(Path(environ["TOKENIZER_DIR"], name)))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(str(Path(environ["TOKENIZER_DIR"], name)))
 
 
 def token_ids(name: str, text: str | None) -> list[int]:

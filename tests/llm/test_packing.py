@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import AddedToken, Tokenizer, models
 
 from signalmine.llm import queries
 from signalmine.llm.packing import pack_documents
@@ -37,6 +37,28 @@ def test_encoding_by_chunk_equals_encoding_whole_texts(spark, name):
     check()
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORE_TOKENIZER])
+def test_special_tokens_get_their_ids_unless_they_are_to_be_text(spark, name):
+    plain, guarded = (Vocabulary.load(spark, name, 1, specials_as_text=on) for on in (False, True))
+    for number, token in brute_force.tokenizer(name).get_added_tokens_decoder().items():
+        text = f"a {token.content} b{token.content}\n{token.content}, c"
+        ids, as_text = (
+            np.frombuffer(each.encode(pa.array([text.encode()]))[0].as_py(), "<u2").tolist()
+            for each in (plain, guarded)
+        )
+        assert ids == brute_force.token_ids(name, text) and ids.count(number) == 3
+        assert number not in as_text
+
+
+def test_an_added_token_that_swallows_spaces_is_not_cut(spark, tmp_path):
+    tokenizer = Tokenizer.from_str(brute_force.tokenizer(PACKING_TOKENIZER).to_str())
+    tokenizer.add_special_tokens([AddedToken("<made up>", rstrip=True)])
+    tokenizer.save(str(tmp_path / "added.json"))
+    added = Vocabulary.load(spark, "added.json", 1, str(tmp_path))
+    ids = np.frombuffer(added.encode(pa.array([b"a <made up> b"]))[0].as_py(), "<u2").tolist()
+    assert ids == [*tokenizer.encode("a <made up> b").ids, 1]
+
+
 def test_tokens_that_cross_spaces_and_wide_ids_are_kept(spark, tmp_path):
     # A made-up vocabulary in which "e " is one token.
     tokenizer = Tokenizer(models.BPE({"e": 0, " ": 2, "e ": 70_000}, [("e", " ")]))
@@ -102,3 +124,8 @@ def test_the_sample_documents_are_packed_whole(spark, sample_dir):
         filled[piece.sequence_id] += piece.length
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
     assert sum(total not in (256, 512, 1024, 2048) for total in filled.values()) <= 1
+
+
+def test_packed_ids_of_a_text_with_a_special_token(spark):
+    piece = queries.packed_pieces(texts_table(spark, [(1, "a <|endoftext|> b")])).first()
+    assert (piece.doc_tokens, piece.ids_crc32) == (5, brute_force.crc([64, 220, 50256, 275, 1]))
