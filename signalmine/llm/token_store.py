@@ -15,21 +15,20 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from signalmine.llm import perfect_hash, tasks, vectors
+from signalmine.llm import perfect_hash, shared_files, tasks, vectors
+from signalmine.llm.shared_files import reading, writing
 from signalmine.llm.tokenizing import Vocabulary
 from signalmine.operators.ordering import running_sums
 from signalmine.operators.skew import lookup, spread
@@ -56,7 +55,7 @@ class TokenStore:
     @classmethod
     def open(cls, folder: str) -> TokenStore:
         """The store in ``folder``; fails unless it was written to the end."""
-        with _reading(f"{folder}/store.json") as file:
+        with reading(f"{folder}/store.json") as file:
             return cls(folder, **json.loads(file.read()))
 
     def keys(self, spark: SparkSession) -> DataFrame:
@@ -127,7 +126,7 @@ class TokenStore:
         self, part: int, place: np.ndarray, fingerprint: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the keys that one part of the index holds, and their slots."""
-        with _reading(_index_path(self.folder, part)) as file:
+        with reading(_index_path(self.folder, part)) as file:
             n_keys = int.from_bytes(file.read_at(_HEADER_BYTES, 0), "little")
             if not n_keys:
                 return np.empty(0, np.int64), np.empty(0, SLOT)
@@ -141,7 +140,7 @@ class TokenStore:
         return found, slots[found]
 
     def _read(self, shard: int, offset: int, n_tokens: int) -> np.ndarray:
-        with _reading(_shard_path(self.folder, shard)) as file:
+        with reading(_shard_path(self.folder, shard)) as file:
             data = file.read_at(n_tokens * self.id_bytes, offset * self.id_bytes)
         if len(data) < n_tokens * self.id_bytes:
             raise OSError(f"{_shard_path(self.folder, shard)} is shorter than its index says")
@@ -157,6 +156,7 @@ def write_token_store(
 ) -> TokenStore:
     """Encode each row of (doc_id, text) and store it in ``folder``, which must be new or empty.
 
+    The folder is named as for any Spark writer; one that tasks cannot reach is refused at once.
     A shard is closed soon after it reaches ``shard_tokens``, and never inside a document. Every
     file appears under its name only once it is whole, and a retried task writes the same bytes.
 
@@ -167,7 +167,8 @@ def write_token_store(
     """
     if not 0 < shard_tokens <= 1 << 31:
         raise ValueError("shard_tokens must be between 1 and 2**31")
-    file_system, path = FileSystem.from_uri(folder)
+    folder = shared_files.task_folder(docs.sparkSession, folder)
+    file_system, path = shared_files.locate(folder)
     if file_system.get_file_info(FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
     for name in ("tokens", "index"):
@@ -189,7 +190,7 @@ def write_token_store(
     entries.select("doc_id", "occurrence").write.parquet(f"{folder}/keys")
     layout = {"id_bytes": vocabulary.id_bytes, "n_parts": max(1, math.ceil(n_docs / keys_per_part))}
     _write_index(entries, folder, layout["n_parts"])
-    with _writing(f"{folder}/store.json") as file:
+    with writing(f"{folder}/store.json") as file:
         file.write(json.dumps(layout).encode())
     return TokenStore.open(folder)
 
@@ -203,7 +204,7 @@ def _write_shards(
         batches = tasks.sliced(batches, "text", min(2 * tasks.SLICE_BYTES, shard_tokens))
         for shard, opening in zip(count(TaskContext.get().partitionId() << _SHARD_BITS), batches):
             n_rows = n_tokens = 0
-            with _writing(_shard_path(folder, shard)) as file:
+            with writing(_shard_path(folder, shard)) as file:
                 for batch in chain([opening], batches):
                     ids, offsets = tasks.flat_bytes(vocabulary.encode(batch["text"]))
                     file.write(ids)
@@ -254,7 +255,7 @@ def _write_index(entries: DataFrame, folder: str, n_parts: int) -> None:
     def write(batches: tasks.Batches) -> tasks.Batches:
         for part, batch in _runs(tasks.whole_groups(batches, "part"), "part"):
             batch = batch.drop_null()
-            with _writing(_index_path(folder, part)) as file:
+            with writing(_index_path(folder, part)) as file:
                 file.write(len(batch).to_bytes(_HEADER_BYTES, "little"))
                 if len(batch):
                     file.write(_index_body(batch))
@@ -299,18 +300,3 @@ def _shard_path(folder: str, shard: int) -> str:
 
 def _index_path(folder: str, part: int) -> str:
     return f"{folder}/index/{part:08d}.mph"
-
-
-def _reading(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
-
-
-@contextmanager
-def _writing(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that takes its name only when it has been written to the end."""
-    file_system, path = FileSystem.from_uri(uri)
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    with file_system.open_output_stream(draft) as file:
-        yield file
-    file_system.move(draft, path)

@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from signalmine.llm import perfect_hash, queries
+from signalmine.llm import perfect_hash, queries, shared_files
 from signalmine.llm.queries import STORE_TOKENIZER
 from signalmine.llm.token_store import TokenStore, write_token_store
 from signalmine.llm.tokenizing import Vocabulary
@@ -16,6 +17,7 @@ from tests.support import assert_same_rows
 
 ROWS = [(i * 37 % 401, prose(i, i % 50)) for i in range(400)]
 ROWS += [(2**62, prose("long", 150_000)), *[(500, "a hot row")] * 200, *ODD_ROWS]
+ROWS += [(450, "<|startoftext|>a <|endoftext|> b")]
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +112,26 @@ def test_the_sample_documents_make_the_round_trip(spark, sample_dir):
         expected.append((doc_id, start, len(ids), brute_force.crc(ids)))
         start += len(ids)
     assert_same_rows(queries.stored_tokens(spark, sample_dir), expected)
+
+
+def test_a_relative_folder_with_odd_characters_is_where_spark_puts_it(spark, vocabulary, tmp_path):
+    folder = tmp_path / "a b%20#é"
+    relative = os.path.relpath(folder, spark._jvm.System.getProperty("user.dir"))
+    store = write_token_store(texts_table(spark, [(1, "some words")]), vocabulary, relative)
+    assert os.listdir(tmp_path) == [folder.name] and (folder / "store.json").exists()
+    assert store.fetch(store.keys(spark)).count() == 1
+    assert TokenStore.open(os.path.relpath(folder)).get(1).tolist() == store.get(1).tolist()
+
+
+def test_hadoop_schemes_are_translated_or_refused_before_any_work(spark, vocabulary):
+    translated = {
+        "s3a://bucket/a b": "s3://bucket/a%20b",
+        "wasbs://box@account.blob.example/x": "abfss://box@account.blob.example/x",
+        "hdfs://names.example:8020/x": "hdfs://names.example:8020/x",
+        "gs://bucket": "gs://bucket",
+        "file:/x/50%": "file:///x/50%25",
+    }
+    assert {path: shared_files.arrow_uri(path) for path in translated} == translated
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        write_token_store(unreadable, vocabulary, "ftp://files.example/store")
