@@ -1,9 +1,12 @@
 """Finding benchmark text in training documents by winnowing (Schleimer et al., 2003).
 
 Both sides keep, of every window of words, the k-gram with the smallest hash. A window that they
-share picks the same k-gram in both, so joining these fingerprints finds every shared window. A
-fingerprint carries the words around it, and each hit is extended over them word by word, which
-also discards chance collisions. An item shorter than a window is winnowed at its own length.
+share picks the same k-gram in both, so the training fingerprints that the benchmark has too lead to
+every shared window. An item shorter than a window is winnowed at its own length.
+
+A fingerprint carries the words around it. Each side extends its hits over them to whole windows on
+its own, and only the distinct windows are joined. So a phrase that is in many documents and in many
+items never pairs them, and item ids are looked up only for true matches.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import each_of, sorted_set
 from signalmine.llm import ranges, tasks, vectors
 from signalmine.llm.tables import ROW_KEY, keyed_rows, row_key
 from signalmine.llm.words import FOLD_WORDS
@@ -24,6 +28,7 @@ from signalmine.scratch import materialize, materialize_and_measure
 
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _LARGEST_FILTER_BITS = 1 << 28
+_PRINT = ["hash", "window"]
 _WINNOWED = (
     "struct<n_words long, fingerprints "
     "array<struct<hash long, window long, position long, lead long, context binary>>>"
@@ -42,23 +47,31 @@ def find_contamination(
 
     Null and empty texts have no words, and long ones are read in full. Repeated rows and null or
     shared ids each keep their row. Items with one id count once, and a null ``item_id`` reads as
-    the empty string. An empty benchmark hits nothing. Other columns are ignored.
+    the empty string. An empty benchmark hits nothing, and no rows give no rows. Other columns are
+    ignored.
     """
-    return _findings(docs, benchmark, window_words, min_percent).drop(*ROW_KEY)
+    rows, hits, phrases = _search(docs, benchmark, window_words)
+    hits = materialize(hits, "hits")
+    judged = _judged(rows, hits, min_percent).withColumn("owners", F.coalesce("owners", F.array()))
+    named = lookup(judged, _item_lists(hits, phrases), ["owners"], "left")
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return named.select("doc_id", "n_words", "hits", "n_hit", item_ids, "contaminated")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` does not flag."""
-    flagged = _findings(docs, benchmark, window_words, min_percent).filter("contaminated")
+    rows, hits, _ = _search(docs, benchmark, window_words)
+    flagged = _judged(rows, hits, min_percent).filter("contaminated")
     flagged = materialize(flagged.select(*ROW_KEY).distinct(), "contaminated")
     return keyed_rows(docs).join(flagged, ROW_KEY, "left_anti").select("row.*")
 
 
-def _findings(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent: int
-) -> DataFrame:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its ``n_words``; (row key, hits, owners); and :func:`_test_phrases`."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     tests, measured = materialize_and_measure(
@@ -77,33 +90,49 @@ def _findings(
     rows = docs.select(*row_key(), "doc_id", winnowed).select(*ROW_KEY, "doc_id", "winnowed.*")
     rows = materialize(rows, "training-fingerprints")
     training = rows.select(*ROW_KEY, F.inline("fingerprints"))
-    hits = _extend(lookup(training, tests, ["hash", "window"]))
+    candidates = lookup(training, tests.select(*_PRINT).distinct(), _PRINT, "left_semi")
+    phrases = _test_phrases(tests)
+    matches = lookup(_extend(candidates), phrases.select("phrase", "owners"), ["phrase"])
 
     reach = F.max("stop").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
-    per_row = hits.withColumn("hit", ranges.span(F.col("start"), reach)).groupBy(*ROW_KEY)
-    per_row = per_row.agg(
-        F.sort_array(F.collect_set("hit")).alias("hits"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    hits = (
+        matches.select(*ROW_KEY, "start", "stop", "owners")
+        .distinct()
+        .withColumn("hit", ranges.span(F.col("start"), reach))
+        .groupBy(*ROW_KEY)
+        .agg(sorted_set("hit").alias("hits"), sorted_set("owners").alias("owners"))
+        .withColumn("hits", ranges.merged(F.col("hits")))
     )
+    return rows.drop("fingerprints"), hits, phrases
+
+
+def _judged(rows: DataFrame, hits: DataFrame, min_percent: int) -> DataFrame:
     n_hit = F.col("n_hit")
     return (
-        rows.join(per_row, ROW_KEY, "left")
-        .withColumn("hits", ranges.merged(ranges.or_no_ranges("hits")))
+        rows.join(hits, ROW_KEY, "left")
+        .withColumn("hits", ranges.or_no_ranges("hits"))
         .withColumn("n_hit", ranges.total_length("hits"))
-        .select(
-            *ROW_KEY,
-            "doc_id",
-            "n_words",
-            "hits",
-            "n_hit",
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
-        )
+        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
     )
 
 
+def _test_phrases(tests: DataFrame) -> DataFrame:
+    """(phrase, item_ids, owners) for each distinct window; ``owners`` is a digest of its items."""
+    phrases = _extend(tests).groupBy("phrase").agg(sorted_set("item_id").alias("item_ids"))
+    return materialize(phrases.withColumn("owners", F.md5(F.to_json("item_ids"))), "test-phrases")
+
+
+def _item_lists(hits: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(owners, item_ids), worked out once for all the rows that match the same sets of items."""
+    wanted = hits.select("owners").distinct().withColumn("one", F.explode("owners"))
+    sets = phrases.select(F.col("owners").alias("one"), "item_ids").distinct()
+    items = lookup(wanted, sets, ["one"]).withColumn("item_id", F.explode("item_ids"))
+    lists = items.groupBy("owners").agg(sorted_set("item_id").alias("item_ids"))
+    return materialize(lists, "item-lists")
+
+
 def _test_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """(hash, window, item_id, item_lead, item_context), without repeats."""
+    """(item_id, hash, window, position, lead, context), without repeats."""
 
     def winnow(texts: pa.Array) -> pa.Array:
         words = _Words(texts)
@@ -115,8 +144,6 @@ def _test_fingerprints(benchmark: DataFrame, window_words: int) -> DataFrame:
     return (
         benchmark.select(item_id, winnowed["fingerprints"].alias("fingerprints"))
         .select("item_id", F.inline("fingerprints"))
-        .withColumnsRenamed({"lead": "item_lead", "context": "item_context"})
-        .drop("position")
         .distinct()
     )
 
@@ -134,23 +161,16 @@ def _bit_filter(tests: DataFrame, n_fingerprints: int) -> np.ndarray:
     return words
 
 
-def _extend(joined: DataFrame) -> DataFrame:
-    """(row key, item_id, start, stop) for the hits that grow to a whole window."""
-
-    def agrees(offset: Column) -> Column:
-        own = F.get("context", (F.col("lead") + offset).cast("int"))
-        other = F.get("item_context", (F.col("item_lead") + offset).cast("int"))
-        return F.coalesce(own == other, F.lit(False))
-
-    def agreeing(first: int, last: Column) -> Column:
-        return F.array_position(F.transform(F.sequence(F.lit(first), last), agrees), False) - 1
-
-    words = {name: F.split(F.col(name).cast("string"), " ") for name in ("context", "item_context")}
-    position, window = F.col("position"), F.col("window")
-    ends = {"start": position - agreeing(-1, -window), "stop": position + agreeing(0, window)}
-    extended = joined.withColumns(words).withColumns(ends)
-    whole = extended.filter(F.col("stop") - F.col("start") >= window)
-    return whole.select(*ROW_KEY, "item_id", "start", "stop").distinct()
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """Add ``start``, ``stop`` and ``phrase``: a row for each whole window around a fingerprint."""
+    window, skipped = F.col("window").cast("int"), F.col("skipped")
+    start = F.col("position") - F.col("lead") + skipped
+    phrase = F.array_join(F.slice("words", skipped + 1, window), " ")
+    return (
+        fingerprints.withColumn("words", F.split(F.col("context").cast("string"), " "))
+        .withColumn("skipped", each_of(F.size("words") - window + 1))
+        .withColumns({"start": start, "stop": start + window, "phrase": phrase})
+    )
 
 
 class _Words:

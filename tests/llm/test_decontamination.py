@@ -7,7 +7,7 @@ from signalmine.llm import decontamination, queries
 from signalmine.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.made_up_texts import CLASHING, ODD_ROWS, prose, texts_table, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_made
 
 ITEM = prose("item", 40, "cc").split()
 ITEMS = [
@@ -88,3 +88,20 @@ def test_the_sample_documents_equal_brute_force(spark, larger_dir):
     ]
     found = assert_same_rows(queries.benchmark_contamination(spark, larger_dir), expected)
     assert any(row[-1] for row in found)
+
+
+@pytest.mark.parametrize("n_shared", [12, 20])
+def test_a_phrase_in_all_documents_and_items_costs_linear_work(salting_spark, tmp_path, n_shared):
+    def with_phrase(n, lang):
+        phrase = " ".join(ITEM[:n_shared])
+        return [(i, f"{prose(i, 5, lang)} {phrase} {prose(-i, 5, lang)}") for i in range(n)]
+
+    def work(n):
+        def check():
+            tables = texts_table(salting_spark, rows), items_table(salting_spark, items)
+            assert_same_rows(find_contamination(*tables), expected_findings(rows, items))
+
+        rows, items = with_phrase(n, "aa"), with_phrase(n, "bb")
+        return rows_made(salting_spark, tmp_path / str(n), check)
+
+    assert work(1200) < 5 * work(300)
