@@ -8,35 +8,47 @@ NO_GRANT = "LicenseRef-All-Rights-Reserved"
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL v3 license"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
+    "BSD-4-Clause": ["BSD 4-Clause License", "Original BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, version 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2 license"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3 license"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1 license"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3 license"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
+}
+# The Creative Commons licences: each set of conditions, in each version.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+_NAMES |= {
+    f"CC-{short}-{version}": [
+        f"CC {short} {version}",
+        f"Creative Commons {in_words} {version} {edition} License",
+    ]
+    for short, in_words in _CC_CONDITIONS.items()
+    for version, edition in _CC_EDITIONS.items()
 }
 _NOTICES = (
     "{}",
@@ -59,6 +71,15 @@ _BSD_CLAUSES = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the copyright holder."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
 
 # The standard header of each licence or, for a short licence, its grant.
 _GRANTS = {
@@ -69,11 +90,9 @@ _GRANTS = {
         "http://www.apache.org/licenses/LICENSE-2.0"
     ),
     "BSD-2-Clause": _BSD_CLAUSES,
-    "BSD-3-Clause": (
-        f"{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission."
-    ),
+    "BSD-3-Clause": f"{_BSD_CLAUSES} 3. {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_CLAUSES} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}",
+    "GPL-1.0": _GNU_HEADER.format("General", "1"),
     "GPL-2.0": _GNU_HEADER.format("General", "2"),
     "GPL-3.0": _GNU_HEADER.format("General", "3"),
     "ISC": (
@@ -81,6 +100,7 @@ _GRANTS = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_HEADER.format("Library General", "2"),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
     "MIT": (

@@ -3,6 +3,8 @@
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors
 of words and word pairs. A term's rarity is its rarity among the licences, not in the corpus, where
 the most popular licence's words would count for least. Each distinct passage is scored once.
+
+The scan fails safe: terms that it cannot name are reported as such, never as the nearest licence.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import evaluated_once
+from signalmine.llm import license_terms
 from signalmine.llm.license_templates import NO_GRANT, TEMPLATES
 from signalmine.operators.skew import lookup, spread
 from signalmine.scratch import materialize
@@ -22,7 +26,7 @@ _GRANT_CUE = (
     r"licen[cs](?!or)|rights reserved|public domain|permission|redistribut"
     r"|creative commons|cc[ -]?(by|0)"
 )
-_CUE = rf"(?i)copyright|licen[cs]or|{_GRANT_CUE}"
+_CUE = rf"(?i)co(?:pyright|mmercial|mmons clause|nfidential)|gpl|licen[cs]or|{_GRANT_CUE}"
 # A paragraph ends at a line without letters or digits, so comment marks count as blank.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _COPYRIGHT_HOLDER = r"(copyright|©)[ (c)©]*[0-9]{4}[^.\n]*"
@@ -50,14 +54,18 @@ def scan_licenses(
     """Replace ``text`` in (repo, path, text) by license, similarity, license_path and inherited.
 
     A file's own licence is that of its matching passage with the most terms in common with a
-    template (license, text); a grant outranks "all rights reserved". A file without one inherits
-    from the licence file in the nearest folder above it. A licence file that matches nothing is
-    ``NOASSERTION`` and hides those further up. Ties go to the first licence, then path, by name.
+    template (license, text); a grant outranks "all rights reserved". A match must also have the
+    template's family, version and conditions, such as NonCommercial.
+
+    A file is ``NOASSERTION`` if it states terms, or is a licence file, and matches nothing. So it
+    is if an SPDX tag contradicts the match, or a rider restricts it. Only a file that states no
+    terms inherits, from the licence file in the nearest folder above it, recognised or not. Ties
+    go to the first licence, then path, by name.
 
     All four columns are null if nothing applies. A null or empty text can only inherit, and a long
     one is searched to its end. A null ``repo`` is a repository of its own, and a null ``path`` lies
-    in no folder. Repeated rows each keep their row. Other columns pass through, unless they have
-    one of the four names.
+    in no folder. Repeated rows each keep their row, and no rows give no rows. Other columns pass
+    through, unless they have one of the four names.
     """
     steps = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit("")).rlike(_LICENSE_FILE)
@@ -68,8 +76,11 @@ def scan_licenses(
         F.monotonically_increasing_id().alias("file"),
         folder.alias("folder"),
         is_license_file.alias("declares"),
-        _passages(F.col("text"), is_license_file).alias("passages"),
+        evaluated_once(_passages(F.col("text"), is_license_file)).alias("passages"),
     )
+    plain = evaluated_once(license_terms.normalised(F.array_join("passages", ";\n")))
+    scanned = scanned.withColumn("plain", plain)
+    scanned = scanned.withColumn("claims", license_terms.claims(F.col("plain"))).drop("plain")
     scanned = materialize(scanned, "license-passages")
 
     if templates is None:
@@ -78,9 +89,10 @@ def scan_licenses(
     matches = materialize(_best_templates(passages, templates, min_similarity), "license-matches")
     own = lookup(passages.select("file", _passage_key()), matches, ["passage"]).groupBy("file")
     judged = scanned.drop("passages").join(own.agg(F.min("match").alias("match")), "file", "left")
-    found = F.struct(F.isnull("match"), "match", F.col("row.path"))
-    judged = judged.withColumn("own", F.when(F.isnotnull("match") | F.col("declares"), found))
-    judged = materialize(judged.drop("match"), "own-licenses")
+    judged = judged.withColumn("match", F.when(_is_uncontradicted(), F.col("match")))
+    speaks = F.isnotnull("match") | F.col("declares") | F.col("claims.states")
+    found = F.when(speaks, F.struct(F.isnull("match"), "match", F.col("row.path")))
+    judged = materialize(judged.withColumn("own", found).drop("match", "claims"), "own-licenses")
 
     ruling = F.coalesce("own", "nearest")
     name = F.coalesce(ruling["match"]["license"], F.lit(UNRECOGNISED))
@@ -108,16 +120,33 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), gather)[0])
 
 
+def _is_uncontradicted() -> Column:
+    """Whether a file's ``claims`` leave its ``match`` standing."""
+    name = F.col("match.license")
+    is_restrictive = name.contains("-NC-") | (name == NO_GRANT)
+    tags_agree = F.size(F.array_remove("claims.tags", F.lower(name))) == 0
+    return tags_agree & (is_restrictive | ~F.col("claims.restricts"))
+
+
 def _passage_key() -> Column:
     return F.md5("text").alias("passage")
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, term, tf): the damped count of each word and pair of words in ``text``."""
-    plain = F.lower(F.regexp_replace("text", _DISCLAIMER, "\n"))
-    plain = F.replace(plain, F.lit("licence"), F.lit("license"))
+def _with_plain_text(texts: DataFrame) -> DataFrame:
+    """Add ``plain``, the ``text`` without disclaimer and copyright holders, and what it names."""
+    plain = license_terms.normalised(F.regexp_replace("text", _DISCLAIMER, "\n"))
     plain = F.regexp_replace(plain, _COPYRIGHT_HOLDER, "")
-    words = texts.select(*keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
+    return texts.withColumn("plain", evaluated_once(plain)).withColumns(
+        {
+            "conditions": license_terms.conditions(F.col("plain")),
+            "names": license_terms.names_and_versions(F.col("plain")),
+        }
+    )
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """(keys, term, tf): the damped count of each word and pair of words in ``plain``."""
+    words = texts.select(*keys, F.regexp_extract_all("plain", F.lit(_WORD), 0).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, then: F.concat(word, F.lit(" "), then))
     terms = words.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
@@ -137,29 +166,36 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
         return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
 
     templates = templates.withColumn("template", F.xxhash64("license", "text"))
-    known = _term_frequencies(templates, "template", "license")
+    templates = materialize(_with_plain_text(templates).coalesce(1), "license-templates")
+    known = _term_frequencies(templates, "template", "license", "conditions")
     idf = known.groupBy("term").agg(rarity(F.count_distinct("license")).alias("idf"))
-    posting = F.struct("template", "license", unit_weight("template").alias("unit"))
+    needs, unit = F.col("conditions").alias("needs"), unit_weight("template").alias("unit")
     postings = (
         known.join(idf, "term")
-        .withColumn("posting", posting)
+        .withColumn("posting", F.struct("template", needs, unit))
         .groupBy("term", "idf")
         .agg(F.collect_list("posting").alias("postings"))
     )
 
     distinct = passages.select("text").distinct().select("text", _passage_key())
-    terms = _term_frequencies(spread(distinct, "passage"), "passage")
+    distinct = materialize(_with_plain_text(spread(distinct, "passage")).drop("text"), "passages")
+    terms = _term_frequencies(spread(distinct, "passage"), "passage", "conditions")
     cosines = (
         lookup(terms, materialize(postings.coalesce(1), "license-terms"), ["term"], "left")
         .withColumn("own_unit", unit_weight("passage"))
-        .select("passage", "own_unit", F.inline("postings"))
-        .groupBy("passage", "template", "license")
+        .select("passage", "conditions", "own_unit", F.inline("postings"))
+        .filter(F.col("conditions") == F.col("needs"))
+        .groupBy("passage", "template")
         .agg(
             (-F.round(F.sum(F.col("own_unit") * F.col("unit")), 9)).alias("dissimilarity"),
             (-F.count("*")).alias("shortness"),
         )
         .filter(F.col("dissimilarity") <= -min_similarity)
     )
+    wanted = templates.select("template", "license", F.col("names").alias("wanted"))
+    cosines = cosines.join(distinct.select("passage", "names"), "passage")
+    cosines = lookup(cosines, wanted, ["template"])
+    cosines = cosines.filter(F.size(F.array_except("wanted", "names")) == 0)
     closest = F.min(F.struct("dissimilarity", "license", "shortness")).alias("closest")
     match = F.struct(F.col("license") == NO_GRANT, "shortness", "dissimilarity", "license")
     best = cosines.groupBy("passage").agg(closest).select("passage", "closest.*")

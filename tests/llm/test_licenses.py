@@ -1,7 +1,10 @@
 """The projects, authors and files below are made up for the test."""
 
 import math
+import random
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -32,7 +35,7 @@ def test_headers_and_notices_are_told_apart(spark):
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
         ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
         (f"{prose(1, 150_000)}\nLicensed under the Apache License, Version 2.0.", "Apache-2.0"),
-        ("Licensed under the Imaginary Friends License, Version 2.0.", None),
+        ("Licensed under the Imaginary Friends License, Version 2.0.", UNRECOGNISED),
         ("They lost their driving licence and asked for permission to walk.", None),
         (prose(2, 50), None),
     ]
@@ -104,5 +107,85 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert found == [("a", "one", pytest.approx(cosine)), ("b", "twin", pytest.approx(1))]
 
 
+def test_restricted_terms_never_pass_as_the_licence_above(spark):
+    creative = "This work is licensed under a Creative Commons Attribution-{} License."
+    cases = [
+        ("// SPDX-License-Identifier: BUSL-1.1", "BUSL-1.1"),
+        ("/* SPDX-License-Identifier: BSD-4-Clause */", "BSD-4-Clause"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("# SPDX-License-Identifier: SSPL-1.0", UNRECOGNISED),
+        ("# SPDX-License-Identifier: MIT AND CC-BY-NC-4.0", UNRECOGNISED),
+        (commented("SPDX-License-Identifier: MIT-advertising", GRANTS["MIT"]), UNRECOGNISED),
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        (creative.format("ShareAlike 3.0 Unported"), "CC-BY-SA-3.0"),
+        (creative.format("NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND-4.0"),
+        (commented(creative.format("NonCommercial-NoDerivs 3.0 Unported")), "CC-BY-NC-ND-3.0"),
+        (creative.format("NonCommercial 2.5 Generic"), UNRECOGNISED),
+        (commented(GRANTS["GPL-3.0"].replace("version 3", "version 4")), UNRECOGNISED),
+        (commented(GRANTS["MPL-2.0"].replace("2.0", "1.0")), UNRECOGNISED),
+        (commented(GRANTS["Apache-2.0"].lower().replace("apache", "campus")), UNRECOGNISED),
+        (commented(GRANTS["MIT"], "It may not be used for commercial purposes."), UNRECOGNISED),
+        (commented(GRANTS["Apache-2.0"], "The Commons Clause applies too."), UNRECOGNISED),
+        ("For non-commercial use only.", UNRECOGNISED),
+        ("Proprietary and confidential.", UNRECOGNISED),
+        ("License: ask us", UNRECOGNISED),
+        (commented("Use is governed by a license that can be found in the LICENSE file."), "MIT"),
+        ("They lost their driving licence.", "MIT"),
+    ]
+    files = [("r", str(i), text) for i, (text, _) in enumerate(cases)]
+    scanned = scan_licenses(spark.createDataFrame([*files, ("r", "LICENSE", GRANTS["MIT"])], FILES))
+    found = {row.path: (row.license, row.inherited) for row in scanned.collect()}
+    for i, (text, name) in enumerate(cases):
+        assert found[str(i)] == (name, name == "MIT"), text
+
+
+def test_random_trees_equal_plain_tf_idf_and_a_walk_up_the_folders(salting_spark):
+    rng, words = random.Random(0), prose("terms", 14).split()
+    wordings = {f"L{i}": ["license", *rng.choices(words, k=8)] for i in range(6)}
+
+    def terms(text: list[str]) -> Counter:
+        return Counter([*text, *pairwise(text)])
+
+    n_using = Counter(term for wording in wordings.values() for term in terms(wording))
+
+    def unit_vector(text: list[str]) -> dict:
+        weights = {
+            term: (1 + math.log(n)) * (1 + math.log((1 + len(wordings)) / (1 + n_using[term])))
+            for term, n in terms(text).items()
+        }
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def match(text: list[str]) -> tuple | None:
+        own = unit_vector(text)
+        cosine, name = max(
+            (sum(w * own.get(term, 0) for term, w in unit_vector(wording).items()), name)
+            for name, wording in wordings.items()
+        )
+        return (name, cosine) if cosine >= 0.7 else None
+
+    files = {("bare", "main.c"): []}
+    for i in range(400):
+        name = "LICENSE" if rng.random() < 0.1 else f"{i}.c"
+        first, *rest = rng.choice(list(wordings.values()))
+        text = [first, *(rng.choice(words) if rng.random() < 0.2 else word for word in rest)]
+        path = (*rng.choices("abc", k=rng.randint(1, 5)), name)
+        files[path] = text if name == "LICENSE" or rng.random() < 0.3 else []
+    expected = []
+    for path, text in files.items():
+        above = [(*path[:depth], "LICENSE") for depth in range(len(path) - 1, 0, -1)]
+        source = path if match(text) else next(filter(files.__contains__, above), None)
+        finding = (None,) * 4
+        if source:
+            named = match(files[source]) or (UNRECOGNISED, None)
+            finding = (*named, "/".join(source[1:]), source != path)
+        expected.append((path[0], "/".join(path[1:]), *finding))
+
+    rows = [(path[0], "/".join(path[1:]), " ".join(text)) for path, text in files.items()]
+    templates = [(name, " ".join(wording)) for name, wording in wordings.items()]
+    templates = salting_spark.createDataFrame(templates, "license string, text string")
+    assert_same_rows(scan_licenses(salting_spark.createDataFrame(rows, FILES), templates), expected)
+    assert {row[2] for row in expected} == {*wordings, UNRECOGNISED, None}
+
+
 def test_no_files_have_no_licences(spark):
     assert scan_licenses(spark.createDataFrame([], FILES)).count() == 0
