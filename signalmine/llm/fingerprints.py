@@ -54,7 +54,8 @@ def weighted_simhash(text: Column | str) -> Column:
 def close_pairs(rows: DataFrame, radius: int = 3, longest_run: int = 1024) -> DataFrame:
     """(a, b, distance): every two distinct values of ``fingerprint`` within ``radius``, a < b.
 
-    Copies of a fingerprint are one value, nulls are skipped, and other columns are ignored.
+    Copies of a fingerprint are one value, nulls are skipped, and other columns are ignored. No rows
+    give no pairs.
     """
 
     def list_pairs(batches: tasks.Batches) -> tasks.Batches:
@@ -72,7 +73,7 @@ def count_neighbours(rows: DataFrame, radius: int = 3, longest_run: int = 1024)
 
     ``rows`` is read twice, so it should be stored. Copies and repeated rows are neighbours of each
     other, and a null fingerprint has none. No pairs are formed outside the tasks. Other columns
-    pass through, except that one named ``n_neighbours`` is replaced.
+    pass through, except that one named ``n_neighbours`` is replaced. No rows give no rows.
     """
 
     def count_matches(batches: tasks.Batches) -> tasks.Batches:

@@ -58,7 +58,8 @@ def near_duplicate_groups(
     the size of a tree, and does not change the result.
 
     Null and blank texts have fingerprint 0 and link like any other, and long texts are read in
-    full. Repeated rows and shared ids each keep their row. Other columns are ignored.
+    full. Repeated rows and shared ids each keep their row, and no rows give no rows. Other columns
+    are ignored.
     """
     grouped = _grouped(docs, shingle_words, radius, shard_size)
     return grouped.select("doc_id", "fingerprint", "component_id", "component_size")

@@ -1,24 +1,30 @@
-"""The text operators applied, with production settings, to the tables of a data folder."""
+"""The text operators applied, with production settings, to the tables of a data folder.
+
+The reports at the end take tables instead, such as a dataset and a received copy of it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmine.llm import hamming, ranges
+from signalmine.llm import hamming, ranges, tasks
+from signalmine.llm.chat_template import parse_turns
 from signalmine.llm.decontamination import find_contamination
 from signalmine.llm.embedding_dedup import embedding_duplicate_groups
+from signalmine.llm.fingerprints import count_neighbours, weighted_simhash
 from signalmine.llm.html_extraction import extract_main_text
 from signalmine.llm.language_id import identify_language, train_language_identifier
 from signalmine.llm.merkle import build_manifest, verify_documents
 from signalmine.llm.near_dedup import near_duplicate_groups
 from signalmine.llm.packing import pack_documents
 from signalmine.llm.periodic_runs import find_periodic_runs, longest_run
+from signalmine.llm.reply_trees import BRANCH, format_conversations
 from signalmine.llm.substring_dedup import find_repeats, remaining_bytes
 from signalmine.llm.tables import read_corpus_table
 from signalmine.llm.token_store import write_token_store
 from signalmine.llm.tokenizing import Vocabulary, ids_crc32
-from signalmine.scratch import new_folder
+from signalmine.scratch import materialize, new_folder
 
 END_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -112,6 +118,64 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def edit_report(edits: DataFrame) -> DataFrame:
+    """How alike a document's fingerprint is to its edited text's, and to another document's.
+
+    ``edits`` has (doc_id, key, text, edited, next_key); the last is the other document's ``key``.
+    """
+    prints = edits.select(
+        "doc_id",
+        "key",
+        "next_key",
+        F.zeroifnull(F.length("text")).cast("long").alias("n_chars"),
+        F.sha2(tasks.utf8("edited"), 256).alias("edited_sha256"),
+        weighted_simhash("text").alias("fingerprint"),
+        weighted_simhash("edited").alias("edited_fingerprint"),
+    )
+    prints = materialize(prints, "edited-fingerprints")
+    following = prints.select("key", "fingerprint").distinct().toDF("next_key", "next_fingerprint")
+    own = F.col("fingerprint")
+    return (
+        count_neighbours(prints)
+        .join(following, "next_key", "left")
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            hamming.as_hex(own).alias("fingerprint"),
+            hamming.as_hex("edited_fingerprint").alias("edited_fingerprint"),
+            hamming.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+            hamming.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+            "n_neighbours",
+        )
+    )
+
+
+def conversation_report(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and loss mask, as read back from its formatted text."""
+    formatted = format_conversations(turns)
+    formatted = formatted.withColumn("formatted_chars", F.length("text").cast("long"))
+
+    def in_order(text: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct("turn", text.alias("part"))))
+        return F.array_join(parts["part"], "")
+
+    keys = [*BRANCH, "formatted_chars"]
+    spelled_out = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
+    digests = {
+        "n_turns": F.count("*"),
+        "turns_sha256": F.sha2(in_order(spelled_out), 256),
+        "loss_chars": F.sum(F.length("loss_text")),
+        "loss_sha256": F.sha2(in_order(F.col("loss_text")), 256),
+    }
+    return (
+        parse_turns(formatted, keys)
+        .groupBy(*keys)
+        .agg(*(digest.alias(name) for name, digest in digests.items()))
+        .select(F.col("tree_id").alias("conv_id"), *digests, "formatted_chars")
+    )
+
+
 def periodic_run_report(docs: DataFrame) -> DataFrame:
     """Each document's longest run, with digests of all its runs and of its collapsed text."""
 

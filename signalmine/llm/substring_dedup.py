@@ -47,7 +47,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, bucket_size: int = 1 <<
 
     Every row is returned. A null, empty or short text has no repeats, and a long one is read in
     full. A repeated row is a repeat of its twin. ``doc_id`` may be null or shared. Other columns
-    pass through, except that one named ``repeats`` is replaced.
+    pass through, except that one named ``repeats`` is replaced. No rows give no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 
 from signalmine.llm import fingerprints, hamming
 from signalmine.llm.fingerprints import close_pairs, count_neighbours, weighted_simhash
+from signalmine.llm.queries import edit_report
+from tests.llm.brute_force import sha256
 from tests.llm.made_up_texts import ODD_ROWS, clustered_fingerprints, prose, texts_table
 from tests.support import assert_same_rows
 
@@ -63,3 +65,18 @@ def test_neighbours_include_copies_and_other_columns_stay(salting_spark):
 def test_no_rows_have_no_neighbours(spark):
     empty = texts_table(spark, []).select(weighted_simhash("text").alias("fingerprint"))
     assert count_neighbours(empty).count() == close_pairs(empty).count() == 0
+
+
+def test_the_edit_report_equals_plain_votes(spark):
+    texts = [*(prose(i % 15, 40) for i in range(20)), *(text for _, text in ODD_ROWS)]
+    edits = [text and f"{text[:-20]} {prose('edit', 4)}" for text in texts]
+    rows = [(i, i, *pair, (i + 1) % len(texts)) for i, pair in enumerate(zip(texts, edits))]
+    prints, expected = list(map(signed_votes, texts)), []
+    for i, _, text, edited, following in rows:
+        own, others = prints[i], (signed_votes(edited), prints[following])
+        in_hex = (f"{value & hamming.ALL_BITS:016x}" for value in (own, others[0]))
+        likenesses = (1 - distance(own, other) / 64 for other in others)
+        n_near = sum(distance(own, other) <= 3 for other in prints) - 1
+        expected.append((i, len(text or ""), sha256(edited or ""), *in_hex, *likenesses, n_near))
+    schema = "doc_id long, key long, text string, edited string, next_key long"
+    assert_same_rows(edit_report(spark.createDataFrame(rows, schema)), expected)

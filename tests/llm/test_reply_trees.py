@@ -3,11 +3,15 @@
 import random
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from signalmine.llm import reply_trees
 from signalmine.llm.chat_template import format_turns, parse_turns
+from signalmine.llm.queries import conversation_report
+from signalmine.llm.queries_sql import CONVERSATION_DIGESTS
 from signalmine.llm.reply_trees import format_conversations, format_reply_trees
+from tests.llm.brute_force import sha256
 from tests.support import assert_same_rows
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -97,3 +101,22 @@ def test_any_text_survives_the_template(spark):
 
 def test_no_turns_make_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_digests_of_short_and_very_long_conversations(spark):
+    rng, said = random.Random(1), [None, "", "é😀", r"\### Assistant: </turn> ok", "a\nb", r"\h"]
+    talks = {
+        conv_id: [(rng.choice(["system", "user", "assistant"]), rng.choice(said)) for _ in range(n)]
+        for conv_id, n in enumerate([1, 2, 7, 5000], -1)
+    }
+    rows = [(key, at, *turn) for key, turns in talks.items() for at, turn in enumerate(turns)]
+    table, expected = spark.createDataFrame(rng.sample(rows, len(rows)), TURNS), []
+    for conv_id, turns in talks.items():
+        spelled_out = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+        learned = "".join(text or "" for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(spelled_out), len(learned), sha256(learned)))
+    found = conversation_report(table).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    with duckdb.connect() as connection:
+        connection.register("conversations", table.toArrow())
+        assert_same_rows(found, connection.execute(CONVERSATION_DIGESTS).fetchall())
