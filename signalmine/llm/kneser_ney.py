@@ -81,10 +81,10 @@ def consulted_grams(grams: np.ndarray) -> np.ndarray:
     """The distinct grams of all orders whose weights go into the cost of some grams."""
     consulted = []
     for order in range(ORDER, 0, -1):
-        grams = np.unique(grams)
+        grams = pa.array(grams).unique().to_numpy()
         consulted += [grams, _context(grams, order)]
         grams = grams >> _SYMBOL_BITS
-    return np.unique(np.concatenate(consulted))
+    return pa.array(np.concatenate(consulted)).unique().to_numpy()
 
 
 @cache

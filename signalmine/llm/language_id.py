@@ -4,12 +4,14 @@ A text gets the language under which it costs the fewest bits per character. It
 even that cost is far above what texts of the language have; how far is calibrated on labelled
 texts that the calibrating models have not seen.
 
-The models hold every gram. They are broadcast while small, and joined to the texts beyond that.
+The models hold every gram. They are broadcast while small, and stored as shards that tasks read
+beyond that. Either way a text is scored where it lies, and never shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.llm import tasks
-from signalmine.llm.kneser_ney import (
-    CharacterModel,
-    character_grams,
-    consulted_grams,
-    estimate_weights,
-)
-from signalmine.operators.skew import lookup, spread
-from signalmine.scratch import materialize, materialize_and_count, materialize_and_measure
+from signalmine.llm.kneser_ney import CharacterModel, character_grams, estimate_weights
+from signalmine.llm.model_shards import ModelShards
+from signalmine.scratch import materialize_and_count
+from signalmine.session import broadcast_threshold
 
 UNDETERMINED = "und"
 
 _CALIBRATION_FOLDS = 10
+_BYTES_PER_GRAM = 24
+_BYTES_PER_LOOKUP = 16 << 20
 # Below about this many characters, chance outweighs style in a text's cost per character.
 _NOISY_LENGTH = 100
 _DECISION = (
@@ -37,104 +37,95 @@ _DECISION = (
 )
 
 
+class _Grams(NamedTuple):
+    """The grams of some texts end to end, as places among the distinct ones, and their number."""
+
+    distinct: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Grams:
+        grams, lengths = character_grams(texts)
+        encoded = pa.array(grams).dictionary_encode()
+        return cls(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), lengths)
+
+    def cross_entropies(self, models: list[CharacterModel]) -> np.ndarray:
+        """Bits per symbol, by model and then by text, for the texts that have any gram."""
+        lengths, places = self.lengths[self.lengths > 0], self.places.astype(np.intp)
+        starts = np.cumsum(lengths) - lengths
+        bits = (model.bits(self.distinct).take(places) for model in models)
+        return np.array([np.add.reduceat(costs, starts) for costs in bits]) / lengths
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The models, and for calibrated languages the (usual cost, tolerated excess) in bits."""
 
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | ModelShards
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages, in alphabetical order."""
+        return self.models.languages if isinstance(self.models, ModelShards) else list(self.models)
+
     def decide(self, docs: DataFrame) -> DataFrame:
         """(row, decision): each row of ``docs``, and what :meth:`judge` says of its text."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        text = tasks.utf8("text")
-        decision = tasks.apply_kernel(lambda part: shared.value.judge(part), _DECISION, text)
+
+        def judge(texts: pa.Array) -> pa.Array:
+            return shared.value.judge(texts)
+
+        decision = tasks.apply_kernel(judge, _DECISION, tasks.utf8("text"), limit=_BYTES_PER_LOOKUP)
         return docs.select(F.struct("*").alias("row"), decision.alias("decision"))
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The columns of :func:`identify_language` for some UTF-8 texts."""
-        grams, lengths = character_grams(texts)
-        known = (lengths > 0) & bool(self.models)
-        best, score = np.full(len(texts), len(self.models)), np.zeros(len(texts))
-        cost, rejected = np.zeros(len(texts)), lengths == 0
+        parts = [_Grams.of(texts[part]) for part in tasks.slices(pc.binary_length(texts))]
+        if not isinstance(self.models, ModelShards):
+            models = list(self.models.values())
+        else:
+            wanted = np.concatenate([part.distinct for part in parts])
+            models = self.models.models_for(wanted) if self.languages else []
+        return pa.concat_arrays([self._decisions(part, models) for part in parts])
+
+    def _decisions(self, grams: _Grams, models: list[CharacterModel]) -> pa.Array:
+        lengths = grams.lengths
+        known = (lengths > 0) & bool(models)
+        best, score = np.full(len(lengths), len(models)), np.zeros(len(lengths))
+        cost, rejected = np.zeros(len(lengths)), lengths == 0
         if known.any():
-            costs = self._cross_entropies(grams, lengths[known])
+            costs = grams.cross_entropies(models)
             best[known], cost[known] = costs.argmin(axis=0), costs.min(axis=0)
             score[known] = 1 / np.exp2((cost[known] - costs) * np.sqrt(lengths[known])).sum(axis=0)
-            limits = np.array([self.limits.get(name, (0, np.inf)) for name in self.models])
+            limits = np.array([self.limits.get(name, (0, np.inf)) for name in self.languages])
             usual, tolerated = limits[best[known]].T
             rejected[known] = _excess(cost[known], usual, lengths[known]) > tolerated
-        names = pa.array([*self.models, UNDETERMINED]).take(best)
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays(
             [names, score, pa.array(cost, mask=~known), lengths, rejected],
             ["lang_pred", "score", "cross_entropy", "n_symbols", "rejected"],
         )
 
-    def _cross_entropies(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        starts = np.cumsum(lengths) - lengths
-        bits = (model.bits(distinct).take(index) for model in self.models.values())
-        return np.array([np.add.reduceat(costs, starts) for costs in bits]) / lengths
-
-
-@dataclass(frozen=True)
-class StoredIdentifier:
-    """An identifier whose models are too large to broadcast, and stay in a table of weights."""
-
-    weights: DataFrame
-    languages: list[str]
-    limits: dict[str, tuple[float, float]] = field(default_factory=dict)
-
-    def decide(self, docs: DataFrame) -> DataFrame:
-        """The same as :meth:`LanguageIdentifier.decide`.
-
-        The distinct texts are dealt into blocks, and a block gets just the weights it consults.
-        """
-        languages, limits = self.languages, self.limits
-
-        def request(block: pa.Table) -> pa.Table:
-            grams = consulted_grams(character_grams(block["text"])[0]).view(np.int64)
-            return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
-
-        def judge(block: pa.Table, weights: pa.Table) -> pa.Table:
-            models = {}
-            for lang in languages:
-                own = weights.filter(pc.equal(weights["lang"], lang))
-                grams, *values = (own[name].to_numpy() for name in ("gram", "share", "backoff"))
-                models[lang] = CharacterModel.of_weights(grams.view(np.uint64), *values)
-            decisions = LanguageIdentifier(models, limits).judge(block["text"])
-            return pa.table({"digest": block["digest"], "decision": decisions})
-
-        digest = F.sha2(tasks.utf8("text"), 256).alias("digest")
-        blocks = _text_blocks(docs).withColumn("digest", digest).groupBy("block")
-        weights = blocks.applyInArrow(request, "block long, gram long").join(self.weights, "gram")
-        paired = blocks.cogroup(spread(weights, "block").groupBy("block"))
-        tasks.prepare(docs.sparkSession)
-        decisions = paired.applyInArrow(judge, f"digest string, decision {_DECISION}")
-        rows = docs.select(F.struct("*").alias("row"), digest)
-        return lookup(rows, materialize(decisions, "decisions"), ["digest"]).drop("digest")
-
-
-Identifier = LanguageIdentifier | StoredIdentifier
-
 
 def train_language_identifier(
     labelled: DataFrame,
-    broadcast_grams: int = 1_000_000,
+    broadcast_grams: int | None = None,
     false_rejection: float = 0.001,
     margin: float = 2.0,
-) -> Identifier:
+) -> LanguageIdentifier:
     """Learn from all rows of (text, lang) that have a label and a letter.
 
-    Grams are counted over the whole table, and the models keep them all. Up to ``broadcast_grams``
-    they are estimated in memory and broadcast, and beyond it in Spark and joined, to equal scores.
+    Grams are counted over the whole table, and the models keep them all. Up to ``broadcast_grams``,
+    by default as many as fit the session's broadcast threshold, they are estimated in memory.
+    Beyond it they are estimated in Spark and stored in the shared folder. The scores are equal.
 
     A tenth of the texts, chosen by their hash, calibrates the rejection against models of the rest.
     A language tolerates the excess over its median cost that all but ``false_rejection`` of them
     keep to. Since few texts say little, ``margin`` bits over the root of their number are added,
-    and a language with none rejects nothing. Repeated rows count each time, and other columns are
-    ignored.
+    and a language with none rejects nothing. Repeated rows count each time, no rows teach no
+    language, and other columns are ignored.
     """
     rows = labelled.filter(F.isnotnull("lang") & F.isnotnull("text")).select(
         F.col("lang").cast("string"),
@@ -142,21 +133,24 @@ def train_language_identifier(
         "text",
     )
     counts, n_grams = materialize_and_count(_count_grams(rows), "gram-counts")
+    if broadcast_grams is None:
+        broadcast_grams = broadcast_threshold(labelled.sparkSession) // _BYTES_PER_GRAM
     is_small = n_grams <= broadcast_grams
     trial = _estimate(counts, "n_fitting", is_small)
     limits = _calibrate(rows.filter("calibrates"), trial, false_rejection, margin)
     return replace(_estimate(counts, "n", is_small), limits=limits)
 
 
-def identify_language(docs: DataFrame, identifier: Identifier) -> DataFrame:
+def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add lang_pred, score, cross_entropy, n_symbols and rejected, from ``text`` alone.
 
     ``score`` is the chosen language's share of the likelihood, with a text's evidence counted as
     the root of its length. Of tied languages, the first in alphabetical order wins.
 
     A null text or one without a letter is ``und``, scores 0 and is rejected. If no language was
-    learned, other texts are ``und`` too, but not rejected. Long texts are read in full, and every
-    row is returned. Other columns pass through, unless they have one of the five names.
+    learned, other texts are ``und`` too, but not rejected. Long texts are read in full. Every row
+    is returned, and no rows give none. Other columns pass through, unless they have one of the five
+    names.
     """
     judged = identifier.decide(docs)
     row = F.col("row")
@@ -165,21 +159,11 @@ def identify_language(docs: DataFrame, identifier: Identifier) -> DataFrame:
     return judged.select(row.alias("row")).select("row.*")
 
 
-def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
+def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, with all their columns, that :func:`identify_language` does not reject."""
     return identifier.decide(docs).filter(~F.col("decision.rejected")).select("row.*")
 
 
-def _text_blocks(docs: DataFrame) -> DataFrame:
-    """(text, block): the bytes of the distinct texts, about one slice of them to a block."""
-    texts = docs.select(tasks.utf8("text").alias("text")).distinct()
-    texts, measured = materialize_and_measure(texts, "texts", size=F.sum(F.length("text")))
-    n_blocks = (measured["size"] or 0) // tasks.SLICE_BYTES + 1
-    # Salted, since the texts that calibrate were chosen by their plain hash.
-    block = F.pmod(F.xxhash64("text", F.lit("block")), F.lit(n_blocks))
-    return spread(texts.withColumn("block", block), "block")
-
-
 def _excess(cost: np.ndarray, usual: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The bits per character above the usual, scaled down for short texts."""
     return (cost - usual) / np.sqrt(1 + _NOISY_LENGTH / length)
@@ -210,11 +194,10 @@ def _count_grams(rows: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, column: str, is_small: bool) -> Identifier:
+def _estimate(counts: DataFrame, column: str, is_small: bool) -> LanguageIdentifier:
     seen = counts.select("lang", "gram", F.col(column).alias("n")).filter(F.col("n") > 0)
     if not is_small:
-        languages = sorted(row.lang for row in seen.select("lang").distinct().collect())
-        return StoredIdentifier(estimate_weights(seen), languages)
+        return LanguageIdentifier(ModelShards.store(estimate_weights(seen)))
     collected = _by_language(seen.toArrow(), "gram", "n").items()
     return LanguageIdentifier(
         {lang: CharacterModel.estimate(grams.view(np.uint64), n) for lang, (grams, n) in collected}
@@ -222,7 +205,7 @@ def _estimate(counts: DataFrame, column: str, is_small: bool) -> Identifier:
 
 
 def _calibrate(
-    rows: DataFrame, trial: Identifier, false_rejection: float, margin: float
+    rows: DataFrame, trial: LanguageIdentifier, false_rejection: float, margin: float
 ) -> dict[str, tuple[float, float]]:
     """The limits, from a histogram of cost and length whose size does not depend on the rows."""
     decisions = trial.decide(rows).select("row.lang", "decision")

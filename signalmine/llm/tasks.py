@@ -37,12 +37,16 @@ def map_batches(df: DataFrame, kernel: Callable[[Batches], Batches], schema: str
 
 
 def apply_kernel(
-    kernel: Callable[..., pa.Array], kind: str, payload: Column, *others: Column | str
+    kernel: Callable[..., pa.Array],
+    kind: str,
+    payload: Column,
+    *others: Column | str,
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column of type ``kind``, computed from slices of a binary ``payload`` and ``others``."""
 
     def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(columns[0]))
+        parts = slices(pc.binary_length(columns[0]), limit)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
     prepare(SparkSession.active())

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalmine.llm import queries, tasks
+from signalmine.llm import model_shards, queries
 from signalmine.llm.kneser_ney import CharacterModel, character_grams
 from signalmine.llm.language_id import drop_rejected, identify_language, train_language_identifier
 from tests.llm import brute_force
 from tests.llm.made_up_texts import CLASHING, ODD_ROWS, prose, texts_table, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 LEARNED = ("aa", "bb", "cc")
 
@@ -129,19 +129,45 @@ def test_over_a_million_grams_all_count_and_leave_room_for_a_rare_language(spark
 
 
 @pytest.mark.parametrize("languages", [LEARNED, ()])
-def test_joined_models_decide_exactly_like_broadcast_ones(salting_spark, monkeypatch, languages):
-    monkeypatch.setattr(tasks, "SLICE_BYTES", 500)
+def test_stored_models_decide_exactly_like_broadcast_ones(salting_spark, monkeypatch, languages):
+    monkeypatch.setattr(model_shards, "WEIGHTS_PER_SHARD", 100)
     rows = [(f"{prose(i, 5 + i, lang)} 語한", lang) for lang in languages for i in range(40)]
     probes = [(i, prose("new", 9 * i, lang)) for lang in (*LEARNED, "dd") for i in range(1, 5)]
     probes += [*ODD_ROWS, *[(0, "tako 語한")] * 50]
     labelled = labelled_table(salting_spark, rows)
-    broadcast = train_language_identifier(labelled)
-    joined = train_language_identifier(labelled, broadcast_grams=-1)
-    assert (joined.languages, joined.limits) == (list(broadcast.models), broadcast.limits)
+    broadcast = train_language_identifier(labelled, broadcast_grams=10**6)
+    stored = train_language_identifier(labelled, broadcast_grams=-1)
+    assert (stored.languages, stored.limits) == (list(broadcast.models), broadcast.limits)
     docs = with_clashing_columns(texts_table(salting_spark, probes))
     expected = identify_language(docs, broadcast)
-    assert_same_rows(identify_language(docs, joined), expected, rel=0, floor=0)
-    assert drop_rejected(texts_table(salting_spark, []), joined).count() == 0
+    assert_same_rows(identify_language(docs, stored), expected, rel=0, floor=0)
+    assert drop_rejected(texts_table(salting_spark, []), stored).count() == 0
+
+
+def test_stored_models_score_texts_where_they_lie(salting_spark, tmp_path):
+    labelled = labelled_table(salting_spark, [(prose(0, 300, lang), lang) for lang in LEARNED])
+    stored = train_language_identifier(labelled)
+    assert isinstance(stored.models, model_shards.ModelShards)
+    assert shuffled(salting_spark, tmp_path / "log", drop_rejected(labelled, stored).collect) == 0
+
+
+def test_scores_and_rejections_follow_their_definitions(spark, identifier):
+    texts = [
+        f"{prose(n, n, 'aa')} {prose(m, m, other)}"
+        for other in ("bb", "dd")
+        for n in (0, 1, 3, 60)
+        for m in (1, 2, 60)
+    ]
+    judged = identify_language(texts_table(spark, list(enumerate(texts))), identifier).collect()
+    for row in judged:
+        grams = grams_of(row.text)
+        costs = {lang: model.bits(grams).mean() for lang, model in identifier.models.items()}
+        best = min(costs, key=costs.get)
+        odds = {lang: 2 ** (-cost * math.sqrt(len(grams))) for lang, cost in costs.items()}
+        usual, tolerated = identifier.limits[best]
+        assert (row.lang_pred, row.score) == (best, pytest.approx(odds[best] / sum(odds.values())))
+        assert row.rejected == (costs[best] > usual + tolerated * math.sqrt(1 + 100 / len(grams)))
+    assert {row.rejected for row in judged} == {True, False}
 
 
 def test_held_out_sample_documents_are_identified(spark, larger_dir):
