@@ -6,12 +6,9 @@ Nothing here, or anywhere else in the library, deletes or overwrites a caller's
 from __future__ import annotations
 
 import hashlib
-import os
-import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -31,6 +28,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def split_path(spark: SparkSession, path: str) -> tuple[str, str | None, str]:
+    """The scheme, authority and absolute path of :func:`qualified`."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority(), uri.getPath()
+
+
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the file systems: the session's own, or else the application's."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().getTrimmed(name)
+
+
 def marked_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that refuses an existing folder, and marks its own once all of it is written."""
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -127,51 +136,24 @@ def pin_inputs(spark: SparkSession, folder: str, *inputs: object) -> None:
             raise ValueError(f"{folder} was made from other inputs or settings; use a new folder")
 
 
-def publish_joined(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
-    """Join some files of a scratch folder into ``target``, which appears only once it is whole.
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
+    file_system, location = _locate(spark, path)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
 
-    On a local disk or shared mount, tasks copy the files to their places in parallel. Another file
-    system that can join files, as HDFS does by relinking their blocks, is left to do so. On the
-    rest the bytes are streamed through a fixed buffer.
-    """
+
+def publish_joined(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+    """Make files of a scratch folder the new ``target``; several need :func:`can_concatenate`."""
     file_system, location = _locate(spark, target)
-    if file_system.exists(location):
-        raise FileExistsError(f"{target} exists already")
-    is_mounted = file_system.getUri().getScheme() == "file"
-    if is_mounted:
-        file_system = file_system.getRawFileSystem()
     draft, *parts = (_locate(spark, f"{folder}/{name}")[1] for name in ("joined", *names))
-    parts = [part for part in parts if file_system.getFileStatus(part).getLen()]
-
-    if is_mounted:
-        file_system.create(draft, False).close()
-        paths = [file_system.pathToFile(path).getAbsolutePath() for path in (draft, *parts)]
-        _join_in_tasks(spark, paths[0], paths[1:])
-    elif file_system.hasPathCapability(draft, "fs.capability.paths.concat"):
+    if len(parts) == 1:
+        draft = parts[0]
+    else:
         file_system.create(draft, False).close()
         sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(parts))
         sources[:] = parts
         file_system.concat(draft, sources)
-    else:
-        with closing(file_system.create(draft, False)) as output:
-            for part in parts:
-                with closing(file_system.open(part)) as stream:
-                    stream.transferTo(output)
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} exists already")
     if not file_system.rename(draft, location):
         raise OSError(f"{target} could not be published")
-
-
-def _join_in_tasks(spark: SparkSession, draft: str, parts: Sequence[str]) -> None:
-    """Have a task write each part at its offset; a retried one writes the same bytes again."""
-
-    def copy(placed: tuple[str, int]) -> None:
-        part, offset = placed
-        with open(part, "rb") as source, open(os.open(draft, os.O_WRONLY), "wb") as output:
-            output.seek(offset)
-            shutil.copyfileobj(source, output)
-            output.flush()
-            os.fsync(output)
-
-    *offsets, size = accumulate(map(os.path.getsize, parts), initial=0)
-    os.truncate(draft, size)
-    spark.sparkContext.parallelize(list(zip(parts, offsets)), max(len(parts), 1)).foreach(copy)

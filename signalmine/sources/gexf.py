@@ -9,7 +9,8 @@ from signalmine.functions.arrays import evaluated_once
 from signalmine.functions.text import xml_attribute
 from signalmine.operators.skew import lookup
 from signalmine.session import local_table
-from signalmine.sources.filesystem import list_names, publish_joined, temporary_folder
+from signalmine.sources.multipart import Upload
+from signalmine.sources.single_file import publish_lines
 
 # The fixed parts of the document: before the nodes, between nodes and edges, and after the edges.
 _OPENING = (
@@ -50,16 +51,13 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def write_gexf(nodes: DataFrame, edges: DataFrame, path: str) -> None:
+def write_gexf(nodes: DataFrame, edges: DataFrame, path: str, upload: Upload | None = None) -> None:
     """Write the document as one new file; an export that was stopped can simply be run again.
 
-    Tasks render and sort it in parallel, beside ``path``, and the file system joins the parts.
+    Tasks render and upload it in parts, as :func:`signalmine.sources.single_file.publish_lines`
+    describes. Nodes and edges keep the order in which they were numbered, without a second sort.
     """
-    spark, lines = nodes.sparkSession, gexf_lines(nodes, edges).orderBy("pos").select("line")
-    with temporary_folder(spark, path) as parts:
-        lines.write.mode("append").text(parts, compression="none")
-        names = [name for name in list_names(spark, parts) if name.startswith("part-")]
-        publish_joined(spark, parts, sorted(names, key=lambda name: int(name.split("-")[1])), path)
+    publish_lines(gexf_lines(nodes, edges), path, upload)
 
 
 def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from signalmine.plans.stages import export_graph
 from signalmine.queries import network
 from signalmine.schemas import SIGNALS
 from signalmine.session import local_table
-from signalmine.sources import filesystem
+from signalmine.sources.multipart import MountedUpload
 from signalmine.sources.stages import write_stage
 from tests.support import assert_same_rows
 
@@ -68,7 +68,7 @@ def test_a_stopped_export_leaves_nothing_and_can_be_run_again(spark, tmp_path, m
         raise OSError("a made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(filesystem, "_join_in_tasks", stop)
+        patch.setattr(MountedUpload, "complete", stop)
         document_of(spark, tmp_path, [("A", "B", "X", 5.0, 3.0)])
     assert [path.name for path in tmp_path.iterdir()] == ["signals"]
     export_graph(spark, f"{tmp_path}/signals", f"{tmp_path}/graph.gexf")
@@ -77,21 +77,6 @@ def test_a_stopped_export_leaves_nothing_and_can_be_run_again(spark, tmp_path, m
         export_graph(spark, f"{tmp_path}/signals", f"{tmp_path}/graph.gexf")
 
 
-def test_tasks_join_the_parts_of_a_document_in_order(spark, tmp_path):
-    parts = {"c": "É".encode() * 100_001, "empty": b"", "a b%20": b"x", "b": bytes(range(256))}
-    for name, content in parts.items():
-        (tmp_path / name).write_bytes(content)
-    tracker = spark.sparkContext.statusTracker()
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    earlier = set(tracker.getJobIdsForGroup())
-    filesystem.publish_joined(spark, str(tmp_path), list(parts), f"{tmp_path}/whole")
-    assert (tmp_path / "whole").read_bytes() == b"".join(parts.values())
-    listeners.waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
-    assert [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds] == [3]
-
-
 def test_triangles_of_a_dense_network_equal_a_search_of_all_trios(salting_spark):
     rng, drugs = random.Random(0), "ABCDEFGHIJKLMN"
     bounds = {
