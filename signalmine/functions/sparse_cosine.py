@@ -17,56 +17,81 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEAREST_DDL = "drug string, similar_drug string, similarity double, rounded double, n_shared long"
 # Similarities that agree to this many decimals are tied, and ranked by name.
-_DECIMALS = 9
+DECIMALS = 9
 
 
-def best_in_tile(key: tuple, tile: pa.Table, k: int, step: int) -> pa.Table:
-    """For each drug of either block in ``key``, its ``k`` nearest in the other.
+def best_in_tile(asking: pa.Table, held: pa.Table, k: int, step: int) -> pa.Table:
+    """For each drug of ``asking``, its ``k`` nearest candidates among the drugs of ``held``.
 
-    ``tile`` has (block, drug, reac, weight) of unit vectors, with rows from both blocks. About
-    ``step`` products are held in memory at a time.
+    Both have (drug, reac, weight) of unit vectors. A weight that ``is_open`` makes candidates of
+    all holders of its reaction, and any other only of those whose weight ``leads``. A candidate's
+    cosine takes in every shared reaction. About ``step`` products are in memory at a time.
     """
-    tile = tile.sort_by([("drug", "ascending"), ("reac", "ascending")])
-    names = tile["drug"].unique()
-    drug = pc.index_in(tile["drug"], names).to_numpy().astype(np.int64)
-    reac = pc.index_in(tile["reac"], tile["reac"].unique()).to_numpy()
-    block, weight = tile["block"].to_numpy(), tile["weight"].to_numpy()
-    low, high = (part.as_py() for part in key)
+    codes = held["reac"].unique().sort()
+    ours = _Vectors(asking.filter(pc.is_in(asking["reac"], codes)), codes, "is_open")
+    theirs = _Vectors(held, codes, "leads")
+    closed = np.flatnonzero(~ours.flag)
+    closed_bounds = np.searchsorted(ours.drug[closed], np.arange(len(ours.names) + 1))
+    places = theirs.drug * len(codes) + theirs.reac
 
     found = []
-    for own, other in {(low, high), (high, low)}:
-        sides = np.flatnonzero(block == own), np.flatnonzero(block == other)
-        for left, right in _rows_sharing_a_reaction(drug, reac, *sides, step):
-            pair = drug[left] * len(names) + drug[right]
-            pairs, slot, n_shared = np.unique(pair, return_inverse=True, return_counts=True)
-            cosine = np.minimum(np.bincount(slot, weight[left] * weight[right]), 1.0)
-            rounded = cosine.round(_DECIMALS)
-            first, second = np.divmod(pairs, len(names))
-            rank = np.arange(len(pairs)) - np.searchsorted(first, first)
-            best = np.lexsort((second, -rounded, first))[rank < k]
-            columns = {
-                "drug": names.take(first[best]),
-                "similar_drug": names.take(second[best]),
-                "similarity": cosine[best],
-                "rounded": rounded[best],
-                "n_shared": n_shared[best],
-            }
-            found.append(pa.table(columns))
-    return pa.concat_tables(found)
-
-
-def _rows_sharing_a_reaction(
-    drug: np.ndarray, reac: np.ndarray, own: np.ndarray, others: np.ndarray, step: int
+    for left, right in _candidate_rows(ours, theirs, step):
+        pair = ours.drug[left] * len(theirs.names) + theirs.drug[right]
+        pairs, slot = np.unique(pair, return_inverse=True)
+        cosine = np.bincount(slot, ours.weight[left] * theirs.weight[right] * ours.flag[left])
+        n_shared = np.bincount(slot[ours.flag[left]], minlength=len(pairs))
+        first, second = np.divmod(pairs, len(theirs.names))
+
+        going, nth = np.arange(len(pairs)), closed_bounds[first]
+        while len(going := going[nth[going] < closed_bounds[first[going] + 1]]):
+            own = closed[nth[going]]
+            wanted = second[going] * len(codes) + ours.reac[own]
+            at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
+            is_shared = places[at] == wanted
+            cosine[going] += ours.weight[own] * theirs.weight[at] * is_shared
+            n_shared[going] += is_shared
+            nth[going] += 1
+
+        cosine = np.minimum(cosine, 1.0)
+        rounded = cosine.round(DECIMALS)
+        rank = np.arange(len(pairs)) - np.searchsorted(first, first)
+        # One more is taken, since a drug may have found itself.
+        best = np.lexsort((second, -rounded, first))[rank <= k]
+        columns = {
+            "drug": ours.names.take(first[best]),
+            "similar_drug": theirs.names.take(second[best]),
+            "similarity": cosine[best],
+            "rounded": rounded[best],
+            "n_shared": n_shared[best],
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found).filter(pc.field("drug") != pc.field("similar_drug"))
+
+
+class _Vectors:
+    """Weights sorted by drug and reaction, with both numbered in the order of their names."""
+
+    def __init__(self, rows: pa.Table, codes: pa.Array, flag: str):
+        rows = rows.sort_by([("drug", "ascending"), ("reac", "ascending")])
+        self.names = rows["drug"].unique()
+        self.drug = pc.index_in(rows["drug"], self.names).to_numpy().astype(np.int64)
+        self.reac = pc.index_in(rows["reac"], codes).to_numpy()
+        self.weight, self.flag = rows["weight"].to_numpy(), rows[flag].to_numpy()
+
+
+def _candidate_rows(
+    ours: _Vectors, theirs: _Vectors, step: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers from both sides, about ``step`` at a time and never cutting through a drug."""
-    others = others[np.argsort(reac[others], kind="stable")]
-    first = np.searchsorted(reac[others], reac[own])
-    n_matches = np.searchsorted(reac[others], reac[own], "right") - first
+    # Each reaction has two lists: that of its leaders, and that of all its holders.
+    holders = np.append(np.flatnonzero(theirs.flag), np.arange(len(theirs.reac)))
+    lists = np.append(2 * theirs.reac[theirs.flag], 2 * theirs.reac + 1)
+    holders, lists, wanted = holders[np.argsort(lists)], np.sort(lists), 2 * ours.reac + ours.flag
+    first = np.searchsorted(lists, wanted)
+    n_matches = np.searchsorted(lists, wanted, "right") - first
     before = np.cumsum(n_matches) - n_matches
-    steps = before[np.searchsorted(drug[own], drug[own])] // step
-    for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(steps)) + 1):
-        at = np.repeat(part, n_matches[part])
-        nth_match = np.arange(len(at)) + before[part[0]] - before[at]
-        left, right = own[at], others[first[at] + nth_match]
-        differ = drug[left] != drug[right]
-        yield left[differ], right[differ]
+    steps = before[np.searchsorted(ours.drug, ours.drug)] // step
+    for part in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(steps)) + 1):
+        left = np.repeat(part, n_matches[part])
+        nth_match = np.arange(len(left)) + before[part[:1]] - before[left]
+        yield left, holders[first[left] + nth_match]

@@ -12,7 +12,7 @@ from signalmine.functions.posterior import credible_bound
 from signalmine.model.bootstrap import signal_stability
 from signalmine.model.likelihood import true_mixtures
 from signalmine.model.permutation import N_SHUFFLES, calibrate_signals
-from signalmine.operators import subgroups
+from signalmine.operators import leave_out, subgroups
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
 from signalmine.operators.direct_counts import count_totals
@@ -120,6 +120,18 @@ def signal_case_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return subgroups.signal_case_listing(signals, baskets, filter_cohort(tables.demographics))
 
 
+def masked_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals that the screen misses because another drug floods the same reaction's reports."""
+    return leave_out.masked_signals(inputs.baskets(spark, data_dir))
+
+
+def signal_sender_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each signal without each of its senders, to expose those that rest on one."""
+    tables = read_report_tables(spark, data_dir)
+    baskets = screen.stored_baskets(*tables)
+    return leave_out.sender_dependence(baskets, filter_cohort(tables.demographics))
+
+
 def signal_changes_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals that the newest quarter of reports raised, kept or dropped."""
     after = read_report_tables(spark, data_dir)

@@ -26,6 +26,28 @@ def _before_last_quarter(table: str) -> str:
     return f"(FROM {table} WHERE file_quarter < (SELECT max(file_quarter) FROM ({quarters})))"
 
 
+def _screened_without_groups() -> str:
+    """Defines rescored: the rows of asked (d1, d2, reac, grp), recounted without members."""
+    remaining = f"""
+        SELECT isr, (grp, gender) AS gender, age_bucket, time_bucket
+        FROM everyone CROSS JOIN (SELECT DISTINCT grp FROM asked) ANTI JOIN members USING (isr, grp)
+        SEMI JOIN (FROM asked JOIN all_cells USING (d1, d2, reac)) USING (grp, {STRATUM})"""
+    recounted = statement(
+        f"reports AS ({remaining})",
+        counting_steps(),
+        f"""recounted AS (
+            SELECT gender[1] AS grp, d1, d2, reac,
+                sum(dr_count)::BIGINT AS actual, sum({_EXPECTED}) AS expected
+            FROM cells GROUP BY ALL)""",
+        scoring_steps("recounted"),
+        "SELECT recounted.*, eb05 FROM recounted LEFT JOIN scored USING (grp, d1, d2, reac)",
+    )
+    return f"""everyone AS (FROM reports), all_cells AS (FROM cells), rescored AS (
+        SELECT asked.*, coalesce(rest.actual, 0) AS actual_without,
+            coalesce(rest.expected, 0) AS expected_without, rest.eb05 AS eb05_without
+        FROM asked LEFT JOIN ({recounted}) AS rest USING (grp, d1, d2, reac))"""
+
+
 SIGNALS = statement(screen_steps(), "SELECT * FROM signals")
 
 SIGNALS_FROM_FILES = statement(
@@ -139,3 +161,31 @@ CALIBRATED_SIGNALS = statement(
             / 21 AS p_adjusted
     FROM signals s WHERE b = 0""",
 )
+
+MASKED_SIGNALS = statement(
+    screen_steps(),
+    """rates AS (
+        SELECT name, reac, (r - n) / (n_all - a) AS rate
+        FROM (SELECT name, reac, count(*) AS n FROM named JOIN coded USING (isr) GROUP BY ALL)
+        JOIN (SELECT name, count(*) AS a FROM named GROUP BY ALL) USING (name)
+        JOIN (SELECT reac, count(*) AS r FROM coded GROUP BY ALL) USING (reac),
+            (SELECT count(DISTINCT isr) AS n_all FROM reports)
+        WHERE n * n_all > a * r)""",
+    """asked AS (
+        SELECT d1, d2, reac, first(name ORDER BY rate, name) AS grp, actual, eb05
+        FROM scored JOIN rates USING (reac) WHERE name NOT IN (d1, d2) GROUP BY ALL)""",
+    "members AS (SELECT isr, name AS grp FROM named)",
+    _screened_without_groups(),
+    """SELECT * RENAME (grp AS masker), (eb05 < 2 AND eb05_without >= 2) IS TRUE AS is_unmasked
+    FROM rescored""",
+)
+
+SIGNALS_WITHOUT_SENDERS = statement(
+    screen_steps(),
+    "members AS (SELECT DISTINCT isr, mfr_sndr AS grp FROM population WHERE grp IS NOT NULL)",
+    """asked AS (
+        SELECT d1, d2, reac, grp, count(*) AS n_reports, actual, eb05
+        FROM signals JOIN sets USING (d1, d2, reac) JOIN members USING (isr) GROUP BY ALL)""",
+    _screened_without_groups(),
+    "SELECT * RENAME (grp AS sender), (eb05_without >= 2) IS NOT TRUE AS is_lost FROM rescored",
+)

@@ -17,7 +17,7 @@ from signalmine.operators import profiles
 from signalmine.schemas import BASKETS
 from signalmine.session import local_table
 from signalmine.settings import Scoring
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 
 def recount(baskets, shuffle):
@@ -85,17 +85,7 @@ def test_a_profile_holds_only_supported_excesses(spark):
     assert_same_rows(profiles.reaction_profiles(baskets), [("A", "x", math.log(2))])
 
 
-def test_small_tiles_find_the_exact_neighbours(salting_spark, monkeypatch):
-    monkeypatch.setattr(profiles, "WEIGHTS_PER_BLOCK", 40)
-    monkeypatch.setattr(profiles, "PRODUCTS_PER_STEP", 25)
-    draw = random.Random(2)
-    vectors = {
-        f"drug {i}": {f"r{code}": draw.uniform(0.1, 3) for code in draw.sample(range(25), 4)}
-        for i in range(50)
-    }
-    # Many drugs with one and the same reaction tie with each other; one shares nothing.
-    vectors |= {f"{'zÉa'[i % 3]}{i}": {"r0": 1.0 + i} for i in range(30)} | {"lone": {"own": 1.0}}
-
+def assert_exact_neighbours(session, vectors: dict[str, dict[str, float]]) -> None:
     def neighbours(name, own):
         for other, theirs in vectors.items():
             if other != name and (shared := own.keys() & theirs.keys()):
@@ -109,10 +99,50 @@ def test_small_tiles_find_the_exact_neighbours(salting_spark, monkeypatch):
         for rank, (_, other, cosine, n_shared) in enumerate(sorted(neighbours(name, own))[:3], 1)
     ]
     rows = [(name, *weight) for name, own in vectors.items() for weight in own.items()]
-    table = local_table(salting_spark, rows, "drug string, reac string, weight double")
+    table = local_table(session, rows, "drug string, reac string, weight double")
     assert_same_rows(profiles.similar_profiles(table, k=3), expected)
 
 
+def test_small_tiles_find_the_exact_neighbours(salting_spark, monkeypatch):
+    monkeypatch.setattr(profiles, "WEIGHTS_PER_BLOCK", 40)
+    monkeypatch.setattr(profiles, "PRODUCTS_PER_STEP", 25)
+    draw = random.Random(2)
+    vectors = {
+        f"drug {i}": {f"r{code}": draw.uniform(0.1, 3) for code in draw.sample(range(25), 4)}
+        for i in range(50)
+    }
+    # Many drugs with one and the same reaction tie with each other; one shares nothing.
+    vectors |= {f"{'zÉa'[i % 3]}{i}": {"r0": 1.0 + i} for i in range(30)} | {"lone": {"own": 1.0}}
+    assert_exact_neighbours(salting_spark, vectors)
+
+
+def test_closed_reactions_lose_no_neighbour_among_ties_and_near_ties(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "WEIGHTS_PER_BLOCK", 100)
+    draw, codes = random.Random(3), [f"r{rank}" for rank in range(150)]
+    weights = [0.2, 1.0, 1.0, 1.0 + 1e-10, 3.0]
+    vectors = {
+        f"drug {draw.random()}": {
+            code: draw.choice(weights)
+            for code in draw.choices(codes, [1 / rank**1.3 for rank in range(1, 151)], k=1 + i % 6)
+        }
+        for i in range(500)
+    }
+    assert_exact_neighbours(spark, vectors)
+
+
+def test_a_reaction_in_every_profile_costs_a_linear_shuffle(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(profiles, "WEIGHTS_PER_BLOCK", 40)
+
+    def records(n: int) -> int:
+        draw = random.Random(n)
+        vectors = {f"drug {i}": {"everywhere": draw.uniform(0.1, 2)} for i in range(n)}
+        for i in range(n * 2 // 3):
+            vectors[f"drug {i}"][f"r{draw.randrange(n // 5)}"] = draw.uniform(0.1, 3)
+        return shuffled(spark, tmp_path / str(n), lambda: assert_exact_neighbours(spark, vectors))
+
+    assert records(1200) < 2.2 * records(600)
+
+
 def test_a_worker_without_the_library_can_load_the_tile_kernel():
     script = "import pickle, sys; sys.modules['signalmine'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(best_in_tile)
