@@ -119,9 +119,16 @@ _GRANTS = {
     NO_GRANT: "All rights reserved.",
 }
 
+# The headings of those full texts that need not quote their own standard header.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 # (licence, wording)
 TEMPLATES = [
     *((key, form.format(name)) for key in _NAMES for name in _NAMES[key] for form in _NOTICES),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *_TITLES.items(),
     *_GRANTS.items(),
 ]

@@ -35,6 +35,8 @@ def test_headers_and_notices_are_told_apart(spark):
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
         ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
         (f"{prose(1, 150_000)}\nLicensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nTerms", "LGPL-3.0"),
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses", "Apache-2.0"),
         ("Licensed under the Imaginary Friends License, Version 2.0.", UNRECOGNISED),
         ("They lost their driving licence and asked for permission to walk.", None),
         (prose(2, 50), None),
