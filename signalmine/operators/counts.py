@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from signalmine.functions.text import row_key
 from signalmine.operators.reports import strata_of
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import lookup, lookup_within
 from signalmine.operators.subsets import explode_subsets
 from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize
@@ -92,13 +92,13 @@ def attach_marginals(
     )
     cells = triples.withColumnRenamed("n_reports", "dr_count").select(key, "*")
     cells = cells.filter(F.col("reac").isNotNull())
-    for drug in ("d1", "d2"):
-        cells = with_marginal(cells, drugs.withColumnRenamed("drug", drug), CELLS_PER_REPORT)
-        cells = cells.withColumnRenamed("n_reports", f"{drug}_count")
-    load = F.col("reac_count") * CELLS_PER_REPORT
-    cells = lookup(cells, reactions, ["_stratum", "reac"], "left", load)
-    counts = (f"{name}_count" for name in ("dr", "total", *TRIPLE))
-    return cells.fillna(1, ["total_count", "reac_count"]).select(*stratum, *TRIPLE, *counts)
+    by_drug = [
+        drugs.withColumnsRenamed({"drug": drug, "n_reports": f"{drug}_count"})
+        for drug in ("d1", "d2")
+    ]
+    cells = lookup_within(cells, "_stratum", dict(zip(TRIPLE, [*by_drug, reactions])))
+    counts = [f"{name}_count" for name in ("total", *TRIPLE)]
+    return cells.fillna(1, counts).select(*stratum, *TRIPLE, "dr_count", *counts)
 
 
 def expected_count(cells: DataFrame) -> DataFrame:
@@ -136,8 +136,8 @@ def counts_above_one(counts: DataFrame) -> DataFrame:
     return materialize(counts.filter(F.col("n_reports") > 1), "marginals")
 
 
-def with_marginal(rows: DataFrame, above_one: DataFrame, rows_per_report: int = 1) -> DataFrame:
+def with_marginal(rows: DataFrame, above_one: DataFrame) -> DataFrame:
     """Add ``n_reports`` from a table of :func:`counts_above_one`, keyed by its other columns."""
     keys = [name for name in above_one.columns if name != "n_reports"]
-    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports") * rows_per_report)
+    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports"))
     return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))

@@ -16,7 +16,6 @@ from signalmine.operators.counts import (
     actual_expected,
     count_reports,
     counts_above_one,
-    items_of,
     stratum_key,
     with_marginal,
 )

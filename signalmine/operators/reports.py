@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from signalmine.functions.arrays import expand_tallies, sorted_set
 from signalmine.functions.text import clean_name
 from signalmine.operators.cohort import assign_strata, filter_cohort, first_report_per_case
-from signalmine.operators.skew import fan_out
+from signalmine.operators.skew import CrowdedKeys, crowded_keys, fan_out
 from signalmine.operators.subsets import explode_subsets
 from signalmine.settings import Cohort
 
@@ -127,19 +127,29 @@ def complete_reports(reports: DataFrame) -> DataFrame:
     return reports.filter("is_complete").drop("is_complete")
 
 
-def drug_reaction_rows(selected: DataFrame, drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+def crowded_reports(selected: DataFrame, drugs: DataFrame, reactions: DataFrame) -> CrowdedKeys:
+    """The reports that expand into very many rows, counted once for both tables of rows."""
+    return crowded_keys([selected, reactions, drugs], "isr")
+
+
+def drug_reaction_rows(
+    selected: DataFrame, drugs: DataFrame, reactions: DataFrame, crowded: CrowdedKeys | None = None
+) -> DataFrame:
     """(drug, reac, isr, stratum columns) for each selected row, drugs row and reactions row."""
     named = drugs.select("isr", F.col("name").alias("drug"))
-    rows = fan_out([*_strata_and_codes(selected, reactions), named], "isr")
+    rows = fan_out([*_strata_and_codes(selected, reactions), named], "isr", crowded)
     return rows.select("drug", "reac", "isr", *strata_of(selected))
 
 
 def drug_pair_reaction_rows(
-    selected: DataFrame, drugs: DataFrame, reactions: DataFrame
+    selected: DataFrame, drugs: DataFrame, reactions: DataFrame, crowded: CrowdedKeys | None = None
 ) -> DataFrame:
     """(d1, d2, reac, isr, stratum columns) for each selected row, drug pair and reactions row."""
     names = drugs.groupBy("isr").agg(sorted_set("name").alias("drug_names"))
-    rows = fan_out([*_strata_and_codes(selected, reactions), names], "isr")
+    counted, n_crowded = crowded or crowded_keys([selected, reactions], "isr")
+    # However many drugs rows a report has, it has one list of names.
+    counted = counted.withColumn("sizes", F.array_append(F.slice("sizes", 1, 2), 1.0))
+    rows = fan_out([*_strata_and_codes(selected, reactions), names], "isr", (counted, n_crowded))
     pairs = explode_subsets(rows, "drug_names", 2)
     return pairs.select("d1", "d2", "reac", "isr", *strata_of(selected))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import mul
 
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import each_of
 from signalmine.functions.text import row_key
-from signalmine.scratch import materialize_and_count
-from signalmine.session import shuffle_partitions
+from signalmine.scratch import materialize, materialize_and_count
+from signalmine.session import broadcast_threshold, shuffle_partitions
 
 HOT_KEYS = 4096
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 2048
+# Lets a join keep a partitioning by just some of its keys.
+REUSE_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+CrowdedKeys = tuple[DataFrame, int]
 
 
 def salts_for(n_rows: Column) -> Column:
@@ -61,31 +65,63 @@ def lookup(
     return joined.drop("_salt")
 
 
-def fan_out(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """Inner-join tables in each of which ``key`` may repeat, so that its rows multiply.
+def lookup_within(rows: DataFrame, group: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join each table onto distinct ``rows``, by ``group`` and the column it is listed under.
 
-    A key is salted by the size of its result. The table in which it has the most rows is dealt out
-    row by row, wherever those rows lie, and its rows in the others go to every salt.
+    Everything is dealt out by group, so under ``REUSE_PARTITIONING`` the rows are shuffled once for
+    all tables. A crowded group is salted, but never so finely that the copies of its rows in the
+    tables outnumber its own.
     """
+    if all(map(_fits_broadcast, tables.values())):
+        keys = [group]
+    else:
+        sides = [rows.select(group, F.lit(True).alias("is_row"))]
+        sides += [table.select(group, F.lit(False)) for table in tables.values()]
+        n_rows, n_others = F.count_if("is_row"), F.count_if(~F.col("is_row"))
+        n_salts = F.least(salts_for(n_rows), F.floor(n_rows / (n_others + 1))).alias("_salts")
+        hot = reduce(DataFrame.union, sides).groupBy(group).agg(n_salts).filter("_salts > 1")
+        hot = materialize(hot.orderBy(F.desc("_salts"), group).limit(HOT_KEYS), "hot-keys")
+        keys, salts = [group, "_salt"], F.coalesce("_salts", F.lit(1))
+
+        def dealt(table: DataFrame, salt: Column) -> DataFrame:
+            salted = table.join(F.broadcast(hot), group, "left").withColumn("_salt", salt)
+            return spread(salted.drop("_salts"), *keys)
+
+        rows = dealt(rows, F.pmod(F.xxhash64(*tables), salts))
+        tables = {key: dealt(table, each_of(salts)) for key, table in tables.items()}
+    for key, table in tables.items():
+        rows = rows.join(table, [*keys, key], "left")
+    return rows.drop("_salt")
+
+
+def crowded_keys(tables: Sequence[DataFrame], key: str) -> CrowdedKeys:
+    """The stored (key, sizes) of the keys whose join would be large, and how many there are."""
     sides = (table.select(key, F.lit(side).alias("side")) for side, table in enumerate(tables))
     sizes = [F.count_if(F.col("side") == side).cast("double") for side in range(len(tables))]
-    n_results, n_most = reduce(mul, sizes), F.greatest(*sizes)
-    hot = (
-        reduce(DataFrame.union, sides)
-        .dropna()
-        .groupBy(key)
-        .agg(
-            n_results.alias("count"),
-            F.least(salts_for(n_results), n_most).cast("int").alias("_salts"),
-            (F.array_position(F.array(*sizes), n_most) - 1).alias("_dealt"),
-        )
-        .filter(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(HOT_KEYS)
-    )
-    hot, n_hot = materialize_and_count(hot.drop("count"), "hot-keys")
-    if not n_hot:
+    counted = reduce(DataFrame.union, sides).dropna().groupBy(key)
+    counted = counted.agg(F.array(*sizes).alias("sizes"), reduce(mul, sizes).alias("count"))
+    return materialize_and_count(counted.filter(F.col("count") > ROWS_PER_SALT), "crowded-keys")
+
+
+def fan_out(tables: Sequence[DataFrame], key: str, crowded: CrowdedKeys | None = None) -> DataFrame:
+    """Inner-join tables in each of which ``key`` may repeat, so that its rows multiply.
+
+    A key is salted by the size of its result. The table in which it has the most rows is dealt out
+    row by row, wherever those rows lie, and its rows in the others go to every salt. Joins of the
+    same tables can share their :func:`crowded_keys`.
+    """
+    counted, n_crowded = crowded or crowded_keys(tables, key)
+    if not n_crowded:
         return reduce(lambda joined, table: joined.join(table, key), tables)
+    n_results = reduce(mul, (F.col("sizes")[side] for side in range(len(tables))))
+    n_most = F.array_max("sizes")
+    hot = counted.orderBy(n_results.desc(), key).limit(HOT_KEYS)
+    hot = hot.select(
+        key,
+        F.least(salts_for(n_results), n_most).cast("int").alias("_salts"),
+        (F.array_position("sizes", n_most) - 1).alias("_dealt"),
+    )
+    hot = materialize(hot, "hot-keys")
 
     def salted(side: int, table: DataFrame) -> DataFrame:
         is_dealt, salts = F.col("_dealt") == side, F.coalesce("_salts", F.lit(1))
@@ -122,5 +158,5 @@ def prefer_broadcast(table: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = broadcast_threshold(table.sparkSession)
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

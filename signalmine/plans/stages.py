@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, replace
 from functools import partial
 
@@ -20,14 +20,20 @@ from signalmine import schemas
 from signalmine.graph import network
 from signalmine.model.fitting import TOLERANCE, fit_best, fit_from_candidates
 from signalmine.operators import counts, direct_counts, reports
-from signalmine.operators.cohort import select_reports
+from signalmine.operators.cohort import (
+    assign_strata,
+    dedupe_cases,
+    filter_cohort,
+    first_report_per_case,
+)
 from signalmine.operators.scoring import find_signals, rank_signals
+from signalmine.operators.skew import REUSE_PARTITIONING
 from signalmine.operators.squash import CUT_POINTS, fit_points, squash
 from signalmine.plans.run_folder import RunFolder
 from signalmine.prior import PARAMETERS, Prior
 from signalmine.schemas import Layout
 from signalmine.scratch import materialize
-from signalmine.session import local_table, run_together
+from signalmine.session import local_table, run_together, with_defaults
 from signalmine.settings import Cohort, Scoring
 from signalmine.sources.deliveries import Delivery, read_delivery
 from signalmine.sources.gexf import write_gexf
@@ -101,22 +107,41 @@ def store_rows_and_counts(
 def _store_from_reports(
     tables: ReportTables, run: RunFolder, cohort: Cohort, layouts: Sequence[Layout]
 ) -> list[DataFrame]:
-    """Store row and count tables side by side, selecting the cohort only once for all of them."""
-    missing = {layout for layout in layouts if not run.is_finished(layout)}
-    selected, baskets = None, reports.report_baskets(*tables, cohort, keep_nulls=True)
-    if missing & ROW_TABLES.keys():
-        selected = materialize(select_reports(tables.demographics, cohort), "selected")
-        baskets = reports.assemble_baskets(selected, selected, *tables[1:], keep_nulls=True)
-    if missing & COUNT_TABLES.keys():
-        baskets = materialize(baskets, "baskets")
+    """Store count and row tables side by side, selecting the cohort only once for all of them."""
+    demographics, *items = tables
+    stratified = assign_strata(
+        filter_cohort(demographics, cohort.min_year, cohort.max_age), cohort.strata
+    )
+    # The cohort is read several times, which is cheap only if it need not be parsed each time.
+    is_text = not all(name.endswith(".parquet") for name in demographics.inputFiles())
+    if is_text and not all(map(run.is_finished, layouts)):
+        stratified = materialize(stratified, "cohort")
+
+    def count_inputs() -> list:
+        chosen = first_report_per_case(stratified, cohort.representative)
+        baskets = reports.assemble_baskets(stratified, chosen, *items, keep_nulls=True)
+        return [materialize(baskets, "baskets")]
+
+    def row_inputs() -> list:
+        selected, crowded = run_together(
+            run.spark,
+            partial(materialize, dedupe_cases(stratified, cohort.representative), "selected"),
+            partial(reports.crowded_reports, stratified, *items),
+        )
+        return [selected, *items, crowded]
+
+    def store(builders: Mapping[Layout, Callable], prepare: Callable[[], list]) -> list[DataFrame]:
+        own = [layout for layout in layouts if layout in builders]
+        shared = [] if all(map(run.is_finished, own)) else prepare()
+
+        def stage(layout: Layout) -> DataFrame:
+            return run.stage(layout, lambda *_: builders[layout](*shared), *tables, cohort)
 
-    def build(layout: Layout, *_: object) -> DataFrame:
-        if layout in COUNT_TABLES:
-            return COUNT_TABLES[layout](baskets)
-        return ROW_TABLES[layout](selected, tables.drugs, tables.reactions)
+        return run_together(run.spark, *(partial(stage, layout) for layout in own))
 
-    stages = (partial(run.stage, one, partial(build, one), *tables, cohort) for one in layouts)
-    return run_together(run.spark, *stages)
+    both = partial(store, COUNT_TABLES, count_inputs), partial(store, ROW_TABLES, row_inputs)
+    counted, listed = run_together(run.spark, *both)
+    return counted + listed
 
 
 def store_baskets(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
@@ -144,7 +169,8 @@ def totals_from_counts(spark: SparkSession, counts_folder: str, output: str) ->
         schemas.DRUG_COUNTS,
         schemas.REACTION_COUNTS,
     )
-    cells = run.stage(schemas.CELLS, counts.attach_marginals, *map(source.read, needed))
+    with with_defaults(spark, REUSE_PARTITIONING):
+        cells = run.stage(schemas.CELLS, counts.attach_marginals, *map(source.read, needed))
     return store_totals(cells, run)
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from signalmine.operators.ordering import number_rows, running_sums
 from signalmine.operators.reports import drug_pair_reaction_rows, drug_reaction_rows
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import REUSE_PARTITIONING, lookup, lookup_within
 from signalmine.operators.subsets import drug_combinations
 from signalmine.plans.screen import detect_signals
 from signalmine.queries import reports, scores
 from signalmine.scratch import materialize, materialize_and_count, shared_folder
+from signalmine.session import with_defaults
 from signalmine.sources.tables import read_report_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 
 def plan_of(df, capsys) -> str:
@@ -49,6 +50,22 @@ def test_salted_lookup_spreads_a_hot_key(skewed):
     assert largest_share(lookup(rows, table, ["key"])) < 0.45
 
 
+def test_lookups_within_a_hot_group_share_one_salted_shuffle(salting_spark, skewed, tmp_path):
+    rows, groups = skewed[0].selectExpr("*", "id % 7 a", "id % 11 b", "id % 53 c"), skewed[1]
+    tables = {
+        name: groups.filter("key < 9").selectExpr("key", f"explode(array(0L, 3L)) {name}", "v")
+        for name in "abc"
+    }
+    tables = {name: table.withColumnRenamed("v", f"v{name}") for name, table in tables.items()}
+    plain, found = rows, lookup_within(rows, "key", tables)
+    for name, table in tables.items():
+        plain = plain.join(table, ["key", name], "left")
+    with with_defaults(salting_spark, REUSE_PARTITIONING):
+        assert 3000 < shuffled(salting_spark, tmp_path / "log", found.collect) < 2 * 3000
+        assert largest_share(found) < 0.45
+        assert_same_rows(found.select(*plain.columns), plain)
+
+
 @pytest.mark.parametrize("hot_table", range(3))
 @pytest.mark.parametrize("rows_of_reports", [drug_reaction_rows, drug_pair_reaction_rows])
 def test_a_report_that_is_hot_in_any_table_is_spread(salting_spark, hot_table, rows_of_reports):
