@@ -168,7 +168,7 @@ class Block:
                 a, b = ours.links(theirs, threshold)
                 tally.link(a, b + shift)
         nodes, linked = np.concatenate([block.nodes for block in blocks]), tally.n_links > 0
-        columns = {"node": nodes, "n_links": tally.n_links, "parent": nodes[tally.roots()]}
+        columns = {"node": nodes, "n_links": tally.n_links, "parent": nodes[tally.parents(shift)]}
         return pa.record_batch({name: values[linked] for name, values in columns.items()})
 
 
@@ -190,7 +190,18 @@ class _Tally:
         self.n_links[b] += self.copies[a].sum()
         self._connect(np.append(a, b), np.full(len(a) + len(b), a[0]))
 
-    def roots(self) -> np.ndarray:
+    def parents(self, cut: int) -> np.ndarray:
+        """The first connected row on a row's own side of ``cut``; for that row, the first of all.
+
+        So the rows of a large group name the same parents whichever block theirs is paired with.
+        """
+        parents = self._merge().copy()
+        roots, firsts, group = np.unique(parents[cut:], return_index=True, return_inverse=True)
+        parents[cut:] = cut + firsts[group]
+        parents[cut + firsts] = roots
+        return parents
+
+    def _merge(self) -> np.ndarray:
         if self._waiting:
             merged = smallest_reachable(len(self._roots), *np.hstack(self._waiting))
             self._roots, self._waiting, self._n_waiting = merged[self._roots], [], 0
@@ -201,7 +212,7 @@ class _Tally:
         self._waiting.append(ends[:, ends[0] != ends[1]])
         self._n_waiting += self._waiting[-1].shape[1]
         if self._n_waiting > _LINKS_PER_MERGE:
-            self.roots()
+            self._merge()
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:

@@ -36,7 +36,6 @@ NUMBERS_PER_BLOCK = 1 << 22
 MAX_TURNED_LENGTH = 2048
 
 _BOXES_PER_GROUP = 32
-_PARTNERS_PER_TASK = 16
 _SIDES = range(BOX_AXES + 1)
 
 
@@ -162,17 +161,27 @@ def _is_usable(vector: Column) -> Column:
     return F.coalesce(is_usable, F.lit(False)).alias("is_usable")
 
 
+def _in_blocks(nodes: DataFrame, largest: int) -> tuple[DataFrame, int]:
+    """Add ``block``, and count the blocks. Long vectors get smaller ones, at no cost to others."""
+    length = F.size("vector")
+    octaves = nodes.groupBy(F.ceil(F.log2(length))).agg(F.min("node"), F.count("*"), F.max(length))
+    block, n_blocks = F.lit(None), 0
+    for _, first, n_nodes, longest in sorted(octaves.collect()):
+        size = min(largest, max(NUMBERS_PER_BLOCK // longest, 1))
+        own = n_blocks + F.expr(f"(node - {first}) div {size}")
+        block = F.when(F.col("node") >= first, own).otherwise(block)
+        n_blocks += math.ceil(n_nodes / size)
+    return nodes.withColumn("block", block), n_blocks
+
+
 def _compare(
     nodes: DataFrame, n_nodes: int, axes: Broadcast, threshold: float, tile_size: int
 ) -> DataFrame:
-    """(node, n_links, parent) from each pair of blocks in which a node has a link."""
+    """(node, parent, n_links), summed over the pairs of blocks in which a node has a link."""
     spark = nodes.sparkSession
-    # There are up to half as many pairs as the square of the blocks; every task should get some.
-    shared_out = math.ceil(n_nodes / math.isqrt(8 * shuffle_partitions(spark)))
-    longest = nodes.agg(F.max(F.size("vector"))).first()[0]
-    block_size = min(max(shared_out, tile_size), max(NUMBERS_PER_BLOCK // longest, 1))
-    n_blocks = math.ceil(n_nodes / block_size)
-    placed = nodes.withColumn("block", F.expr(f"node div {block_size}"))
+    # The pairs fill half a square. Cut into this many bands each way, it has a few patches a task.
+    n_bands = math.isqrt(8 * shuffle_partitions(spark))
+    placed, n_blocks = _in_blocks(nodes, max(math.ceil(n_nodes / n_bands), tile_size))
     folder = shared_files.task_folder(spark, new_folder(spark, "vector-blocks"))
     placed.select("block", "node", "copies", "vector").write.partitionBy("block").parquet(folder)
 
@@ -188,11 +197,11 @@ def _compare(
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 yield read(a).compare(read(b), threshold)
 
-    # Where there are pairs to spare, a task keeps one block while several others pass by.
-    n_partners = min(math.ceil(n_blocks / shuffle_partitions(spark)), _PARTNERS_PER_TASK)
-    pairs = block_pairs(placed, n_blocks, threshold)
-    pairs = pairs.withColumn("lap", F.expr(f"b div {n_partners}"))
-    pairs = spread(pairs, "a", "lap").sortWithinPartitions("a", "b")
+    bands = {f"band_{end}": F.expr(f"{end} * {n_bands} div {n_blocks}") for end in "ab"}
+    pairs = block_pairs(placed, n_blocks, threshold).withColumns(bands)
+    # Tasks get equal runs of pairs, patch by patch, so a node's counts mostly add up in one task.
+    order = [*bands, "a", "b"]
+    pairs = pairs.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     found = tasks.map_batches(pairs, compare, "node long, n_links long, parent long")
     merged = found.groupBy("node", "parent").agg(F.sum("n_links").alias("n_links"))
     return materialize(merged, "vector-links")

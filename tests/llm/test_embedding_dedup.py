@@ -85,6 +85,14 @@ def test_vectors_too_long_to_turn_are_still_compared(spark, monkeypatch):
     assert_same_rows(found, brute_force.embedding_groups(rows))
 
 
+def test_one_very_long_vector_does_not_shrink_the_other_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "NUMBERS_PER_BLOCK", 100)
+    rows = enumerate([*[[1.0, 2.0]] * 120, *[[1.0] * 500] * 2])
+    placed, n_blocks = embedding_dedup._in_blocks(table(spark, [*rows]).toDF("node", "vector"), 64)
+    sizes = [(0, 50), (1, 50), (2, 20), (3, 1), (4, 1)]
+    assert len(assert_same_rows(placed.groupBy("block").count(), sizes)) == n_blocks
+
+
 def test_far_blocks_are_not_paired(spark):
     rng = np.random.default_rng(4)
     flat = rng.normal(size=(4000, 3)) @ np.linalg.qr(rng.normal(size=(32, 3)))[0].T
@@ -107,6 +115,8 @@ def test_a_tight_group_is_linked_without_its_products_or_its_pairs(monkeypatch):
     found = block.compare(block, 0.95).to_pydict()
     assert found == {"node": list(range(2000)), "n_links": [3998] * 2000, "parent": [0] * 2000}
     assert len(compared) == 20
+    ours, theirs = (cosine_tiles.Block(half, axes, 100) for half in (stored[:1000], stored[1000:]))
+    assert ours.compare(theirs, 0.95)["parent"].to_pylist() == [0] * 1001 + [1000] * 999
 
 
 @pytest.mark.parametrize("rows", [[], ODD_VECTORS[:6]], ids=["empty", "unusable"])
