@@ -68,7 +68,8 @@ class Layout:
     def _marked_furniture(self) -> set[Element]:
         """The marked elements, other than the text's own header and the wrappers around it."""
         elements = self.page.elements
-        titled = with_ancestors(self._headlines) if len(self._headlines) == 1 else set()
+        needs_title = len(self._headlines) == 1 and all(e.tag not in HEADINGS for e in self.named)
+        titled = with_ancestors(self._headlines if needs_title else [])
 
         def heads_the_text(element: Element) -> bool:
             is_nested_title = element in titled and element.parent.tag not in ("", "body")
@@ -81,30 +82,34 @@ class Layout:
     def _wrapper(self, marked: set[Element]) -> Element | None:
         """The marked element that holds the main text after all, if one does.
 
-        It has more prose than the unmarked rest, and signs of a main text that are no weaker.
-        Without any sign, only a form or an element that was never closed can wrap the text.
+        It has more prose than the unmarked rest, and signs of a main text that are no weaker. An
+        advert or a comment must be alone in having a headline. Without any sign, the text can lie
+        in a form, in an element that was never closed, or in a plain box with or under a heading.
         """
         owners: dict[Element | None, Element | None] = {None: None}
-        signs, prose, has_paragraph = Counter(), Counter({None: 0}), set()
+        signs, prose, tags = Counter(), Counter({None: 0}), defaultdict(set)
         for element in self.page.elements:
             owner = owners[element] = element if element in marked else owners[element.parent]
+            tags[owner].add(element.tag)
             if element.role is Role.ARTICLE:
                 signs[owner] |= _HAS_ARTICLE
             elif element.tag == "h1" or element.role is Role.MAIN:
                 signs[owner] |= _HAS_HEADLINE
-            elif element.tag == "p":
-                has_paragraph.add(owner)
         for text, _, element, is_link in self.page.fragments:
             if not is_link and element.tag not in HEADINGS:
                 prose[owners[element]] += len(text.strip())
         foreign = self.page.below(lambda e: e.mark is Mark.FOREIGN and e in marked)
 
         def may_wrap(owner: Element) -> bool:
-            if owner in foreign or (prose[None] and signs[owner] < signs[None]):
+            if prose[None] and signs[owner] < signs[None]:
                 return False
-            is_loose = owner.tag == "form" or (not owner.has_end_tag and owner in has_paragraph)
-            is_beside_article = signs[None] & _HAS_ARTICLE and owner not in self.named
-            return bool(signs[owner]) or (is_loose and not is_beside_article)
+            if owner in foreign:
+                return bool(signs[owner] & ~signs[None] & _HAS_HEADLINE)
+            if signs[owner] or (signs[None] & _HAS_ARTICLE and owner not in self.named):
+                return bool(signs[owner])
+            if owner.tag in ("div", "section") and (tags[owner] | tags[None]) & HEADINGS:
+                return bool(tags[owner] & HEADINGS) or not prose[None]
+            return owner.tag == "form" or (not owner.has_end_tag and "p" in tags[owner])
 
         return max((owner for owner in prose if not owner or may_wrap(owner)), key=prose.get)
 

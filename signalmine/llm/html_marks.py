@@ -44,7 +44,7 @@ class Role(Enum):
 
 
 class Mark(Enum):
-    """Why an element seems not to be text. Only what is ``FOREIGN`` cannot be a mere wrapper."""
+    """Why an element seems not to be text. Adverts, comments and controls are ``FOREIGN``."""
 
     HEADER = auto()
     FURNITURE = auto()

@@ -78,6 +78,10 @@ MISLEADING_CASES = [
     ("<svg><title/><text>{more}</text></svg><p>{prose}</p>", "prose"),
     ("<svg viewBox='0 0 1 1'><path d='M0 0'/><p>{prose}</p>", "prose"),
     (f"<nav><a href='/'>{{more}}</a>{STORY}", "title prose"),
+    (f"<div class='ad-wrapper'><article class='post comments'>{STORY}", "title prose"),
+    ("<div><header><h1>{more}</h1></header><article><h2>{title}</h2>{prose}", "title prose"),
+    ("<div class='widget blog'><h3>{title}</h3><div>{prose}</div></div>", "title prose"),
+    ("<article><h1>{title}</h1><div class='menu'><p>{prose}</p></div></article>", "title prose"),
     ("<div><header><h1>{title}</h1></header><p>{prose}</p></div>", "title prose"),
     ("<h1>{title}</h1><ul><li><a href='/'>{more}</a></ul><p>{prose}</p>", "title more prose"),
     (f"<div><a>Home</a></div>{STORY}<ul><li><a href='/'>{{more}}</a></ul>", "title prose more"),
