@@ -49,6 +49,9 @@ def arrow_uri(path: str) -> str:
     scheme, authority, rest = named.groups("") if named else ("file", "", os.path.abspath(path))
     if scheme.lower() not in _SCHEMES:
         raise ValueError(f"tasks cannot open {path}; use one of the schemes {', '.join(_SCHEMES)}")
+    if scheme.lower().startswith("wasb"):
+        # PyArrow finds the container in front of the account only under this host name.
+        authority = authority.replace(".blob.", ".dfs.", 1)
     return f"{_SCHEMES[scheme.lower()]}://{authority}{quote(rest)}"
 
 

@@ -126,12 +126,12 @@ def test_a_relative_folder_with_odd_characters_is_where_spark_puts_it(spark, voc
 def test_hadoop_schemes_are_translated_or_refused_before_any_work(spark, vocabulary):
     translated = {
         "s3a://bucket/a b": "s3://bucket/a%20b",
-        "wasbs://box@account.blob.example/x": "abfss://box@account.blob.example/x",
         "hdfs://names.example:8020/x": "hdfs://names.example:8020/x",
         "gs://bucket": "gs://bucket",
         "file:/x/50%": "file:///x/50%25",
     }
     assert {path: shared_files.arrow_uri(path) for path in translated} == translated
+    assert shared_files.locate("wasbs://box@madeup.blob.core.windows.net/a b")[1] == "box/a b"
     unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
     with pytest.raises(ValueError, match="tasks cannot open"):
         write_token_store(unreadable, vocabulary, "ftp://files.example/store")
