@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signalmine.llm.license_templates import NO_GRANT
+
 _SPELLINGS = {"licence": "license", "noderivs": "noderivatives"}
 # Conditions that a passage and a template must either both have or both lack.
 _CONDITIONS = (
@@ -32,6 +34,10 @@ _STATEMENT = (
     r"|\blicense\W+(?:version|v)?\W*\d|creative\W+commons|\bcc\W?(?:by\b|0)|public\W+domain"
     r"|permission\W+(?:is\W+(?:hereby\W+)?granted|to\W+(?:use|copy))|redistribution\W+and\W+use"
 )
+_OTHER_FAMILY = (
+    r"(?:licensed|released)\W+under\W++(?:the\W+|an?\W+)?+(?!this|same|terms|following|license)"
+    rf"(?:(?!{_FAMILY}|\bthis\b)[^;,]){{1,60}}?\blicense\b"
+)
 _POINTER = r"found\W+in\W+the\W+(?:license|copying)\S*\W+file"
 _RIDER = (
     r"\b(?:commercial|academic|educational|evaluation|internal|personal|research)"
@@ -67,9 +73,21 @@ def names_and_versions(plain: Column) -> Column:
 def claims(plain: Column) -> Column:
     """What a file's normalised passages say, whichever template they resemble.
 
-    ``states`` tells that it states terms of its own instead of pointing to a licence file, and
-    ``restricts`` that it limits who may use it. ``tags`` are its SPDX expressions.
+    ``states`` tells that it states terms of its own instead of pointing to a licence file,
+    ``restricts`` that it limits who may use it, and ``names_other`` that it is under a licence of
+    no known family. ``tags`` are its SPDX expressions.
     """
     restricts, tags = plain.rlike(_RIDER), F.regexp_extract_all(plain, F.lit(_SPDX_TAG), 1)
     states = (plain.rlike(_STATEMENT) & ~plain.rlike(_POINTER)) | restricts | (F.size(tags) > 0)
-    return F.struct(states.alias("states"), restricts.alias("restricts"), tags.alias("tags"))
+    found = {"states": states, "restricts": restricts, "names_other": plain.rlike(_OTHER_FAMILY)}
+    return F.struct(*(value.alias(name) for name, value in found.items()), tags.alias("tags"))
+
+
+def contradicts(found: Column, name: Column) -> Column:
+    """Whether a file's :func:`claims` rule out that it is simply under the licence ``name``."""
+    is_restrictive = name.contains("-NC-") | (name == NO_GRANT)
+    return (
+        (F.size(F.array_remove(found["tags"], F.lower(name))) > 0)
+        | (found["restricts"] & ~is_restrictive)
+        | (found["names_other"] & F.lower(name).rlike(_FAMILY))
+    )

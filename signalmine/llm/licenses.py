@@ -58,9 +58,9 @@ def scan_licenses(
     template's family, version and conditions, such as NonCommercial.
 
     A file is ``NOASSERTION`` if it states terms, or is a licence file, and matches nothing. So it
-    is if an SPDX tag contradicts the match, or a rider restricts it. Only a file that states no
-    terms inherits, from the licence file in the nearest folder above it, recognised or not. Ties
-    go to the first licence, then path, by name.
+    is if an SPDX tag, a rider or a second, unknown licence contradicts the match. Only a file that
+    states no terms inherits, from the licence file in the nearest folder above it, recognised or
+    not. Ties go to the first licence, then path, by name.
 
     All four columns are null if nothing applies. A null or empty text can only inherit, and a long
     one is searched to its end. A null ``repo`` is a repository of its own, and a null ``path`` lies
@@ -89,7 +89,8 @@ def scan_licenses(
     matches = materialize(_best_templates(passages, templates, min_similarity), "license-matches")
     own = lookup(passages.select("file", _passage_key()), matches, ["passage"]).groupBy("file")
     judged = scanned.drop("passages").join(own.agg(F.min("match").alias("match")), "file", "left")
-    judged = judged.withColumn("match", F.when(_is_uncontradicted(), F.col("match")))
+    stands = ~license_terms.contradicts(F.col("claims"), F.col("match.license"))
+    judged = judged.withColumn("match", F.when(stands, F.col("match")))
     speaks = F.isnotnull("match") | F.col("declares") | F.col("claims.states")
     found = F.when(speaks, F.struct(F.isnull("match"), "match", F.col("row.path")))
     judged = materialize(judged.withColumn("own", found).drop("match", "claims"), "own-licenses")
@@ -120,14 +121,6 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), gather)[0])
 
 
-def _is_uncontradicted() -> Column:
-    """Whether a file's ``claims`` leave its ``match`` standing."""
-    name = F.col("match.license")
-    is_restrictive = name.contains("-NC-") | (name == NO_GRANT)
-    tags_agree = F.size(F.array_remove("claims.tags", F.lower(name))) == 0
-    return tags_agree & (is_restrictive | ~F.col("claims.restricts"))
-
-
 def _passage_key() -> Column:
     return F.md5("text").alias("passage")
 

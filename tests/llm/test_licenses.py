@@ -128,6 +128,7 @@ def test_restricted_terms_never_pass_as_the_licence_above(spark):
         (commented(GRANTS["Apache-2.0"].lower().replace("apache", "campus")), UNRECOGNISED),
         (commented(GRANTS["MIT"], "It may not be used for commercial purposes."), UNRECOGNISED),
         (commented(GRANTS["Apache-2.0"], "The Commons Clause applies too."), UNRECOGNISED),
+        ("Licensed under the Made Up License.\n\nParts are\nunder the MIT License.", UNRECOGNISED),
         ("For non-commercial use only.", UNRECOGNISED),
         ("Proprietary and confidential.", UNRECOGNISED),
         ("License: ask us", UNRECOGNISED),
