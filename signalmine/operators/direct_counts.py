@@ -108,7 +108,9 @@ def _cells(baskets: DataFrame, n_drugs: int, min_support: int, keep: Sequence[st
     rows = keep_supported(_combinations(items, marginals, size, keep))
     if n_drugs > size:
         rows = _grow(rows, n_drugs)
-    return count_reports(rows, rows.drop("isr").columns, "dr_count")
+    # Beside all of a stratum's own columns, its key would only widen the shuffle.
+    redundant = ["isr", "_stratum"] if set(keep) == set(strata_of(baskets)) else ["isr"]
+    return count_reports(rows, rows.drop(*redundant).columns, "dr_count")
 
 
 def _items(baskets: DataFrame, n_drugs: int) -> DataFrame:
