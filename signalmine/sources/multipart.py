@@ -6,38 +6,19 @@ The module travels to the workers by value, so they need not have the library in
 from __future__ import annotations
 
 import os
+import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from importlib import import_module
-from importlib.util import find_spec
+from itertools import batched
 from typing import Any, NamedTuple, Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-
-from signalmine.sources.filesystem import hadoop_setting, split_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_S3_SCHEMES = ("s3", "s3a", "s3n")
-# Settings of Hadoop's S3 connector, and the argument of the boto3 client that means the same.
-_S3_CLIENT_ARGUMENTS = {
-    "endpoint": "endpoint_url",
-    "endpoint.region": "region_name",
-    "access.key": "aws_access_key_id",
-    "secret.key": "aws_secret_access_key",
-    "session.token": "aws_session_token",
-}
-# Settings that a plain client would bypass. Where one is made, writing is left to the connector.
-_S3_SAFEGUARDS = (
-    "acl.default",
-    "assumed.role.arn",
-    "encryption.algorithm",
-    "server-side-encryption-algorithm",
-)
+_SOURCES_PER_COMPOSE = 32
 
 
 class Part(NamedTuple):
@@ -138,28 +119,74 @@ class S3Upload:
         return getattr(self.connect(), name)(Bucket=self.bucket, Key=self.key, **arguments)
 
 
-def upload_for(spark: SparkSession, target: str) -> Upload | None:
-    """The upload that suits ``target``, if any. One to S3 needs boto3 on every machine."""
-    scheme, authority, path = split_path(spark, target)
-    if scheme == "file":
-        return MountedUpload(path)
-    if scheme in _S3_SCHEMES and find_spec("boto3"):
-        return _s3_upload(spark, authority, path.removeprefix("/"))
-    return None
+@dataclass(frozen=True)
+class BlockBlobUpload:
+    """A blob in Azure Storage. ``connect`` makes its ``BlobClient``.
 
+    Parts are staged as blocks that carry the draft's name, so two exports never mix theirs.
+    ``options`` go to the call that commits the blocks.
+    """
 
-def _s3_upload(spark: SparkSession, bucket: str, key: str) -> S3Upload | None:
-    """An upload to the endpoint, and with the keys, that Spark itself uses for the bucket."""
+    connect: Callable[[], Any] = field(repr=False)
+    options: dict[str, Any] = field(default_factory=dict)
+    min_part_bytes: int = 1
+    max_parts: int = 50_000
+
+    def begin(self, size: int) -> str:
+        return uuid.uuid4().hex
+
+    def put(self, draft: str, part: Part, content: bytes) -> str:
+        # The ids of a blob's blocks must all be equally long.
+        block_id = f"{draft}{part.number:05}"
+        self.connect().stage_block(block_id, content)
+        return block_id
 
-    def setting(name: str) -> str | None:
-        own = hadoop_setting(spark, f"fs.s3a.bucket.{bucket}.{name}")
-        return own or hadoop_setting(spark, f"fs.s3a.{name}")
+    def complete(self, draft: str, receipts: Sequence[str]) -> None:
+        self.connect().commit_block_list(list(receipts), if_none_match="*", **self.options)
+
+    def abort(self, draft: str) -> None:
+        """There is no call for it: staged blocks stay invisible, and expire after a week."""
+
+
+@dataclass(frozen=True)
+class ComposedUpload:
+    """An object in Google Cloud Storage. ``connect`` makes a ``storage.Client``.
+
+    Parts are objects in a hidden folder beside it, which the store joins a few at a time.
+    """
+
+    connect: Callable[[], Any] = field(repr=False)
+    bucket: str
+    key: str
+    min_part_bytes: int = 1
+    max_parts: int = 10_000
+
+    def begin(self, size: int) -> str:
+        folder, name = posixpath.split(self.key)
+        return posixpath.join(folder, f".{name}.{uuid.uuid4().hex}")
+
+    def put(self, draft: str, part: Part, content: bytes) -> str:
+        stored = self._bucket().blob(f"{draft}/{part.number}")
+        stored.upload_from_string(content)
+        return stored.name
+
+    def complete(self, draft: str, receipts: Sequence[str]) -> None:
+        bucket = self._bucket()
+
+        def composed(sources: Sequence[Any]) -> Any:
+            joined = bucket.blob(f"{draft}/{uuid.uuid4().hex}")
+            joined.compose(list(sources))
+            return joined
+
+        pieces = list(map(bucket.blob, receipts))
+        while len(pieces) > _SOURCES_PER_COMPOSE:
+            pieces = list(map(composed, batched(pieces, _SOURCES_PER_COMPOSE)))
+        bucket.blob(self.key).compose(pieces, if_generation_match=0)
+        self.abort(draft)
+
+    def abort(self, draft: str) -> None:
+        for piece in self._bucket().list_blobs(prefix=f"{draft}/"):
+            piece.delete()
 
-    if any(map(setting, _S3_SAFEGUARDS)):
-        return None
-    arguments = {theirs: setting(ours) or None for ours, theirs in _S3_CLIENT_ARGUMENTS.items()}
-    endpoint = arguments["endpoint_url"]
-    if endpoint and "://" not in endpoint:
-        protocol = "http" if setting("connection.ssl.enabled") == "false" else "https"
-        arguments["endpoint_url"] = f"{protocol}://{endpoint}"
-    return S3Upload(partial(import_module("boto3").client, "s3", **arguments), bucket, key)
+    def _bucket(self) -> Any:
+        return self.connect().bucket(self.bucket)

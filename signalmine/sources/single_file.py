@@ -7,6 +7,7 @@ not sorted again. Only sizes and receipts leave the executors, never any of the
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.sources import filesystem
-from signalmine.sources.multipart import Part, Upload, upload_for
+from signalmine.sources.multipart import Part, Upload
+from signalmine.sources.object_stores import upload_for
 
 PART_BYTES = 32 << 20
 
@@ -28,13 +30,15 @@ _MAX_JOINED_FILES = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
+_log = logging.getLogger(__name__)
+
 
 def publish_lines(lines: DataFrame, target: str, upload: Upload | None = None) -> None:
     """Write (pos, line), numbered from 0, as the new file ``target``. It appears only when whole.
 
-    Mounted folders and S3 take the parts as an :class:`Upload`; pass one for another store with
-    multipart writes. Without one, Spark writes the parts as files, for a file system such as HDFS
-    to relink. If it cannot, the store allows just one writer per file, and that is a single task.
+    Mounted folders, S3, Azure and Google Cloud Storage take the parts as an :class:`Upload`; pass
+    one for another store with multipart writes. Without one, Spark writes the parts as files, for a
+    file system such as HDFS to relink. If it cannot, a single task writes the file, with a warning.
 
     A failed attempt leaves nothing behind. ``lines`` is read more than once, and must not change.
     """
@@ -47,6 +51,8 @@ def publish_lines(lines: DataFrame, target: str, upload: Upload | None = None) -
         _upload_parts(blocks_by_part(lines, parts), parts, upload)
         return
     max_parts = _MAX_JOINED_FILES if filesystem.can_concatenate(spark, target) else 1
+    if max_parts == 1:
+        _log.warning("%s cannot be uploaded in parts, so one task writes all of it", target)
     blocks = blocks_by_part(lines, plan_parts(lines, PART_BYTES, max_parts))
     in_order = blocks.sortWithinPartitions("pos").select(F.col("block").cast("string"))
     with filesystem.temporary_folder(spark, target) as folder:
@@ -107,6 +113,9 @@ def _upload_parts(blocks: DataFrame, parts: Sequence[Part], upload: Upload) -> N
     try:
         receipts = dict(blocks.mapInArrow(put, "part long, receipt string").collect())
         upload.complete(draft, [receipts[part.number] for part in parts])
-    except BaseException:
-        upload.abort(draft)
+    except BaseException as failure:
+        try:
+            upload.abort(draft)
+        except Exception as another:
+            failure.add_note(f"The draft {draft} could not be discarded: {another!r}")
         raise

@@ -35,6 +35,24 @@ def salting_spark(spark):
         yield session
 
 
+@pytest.fixture
+def configure(spark):
+    """Makes settings of the file systems for the length of a test."""
+    hadoop, earlier = spark._jsc.hadoopConfiguration(), {}
+
+    def apply(settings: dict) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, hadoop.get(name))
+            hadoop.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        if value is None:
+            hadoop.unset(name)
+        else:
+            hadoop.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

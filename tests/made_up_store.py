@@ -36,7 +36,7 @@ class Client:
     def create_multipart_upload(self, **request):
         upload_id = uuid.uuid4().hex
         (self.folder / "uploads" / upload_id).mkdir()
-        self._record("create", **self.arguments)
+        self._record("create", **self.arguments, **request)
         return {"UploadId": upload_id}
 
     def upload_part(self, **request):

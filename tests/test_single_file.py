@@ -8,50 +8,23 @@ from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from signalmine.operators.ordering import number_rows
 from signalmine.plans.stages import export_graph
 from signalmine.schemas import SIGNALS
 from signalmine.sources import single_file
 from signalmine.sources.gexf import read_gexf_edges
-from signalmine.sources.multipart import MountedUpload, upload_for
+from signalmine.sources.multipart import MountedUpload
+from signalmine.sources.object_stores import upload_for
 from signalmine.sources.single_file import blocks_by_part, plan_parts, publish_lines
 from signalmine.sources.stages import write_stage
 from tests import made_up_store
 from tests.made_up_store import calls
-from tests.support import events_of, task_total
+from tests.support import events_of, numbered_lines, task_total, text_of
 
 LONG_ENOUGH = 25_000
 
 
-def numbered_lines(spark, n: int):
-    line = F.concat(F.repeat(F.lit("é"), (F.col("id") % 300).cast("int")), F.col("id") % 7)
-    return spark.range(n, numPartitions=3).select(F.col("id").alias("pos"), line.alias("line"))
-
-
-def text_of(n: int) -> bytes:
-    return "".join(f"{'é' * (pos % 300)}{pos % 7}\n" for pos in range(n)).encode()
-
-
-@pytest.fixture
-def configure(spark):
-    """Makes settings of the file systems for the length of a test."""
-    hadoop, earlier = spark._jsc.hadoopConfiguration(), {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, hadoop.get(name))
-            hadoop.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            hadoop.unset(name)
-        else:
-            hadoop.set(name, value)
-
-
 @pytest.fixture
 def bucket(tmp_path, configure, monkeypatch):
     """An ``s3a`` folder that Spark can read and write but not concatenate in, with a client."""
@@ -141,6 +114,27 @@ def test_encryption_is_not_bypassed_and_a_task_writes_instead(spark, tmp_path, b
     assert [path.name for path in (tmp_path / "objects/out").glob("[!.]*")] == ["lines"]
 
 
+def test_parts_are_encrypted_under_the_named_key(spark, tmp_path, bucket, configure):
+    # The name of a key that is made up for the test.
+    configure({"fs.s3a.encryption.algorithm": "SSE-KMS", "fs.s3a.encryption.key": "alias/made-up"})
+    publish_lines(numbered_lines(spark, LONG_ENOUGH), f"{bucket}/lines")
+    assert (tmp_path / "objects/out/lines").read_bytes() == text_of(LONG_ENOUGH)
+    (begun,) = calls(tmp_path, "create")
+    assert (begun["ServerSideEncryption"], begun["SSEKMSKeyId"]) == ("aws:kms", "alias/made-up")
+    assert len({part["task"] for part in calls(tmp_path, "part")}) == 2
+
+
+def test_a_failed_abort_does_not_hide_the_failure(spark, tmp_path, monkeypatch):
+    def refuse(upload, draft):
+        raise PermissionError("a made-up refusal")
+
+    (tmp_path / "theirs").write_text("theirs")
+    monkeypatch.setattr(MountedUpload, "abort", refuse)
+    upload = MountedUpload(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="could not be discarded.*made-up refusal"):
+        publish_lines(numbered_lines(spark, 5), f"{tmp_path}/free", upload)
+
+
 def test_a_file_system_that_concatenates_joins_the_parts(spark, tmp_path, configure, monkeypatch):
     raw = "org.apache.hadoop.fs.RawLocalFileSystem"
     configure({"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"})
