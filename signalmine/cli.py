@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from signalmine import schemas
+from signalmine.graph.measures import MEASURES
 from signalmine.model.fitting import N_STARTS, TOLERANCE, random_starts
 from signalmine.operators.squash import CUT_POINTS
 from signalmine.plans import intake, stages
@@ -88,7 +89,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def graph(spark: SparkSession, args: Namespace) -> None:
     """Write the network of stored signals as the GEXF document OUTPUT."""
-    stages.export_graph(spark, args.signals, args.output)
+    stages.export_graph(spark, args.signals, args.output, args.measures, args.min_core)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +139,8 @@ OPTIONS = {
     "--cut-points": dict(type=int, default=CUT_POINTS, help="cut points per actual count"),
     "--sketch": dict(action="store_true", help="estimate the cut points instead of sorting"),
     "--every": dict(metavar="INTERVAL", help="keep watching, such as every '5 minutes'"),
+    "--measures": dict(nargs="+", choices=MEASURES, default=(), help="attributes of the nodes"),
+    "--min-core": dict(type=int, default=1, help="partners that every drug shown must keep"),
 }
 _COHORT = [*Delivery._fields, "--min-year", "--max-age", "--report", "--strata"]
 _BOUND = ["--threshold", "--level", "--posterior", "--cap"]
@@ -156,7 +159,7 @@ JOBS = {
     squash: ["totals", "--min-support", "--cut-points", "--sketch"],
     fit: ["squashed", *_FITTING],
     score: ["totals", *_SCORING],
-    graph: ["signals"],
+    graph: ["signals", "--measures", "--min-core"],
     compare: ["new", "old"],
     validate: ["inbox"],
     ingest: ["inbox", "--every"],

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmine import schemas
 from signalmine.graph import network
+from signalmine.graph.measures import nodes_to_show
 from signalmine.model.fitting import TOLERANCE, fit_best, fit_from_candidates
 from signalmine.operators import counts, direct_counts, reports
 from signalmine.operators.cohort import (
@@ -226,8 +227,21 @@ def ranked_signals(totals: DataFrame, scoring: Scoring) -> DataFrame:
     return rank_signals(find_signals(totals, scoring))
 
 
-def export_graph(spark: SparkSession, signals_folder: str, document: str) -> None:
-    """Write the network of stored signals, less combination products, as one GEXF document."""
+def export_graph(
+    spark: SparkSession,
+    signals_folder: str,
+    document: str,
+    measures: Sequence[str] = (),
+    min_core: int = 1,
+) -> None:
+    """Write the network of stored signals, less combination products, as one GEXF document.
+
+    Its nodes carry ``measures`` as attributes. A ``min_core`` above 1 leaves only the drugs that
+    keep so many partners among themselves, and the edges between those.
+    """
     signals = network.drop_combination_products(read_stage(spark, signals_folder, schemas.SIGNALS))
-    nodes = network.graph_nodes(signals)
-    write_gexf(nodes, network.index_edges(network.graph_edges(signals), nodes), document)
+    nodes, edges = network.graph_nodes(signals), network.graph_edges(signals)
+    if measures or min_core > 1:
+        edges = materialize(edges, "edges")
+        nodes = nodes_to_show(nodes, edges, measures, min_core)
+    write_gexf(nodes, network.index_edges(edges, nodes), document, attributes=measures)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmine.graph import network
@@ -15,7 +17,7 @@ from signalmine.plans.stages import export_graph, store_signals
 from signalmine.queries import inputs
 from signalmine.schemas import SIGNALS, TRIPLE
 from signalmine.scratch import materialize
-from signalmine.sources.gexf import read_gexf_edges
+from signalmine.sources.gexf import read_gexf_edges, read_gexf_nodes
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +32,18 @@ def interaction_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_interaction_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the network of the stored signals as GEXF, and return the edges found in that file."""
-    run = inputs.new_run(spark)
-    store_signals(inputs.registry_totals(spark, data_dir), run)
-    document = f"{run.path}/interactions.gexf"
-    export_graph(spark, run.locate(SIGNALS), document)
-    return read_gexf_edges(spark, document)
+    return read_gexf_edges(spark, _exported(spark, data_dir))
+
+
+def export_measured_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the network with measures to colour and size it by, and return that file's nodes."""
+    measures = ("degree", "strength", "n_signals", "component", "core_number", "pagerank")
+    return read_gexf_nodes(spark, _exported(spark, data_dir, measures))
+
+
+def export_core_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the network without its loose ends, as its 2-core, and return that file's edges."""
+    return read_gexf_edges(spark, _exported(spark, data_dir, min_core=2))
 
 
 def interaction_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +73,15 @@ def interaction_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.withColumnsRenamed({"node": "drug", "size": "n_drugs"})
 
 
+def _exported(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = (), min_core: int = 1
+) -> str:
+    run = inputs.new_run(spark)
+    store_signals(inputs.registry_totals(spark, data_dir), run)
+    document = f"{run.path}/interactions.gexf"
+    export_graph(spark, run.locate(SIGNALS), document, measures, min_core)
+    return document
+
+
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.drop_combination_products(find_signals(inputs.registry_totals(spark, data_dir)))

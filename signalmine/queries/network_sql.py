@@ -18,6 +18,32 @@ _NETWORK_STEPS = f"""
             sum(weight) AS strength, sum(len(reacs))::BIGINT AS n_signals
         FROM arcs GROUP BY drug)"""
 
+_REACH_STEPS = """
+    reach(drug, origin) AS (
+        SELECT drug, drug FROM nodes
+        UNION SELECT other, origin FROM reach JOIN arcs USING (drug) WHERE origin < other),
+    members AS (SELECT drug, min(origin) AS component FROM reach GROUP BY drug)"""
+
+_WALK_STEPS = """
+    walk(step, drug, score, n_drugs) AS (
+        SELECT 0, drug, 1 / count(*) OVER (), count(*) OVER () FROM nodes
+        UNION ALL
+        SELECT step + 1, other, 0.15 / n_drugs + 0.85 * sum(score * weight / strength), n_drugs
+        FROM walk JOIN nodes USING (drug) JOIN arcs USING (drug) WHERE step < 160
+        GROUP BY step, other, n_drugs)"""
+
+# Peeling: drop the arcs of every drug whose degree is no more than the highest minimum so far.
+_PEELING_STEPS = """
+    peeled(drug, other, depth, falls) AS (
+        SELECT drug, other, 0::BIGINT, false FROM arcs
+        UNION ALL
+        SELECT drug, other, deepest, least(here, there) <= deepest FROM (
+            SELECT *, greatest(depth, min(here) OVER ()) AS deepest FROM (
+                SELECT *, count(*) OVER (PARTITION BY drug) AS here,
+                    count(*) OVER (PARTITION BY other) AS there
+                FROM peeled WHERE NOT falls))),
+    cores AS (SELECT drug, max(depth)::INTEGER AS core_number FROM peeled GROUP BY drug)"""
+
 EDGES = statement(
     _NETWORK_STEPS, "SELECT d1, d2, weight, array_to_string(reacs, '$') AS reactions FROM edges"
 )
@@ -47,10 +73,7 @@ TRIANGLES = statement(
 
 COMPONENTS = statement(
     _NETWORK_STEPS,
-    """reach(drug, origin) AS (
-        SELECT drug, drug FROM nodes
-        UNION SELECT other, origin FROM reach JOIN arcs USING (drug) WHERE origin < other),
-    members AS (SELECT drug, min(origin) AS component FROM reach GROUP BY drug)""",
+    _REACH_STEPS,
     """
     SELECT drug, component, count(*) OVER whole AS n_drugs,
         (sum(degree) OVER whole // 2)::BIGINT AS n_edges
@@ -59,27 +82,36 @@ COMPONENTS = statement(
 
 PAGERANK = statement(
     _NETWORK_STEPS,
-    """walk(step, drug, score, n_drugs) AS (
-        SELECT 0, drug, 1 / count(*) OVER (), count(*) OVER () FROM nodes
-        UNION ALL
-        SELECT step + 1, other, 0.15 / n_drugs + 0.85 * sum(score * weight / strength), n_drugs
-        FROM walk JOIN nodes USING (drug) JOIN arcs USING (drug) WHERE step < 160
-        GROUP BY step, other, n_drugs)""",
+    _WALK_STEPS,
     "SELECT drug, score FROM walk WHERE step = 160",
 )
 
-# Peeling: drop the arcs of every drug whose degree is no more than the highest minimum so far.
 CORE_NUMBERS = statement(
     _NETWORK_STEPS,
-    """peeled(drug, other, depth, falls) AS (
-        SELECT drug, other, 0::BIGINT, false FROM arcs
-        UNION ALL
-        SELECT drug, other, deepest, least(here, there) <= deepest FROM (
-            SELECT *, greatest(depth, min(here) OVER ()) AS deepest FROM (
-                SELECT *, count(*) OVER (PARTITION BY drug) AS here,
-                    count(*) OVER (PARTITION BY other) AS there
-                FROM peeled WHERE NOT falls)))""",
+    _PEELING_STEPS,
+    "SELECT drug, degree, core_number FROM cores JOIN nodes USING (drug)",
+)
+
+MEASURED_NODES = statement(
+    _NETWORK_STEPS,
+    _REACH_STEPS,
+    _WALK_STEPS,
+    _PEELING_STEPS,
+    """
+    SELECT node_id, drug AS label, degree, strength, n_signals, component, core_number,
+        score AS pagerank
+    FROM nodes JOIN members USING (drug) JOIN cores USING (drug) JOIN walk USING (drug)
+    WHERE step = 160""",
+)
+
+CORE_DOCUMENT_EDGES = statement(
+    _NETWORK_STEPS,
+    _PEELING_STEPS,
+    """shown AS (
+        SELECT row_number() OVER (ORDER BY node_id) - 1 AS id, drug
+        FROM nodes JOIN cores USING (drug) WHERE core_number >= 2)""",
     """
-    SELECT drug, degree, max(depth)::INTEGER AS core_number
-    FROM peeled JOIN nodes USING (drug) GROUP BY ALL""",
+    SELECT d1, d2, row_number() OVER (ORDER BY a.id, b.id) - 1 AS edge_id, a.id AS source,
+        b.id AS target, round(weight, 2) AS weight, array_to_string(reacs, '$') AS reactions
+    FROM edges JOIN shown a ON a.drug = d1 JOIN shown b ON b.drug = d2""",
 )

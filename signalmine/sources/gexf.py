@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from xml.etree import ElementTree
+from xml.sax.saxutils import quoteattr
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import evaluated_once
@@ -19,63 +23,116 @@ _OPENING = (
     "<meta><creator>signalmine</creator><description>Drug pairs with signals</description></meta>",
     '<graph mode="static" defaultedgetype="undirected">',
     '<attributes class="edge"><attribute id="0" title="reactions" type="string"/></attributes>',
-    "<nodes>",
 )
 _MIDDLE = ("</nodes>", "<edges>")
 _CLOSING = ("</edges>", "</graph>", "</gexf>")
 
+# Spark's types, and GEXF's names for them. Values of any other type are written as text.
+_TYPES = {
+    "bigint": "long",
+    "boolean": "boolean",
+    "double": "double",
+    "float": "float",
+    "int": "integer",
+}
+
+_NODE_ATTRIBUTES = '<attributes class="node">'
 _NODE = '<node id="%d" label="%s"/>'
+_NODE_WITH_VALUES = '<node id="%d" label="%s"><attvalues>%s</attvalues></node>'
 _EDGE = (
     '<edge id="%d" source="%d" target="%d" weight="%.2f">'
     '<attvalues><attvalue for="0" value="%s"/></attvalues></edge>'
 )
 
 
-def gexf_lines(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(pos, line): the document of numbered nodes and edges, one element per line."""
-    middle_at = len(_OPENING) + nodes.count()
+def gexf_lines(nodes: DataFrame, edges: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """(pos, line): the document of numbered nodes and edges, one element per line.
+
+    ``attributes`` names further columns of ``nodes`` to write, with their types. Nulls are omitted.
+    """
+    opening = [*_OPENING, *_declarations(nodes, attributes), "<nodes>"]
+    middle_at = len(opening) + nodes.count()
     edges_at = middle_at + len(_MIDDLE)
     frame = [
-        *enumerate(_OPENING),
+        *enumerate(opening),
         *enumerate(_MIDDLE, middle_at),
         *enumerate(_CLOSING, edges_at + edges.count()),
     ]
-    node = F.format_string(_NODE, "node_id", xml_attribute("label"))
     edge = F.format_string(
         _EDGE, "edge_id", "source", "target", "weight", xml_attribute("reactions")
     )
     return (
         local_table(nodes.sparkSession, frame, "pos bigint, line string")
-        .union(nodes.select(F.col("node_id") + len(_OPENING), node))
+        .union(nodes.select(F.col("node_id") + len(opening), _node(attributes)))
         .union(edges.select(F.col("edge_id") + edges_at, edge))
     )
 
 
-def write_gexf(nodes: DataFrame, edges: DataFrame, path: str, upload: Upload | None = None) -> None:
+def write_gexf(
+    nodes: DataFrame,
+    edges: DataFrame,
+    path: str,
+    upload: Upload | None = None,
+    attributes: Sequence[str] = (),
+) -> None:
     """Write the document as one new file; an export that was stopped can simply be run again.
 
     Tasks render and upload it in parts, as :func:`signalmine.sources.single_file.publish_lines`
     describes. Nodes and edges keep the order in which they were numbered, without a second sort.
     """
-    publish_lines(gexf_lines(nodes, edges), path, upload)
+    publish_lines(gexf_lines(nodes, edges, attributes), path, upload)
 
 
-def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:
-    """The edges of a document from :func:`write_gexf`, with their ends' labels ``d1``, ``d2``."""
+def read_gexf_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """(node_id, label) and the declared attributes, of a document from :func:`write_gexf`."""
     lines = spark.read.text(path)
+    declarations = lines.filter(lines.value.startswith(_NODE_ATTRIBUTES)).take(1)
+    declared = [one.attrib for (line,) in declarations for one in ElementTree.fromstring(line)]
+    ddl = "_id bigint, _label string, attvalues struct<attvalue array<%s>>"
+    nodes = _elements(lines, "node", ddl % "struct<_for string, _value string>")
+    values = F.map_from_entries("attvalues.attvalue")
+    attributes = (values[one["id"]].cast(one["type"]).alias(one["title"]) for one in declared)
+    return nodes.select(F.col("_id").alias("node_id"), F.col("_label").alias("label"), *attributes)
 
-    def elements(tag: str, ddl: str) -> DataFrame:
-        options = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-        parsed = evaluated_once(F.from_xml("value", ddl, options)).alias("element")
-        return lines.filter(lines.value.startswith(f"<{tag} ")).select(parsed).select("element.*")
 
-    edges = elements(
+def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:
+    """The edges of a document from :func:`write_gexf`, with their ends' labels ``d1``, ``d2``."""
+    lines = spark.read.text(path)
+    edges = _elements(
+        lines,
         "edge",
         "_id bigint, _source bigint, _target bigint, _weight double, "
         "attvalues struct<attvalue struct<_value string>>",
     ).withColumn("attvalues", F.col("attvalues.attvalue._value"))
     edges = edges.toDF("edge_id", "source", "target", "weight", "reactions")
-    nodes = elements("node", "_id bigint, _label string")
+    nodes = _elements(lines, "node", "_id bigint, _label string")
     labelled = lookup(edges, nodes.toDF("source", "d1"), ["source"])
     labelled = lookup(labelled, nodes.toDF("target", "d2"), ["target"])
     return labelled.select("d1", "d2", *edges.columns)
+
+
+def _declarations(nodes: DataFrame, attributes: Sequence[str]) -> list[str]:
+    kinds = {name: _TYPES.get(kind, "string") for name, kind in nodes.dtypes}
+    declared = "".join(
+        f'<attribute id="n{number}" title={quoteattr(name)} type="{kinds[name]}"/>'
+        for number, name in enumerate(attributes)
+    )
+    return [f"{_NODE_ATTRIBUTES}{declared}</attributes>"] if attributes else []
+
+
+def _node(attributes: Sequence[str]) -> Column:
+    if not attributes:
+        return F.format_string(_NODE, "node_id", xml_attribute("label"))
+    texts = (xml_attribute(F.col(name).cast("string")) for name in attributes)
+    values = (
+        F.concat(F.lit(f'<attvalue for="n{number}" value="'), text, F.lit('"/>'))
+        for number, text in enumerate(texts)
+    )
+    listed = F.concat_ws("", *values)
+    return F.format_string(_NODE_WITH_VALUES, "node_id", xml_attribute("label"), listed)
+
+
+def _elements(lines: DataFrame, tag: str, ddl: str) -> DataFrame:
+    options = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+    parsed = evaluated_once(F.from_xml("value", ddl, options)).alias("element")
+    return lines.filter(lines.value.startswith(f"<{tag} ")).select(parsed).select("element.*")
