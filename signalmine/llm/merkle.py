@@ -39,6 +39,11 @@ def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: _digest(step["before"], node, step["after"]))
 
 
+def proof_siblings(proof: Column | str) -> Column:
+    """The siblings of a proof end to end: level by level, and from left to right."""
+    return F.array_join(F.transform(proof, lambda step: F.concat(step.before, step.after)), "")
+
+
 def build_manifest(
     docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, arity: int = 3
 ) -> DataFrame:
@@ -77,7 +82,10 @@ def build_manifest(
 
 
 def verify_documents(
-    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = LEAF_FIELDS
+    docs: DataFrame,
+    manifest: DataFrame,
+    fields: Sequence[str] = LEAF_FIELDS,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """For each row of ``docs``, its entry in a stored manifest, ``folded_root`` and ``verified``.
 
@@ -86,6 +94,9 @@ def verify_documents(
     null or not, the first with the same leaf is taken, or else the first. A row whose id has no
     entry gets nulls and is not verified. Repeated rows each keep their row, no rows give no rows,
     and columns that are not among ``fields`` are ignored.
+
+    Whoever can alter a copy can often alter its manifest too. Given the ``trusted_root`` that the
+    publisher announced, a row is verified only if a proof of nothing but digests leads there.
     """
 
     def first_entries(name: str, *keys: str) -> DataFrame:
@@ -100,13 +111,33 @@ def verify_documents(
     entry = F.coalesce("by_content", "by_id", F.lit(_NO_ENTRY)).alias("entry")
     rows = materialize(rows.select("doc_id", F.col("leaf").alias("claimed"), entry), "claims")
     entries = manifest.drop("doc_id").withColumn("entry", F.col("position"))
+    is_proved = F.col("folded_root") == F.col("root")
+    if trusted_root is not None:
+        # Otherwise a step could spell out a published row whose text quotes a forged row's digest.
+        has_only_digests = ~proof_siblings("proof").rlike("[^0-9a-f]")
+        is_proved = (F.col("folded_root") == trusted_root) & has_only_digests
     return (
         lookup(rows, entries, ["entry"], "left")
         .select(*manifest.columns, fold_proof("claimed", "proof").alias("folded_root"))
-        .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+        .withColumn("verified", F.coalesce(is_proved, F.lit(False)))
     )
 
 
+def missing_documents(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = LEAF_FIELDS
+) -> DataFrame:
+    """(doc_id, leaf, n_missing): the published rows that a copy lacks, or holds too few times.
+
+    Proofs cannot show this, since a row that was dropped has nothing to fail. The original of an
+    altered row is missing too. Null ids match each other, no rows lack the whole manifest, and
+    columns that are not among ``fields`` are ignored.
+    """
+    listed = manifest.select("doc_id", "leaf", F.lit(1).alias("n_missing"))
+    held = docs.select("doc_id", leaf_digest(fields), F.lit(-1))
+    rows = listed.union(held).groupBy("doc_id", "leaf")
+    return rows.agg(F.sum("n_missing").alias("n_missing")).filter(F.col("n_missing") > 0)
+
+
 def _digest(*parts: Column | str) -> Column:
     return F.sha2(F.concat(*parts), 256)
 

@@ -15,7 +15,7 @@ from signalmine.llm.embedding_dedup import embedding_duplicate_groups
 from signalmine.llm.fingerprints import count_neighbours, weighted_simhash
 from signalmine.llm.html_extraction import extract_main_text
 from signalmine.llm.language_id import identify_language, train_language_identifier
-from signalmine.llm.merkle import build_manifest, verify_documents
+from signalmine.llm.merkle import build_manifest, proof_siblings, verify_documents
 from signalmine.llm.near_dedup import near_duplicate_groups
 from signalmine.llm.packing import pack_documents
 from signalmine.llm.periodic_runs import find_periodic_runs, longest_run
@@ -195,13 +195,12 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
 
 def manifest_audit(published: DataFrame, received: DataFrame) -> DataFrame:
     """Whether each received document is the published one, by the proofs of a Merkle manifest."""
-    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
     return verify_documents(received, build_manifest(published)).select(
         "doc_id",
         "leaf",
         "subroot",
         "root",
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.sha2(proof_siblings("proof"), 256).alias("proof_sha256"),
         "folded_root",
         "verified",
     )

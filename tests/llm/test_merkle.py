@@ -3,7 +3,7 @@
 import pytest
 
 from signalmine.llm import merkle
-from signalmine.llm.merkle import build_manifest, verify_documents
+from signalmine.llm.merkle import build_manifest, missing_documents, verify_documents
 from signalmine.llm.queries import manifest_audit
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
@@ -81,6 +81,35 @@ def test_a_lone_leaf_is_the_root_and_unknown_rows_fail(spark):
     assert_same_rows(checked, [entry, entry, (6, *[None] * 7, False)])
 
 
+def test_a_forged_manifest_fails_against_the_trusted_root(spark):
+    forged, forged_leaf = (2, "forged", None, None, None), sha256("1:2---6:forged")
+    published = [(1, f"<{forged_leaf}>", None, None, None), (2, "true", None, None, None)]
+    manifest = build_manifest(spark.createDataFrame(published, DOCUMENTS))
+    quoting, _ = in_order(manifest)
+    # One forgery names a root of its own. The other passes through the text of the first row.
+    through_text = [("1:1---66:<", ">"), *quoting.proof]
+    received = spark.createDataFrame([published[0], forged], DOCUMENTS)
+    for root, proof in [(forged_leaf, []), (quoting.root, through_text)]:
+        entries = [quoting, (2, None, 1, forged_leaf, root, root, proof)]
+        theirs = spark.createDataFrame(entries, manifest.schema)
+        checked = verify_documents(received, theirs, trusted_root=quoting.root)
+        expected = [(1, quoting.root, True), (2, root, False)]
+        assert_same_rows(checked.select("doc_id", "folded_root", "verified"), expected)
+
+
+def test_dropped_and_altered_rows_are_missing(spark):
+    kept, dropped, altered, repeated = [(key, "a", None, None, None) for key in (1, 2, 3, None)]
+    published = spark.createDataFrame([kept, dropped, altered, *[repeated] * 3], DOCUMENTS)
+    manifest = build_manifest(published)
+    received = spark.createDataFrame([kept, kept, (3, "", None, None, None), repeated], DOCUMENTS)
+    leaves = {2: "1:2---1:a", 3: "1:3---1:a", None: "----1:a"}
+    expected = [(key, sha256(leaves[key]), n) for key, n in [(2, 1), (3, 1), (None, 2)]]
+    assert_same_rows(missing_documents(with_clashing_columns(received), manifest), expected)
+    assert missing_documents(published, manifest).isEmpty()
+    assert missing_documents(published.limit(0), manifest).count() == 4
+    assert missing_documents(published, manifest.limit(0)).isEmpty()
+
+
 def test_empty_tables_and_wrong_arities(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert manifest_audit(empty, empty).collect() == []
