@@ -3,6 +3,9 @@
 Unit vectors are turned onto their principal axes, which keeps every cosine and moves most of the
 variation to the front. After some leading axes, the rest of a product is at most the product of
 the two *suffix norms*, so a pair is given up once its sum so far plus that bound falls short.
+
+Nearly all pairs end at the first bound, so that one is taken in single precision, with room for its
+worst rounding error. The sums of the pairs that pass it are in double precision throughout.
 """
 
 from __future__ import annotations
@@ -95,10 +98,12 @@ class Tile:
     def __init__(self, rows: np.ndarray, vectors: np.ndarray, axes: Axes):
         self.rows, self.vectors, self.turned = rows, vectors, axes.turn(vectors)
         length = vectors.shape[1]
-        self.stops = [length // 4, length // 2, length]
-        self.leading = sketches(self.turned, self.stops[0])
+        self.stops, leading = [0, length // 2, length], sketches(self.turned, length // 4)
+        self.leading = leading.astype(np.float32)
+        # Twice the most that rounding two unit vectors, and summing their product, can be off by.
+        self.rounding = (leading.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self.suffix_norms = {at: np.linalg.norm(self.turned[:, at:], axis=1) for at in self.stops}
-        self.low, self.high = self.leading.min(axis=0), self.leading.max(axis=0)
+        self.low, self.high = leading.min(axis=0), leading.max(axis=0)
         self.centre = self.turned.mean(axis=0)
         self.radius = np.linalg.norm(self.turned - self.centre, axis=1).max()
 
@@ -117,10 +122,10 @@ class Tile:
     def links(self, other: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the pairs whose cosine is ``threshold`` or more; each pair once."""
         floor, bounds = threshold - SLACK, self.leading @ other.leading.T
-        is_open = bounds >= floor
+        is_open = bounds >= floor - self.rounding
         pairs = np.flatnonzero(np.triu(is_open, 1) if other is self else is_open)
         a, b = np.divmod(pairs, len(other.rows))
-        sums = bounds.ravel()[pairs] - self.leading[a, -1] * other.leading[b, -1]
+        sums = np.zeros(len(pairs))
         for start, stop in pairwise(self.stops):
             ours, theirs = self.turned[:, start:stop], other.turned[:, start:stop]
             is_dense = len(a) * _SPARSE > bounds.size

@@ -78,6 +78,22 @@ def test_the_threshold_itself_links_at_any_magnitude(spark):
     assert_same_rows(embedding_duplicate_groups(table(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("length", [8, 64, 4096])
+def test_single_precision_bounds_lose_no_pair_at_the_threshold(length):
+    # The pairs differ only on the leading axes, so their first bound is their cosine.
+    rng, n, n_leading = np.random.default_rng(length), 400, length // 4
+    planes = np.linalg.qr(rng.normal(size=(n, n_leading, 2)))[0]
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (n, 1))
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    own_axes = cosine_tiles.Axes(np.empty((0, 0)), np.empty(0), np.empty(0))
+    ours, theirs = (
+        cosine_tiles.Tile(np.arange(n), np.pad(side, [(0, 0), (0, length - n_leading)]), own_axes)
+        for side in (planes[..., 0], partners)
+    )
+    a, b = ours.links(theirs, 0.95)
+    assert a[a == b].tolist() == list(range(0, n, 2))
+
+
 def test_vectors_too_long_to_turn_are_still_compared(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "MAX_TURNED_LENGTH", 8)
     rows = clustered(3, 100, 16)
