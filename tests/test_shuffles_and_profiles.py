@@ -6,6 +6,7 @@ import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -143,6 +144,23 @@ def test_a_reaction_in_every_profile_costs_a_linear_shuffle(spark, monkeypatch,
     assert records(1200) < 2.2 * records(600)
 
 
+def test_a_large_group_of_equal_profiles_costs_a_linear_shuffle(
+    salting_spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(profiles, "WEIGHTS_PER_BLOCK", 20)
+    copied = {"x": 1.0, "y": 2.0, "z": 0.5}
+    # Multiples tie with the copies, before, among and after them. The twins are too few to thin.
+    others = {name: {"x": 2.0, "y": 4.0, "z": 1.0} for name in ("a", "copy 1b", "É")}
+    others |= {f"twin {i}": {"x": 1.0, "w": 1.0} for i in range(4)} | {"near": copied | {"w": 0.1}}
+
+    def records(n: int) -> int:
+        vectors = others | {f"copy {i}": copied for i in range(n)}
+        compare = partial(assert_exact_neighbours, salting_spark, vectors)
+        return shuffled(salting_spark, tmp_path / str(n), compare)
+
+    assert records(600) < 2 * records(300)
+
+
 def test_a_worker_without_the_library_can_load_the_tile_kernel():
     script = "import pickle, sys; sys.modules['signalmine'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(best_in_tile)
