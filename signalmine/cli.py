@@ -88,8 +88,9 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 def graph(spark: SparkSession, args: Namespace) -> None:
-    """Write the network of stored signals as the GEXF document OUTPUT."""
-    stages.export_graph(spark, args.signals, args.output, args.measures, args.min_core)
+    """Write the network of stored signals as the GEXF document, or folder of volumes, OUTPUT."""
+    view = args.measures, args.min_core, args.volume_edges
+    stages.export_graph(spark, args.signals, args.output, *view)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +142,7 @@ OPTIONS = {
     "--every": dict(metavar="INTERVAL", help="keep watching, such as every '5 minutes'"),
     "--measures": dict(nargs="+", choices=MEASURES, default=(), help="attributes of the nodes"),
     "--min-core": dict(type=int, default=1, help="partners that every drug shown must keep"),
+    "--volume-edges": dict(type=int, help="write a folder of documents with so many edges each"),
 }
 _COHORT = [*Delivery._fields, "--min-year", "--max-age", "--report", "--strata"]
 _BOUND = ["--threshold", "--level", "--posterior", "--cap"]
@@ -159,7 +161,7 @@ JOBS = {
     squash: ["totals", "--min-support", "--cut-points", "--sketch"],
     fit: ["squashed", *_FITTING],
     score: ["totals", *_SCORING],
-    graph: ["signals", "--measures", "--min-core"],
+    graph: ["signals", "--measures", "--min-core", "--volume-edges"],
     compare: ["new", "old"],
     validate: ["inbox"],
     ingest: ["inbox", "--every"],

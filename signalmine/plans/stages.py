@@ -37,7 +37,7 @@ from signalmine.scratch import materialize
 from signalmine.session import local_table, run_together, with_defaults
 from signalmine.settings import Cohort, Scoring
 from signalmine.sources.deliveries import Delivery, read_delivery
-from signalmine.sources.gexf import write_gexf
+from signalmine.sources.gexf import write_gexf, write_gexf_volumes
 from signalmine.sources.stages import read_stage
 from signalmine.sources.tables import ReportTables
 
@@ -233,15 +233,21 @@ def export_graph(
     document: str,
     measures: Sequence[str] = (),
     min_core: int = 1,
+    volume_edges: int | None = None,
 ) -> None:
     """Write the network of stored signals, less combination products, as one GEXF document.
 
     Its nodes carry ``measures`` as attributes. A ``min_core`` above 1 leaves only the drugs that
-    keep so many partners among themselves, and the edges between those.
+    keep so many partners among themselves, and the edges between those. With ``volume_edges``,
+    ``document`` becomes a folder of documents that each have at most so many edges.
     """
     signals = network.drop_combination_products(read_stage(spark, signals_folder, schemas.SIGNALS))
     nodes, edges = network.graph_nodes(signals), network.graph_edges(signals)
     if measures or min_core > 1:
         edges = materialize(edges, "edges")
         nodes = nodes_to_show(nodes, edges, measures, min_core)
-    write_gexf(nodes, network.index_edges(edges, nodes), document, attributes=measures)
+    edges = network.index_edges(edges, nodes)
+    if volume_edges is None:
+        write_gexf(nodes, edges, document, attributes=measures)
+    else:
+        write_gexf_volumes(nodes, edges, document, volume_edges, measures)

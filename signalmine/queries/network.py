@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,9 @@ from signalmine.plans.stages import export_graph, store_signals
 from signalmine.queries import inputs
 from signalmine.schemas import SIGNALS, TRIPLE
 from signalmine.scratch import materialize
-from signalmine.sources.gexf import read_gexf_edges, read_gexf_nodes
+from signalmine.sources.gexf import read_gexf_edges, read_gexf_nodes, read_gexf_volumes
+
+VOLUME_EDGES = 5000
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def export_interaction_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_measured_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the network with measures to colour and size it by, and return that file's nodes."""
     measures = ("degree", "strength", "n_signals", "component", "core_number", "pagerank")
-    return read_gexf_nodes(spark, _exported(spark, data_dir, measures))
+    return read_gexf_nodes(spark, _exported(spark, data_dir, measures=measures))
 
 
 def export_core_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,11 @@ def export_core_gexf(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gexf_edges(spark, _exported(spark, data_dir, min_core=2))
 
 
+def export_gexf_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole network as documents small enough to draw, and return the edges of each."""
+    return read_gexf_volumes(spark, _exported(spark, data_dir, volume_edges=VOLUME_EDGES))
+
+
 def interaction_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of three drugs in which every pair has a signal."""
     signals = _signals(spark, data_dir).select(*TRIPLE, "eb05")
@@ -73,13 +80,11 @@ def interaction_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.withColumnsRenamed({"node": "drug", "size": "n_drugs"})
 
 
-def _exported(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = (), min_core: int = 1
-) -> str:
+def _exported(spark: SparkSession, data_dir: str, **view: Any) -> str:
     run = inputs.new_run(spark)
     store_signals(inputs.registry_totals(spark, data_dir), run)
     document = f"{run.path}/interactions.gexf"
-    export_graph(spark, run.locate(SIGNALS), document, measures, min_core)
+    export_graph(spark, run.locate(SIGNALS), document, **view)
     return document
 
 

@@ -1,5 +1,6 @@
 """What the analyses of :mod:`signalmine.queries.network` return, in DuckDB's SQL."""
 
+from signalmine.queries.network import VOLUME_EDGES
 from signalmine.queries.shared_sql import scoring_steps, statement
 
 _NETWORK_STEPS = f"""
@@ -61,6 +62,8 @@ DOCUMENT_EDGES = statement(
     FROM edges JOIN nodes a ON a.drug = d1 JOIN nodes b ON b.drug = d2""",
 )
 
+EDGES_BY_VOLUME = f"SELECT *, edge_id // {VOLUME_EDGES} AS volume FROM ({DOCUMENT_EDGES})"
+
 TRIANGLES = statement(
     _NETWORK_STEPS,
     """

@@ -144,16 +144,20 @@ def can_concatenate(spark: SparkSession, path: str) -> bool:
 
 def publish_joined(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
     """Make files of a scratch folder the new ``target``; several need :func:`can_concatenate`."""
+    draft = f"{folder}/{names[0] if len(names) == 1 else 'joined'}"
+    if len(names) != 1:
+        file_system, joined = _locate(spark, draft)
+        file_system.create(joined, False).close()
+        parts = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(names))
+        parts[:] = [_locate(spark, f"{folder}/{name}")[1] for name in names]
+        file_system.concat(joined, parts)
+    publish(spark, draft, target)
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished file or folder the name ``target``, which must be free."""
     file_system, location = _locate(spark, target)
-    draft, *parts = (_locate(spark, f"{folder}/{name}")[1] for name in ("joined", *names))
-    if len(parts) == 1:
-        draft = parts[0]
-    else:
-        file_system.create(draft, False).close()
-        sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(parts))
-        sources[:] = parts
-        file_system.concat(draft, sources)
     if file_system.exists(location):
         raise FileExistsError(f"{target} exists already")
-    if not file_system.rename(draft, location):
+    if not file_system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"{target} could not be published")

@@ -1,7 +1,8 @@
-"""The network as a GEXF 1.2 document, which graph viewers open."""
+"""The network in GEXF 1.2, which graph viewers open: as one document, or as a set of volumes."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
@@ -13,6 +14,7 @@ from signalmine.functions.arrays import evaluated_once
 from signalmine.functions.text import xml_attribute
 from signalmine.operators.skew import lookup
 from signalmine.session import local_table
+from signalmine.sources import filesystem
 from signalmine.sources.multipart import Upload
 from signalmine.sources.single_file import publish_lines
 
@@ -50,7 +52,7 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame, attributes: Sequence[str] = (
 
     ``attributes`` names further columns of ``nodes`` to write, with their types. Nulls are omitted.
     """
-    opening = [*_OPENING, *_declarations(nodes, attributes), "<nodes>"]
+    opening = _opening(nodes, attributes)
     middle_at = len(opening) + nodes.count()
     edges_at = middle_at + len(_MIDDLE)
     frame = [
@@ -58,13 +60,10 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame, attributes: Sequence[str] = (
         *enumerate(_MIDDLE, middle_at),
         *enumerate(_CLOSING, edges_at + edges.count()),
     ]
-    edge = F.format_string(
-        _EDGE, "edge_id", "source", "target", "weight", xml_attribute("reactions")
-    )
     return (
         local_table(nodes.sparkSession, frame, "pos bigint, line string")
         .union(nodes.select(F.col("node_id") + len(opening), _node(attributes)))
-        .union(edges.select(F.col("edge_id") + edges_at, edge))
+        .union(edges.select(F.col("edge_id") + edges_at, _edge()))
     )
 
 
@@ -83,6 +82,36 @@ def write_gexf(
     publish_lines(gexf_lines(nodes, edges, attributes), path, upload)
 
 
+def write_gexf_volumes(
+    nodes: DataFrame, edges: DataFrame, folder: str, max_edges: int, attributes: Sequence[str] = ()
+) -> None:
+    """Write a new folder of documents, ``volume-00000.gexf`` and on, with ``max_edges`` each.
+
+    A volume holds consecutive edges and just the nodes at their ends, so it opens on its own. Ids
+    are those of the whole network, so a viewer can merge any volumes. No edges give one empty
+    volume. Spark's own writer does the work, so it is parallel on every file system, and a hub is
+    split like any other run of edges. The folder gets its name only once all volumes are whole.
+    """
+    spark, folder = nodes.sparkSession, folder.rstrip("/")
+    if max_edges < 1:
+        raise ValueError("a volume needs room for at least one edge")
+    if filesystem.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    n_volumes = max(math.ceil(edges.count() / max_edges), 1)
+    edges = edges.withColumn("volume", F.expr(f"edge_id div {max_edges}"))
+    lines = _volume_lines(nodes, edges, n_volumes, attributes)
+    in_order = lines.repartition("volume").sortWithinPartitions("volume", "section", "pos")
+    writer = in_order.select("volume", "line").write.partitionBy("volume")
+    with filesystem.temporary_folder(spark, folder) as draft:
+        writer.option("maxRecordsPerFile", 0).text(f"{draft}/parts", "none", lineSep="\n")
+        filesystem.make_folder(spark, f"{draft}/named")
+        for volume in range(n_volumes):
+            own = f"{draft}/parts/volume={volume}"
+            (name,) = (one for one in filesystem.list_names(spark, own) if one.startswith("part-"))
+            filesystem.publish(spark, f"{own}/{name}", f"{draft}/named/volume-{volume:05}.gexf")
+        filesystem.publish(spark, f"{draft}/named", folder)
+
+
 def read_gexf_nodes(spark: SparkSession, path: str) -> DataFrame:
     """(node_id, label) and the declared attributes, of a document from :func:`write_gexf`."""
     lines = spark.read.text(path)
@@ -97,27 +126,55 @@ def read_gexf_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 def read_gexf_edges(spark: SparkSession, path: str) -> DataFrame:
     """The edges of a document from :func:`write_gexf`, with their ends' labels ``d1``, ``d2``."""
-    lines = spark.read.text(path)
+    return _labelled_edges(spark.read.text(path))
+
+
+def read_gexf_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of :func:`write_gexf_volumes` with their ``volume``, labelled by its own nodes."""
+    volume = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("long")
+    lines = spark.read.text(folder, pathGlobFilter="volume-[0-9]*.gexf")
+    return _labelled_edges(lines.withColumn("volume", volume), "volume")
+
+
+def _volume_lines(
+    nodes: DataFrame, edges: DataFrame, n_volumes: int, attributes: Sequence[str]
+) -> DataFrame:
+    """(volume, section, pos, line). The fixed parts are the even sections."""
+    fixed = ["\n".join(part) for part in (_opening(nodes, attributes), _MIDDLE, _CLOSING)]
+    frames = nodes.sparkSession.range(n_volumes).select("id", F.posexplode(F.lit(fixed)))
+    # A hub is left once in each volume, so the join has no hot key.
+    ends = edges.select("volume", F.explode(F.array("source", "target")).alias("node_id"))
+    ends = ends.distinct().join(nodes.select("node_id", _node(attributes).alias("line")), "node_id")
+    return (
+        frames.select("id", 2 * F.col("pos"), F.lit(0), "col")
+        .union(ends.select("volume", F.lit(1), "node_id", "line"))
+        .union(edges.select("volume", F.lit(3), "edge_id", _edge()))
+        .toDF("volume", "section", "pos", "line")
+    )
+
+
+def _labelled_edges(lines: DataFrame, *keys: str) -> DataFrame:
     edges = _elements(
         lines,
         "edge",
         "_id bigint, _source bigint, _target bigint, _weight double, "
         "attvalues struct<attvalue struct<_value string>>",
     ).withColumn("attvalues", F.col("attvalues.attvalue._value"))
-    edges = edges.toDF("edge_id", "source", "target", "weight", "reactions")
+    edges = edges.toDF("edge_id", "source", "target", "weight", "reactions", *keys)
     nodes = _elements(lines, "node", "_id bigint, _label string")
-    labelled = lookup(edges, nodes.toDF("source", "d1"), ["source"])
-    labelled = lookup(labelled, nodes.toDF("target", "d2"), ["target"])
+    labelled = lookup(edges, nodes.toDF("source", "d1", *keys), ["source", *keys])
+    labelled = lookup(labelled, nodes.toDF("target", "d2", *keys), ["target", *keys])
     return labelled.select("d1", "d2", *edges.columns)
 
 
-def _declarations(nodes: DataFrame, attributes: Sequence[str]) -> list[str]:
+def _opening(nodes: DataFrame, attributes: Sequence[str]) -> list[str]:
     kinds = {name: _TYPES.get(kind, "string") for name, kind in nodes.dtypes}
     declared = "".join(
         f'<attribute id="n{number}" title={quoteattr(name)} type="{kinds[name]}"/>'
         for number, name in enumerate(attributes)
     )
-    return [f"{_NODE_ATTRIBUTES}{declared}</attributes>"] if attributes else []
+    declarations = [f"{_NODE_ATTRIBUTES}{declared}</attributes>"] if attributes else []
+    return [*_OPENING, *declarations, "<nodes>"]
 
 
 def _node(attributes: Sequence[str]) -> Column:
@@ -132,7 +189,14 @@ def _node(attributes: Sequence[str]) -> Column:
     return F.format_string(_NODE_WITH_VALUES, "node_id", xml_attribute("label"), listed)
 
 
+def _edge() -> Column:
+    reactions = xml_attribute("reactions")
+    return F.format_string(_EDGE, "edge_id", "source", "target", "weight", reactions)
+
+
 def _elements(lines: DataFrame, tag: str, ddl: str) -> DataFrame:
+    """The fields of the elements with this tag, then the other columns of their lines."""
     options = {"attributePrefix": "_", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
     parsed = evaluated_once(F.from_xml("value", ddl, options)).alias("element")
-    return lines.filter(lines.value.startswith(f"<{tag} ")).select(parsed).select("element.*")
+    tagged, others = lines.filter(lines.value.startswith(f"<{tag} ")), lines.drop("value").columns
+    return tagged.select(parsed, *others).select("element.*", *others)

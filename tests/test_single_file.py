@@ -4,6 +4,7 @@ import os
 import sys
 import uuid
 from dataclasses import replace
+from functools import partial
 from xml.etree import ElementTree
 
 import pytest
@@ -13,7 +14,7 @@ from signalmine.operators.ordering import number_rows
 from signalmine.plans.stages import export_graph
 from signalmine.schemas import SIGNALS
 from signalmine.sources import single_file
-from signalmine.sources.gexf import read_gexf_edges
+from signalmine.sources.gexf import read_gexf_edges, read_gexf_volumes
 from signalmine.sources.multipart import MountedUpload
 from signalmine.sources.object_stores import upload_for
 from signalmine.sources.single_file import blocks_by_part, plan_parts, publish_lines
@@ -114,6 +115,23 @@ def test_encryption_is_not_bypassed_and_a_task_writes_instead(spark, tmp_path, b
     assert [path.name for path in (tmp_path / "objects/out").glob("[!.]*")] == ["lines"]
 
 
+def test_volumes_need_neither_a_client_nor_concatenation(salting_spark, tmp_path, bucket):
+    spark, stored = salting_spark, tmp_path / "objects/out/set"
+    signals = spark.range(30_000).selectExpr(
+        *("'HUB' d1", "concat('Z', id) d2", "repeat(md5(string(id)), 10) reac"),
+        *("3L actual", "1D expected", "3D rr", "double(id) ebgm", "2.5D eb05"),
+    )
+    write_stage(signals, f"{tmp_path}/signals", SIGNALS)
+    export = partial(export_graph, spark, f"{tmp_path}/signals", f"{bucket}/set", volume_edges=1000)
+    events = events_of(spark, tmp_path / "log", export)
+
+    assert read_gexf_volumes(spark, f"{bucket}/set").select("d2").distinct().count() == 30_000
+    assert os.listdir(stored.parent) == ["set"] and not os.listdir(tmp_path / "calls")
+    size = sum(volume.stat().st_size for volume in stored.glob("volume-*.gexf"))
+    written = [task_total([event], "Output Metrics", "Bytes Written") for event in events]
+    assert size / 4 < max(written) < size * 0.6 and task_total(events, "Result Size") < size / 20
+
+
 def test_parts_are_encrypted_under_the_named_key(spark, tmp_path, bucket, configure):
     # The name of a key that is made up for the test.
     configure({"fs.s3a.encryption.algorithm": "SSE-KMS", "fs.s3a.encryption.key": "alias/made-up"})
