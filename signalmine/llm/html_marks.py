@@ -8,10 +8,11 @@ from enum import Enum, auto
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_UNSEEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Tags whose text is never prose, and the tags and ARIA roles of page furniture.
-_CONTROL_TAGS = frozenset("audio button canvas label object select svg video".split())
+_CONTROL_TAGS = frozenset("audio button canvas datalist label object select svg video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
@@ -20,7 +21,8 @@ _FURNITURE_ROLES = frozenset(
 
 # Words in class names and ids: for adverts and comments, for other furniture, and for mere layout.
 _FOREIGN_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement comment comments disqus replies".split()
+    "ad ads adsense advert adverts advertisement comment commentlist comments disqus "
+    "replies".split()
 )
 _FURNITURE_WORDS = frozenset(
     "alert banner breadcrumb breadcrumbs consent cookie cookies dialog footer gdpr masthead menu "
@@ -28,9 +30,9 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 _LAYOUT_WORDS = frozenset(
-    "area articles bar block bottom box button buttons container form global icons inline inner "
-    "item left link links list main mobile page panel posts primary reader right secondary section "
-    "signup site slot stories top unit user wrap wrapper".split()
+    "area articles bar block body bottom box button buttons container form global icons inline "
+    "inner item left link links list main mobile page panel posts primary reader right secondary "
+    "section signup site slot stories thread top unit user wrap wrapper".split()
 )
 _NAMING_WORDS = _FOREIGN_WORDS | _FURNITURE_WORDS | _LAYOUT_WORDS | {"header"}
 
@@ -72,14 +74,19 @@ def classify(tag: str, attributes: str, in_text: bool, in_code: bool) -> tuple[R
         words &= set() if tag in HEADINGS else _FOREIGN_WORDS
     if not in_code:
         words |= _naming_words(values.get("class", ""))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if tag in _CONTROL_TAGS or is_hidden or words & _FOREIGN_WORDS:
+    if tag in _CONTROL_TAGS or _is_hidden(values) or words & _FOREIGN_WORDS:
         return role, Mark.FOREIGN
     if tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return role, Mark.FURNITURE
     return role, Mark.HEADER if tag == "header" or "header" in words else None
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    """What is hidden ``until-found`` is text that has merely been folded away."""
+    is_unseen = "style" in values and bool(_UNSEEN_STYLE.search(values["style"]))
+    return is_unseen or values.get("hidden", "until-found").lower() != "until-found"
+
+
 def _naming_words(names: str) -> set[str]:
     """The words of those names that consist of nothing but furniture and layout words."""
     words: set[str] = set()

@@ -16,14 +16,18 @@ from signalmine.llm.html_marks import Mark, Role, classify
 
 # Comments, elements whose content is never shown (unless self-closed), tags, and declarations.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^>]*/>)
-             .*?(?:</\1\s*>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | title(?=[\s/>])(?![^>]*/>) .*?(?=<(?:/title|/head|body)[\s/>]|\Z)
+           | (script|style|textarea|noscript|noframes|noembed|iframe)(?=[\s/>])(?![^>]*/>)
+             .*?(?=</\1[\s/>]|\Z)
            | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) (?:>|\Z)
-           | [!?][^>]*(?:>|\Z) )""",
+           | [!?/][^>]*(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _FIRST_CLASS = re.compile(r"""\bclass\s*=\s*["']?\s*([^\s"'\d]*)""", re.IGNORECASE)
+_LINK_TARGET = re.compile(r"(?!.*\bhref\b).*\s(?:name|id)\s*=", re.IGNORECASE | re.DOTALL)
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = ("/", " /", '"/', "'/")
 
 # Tag names, by what they mean for the text.
@@ -78,11 +82,17 @@ class Page:
 
         opening_text, *rest = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(opening_text)
+        n_templates = 0
         for _, closes, tag, attributes, text in batched(rest, 5):
+            tag = tag and tag.lower()
+            if tag == "template" and attributes[-2:] not in _SELF_CLOSING:
+                n_templates = max(n_templates - 1, 0) if closes else n_templates + 1
+            if n_templates:
+                continue
             if tag and closes:
-                self._end(tag.lower())
+                self._end(tag)
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(tag, attributes)
             if text:
                 self._add_text(text)
         self._close_from(1)
@@ -96,7 +106,7 @@ class Page:
         return found
 
     def _add_text(self, text: str) -> None:
-        text, element = unescape(text), self._open[-1][1]
+        text, element = unescape(_LONG_REFERENCE.sub(r"&#\1", text)), self._open[-1][1]
         self.fragments.append(Fragment(text, self._block, element, bool(self._depths["a"])))
         if shown := text.strip():
             element.content.append(shown)
@@ -107,6 +117,8 @@ class Page:
         self._block += is_block or tag in ("br", "hr")
         if tag in _VOID or (not is_block and attributes[-2:] in _SELF_CLOSING):
             return
+        if tag == "a" and _LINK_TARGET.match(attributes):
+            return
         if is_block and depths["svg"] and not depths["foreignobject"]:
             self._close_from(depths["svg"][0])
         while is_block and self._open[self._block_depths[-1]][0] in ("p", *_ENDS.get(tag, ())):
@@ -115,6 +127,9 @@ class Page:
         in_text, in_code = depths["article"] or depths["main"], depths["pre"] or depths["code"]
         role, mark = classify(tag, attributes, bool(in_text), bool(in_code))
         element = self._open[-1][1]
+        if element.tag == "p" and element.n_chars and mark is not Mark.FOREIGN:
+            # Words within a sentence are no menu or notice, whatever their class is called.
+            mark = None
         if is_block or mark or role is not Role.PLAIN:
             label = " ".join([tag, *_FIRST_CLASS.findall(attributes if tag != "body" else "")])
             frame = xxh3_64_intdigest(label.encode(), element.frame) >> 1

@@ -57,6 +57,17 @@ MARKUP_CASES = [
         "<div>The story, at some length</div></div><div class=comment>Nice post</div>",
         "Title\nThe story, at some length",
     ),
+    ("<!--><p>a<!---><p>b<!-- no --!><p>c</ no></>d", "a\nb\ncd"),
+    ("<head><title>never closed</head><body><p>yes", "yes"),
+    ("<script>no</script type=x><p>yes<noframes>no</noframes><datalist><option>no", "yes"),
+    ("<p>y<template><template>no</template><p>no</template>e</template><template/>s", "yes"),
+    ("<div><a name=top><div>One</div><div>Two</div></div>", "One\nTwo"),
+    ("<div><a id=home HREF=/>Home</a></div><p>Text", "Text"),
+    ("<p>Open the <span class=menu>File</span> tab<p><span class=share>Send", "Open the File tab"),
+    ("<p>a<p hidden=until-found>b<p style='DISPLAY : NONE'>no", "a\nb"),
+    ("<p>a<p style=visibility:hidden>no<p style='backface-visibility:hidden'>b", "a\nb"),
+    ("<p>Text</p><ol class=commentlist><li>Hi</ol><div id=disqus_thread>Ho</div>", "Text"),
+    (f"<p>&#{'9' * 5000}; &#{'0' * 5000}233;", "\N{REPLACEMENT CHARACTER} é"),
     ("<div>" * 50_000 + "deep", "deep"),
     ("<p>word</p>" * 50_000, "\n".join(["word"] * 50_000)),
 ]
