@@ -19,6 +19,7 @@ from signalmine.llm.tasks import slices
 from signalmine.llm.vectors import concatenated_ranges, run_starts
 
 _ITEMS_PER_STEP = 1 << 20
+_SEARCHES_PER_STEP = 1 << 13
 
 
 class Runs(NamedTuple):
@@ -116,13 +117,25 @@ def _branching_squares(suffixes: np.ndarray, ranks: np.ndarray, lcp: np.ndarray)
 def _first_at_most(values: np.ndarray, begin: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """The first index from each ``begin`` with a value of at most ``limit``, as the last one has.
 
-    A search that leaves its pair of values goes on among the minima of the pairs.
+    In a text that is one long loop, every search climbs all the levels, so few go at a time.
     """
+    levels, found = [values], np.empty_like(begin)
+    while len(values) > 2:
+        values = np.append(np.minimum(values[:-1:2], values[1::2]), values[-1])
+        levels.append(values)
+    for first in range(0, len(begin), _SEARCHES_PER_STEP):
+        some = slice(first, first + _SEARCHES_PER_STEP)
+        found[some] = _climb(levels, begin[some], limit[some])
+    return found
+
+
+def _climb(levels: list[np.ndarray], begin: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """A search that leaves its pair of values goes on a level up, among the minima of the pairs."""
+    values, *above = levels
     found = begin | (values[begin] > limit)
     further = np.flatnonzero(values[found] > limit)
     if len(further):
-        minima = np.append(np.minimum(values[:-1:2], values[1::2]), values[-1])
-        pair = 2 * _first_at_most(minima, found[further] // 2 + 1, limit[further])
+        pair = 2 * _climb(above, found[further] // 2 + 1, limit[further])
         found[further] = pair + (values[pair] > limit[further])
     return found
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -54,12 +55,27 @@ def test_every_run_is_found_once_with_its_smallest_period(symbols):
 
 def test_a_fibonacci_word_in_small_steps(monkeypatch):
     monkeypatch.setattr(tandem_repeats, "_ITEMS_PER_STEP", 50)
+    monkeypatch.setattr(tandem_repeats, "_SEARCHES_PER_STEP", 50)
     shorter, word = [0], [0, 1]
     while len(word) < 2000:
         shorter, word = word, word + shorter
     assert runs_of(word) == brute_force.periodic_runs(word, 2, 2)
 
 
+def test_memory_grows_no_faster_than_a_loop_of_one_word(monkeypatch):
+    monkeypatch.setattr(tandem_repeats, "_SEARCHES_PER_STEP", 256)
+
+    def bytes_per_word(n: int) -> float:
+        tracemalloc.start()
+        try:
+            assert runs_of([0] * n) == [(0, n, 1)]
+            return tracemalloc.get_traced_memory()[1] / n
+        finally:
+            tracemalloc.stop()
+
+    assert bytes_per_word(1 << 17) < 1.1 * bytes_per_word(1 << 12)
+
+
 @pytest.mark.parametrize("limits", [(6, 4), (2, 2), (20, 3)])
 def test_runs_and_collapsed_texts_equal_brute_force(spark, limits):
     rows = [*enumerate(map(looping_text, range(150))), *ODD_ROWS]
