@@ -6,6 +6,9 @@ the two *suffix norms*, so a pair is given up once its sum so far plus that boun
 
 Nearly all pairs end at the first bound, so that one is taken in single precision, with room for its
 worst rounding error. The sums of the pairs that pass it are in double precision throughout.
+
+Within a large group of near copies no bound helps. There, links are counted and connected as a
+matrix, without ever being listed.
 """
 
 from __future__ import annotations
@@ -28,8 +31,12 @@ _CURVE_BITS = 62
 _CURVE_DEVIATIONS = 8
 # Once fewer than one pair in this many is left in a tile, the pairs are followed one by one.
 _SPARSE = 64
+# If more than one in this many passes the first bound, the tile's products are finished at once.
+_CROWDED = 8
 _LINKS_PER_MERGE = 1 << 20
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class Axes(NamedTuple):
     """The principal axes as columns, with the mean and deviation of unit vectors along each."""
@@ -119,16 +126,26 @@ class Tile:
         farthest = np.linalg.norm(self.centre - other.centre) + self.radius + other.radius
         return farthest**2 < 2 * (1 - threshold - SLACK)
 
-    def links(self, other: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the pairs whose cosine is ``threshold`` or more; each pair once."""
-        floor, bounds = threshold - SLACK, self.leading @ other.leading.T
-        is_open = bounds >= floor - self.rounding
-        pairs = np.flatnonzero(np.triu(is_open, 1) if other is self else is_open)
-        a, b = np.divmod(pairs, len(other.rows))
-        sums = np.zeros(len(pairs))
+    def links(self, other: Tile, threshold: float) -> np.ndarray:
+        """Whether each of our rows reaches ``threshold`` with each of theirs; each pair once."""
+        floor = threshold - SLACK
+        is_open = self.leading @ other.leading.T >= floor - self.rounding
+        is_linked = is_open = np.triu(is_open, 1) if other is self else is_open
+        if np.count_nonzero(is_open) * _CROWDED > is_open.size:
+            cosines = self.turned @ other.turned.T
+            is_linked = is_open & (cosines >= floor)
+            is_open = is_linked & (cosines < threshold + SLACK)
+        a, b = _pairs(is_open)
+        is_linked[a, b] = False
+        is_linked[self._reaching(other, a, b, threshold)] = True
+        return is_linked
+
+    def _reaching(self, other: Tile, a: np.ndarray, b: np.ndarray, threshold: float) -> Pairs:
+        """Those of some pairs that link. The others are given up as soon as a bound fails."""
+        floor, sums = threshold - SLACK, np.zeros(len(a))
         for start, stop in pairwise(self.stops):
             ours, theirs = self.turned[:, start:stop], other.turned[:, start:stop]
-            is_dense = len(a) * _SPARSE > bounds.size
+            is_dense = len(a) * _SPARSE > len(ours) * len(theirs)
             sums += (ours @ theirs.T)[a, b] if is_dense else np.vecdot(ours[a], theirs[b])
             is_open = sums + self.suffix_norms[stop][a] * other.suffix_norms[stop][b] >= floor
             a, b, sums = a[is_open], b[is_open], sums[is_open]
@@ -138,7 +155,7 @@ class Tile:
         for first in range(0, len(unsure), len(self.rows)):
             some = unsure[first : first + len(self.rows)]
             sums[some] = _plain_cosines(self.vectors[a[some]], other.vectors[b[some]])
-        return self.rows[a[sums >= threshold]], other.rows[b[sums >= threshold]]
+        return a[sums >= threshold], b[sums >= threshold]
 
 
 class Block:
@@ -170,8 +187,7 @@ class Block:
             if ours is not theirs and ours.is_within(theirs, threshold):
                 tally.link_all(ours.rows, theirs.rows + shift)
             else:
-                a, b = ours.links(theirs, threshold)
-                tally.link(a, b + shift)
+                tally.link(ours.rows, theirs.rows + shift, ours.links(theirs, threshold))
         nodes, linked = np.concatenate([block.nodes for block in blocks]), tally.n_links > 0
         columns = {"node": nodes, "n_links": tally.n_links, "parent": nodes[tally.parents(shift)]}
         return pa.record_batch({name: values[linked] for name, values in columns.items()})
@@ -184,11 +200,20 @@ class _Tally:
         self.copies, self.n_links = copies, np.zeros(len(copies), np.int64)
         self._roots, self._waiting, self._n_waiting = np.arange(len(copies)), [], 0
 
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        if len(a):
-            np.add.at(self.n_links, a, self.copies[b])
-            np.add.at(self.n_links, b, self.copies[a])
-            self._connect(a, b)
+    def link(self, a: np.ndarray, b: np.ndarray, is_linked: np.ndarray) -> None:
+        n_pairs = np.count_nonzero(is_linked)
+        if not n_pairs:
+            return
+        if n_pairs * _SPARSE > is_linked.size:
+            ones = is_linked.astype(np.float64)
+            self.n_links[a] += (ones @ self.copies[b]).astype(np.int64)
+            self.n_links[b] += (self.copies[a] @ ones).astype(np.int64)
+            ours, theirs = _spanning_pairs(is_linked)
+        else:
+            ours, theirs = _pairs(is_linked)
+            np.add.at(self.n_links, a[ours], self.copies[b[theirs]])
+            np.add.at(self.n_links, b[theirs], self.copies[a[ours]])
+        self._connect(a[ours], b[theirs])
 
     def link_all(self, a: np.ndarray, b: np.ndarray) -> None:
         self.n_links[a] += self.copies[b].sum()
@@ -220,6 +245,21 @@ class _Tally:
             self._merge()
 
 
+def _pairs(is_chosen: np.ndarray) -> Pairs:
+    return np.divmod(np.flatnonzero(is_chosen), is_chosen.shape[1])
+
+
+def _spanning_pairs(is_linked: np.ndarray) -> Pairs:
+    """Links that connect as much as all do: each row's first, and those between their groups."""
+    n_ours, n_theirs = is_linked.shape
+    a = np.append(np.arange(n_ours), is_linked.argmax(axis=0))
+    b = np.append(is_linked.argmax(axis=1), np.arange(n_theirs))
+    a, b = np.stack([a, b])[:, is_linked[a, b]]
+    groups = smallest_reachable(n_ours + n_theirs, a, b + n_ours)
+    more_a, more_b = _pairs(is_linked & (groups[:n_ours, None] != groups[n_ours:]))
+    return np.append(a, more_a), np.append(b, more_b)
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Rows times a power of two, which loses no digit and keeps their squares within range."""
     vectors = vectors.astype(np.float64)

@@ -90,7 +90,7 @@ def test_single_precision_bounds_lose_no_pair_at_the_threshold(length):
         cosine_tiles.Tile(np.arange(n), np.pad(side, [(0, 0), (0, length - n_leading)]), own_axes)
         for side in (planes[..., 0], partners)
     )
-    a, b = ours.links(theirs, 0.95)
+    a, b = np.nonzero(ours.links(theirs, 0.95))
     assert a[a == b].tolist() == list(range(0, n, 2))
 
 
@@ -135,6 +135,32 @@ def test_a_tight_group_is_linked_without_its_products_or_its_pairs(monkeypatch):
     assert ours.compare(theirs, 0.95)["parent"].to_pylist() == [0] * 1001 + [1000] * 999
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.2, 0.3])
+def test_loose_groups_equal_brute_force_without_listing_their_links(monkeypatch, noise):
+    listed, connect = [], cosine_tiles._Tally._connect
+    monkeypatch.setattr(
+        cosine_tiles._Tally, "_connect", lambda *of: listed.append(len(of[1])) or connect(*of)
+    )
+    rng, n = np.random.default_rng(6), 1200
+    vectors = rng.choice([-1, 1], size=(3, 32))[np.arange(n) % 3] + noise * rng.normal(size=(n, 32))
+    stored = pa.table({"node": range(n), "copies": [1] * n, "vector": vectors.tolist()})
+    axes = cosine_tiles.Axes(np.eye(32), np.zeros(32), np.ones(32))
+    block = cosine_tiles.Block(stored, axes, 500)
+    found = zip(*block.compare(block, 0.95).to_pydict().values())
+    expected = brute_force.embedding_groups(list(enumerate(vectors.tolist())))
+    assert assert_same_rows(found, [row[:3] for row in expected if row[1]])
+    assert sum(listed) < 10 * n
+
+
+def test_a_crowded_tile_is_exact_at_the_threshold():
+    # Against (1, 0, 0, 0, 0), the cosine of the first is 19 / 20, and of the second a trifle less.
+    sides = [[1.0, 0.0, 0.0, 0.0, 0.0]] * 4, [[19.0, 5, 3, 2, 1], [19.0 - 1e-10, 5, 3, 2, 1]] * 2
+    basis = np.linalg.qr(np.random.default_rng(7).normal(size=(5, 5)))[0]
+    axes = cosine_tiles.Axes(basis, np.zeros(5), np.ones(5))
+    ours, theirs = (cosine_tiles.Tile(np.arange(4), np.array(side), axes) for side in sides)
+    assert ours.links(theirs, 0.95).tolist() == [[True, False] * 2] * 4
+
+
 @pytest.mark.parametrize("rows", [[], ODD_VECTORS[:6]], ids=["empty", "unusable"])
 def test_tables_without_a_usable_vector(spark, rows):
     found = embedding_duplicate_groups(table(spark, rows))
