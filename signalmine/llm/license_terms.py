@@ -33,6 +33,14 @@ _STATEMENT = (
     r"|\b(?:under|governed\W+by|covered\W+by|subject\W+to)\b[^;]{0,80}?(?:\blicense\b|gpl)"
     r"|\blicense\W+(?:version|v)?\W*\d|creative\W+commons|\bcc\W?(?:by\b|0)|public\W+domain"
     r"|permission\W+(?:is\W+(?:hereby\W+)?granted|to\W+(?:use|copy))|redistribution\W+and\W+use"
+    r"|gpl\W?v?\d"
+)
+# Licences forbid some copying too, so these only count in a file that matches none.
+_PROHIBITION = (
+    r"\b(?:do|may|must|shall)\W+not\W+(?:be\W+)?(?:copied|(?:re)?distributed?)"
+    r"(?:\h*(?:[.,;!\n]|\z)|\W+(?:or|outside|this|without)\b)"
+    r"|unauthori[sz]ed\W+(?:copying|distribution|reproduction|use)\b[^.;]{0,120}?"
+    r"(?:prohibited|forbidden)"
 )
 _OTHER_FAMILY = (
     r"(?:licensed|released)\W+under\W++(?:the\W+|an?\W+)?+(?!this|same|terms|following|license)"
@@ -78,7 +86,8 @@ def claims(plain: Column) -> Column:
     no known family. ``tags`` are its SPDX expressions.
     """
     restricts, tags = plain.rlike(_RIDER), F.regexp_extract_all(plain, F.lit(_SPDX_TAG), 1)
-    states = (plain.rlike(_STATEMENT) & ~plain.rlike(_POINTER)) | restricts | (F.size(tags) > 0)
+    grants = (plain.rlike(_STATEMENT) & ~plain.rlike(_POINTER)) | (F.size(tags) > 0)
+    states = grants | restricts | plain.rlike(_PROHIBITION)
     found = {"states": states, "restricts": restricts, "names_other": plain.rlike(_OTHER_FAMILY)}
     return F.struct(*(value.alias(name) for name, value in found.items()), tags.alias("tags"))
 

@@ -26,7 +26,10 @@ _GRANT_CUE = (
     r"licen[cs](?!or)|rights reserved|public domain|permission|redistribut"
     r"|creative commons|cc[ -]?(by|0)"
 )
-_CUE = rf"(?i)co(?:pyright|mmercial|mmons clause|nfidential)|gpl|licen[cs]or|{_GRANT_CUE}"
+_CUE = (
+    rf"(?i)co(?:pyright|mmercial|mmons clause|nfidential)|gpl|licen[cs]or|{_GRANT_CUE}"
+    r"|(?:use|purpose)s?\W+only|unauthori[sz]ed|not\W+(?:be\W+)?(?:copied|distribute)"
+)
 # A paragraph ends at a line without letters or digits, so comment marks count as blank.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _COPYRIGHT_HOLDER = r"(copyright|©)[ (c)©]*[0-9]{4}[^.\n]*"

@@ -132,6 +132,15 @@ def test_restricted_terms_never_pass_as_the_licence_above(spark):
         ("For non-commercial use only.", UNRECOGNISED),
         ("Proprietary and confidential.", UNRECOGNISED),
         ("License: ask us", UNRECOGNISED),
+        (commented("For internal use only."), UNRECOGNISED),
+        (commented(GRANTS["MIT"], "For research purposes only."), UNRECOGNISED),
+        (commented("Unauthorized copying of this file is strictly prohibited."), UNRECOGNISED),
+        (commented("This file may not be copied or passed on."), UNRECOGNISED),
+        (commented("DO NOT DISTRIBUTE"), UNRECOGNISED),
+        (commented("This code is GPLv3."), UNRECOGNISED),
+        (commented(GRANTS["GPL-2.0"], "Otherwise you may not distribute this."), "GPL-2.0"),
+        (commented("We do not distribute rows evenly, and use only one task."), "MIT"),
+        (commented("Unauthorized users get an error."), "MIT"),
         (commented("Use is governed by a license that can be found in the LICENSE file."), "MIT"),
         ("They lost their driving licence.", "MIT"),
     ]
