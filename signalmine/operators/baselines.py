@@ -24,9 +24,14 @@ from signalmine.scratch import materialize, materialize_and_count
 from signalmine.session import shuffle_partitions
 from signalmine.settings import Scoring
 
-# A task holds about this many triples, and as many marginal counts.
+# A task holds about this many triples, and a few times as many marginal counts.
 ROWS_PER_TILE = 1_000_000
-_PRODUCTS_IN_MEMORY = 2_000_000
+_MARGINALS_PER_TRIPLE = 3
+# Each block of strata gets a copy of the triples, so only a few are made just to occupy the tasks.
+_BLOCKS_FOR_PARALLELISM = 8
+_PRODUCTS_IN_MEMORY = 500_000
+# What one search costs in scanned entries, and one gathered product in those of a matrix product.
+_SEARCH_COST, _GATHER_COST = 8, 64
 
 _IDS = [f"{item}_id" for item in TRIPLE]
 
@@ -45,6 +50,7 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
     vocabulary = materialize(vocabulary.withColumn("id", F.monotonically_increasing_id()), "items")
 
     triples = min_support(count_totals(baskets, min_support=at_least), at_least)
+    triples = materialize(triples, "totals")
     for item in TRIPLE:
         known = vocabulary.filter(F.col("is_drug") == (item != "reac")).drop("is_drug")
         known = known.toDF(item, f"n_{item}", f"{item}_id")
@@ -55,10 +61,12 @@ def all_strata_baseline(baskets: DataFrame, at_least: int = Scoring.min_support)
 
     known = lookup(items, vocabulary, ["is_drug", "item"], load=F.col("count"))
     sizes = keyed.groupBy("stratum").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()), "strata")
     counts = lookup(known.groupBy("stratum", "id").count(), sizes, ["stratum"], load=F.col("size"))
     # The product of three factors is a * b * r / N^2.
     factor = (F.col("count") / F.pow("size", 2 / 3)).alias("factor")
-    factors, n_factors = materialize_and_count(counts.select("stratum", "id", factor), "factors")
+    factors = counts.select(F.col("number").alias("stratum"), "id", factor)
+    factors, n_factors = materialize_and_count(factors, "factors")
 
     sums = _sum_over_strata(*_tiles(triples, factors, n_factors))
     crude = F.col("n_d1").cast("double") * F.col("n_d2") * F.col("n_reac")
@@ -78,9 +86,13 @@ def _tiles(
     item. A triple goes to the blocks that hold all three of its items. A marginal goes to a tile
     only if a triple there has its item, and its stratum has the rarest item of one.
     """
-    n_blocks = max(math.ceil(n_marginals / ROWS_PER_TILE), shuffle_partitions(triples.sparkSession))
+    n_blocks = max(
+        math.ceil(n_marginals / (ROWS_PER_TILE * _MARGINALS_PER_TRIPLE)),
+        min(shuffle_partitions(triples.sparkSession), _BLOCKS_FOR_PARALLELISM),
+    )
     marginals = marginals.withColumn("block", F.pmod(F.hash("stratum"), n_blocks))
-    presence = materialize(marginals.groupBy("id").agg(F.collect_set("block").alias("at")), "ids")
+    presence = marginals.select("id", "block").distinct().groupBy("id")
+    presence = materialize(presence.agg(F.collect_list("block").alias("at")), "ids")
     for name in _IDS:
         triples = lookup(triples, presence.toDF(name, f"{name}_in"), [name])
     shared = reduce(F.array_intersect, (f"{name}_in" for name in _IDS))
@@ -89,12 +101,14 @@ def _tiles(
     placed = materialize(placed, "tiled-triples")
 
     def tiles_with(*items: str) -> DataFrame:
-        uses = placed.withColumn("id", F.explode(F.array(*items))).groupBy("id", "block")
-        return uses.agg(F.collect_set("tile").alias("tiles"))
+        uses = placed.select(F.explode(F.array(*items)).alias("id"), "block", "tile").distinct()
+        listed = uses.groupBy("id", "block").agg(F.collect_list("tile").alias("tiles"))
+        return materialize(listed, "tiles-by-item")
 
     walked = marginals.join(tiles_with("rarest"), ["id", "block"])
-    walked = walked.withColumn("tile", F.explode("tiles")).groupBy("stratum")
-    walked = materialize(walked.agg(F.collect_set("tile").alias("walkers")), "walked-strata")
+    walked = walked.select("stratum", F.explode("tiles").alias("tile")).distinct()
+    walked = walked.groupBy("stratum").agg(F.collect_list("tile").alias("walkers"))
+    walked = materialize(walked, "walked-strata")
     wanted = lookup(marginals, walked, ["stratum"]).join(tiles_with(*_IDS), ["id", "block"])
     each_tile = F.explode(F.array_intersect("tiles", "walkers")).alias("tile")
     return placed.select(*_IDS, "tile"), wanted.select("stratum", "id", "factor", each_tile)
@@ -104,35 +118,62 @@ def _sum_over_strata(triples: DataFrame, marginals: DataFrame) -> DataFrame:
     """Per triple, the ``sum`` over strata of the product of its three items' factors.
 
     This is a sparse tensor product, and is computed tile by tile like one. Joins would shuffle a
-    row per triple and stratum instead.
+    row per triple and stratum instead. The triples with the same rarest item share one walk through
+    its strata, which yields a small dense matrix of their other items.
     """
     n_tasks = shuffle_partitions(triples.sparkSession)
 
     def tile_sums(chunk: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        item, items = pd.factorize(block["id"])
-        stratum, strata = pd.factorize(block["stratum"])
-        entries, factor = pd.Index(item * len(strata) + stratum), block["factor"].to_numpy()
-        lengths = np.bincount(item)
-        firsts = np.cumsum(lengths) - lengths
+        items = block["id"].value_counts().index
+        stratum = pd.factorize(block["stratum"])[0]
+        entries = stratum * len(items) + items.get_indexer(block["id"])
+        # Each stratum lists its items from the commonest to the rarest.
+        order = np.argsort(entries)
+        entries, factor = entries[order], block["factor"].to_numpy()[order]
+        item = entries - stratum[order] * len(items)
+        starts = np.searchsorted(entries, entries - item)
+        places = np.split(np.argsort(item, kind="stable"), np.cumsum(np.bincount(item)))
+        column_of = np.full(len(items), -1)
+
+        def factors_beside(at: np.ndarray, needed: np.ndarray) -> np.ndarray:
+            """A row for the stratum of each entry, and a column for each needed, commoner item."""
+            # The last column takes the items that are not needed.
+            dense, n_before = np.zeros((len(at), len(needed) + 1)), at - starts[at]
+            is_long = n_before > _SEARCH_COST * len(needed)
+            probes = (entries[at] - item[at])[is_long, None] + needed
+            found = np.searchsorted(entries, probes)
+            dense[is_long, :-1] = factor[found] * (entries[found] == probes)
+            n_before[is_long] = 0
+            row = np.repeat(np.arange(len(at)), n_before)
+            scanned = np.repeat(at - np.cumsum(n_before), n_before) + np.arange(row.size)
+            dense[row, column_of[item[scanned]]] = factor[scanned]
+            return dense
+
+        def sums_with(rarest: int, others: np.ndarray) -> np.ndarray:
+            needed = np.unique(others)
+            column_of[needed] = np.arange(len(needed))
+            first, second = column_of[others].T
+            firsts, row = np.unique(first, return_inverse=True)
+            is_dense = len(firsts) * len(needed) <= _GATHER_COST * len(others)
+            width = len(needed) if is_dense else max(len(needed), len(others))
+            step, total = _PRODUCTS_IN_MEMORY // width + 1, np.zeros(len(others))
+            for start in range(0, len(places[rarest]), step):
+                at = places[rarest][start : start + step]
+                dense = factors_beside(at, needed)
+                if is_dense:
+                    total += ((dense.take(firsts, 1).T * factor[at]) @ dense)[row, second]
+                else:
+                    total += factor[at] @ (dense.take(first, 1) * dense.take(second, 1))
+            column_of[needed] = -1
+            return total
 
         members = items.get_indexer(chunk[_IDS].to_numpy().ravel()).reshape(-1, len(_IDS))
         present = (members >= 0).all(axis=1)
-        members = members[present]
-        # Walk the strata of each triple's rarest item, and look the other two up.
-        members = np.take_along_axis(members, lengths[members].argsort(axis=1), axis=1)
-        work, sums = lengths[members[:, 0]], np.zeros(len(members))
-        cuts = np.flatnonzero(np.diff(np.cumsum(work) // _PRODUCTS_IN_MEMORY)) + 1
-        for slab in np.split(np.arange(len(members)), cuts):
-            triple, skipped = np.repeat(slab, work[slab]), np.cumsum(work[slab]) - work[slab]
-            at = np.repeat(firsts[members[slab, 0]] - skipped, work[slab]) + np.arange(triple.size)
-            where, product = stratum[at], factor[at]
-            for other in (1, 2):
-                at = entries.get_indexer(members[triple, other] * len(strata) + where)
-                found = at >= 0
-                triple, where = triple[found], where[found]
-                product = product[found] * factor[at[found]]
-            np.add.at(sums, triple, product)
+        members = np.sort(members[present], axis=1)
+        sums, by_rarest = np.zeros(len(members)), np.argsort(members[:, -1])
+        rarest_items, cuts = np.unique(members[by_rarest, -1], return_index=True)
+        for rarest, own in zip(rarest_items, np.split(by_rarest, cuts[1:])):
+            sums[own] = sums_with(rarest, members[own, :-1])
         return chunk.loc[present, _IDS].assign(sum=sums)[sums > 0]
 
     def by_tile(rows: DataFrame) -> GroupedData:
