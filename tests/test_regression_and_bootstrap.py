@@ -15,7 +15,7 @@ from signalmine.operators.scoring import min_support
 from signalmine.queries import counting, inputs, screens
 from signalmine.scratch import materialize
 from signalmine.session import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 BASKETS_DDL = "isr long, drug_names array<string>, codes array<string>"
 
@@ -107,6 +107,18 @@ def test_resampled_totals_equal_a_recount_of_the_drawn_cases(salting_spark, odd_
     )
 
 
+def test_cells_do_not_carry_their_resamples_through_a_shuffle(spark, tmp_path):
+    rows = [(isr, isr, list("ABCDEFGHIJKLMNOPQRST"), ["x"]) for isr in range(30)]
+    baskets = local_table(spark, rows, f"day long, {BASKETS_DDL}")
+    totals = materialize(count_totals(baskets), "totals")
+
+    def check():
+        found = bootstrap.resampled_totals(baskets, totals, 2, seed=0, at_least=3).collect()
+        assert len(found) == 2 * 190 and all(row.expected == row.actual for row in found)
+
+    assert shuffled(spark, tmp_path / "log", check) < 30 * 190 / 2
+
+
 def test_a_planted_interaction_comes_back_in_every_resample(spark):
     dice = np.random.default_rng(2)
     rows = [
