@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from signalmine.functions.sparse_cosine import best_in_tile
+from signalmine.model import permutation
 from signalmine.model.permutation import calibrate_signals, shuffled_totals
 from signalmine.operators import profiles
 from signalmine.schemas import BASKETS
@@ -69,6 +70,21 @@ def test_every_shuffle_equals_a_full_recount(salting_spark):
     assert_same_rows(totals, expected)
 
 
+def test_small_and_crowded_strata_are_dealt_without_moving_triples(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(permutation, "SEATS_PER_ROW", 10, raising=False)
+    baskets = [
+        (isr, "F", isr % 2 * (isr % 7), "2009", list("ABCDEFGHIJKL"), [f"r{isr % 13}", f"s{isr}"])
+        for isr in range(40)
+    ]
+    counted = [(b, *key, *n) for b in range(4) for key, n in recount(baskets, b).items()]
+
+    def check():
+        totals = shuffled_totals(local_table(spark, baskets, BASKETS.ddl), 3, at_least=3)
+        assert assert_same_rows(totals, [row for row in counted if row[4] >= 3])
+
+    assert shuffled(spark, tmp_path / "log", check) < len(counted) / 2
+
+
 def test_a_signal_that_no_shuffle_can_break_is_put_down_to_chance(spark):
     alone = [(isr, "F", isr, "2009", ["A", "B"], ["x"]) for isr in range(5)]
     baskets = local_table(spark, alone, BASKETS.ddl)
