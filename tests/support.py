@@ -98,6 +98,18 @@ def rows_made(spark: SparkSession, log_folder: Path, action: Callable[[], object
     return sum(int(one["Update"]) for one in metrics if one["Name"] == "number of output rows")
 
 
+def rows_broadcast(spark: SparkSession, log_folder: Path, action: Callable[[], object]) -> int:
+    """How many rows the joins of ``action`` broadcast."""
+    events, wanted = events_of(spark, log_folder, action), set()
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            wanted |= {m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"]}
+    updates = dict(update for event in events for update in event.get("accumUpdates", []))
+    return sum(updates.get(metric, 0) for metric in wanted)
+
+
 def numbered_lines(spark, n: int):
     line = F.concat(F.repeat(F.lit("é"), (F.col("id") % 300).cast("int")), F.col("id") % 7)
     return spark.range(n, numPartitions=3).select(F.col("id").alias("pos"), line.alias("line"))
