@@ -25,6 +25,7 @@ def staged_run(spark, data_dir):
 # The most rows that an analysis may shuffle per triple. Totals of stored cells cost one.
 SHUFFLED_PER_TRIPLE = {
     screens.staged_multi_item_screen: 0.2,
+    updates.add_quarter_to_totals: 2.2,
 }
 
 
