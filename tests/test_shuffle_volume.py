@@ -26,6 +26,7 @@ def staged_run(spark, data_dir):
 SHUFFLED_PER_TRIPLE = {
     screens.staged_multi_item_screen: 0.2,
     updates.add_quarter_to_totals: 2.2,
+    screens.three_drug_signals: 0.1,
 }
 
 
