@@ -27,6 +27,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.staged_multi_item_screen: 0.2,
     updates.add_quarter_to_totals: 2.2,
     screens.three_drug_signals: 0.1,
+    screens.signal_changes_last_quarter: 0.2,
 }
 
 
