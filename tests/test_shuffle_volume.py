@@ -28,6 +28,7 @@ SHUFFLED_PER_TRIPLE = {
     updates.add_quarter_to_totals: 2.2,
     screens.three_drug_signals: 0.1,
     screens.signal_changes_last_quarter: 0.2,
+    streams.stream_detect_signals: 5,
 }
 
 
