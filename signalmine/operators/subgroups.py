@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmine.operators.counts import report_triples
+from signalmine.operators.dealing import reaction_deal, reports_holding
 from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.scoring import supported_bound
-from signalmine.operators.skew import lookup
 from signalmine.schemas import TRIPLE
 from signalmine.settings import Scoring
 
@@ -65,5 +64,5 @@ def signal_case_listing(
     reports = reports.join(deaths.withColumn("died", F.lit(True)), "isr", "left").withColumns(
         {"other_drugs": (F.size("drug_names") - 2).cast("long"), "died": F.col("died").isNotNull()}
     )
-    listing = lookup(report_triples(reports), signals, TRIPLE, load=F.col("actual"))
+    listing = reports_holding(reports, signals.select(*TRIPLE, "eb05"), reaction_deal(baskets))
     return listing.select(*TRIPLE, "isr", "eb05", "other_drugs", "died")

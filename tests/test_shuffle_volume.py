@@ -29,6 +29,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.three_drug_signals: 0.1,
     screens.signal_changes_last_quarter: 0.2,
     streams.stream_detect_signals: 5,
+    screens.signal_case_listing: 0.1,
 }
 
 
