@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.text import row_key
+from signalmine.operators.dealing import TASK, dealt_subsets, reaction_deal
 from signalmine.operators.reports import strata_of
 from signalmine.operators.skew import lookup, lookup_within
-from signalmine.operators.subsets import explode_subsets
+from signalmine.operators.subsets import drug_columns, explode_subsets
 from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize
 from signalmine.session import run_together
@@ -50,9 +51,7 @@ def reaction_counts(baskets: DataFrame) -> DataFrame:
 
 def drug_reaction_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum, drug and reaction."""
-    rows = baskets.withColumn("drug", F.explode("drug_names"))
-    rows = rows.withColumn("reac", F.explode("codes"))
-    return count_reports(rows, [*strata_of(baskets), "drug", "reac"])
+    return _combination_counts(baskets, 1).withColumnRenamed("d1", "drug")
 
 
 def drug_pair_counts(baskets: DataFrame) -> DataFrame:
@@ -69,7 +68,14 @@ def report_triples(baskets: DataFrame) -> DataFrame:
 
 def triple_counts(baskets: DataFrame) -> DataFrame:
     """Reports per stratum, drug pair and reaction."""
-    return count_reports(report_triples(baskets), [*strata_of(baskets), "d1", "d2", "reac"])
+    return _combination_counts(baskets.withColumn("drug_names", F.array_compact("drug_names")), 2)
+
+
+def _combination_counts(baskets: DataFrame, n_drugs: int) -> DataFrame:
+    lists = baskets.select(*strata_of(baskets), "drug_names", F.explode("codes").alias("reac"))
+    rows = dealt_subsets(lists, reaction_deal(baskets, n_drugs), n_drugs)
+    keys = [TASK, *strata_of(baskets), *drug_columns(n_drugs), "reac"]
+    return count_reports(rows, keys).drop(TASK)
 
 
 def attach_marginals(
@@ -134,10 +140,3 @@ def items_of(cells: DataFrame) -> list[str]:
 def counts_above_one(counts: DataFrame) -> DataFrame:
     """The stored counts above 1. In sparse strata these are few, and the rest need no row."""
     return materialize(counts.filter(F.col("n_reports") > 1), "marginals")
-
-
-def with_marginal(rows: DataFrame, above_one: DataFrame) -> DataFrame:
-    """Add ``n_reports`` from a table of :func:`counts_above_one`, keyed by its other columns."""
-    keys = [name for name in above_one.columns if name != "n_reports"]
-    found = lookup(rows, above_one, keys, "left", load=F.col("n_reports"))
-    return found.withColumn("n_reports", F.coalesce("n_reports", F.lit(1)))

@@ -30,6 +30,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.signal_changes_last_quarter: 0.2,
     streams.stream_detect_signals: 5,
     screens.signal_case_listing: 0.1,
+    counting.actual_expected_totals: 2.3,
 }
 
 
