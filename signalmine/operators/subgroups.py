@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmine.operators.dealing import reaction_deal, reports_holding
+from signalmine.operators.dealing import TASK, in_task, reaction_deal, reports_holding
 from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.scoring import supported_bound
 from signalmine.schemas import TRIPLE
@@ -32,8 +32,8 @@ def signal_emergence(baskets: DataFrame, scoring: Scoring = Scoring()) -> DataFr
     Strata do not span months, so one count and a running sum replay every month's screen.
     """
     dated = baskets.withColumn("month", F.substring("time_bucket", 1, 6))
-    monthly = count_totals(dated, min_support=scoring.min_support, by=["month"])
-    so_far = Window.partitionBy(*TRIPLE).orderBy("month")
+    monthly = count_totals(dated, min_support=scoring.min_support, by=[TASK, "month"])
+    so_far = in_task(*TRIPLE).orderBy("month")
     history = monthly.withColumns(
         {name: F.sum(name).over(so_far) for name in ("actual", "expected")}
     ).filter(F.col("actual") >= scoring.min_support)
@@ -42,7 +42,7 @@ def signal_emergence(baskets: DataFrame, scoring: Scoring = Scoring()) -> DataFr
     is_signal = F.col("eb05") >= scoring.threshold
     state = F.struct(F.col("month").alias("first_month"), "actual", "eb05")
     return (
-        scored.groupBy(*TRIPLE)
+        scored.groupBy(*TRIPLE, TASK)
         .agg(
             F.min(F.when(is_signal, state)).alias("first"),
             F.max_by(is_signal, "month").alias("still_signal"),

@@ -31,6 +31,7 @@ SHUFFLED_PER_TRIPLE = {
     streams.stream_detect_signals: 5,
     screens.signal_case_listing: 0.1,
     counting.actual_expected_totals: 2.3,
+    screens.signal_emergence: 0.1,
 }
 
 
