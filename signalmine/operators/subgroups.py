@@ -14,7 +14,7 @@ from signalmine.settings import Scoring
 
 def signals_by_gender(baskets: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Triples that are a signal among women or among men, with the count and bound of both."""
-    totals = count_totals(baskets, min_support=scoring.min_support, by=["gender"])
+    totals = count_totals(baskets, min_support=scoring.min_support, by=[TASK, "gender"])
     sums, results = [], []
     for gender in ("f", "m"):
         for name in ("actual", "expected"):
@@ -22,7 +22,7 @@ def signals_by_gender(baskets: DataFrame, scoring: Scoring = Scoring()) -> DataF
             sums.append(F.sum(own).alias(f"{name}_{gender}"))
         bound = supported_bound(f"actual_{gender}", f"expected_{gender}", scoring)
         results += [f"actual_{gender}", bound.alias(f"eb05_{gender}")]
-    side_by_side = totals.groupBy(*TRIPLE).agg(*sums).select(*TRIPLE, *results)
+    side_by_side = totals.groupBy(TASK, *TRIPLE).agg(*sums).select(*TRIPLE, *results)
     return side_by_side.filter(F.greatest("eb05_f", "eb05_m") >= scoring.threshold)
 
 

@@ -32,6 +32,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.signal_case_listing: 0.1,
     counting.actual_expected_totals: 2.3,
     screens.signal_emergence: 0.1,
+    screens.signals_by_gender: 0.1,
 }
 
 
