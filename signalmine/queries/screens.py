@@ -41,6 +41,8 @@ _SCORED_SETS_DDL = (
 def detect_signals(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Drug pairs reported with a reaction more often than by chance, written in rank order."""
     signals = screen.detect_signals(*read_report_tables(spark, data_dir), scoring=scoring)
+    # Sorting reads its input twice, which would repeat the counting.
+    signals = materialize(signals, "unranked-signals")
     return store_stage(rank_signals(signals), new_folder(spark, "signals"), SIGNALS)
 
 

@@ -33,6 +33,7 @@ SHUFFLED_PER_TRIPLE = {
     counting.actual_expected_totals: 2.3,
     screens.signal_emergence: 0.1,
     screens.signals_by_gender: 0.1,
+    screens.detect_signals: 0.1,
 }
 
 
