@@ -34,6 +34,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.signal_emergence: 0.1,
     screens.signals_by_gender: 0.1,
     screens.detect_signals: 0.1,
+    screens.detect_signals_fitted_prior: 0.1,
 }
 
 
