@@ -35,6 +35,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.signals_by_gender: 0.1,
     screens.detect_signals: 0.1,
     screens.detect_signals_fitted_prior: 0.1,
+    screens.cleaned_name_signals: 0.1,
 }
 
 
