@@ -36,6 +36,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.detect_signals: 0.1,
     screens.detect_signals_fitted_prior: 0.1,
     screens.cleaned_name_signals: 0.1,
+    counting.stratified_counts: 0.2,
 }
 
 
