@@ -37,6 +37,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.detect_signals_fitted_prior: 0.1,
     screens.cleaned_name_signals: 0.1,
     counting.stratified_counts: 0.2,
+    staged_run: 1.1,
 }
 
 
