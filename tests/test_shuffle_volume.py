@@ -38,6 +38,7 @@ SHUFFLED_PER_TRIPLE = {
     screens.cleaned_name_signals: 0.1,
     counting.stratified_counts: 0.2,
     staged_run: 1.1,
+    counting.daily_cell_counts: 0.1,
 }
 
 
