@@ -39,6 +39,7 @@ SHUFFLED_PER_TRIPLE = {
     counting.stratified_counts: 0.2,
     staged_run: 1.1,
     counting.daily_cell_counts: 0.1,
+    screens.banded_strata_signals: 0.1,
 }
 
 
