@@ -40,6 +40,7 @@ SHUFFLED_PER_TRIPLE = {
     staged_run: 1.1,
     counting.daily_cell_counts: 0.1,
     screens.banded_strata_signals: 0.1,
+    screens.single_drug_signals: 0.04,
 }
 
 
