@@ -11,7 +11,7 @@ from signalmine import schemas
 from signalmine.functions.arrays import sorted_set
 from signalmine.operators.compare import diff_counts
 from signalmine.operators.reports import stack
-from signalmine.operators.skew import lookup
+from signalmine.operators.skew import without_keys
 from signalmine.plans.run_folder import RunFolder
 from signalmine.plans.stages import store_totals
 from signalmine.schemas import Layout
@@ -48,7 +48,7 @@ def merge_delivery(stored: ReportTables, delivery: Delivery, output: str) -> Rep
 
     def merge(table: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
         delivered = parse_rows(lines, layout)
-        kept = lookup(table, delivered.select("isr").distinct(), ["isr"], "left_anti")
+        kept = without_keys(table, delivered, "isr")
         return kept.unionByName(delivered.select(*table.columns))
 
     stages = (

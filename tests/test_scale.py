@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalmine.operators.ordering import number_rows, running_sums
 from signalmine.operators.reports import drug_pair_reaction_rows, drug_reaction_rows
-from signalmine.operators.skew import REUSE_PARTITIONING, lookup, lookup_within
+from signalmine.operators.skew import REUSE_PARTITIONING, lookup, lookup_within, without_keys
 from signalmine.operators.subsets import drug_combinations
 from signalmine.plans.screen import detect_signals
 from signalmine.queries import reports, scores
@@ -50,6 +50,19 @@ def test_salted_lookup_spreads_a_hot_key(skewed):
     assert largest_share(lookup(rows, table, ["key"])) < 0.45
 
 
+def test_rows_that_stay_are_not_shuffled(salting_spark, tmp_path, monkeypatch):
+    # So small a bitmap also makes suspects of rows that must stay.
+    monkeypatch.setattr("signalmine.operators.skew.BITMAP_WORDS", 1)
+    rows = salting_spark.range(5000, numPartitions=2).selectExpr("nullif(id div 50, 9) key", "id")
+    unwanted = salting_spark.range(95, 120).selectExpr("nullif(id, 110) AS key")
+    expected = rows.join(unwanted, "key", "left_anti").collect()
+
+    def check():
+        assert_same_rows(without_keys(rows, unwanted, "key"), expected)
+
+    assert shuffled(salting_spark, tmp_path / "log", check) < 5000 / 3
+
+
 def test_lookups_within_a_hot_group_share_one_salted_shuffle(salting_spark, skewed, tmp_path):
     rows, groups = skewed[0].selectExpr("*", "id % 7 a", "id % 11 b", "id % 53 c"), skewed[1]
     tables = {
