@@ -17,12 +17,23 @@ from signalmine.operators.subsets import drug_columns
 from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize_and_measure
 from signalmine.session import shuffle_partitions
+from signalmine.sources.filesystem import input_bytes
 
 TASK = "_task"
 # About so many narrow rows are sorted or grouped by one task, which keeps them in memory.
 ROWS_PER_TASK = 500_000
 # Names compress so well that a split of the usual size holds more rows than a task can group.
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "12m"}
+SPLIT_BYTES = 12 << 20
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}
+
+
+def small_tasks(spark: SparkSession, *tables: DataFrame) -> dict[str, str]:
+    """``SMALL_SPLITS``, and settings that keep tasks as small after a shuffle of ``tables``."""
+    n_tasks = max(math.ceil(sum(map(input_bytes, tables)) / SPLIT_BYTES), shuffle_partitions(spark))
+    return SMALL_SPLITS | {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES),
+    }
 
 
 def tasks_for(spark: SparkSession, n_rows: float) -> int:

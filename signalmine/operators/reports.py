@@ -68,26 +68,18 @@ def assemble_baskets(
     """
     head = F.struct("isr", *strata_of(stratified))
     heads = stratified.groupBy("isr").agg(F.collect_set(head).alias("heads"))
-    items = stack(
-        drugs.select("isr", "name", F.lit(True).alias("is_drug")),
-        reactions.select("isr", "code", F.lit(False).alias("is_drug")),
-    )
 
-    def members(column: str, is_own: Column) -> Column:
+    def sets(rows: DataFrame, column: str, name: str) -> DataFrame:
         values = sorted_set(column)
-        if not keep_nulls:
-            return values
-        has_null = F.bool_or(is_own & F.col(column).isNull())
-        return F.when(has_null, F.array_append(values, F.lit(None))).otherwise(values)
-
-    contents = items.groupBy("isr").agg(
-        members("name", F.col("is_drug")).alias("drug_names"),
-        members("code", ~F.col("is_drug")).alias("codes"),
-        (F.min("is_drug") < F.max("is_drug")).alias("has_both"),
-    )
+        if keep_nulls:
+            has_null = F.bool_or(F.col(column).isNull())
+            values = F.when(has_null, F.array_append(values, F.lit(None))).otherwise(values)
+        return rows.groupBy("isr").agg(values.alias(name))
+
     return (
         heads.join(chosen.select("isr").distinct(), "isr", "left_semi")
-        .join(contents.filter("has_both"), "isr")
+        .join(sets(drugs, "name", "drug_names"), "isr")
+        .join(sets(reactions, "code", "codes"), "isr")
         .select(F.inline("heads"), "drug_names", "codes")
     )
 

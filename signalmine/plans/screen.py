@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from signalmine.operators.dealing import SMALL_SPLITS
+from signalmine.operators.abbreviations import Abbreviations
+from signalmine.operators.dealing import small_tasks
 from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.reports import report_baskets
 from signalmine.operators.scoring import find_signals
@@ -17,7 +18,8 @@ def stored_baskets(
     demographics: DataFrame, drugs: DataFrame, reactions: DataFrame, cohort: Cohort = Cohort()
 ) -> DataFrame:
     """The cohort's baskets in the shared folder, for operators that read them more than once."""
-    with with_defaults(demographics.sparkSession, SMALL_SPLITS):
+    spark = demographics.sparkSession
+    with with_defaults(spark, small_tasks(spark, demographics, drugs, reactions)):
         return materialize(report_baskets(demographics, drugs, reactions, cohort), "baskets")
 
 
@@ -39,4 +41,6 @@ def detect_signals(
     The columns are ``d1``, ``d2``, ..., ``reac``, ``actual``, ``expected``, ``rr``, ``ebgm`` and
     ``eb05``.
     """
-    return screen_baskets(stored_baskets(demographics, drugs, reactions, cohort), scoring, n_drugs)
+    names = Abbreviations(drugs, reactions)
+    baskets = stored_baskets(demographics, *names.shorten(drugs, reactions), cohort)
+    return names.spell_out(screen_baskets(baskets, scoring, n_drugs))

@@ -107,6 +107,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The length of all the files that ``table`` reads."""
+    located = (_locate(table.sparkSession, unquote(path)) for path in table.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def pin_inputs(spark: SparkSession, folder: str, *inputs: object) -> None:
     """Record what a folder is made from, or fail if it was made from something else before.
 
