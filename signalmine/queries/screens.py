@@ -15,6 +15,7 @@ from signalmine.model.permutation import N_SHUFFLES, calibrate_signals
 from signalmine.operators import leave_out, subgroups
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
+from signalmine.operators.dealing import small_tasks
 from signalmine.operators.direct_counts import count_totals
 from signalmine.operators.reports import clean_names, suspect_drugs
 from signalmine.operators.scoring import filter_signals, min_support, rank_signals, score_triples
@@ -24,8 +25,8 @@ from signalmine.plans.sets import screen_sets
 from signalmine.prior import DEFAULT_PRIOR, RowPrior
 from signalmine.queries import inputs
 from signalmine.schemas import PRIOR_DDL, SIGNALS, TOTALS
-from signalmine.scratch import materialize, new_folder
-from signalmine.session import local_table, run_together
+from signalmine.scratch import DISCARD_SHUFFLES, materialize, new_folder
+from signalmine.session import local_table, run_together, with_defaults
 from signalmine.settings import BANDED_STRATA, SCALE_SCORING, Cohort, Scoring, Strata
 from signalmine.sources.stages import store_stage, write_stage
 from signalmine.sources.tables import in_last_quarter, read_report_tables
@@ -139,7 +140,9 @@ def signal_changes_last_quarter(spark: SparkSession, data_dir: str) -> DataFrame
     after = read_report_tables(spark, data_dir)
     before = after.filter(~in_last_quarter(*after))
     screens = (partial(screen.detect_signals, *tables) for tables in (before, after))
-    return diff_signals(*run_together(spark, *screens))
+    # Held for both, or the screen that ends first would take the settings away from the other.
+    with with_defaults(spark, small_tasks(spark, *after) | DISCARD_SHUFFLES):
+        return diff_signals(*run_together(spark, *screens))
 
 
 def bootstrap_signal_stability(spark: SparkSession, data_dir: str) -> DataFrame:

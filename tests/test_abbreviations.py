@@ -17,6 +17,7 @@ NAMES_BYTES = N_REPORTS * (N_DRUGS + N_REACTIONS) * NAME_BYTES
 # The most bytes that an analysis may shuffle per byte of names in its reports.
 SHUFFLED_PER_BYTE = {
     screens.three_drug_signals: 1,
+    screens.signal_changes_last_quarter: 2,
 }
 
 
