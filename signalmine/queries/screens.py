@@ -13,6 +13,7 @@ from signalmine.model.bootstrap import signal_stability
 from signalmine.model.likelihood import true_mixtures
 from signalmine.model.permutation import N_SHUFFLES, calibrate_signals
 from signalmine.operators import leave_out, subgroups
+from signalmine.operators.abbreviations import Abbreviations
 from signalmine.operators.cohort import filter_cohort
 from signalmine.operators.compare import diff_signals
 from signalmine.operators.dealing import small_tasks
@@ -57,9 +58,11 @@ def detect_signals_from_files(
 
 def detect_signals_fitted_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supported triple, scored under a prior that is fitted to the same reports."""
-    run, baskets = inputs.new_run(spark), inputs.baskets(spark, data_dir)
+    run, (demographics, *items) = inputs.new_run(spark), read_report_tables(spark, data_dir)
+    names = Abbreviations(*items)
+    baskets = screen.stored_baskets(demographics, *names.shorten(*items))
     totals = min_support(count_totals(baskets, min_support=Scoring.min_support))
-    totals = materialize(totals, "totals")
+    totals = materialize(names.spell_out(totals), "totals")
     fit = stages.store_fit(stages.store_squashed(totals, run), run, inputs.priors(spark, data_dir))
     prior = stages.fitted_prior(fit) or DEFAULT_PRIOR
     scored = materialize(score_triples(totals, prior), "scored")

@@ -18,6 +18,7 @@ NAMES_BYTES = N_REPORTS * (N_DRUGS + N_REACTIONS) * NAME_BYTES
 SHUFFLED_PER_BYTE = {
     screens.three_drug_signals: 1,
     screens.signal_changes_last_quarter: 2,
+    screens.detect_signals_fitted_prior: 1,
 }
 
 
