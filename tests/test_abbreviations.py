@@ -20,6 +20,7 @@ SHUFFLED_PER_BYTE = {
     screens.signal_changes_last_quarter: 2,
     screens.detect_signals_fitted_prior: 1,
     screens.cleaned_name_signals: 1,
+    screens.banded_strata_signals: 1,
 }
 
 
