@@ -21,6 +21,7 @@ SHUFFLED_PER_BYTE = {
     screens.detect_signals_fitted_prior: 1,
     screens.cleaned_name_signals: 1,
     screens.banded_strata_signals: 1,
+    screens.single_drug_signals: 1,
 }
 
 
