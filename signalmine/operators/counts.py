@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmine.functions.text import row_key
-from signalmine.operators.dealing import TASK, dealt_subsets, reaction_deal
+from signalmine.operators.dealing import (
+    TASK,
+    StratumDeal,
+    dealt_subsets,
+    reaction_deal,
+    subsets_in_place,
+)
 from signalmine.operators.reports import strata_of
 from signalmine.operators.skew import lookup, lookup_within
 from signalmine.operators.subsets import drug_columns, explode_subsets
@@ -72,10 +78,17 @@ def triple_counts(baskets: DataFrame) -> DataFrame:
 
 
 def _combination_counts(baskets: DataFrame, n_drugs: int) -> DataFrame:
-    lists = baskets.select(*strata_of(baskets), "drug_names", F.explode("codes").alias("reac"))
-    rows = dealt_subsets(lists, reaction_deal(baskets, n_drugs), n_drugs)
-    keys = [TASK, *strata_of(baskets), *drug_columns(n_drugs), "reac"]
-    return count_reports(rows, keys).drop(TASK)
+    strata, deal = strata_of(baskets), StratumDeal(baskets, n_drugs)
+    reac = F.explode("codes").alias("reac")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return count_reports(rows, [TASK, *strata, *drug_columns(n_drugs), "reac"]).drop(TASK)
+
+    whole = counted(subsets_in_place(deal.send_whole(deal.whole).select("*", reac), n_drugs))
+    if not deal.cuts_keys:
+        return whole
+    lists = deal.crowded.select(*strata, "drug_names", reac)
+    return whole.union(counted(dealt_subsets(lists, reaction_deal(deal.crowded, n_drugs), n_drugs)))
 
 
 def attach_marginals(

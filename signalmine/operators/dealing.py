@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import choose, each_of
-from signalmine.operators.reports import stack
+from signalmine.functions.text import row_key
+from signalmine.operators.reports import stack, strata_of
 from signalmine.operators.subsets import drug_columns
 from signalmine.schemas import TRIPLE
 from signalmine.scratch import materialize_and_measure
@@ -27,9 +28,14 @@ SPLIT_BYTES = 12 << 20
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}
 
 
+def count_splits(*tables: DataFrame) -> int:
+    """How many small splits the files of ``tables`` fill."""
+    return math.ceil(sum(map(input_bytes, tables)) / SPLIT_BYTES)
+
+
 def small_tasks(spark: SparkSession, *tables: DataFrame) -> dict[str, str]:
     """``SMALL_SPLITS``, and settings that keep tasks as small after a shuffle of ``tables``."""
-    n_tasks = max(math.ceil(sum(map(input_bytes, tables)) / SPLIT_BYTES), shuffle_partitions(spark))
+    n_tasks = max(count_splits(*tables), shuffle_partitions(spark))
     return SMALL_SPLITS | {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES),
@@ -86,6 +92,27 @@ class Deal:
         return rows.withColumn(TASK, task.cast("int")).repartitionById(self.n_tasks, TASK)
 
 
+class StratumDeal(Deal):
+    """The deal for combinations of stored baskets that are only counted within their strata.
+
+    The baskets of ``whole`` strata, which one task can expand, travel once with all their
+    reactions. Those of ``crowded`` strata, if it ``cuts_keys``, are left to a deal by reaction.
+    """
+
+    def __init__(self, baskets: DataFrame, n_drugs: int) -> None:
+        self._stratum = row_key(*strata_of(baskets)).alias("_stratum")
+        keyed, size = baskets.select("*", self._stratum), F.size("drug_names")
+        super().__init__(keyed, "_stratum", size + (1 + choose(size, n_drugs)) * F.size("codes"))
+        marked, is_whole = self.with_shares(keyed), F.col("_shares") == 1
+        self.whole = marked.filter(is_whole).select(*baskets.columns)
+        self.crowded = marked.filter(~is_whole).select(*baskets.columns)
+
+    def send_whole(self, rows: DataFrame) -> DataFrame:
+        """Move each row to the one ``TASK`` of its stratum columns."""
+        keyed = rows.select("*", self._stratum, F.lit(0).alias("_share"))
+        return self.send(keyed).drop("_stratum", "_share")
+
+
 def reaction_deal(baskets: DataFrame, n_drugs: int = 2, width: int = 1) -> Deal:
     """The deal by ``reac`` for combinations of stored baskets, each as heavy as ``width`` rows."""
     rows = baskets.select(F.size("drug_names").alias("size"), F.explode("codes").alias("reac"))
@@ -119,7 +146,17 @@ def send_drug_lists(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
 
 def dealt_subsets(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
     """Expand :func:`send_drug_lists` into ``d1``, ..., so that equal combinations share a task."""
-    sent, size = send_drug_lists(rows, deal, n_drugs), F.size("drug_names")
+    return _own_subsets(send_drug_lists(rows, deal, n_drugs), n_drugs)
+
+
+def subsets_in_place(rows: DataFrame, n_drugs: int) -> DataFrame:
+    """:func:`dealt_subsets` for rows that already lie in the task that counts them."""
+    uncut = rows.withColumns({"_share": F.lit(0), "_shares": F.lit(1)})
+    return _own_subsets(uncut.filter(F.size("drug_names") >= n_drugs), n_drugs)
+
+
+def _own_subsets(sent: DataFrame, n_drugs: int) -> DataFrame:
+    size = F.size("drug_names")
     sent = sent.withColumn("_at", each_of(size - (n_drugs - 1)))
     sent = sent.filter(share_of(F.get("drug_names", "_at")) == F.col("_share"))
     for level, drug in enumerate(drug_columns(n_drugs)):
@@ -127,7 +164,7 @@ def dealt_subsets(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
             later = F.sequence(F.col("_at") + 1, size - (n_drugs - level))
             sent = sent.withColumn("_at", F.explode(later))
         sent = sent.withColumn(drug, F.get("drug_names", "_at"))
-        if "drug_counts" in rows.columns:
+        if "drug_counts" in sent.columns:
             sent = sent.withColumn(f"{drug}_count", F.get("drug_counts", "_at"))
     return sent.drop("drug_names", "drug_counts", "_at", "_share", "_shares")
 

@@ -22,6 +22,8 @@ from signalmine.settings import Cohort
 
 # Primary suspect, secondary suspect and interacting; the remaining role is "taken alongside".
 SUSPECT_ROLES = ("PS", "SS", "I")
+# The pairs of so few drugs are not worth a shuffle to share them between tasks.
+SHORT_LIST = 32
 
 _NOT_STRATA = {"isr", "case_id", "drug_names", "codes", "drug", "reac", "n_reports"}
 
@@ -142,7 +144,9 @@ def drug_pair_reaction_rows(
     # However many drugs rows a report has, it has one list of names.
     counted = counted.withColumn("sizes", F.array_append(F.slice("sizes", 1, 2), 1.0))
     rows = fan_out([*_strata_and_codes(selected, reactions), names], "isr", (counted, n_crowded))
-    pairs = explode_subsets(rows, "drug_names", 2)
+    is_short = F.size("drug_names") <= SHORT_LIST
+    short = explode_subsets(rows.filter(is_short), "drug_names", 2, in_place=True)
+    pairs = short.union(explode_subsets(rows.filter(~is_short), "drug_names", 2))
     return pairs.select("d1", "d2", "reac", "isr", *strata_of(selected))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import mul
 
@@ -129,11 +129,16 @@ def fan_out(tables: Sequence[DataFrame], key: str, crowded: CrowdedKeys | None =
 
     A key is salted by the size of its result. The table in which it has the most rows is dealt out
     row by row, wherever those rows lie, and its rows in the others go to every salt. Joins of the
-    same tables can share their :func:`crowded_keys`.
+    same tables can share their :func:`crowded_keys`. All other keys take a plain join, which needs
+    no shuffle if the tables are stored by ``key``.
     """
+
+    def joined(parts: Iterable[DataFrame], *keys: str) -> DataFrame:
+        return reduce(lambda left, right: left.join(right, list(keys)), parts)
+
     counted, n_crowded = crowded or crowded_keys(tables, key)
     if not n_crowded:
-        return reduce(lambda joined, table: joined.join(table, key), tables)
+        return joined(tables, key)
     n_results = reduce(mul, (F.col("sizes")[side] for side in range(len(tables))))
     n_most = F.array_max("sizes")
     hot = counted.orderBy(n_results.desc(), key).limit(HOT_KEYS)
@@ -145,9 +150,9 @@ def fan_out(tables: Sequence[DataFrame], key: str, crowded: CrowdedKeys | None =
     hot = materialize(hot, "hot-keys")
 
     def salted(side: int, table: DataFrame) -> DataFrame:
-        is_dealt, salts = F.col("_dealt") == side, F.coalesce("_salts", F.lit(1))
+        is_dealt, salts = F.col("_dealt") == side, F.col("_salts")
         # Sorted by their content, the rows get the same salts in a retried task.
-        marked = table.join(F.broadcast(hot), key, "left")
+        marked = table.join(F.broadcast(hot), key)
         marked = marked.sortWithinPartitions(F.when(is_dealt, F.xxhash64(*table.columns)))
         own = F.array(F.pmod(F.col("_row") + F.spark_partition_id(), salts))
         salt = F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), salts - 1)))
@@ -155,7 +160,8 @@ def fan_out(tables: Sequence[DataFrame], key: str, crowded: CrowdedKeys | None =
         return spread(numbered.select(*table.columns, salt.alias("_salt")), key, "_salt")
 
     parts = (salted(side, table) for side, table in enumerate(tables))
-    return reduce(lambda joined, table: joined.join(table, [key, "_salt"]), parts).drop("_salt")
+    others = (table.join(F.broadcast(hot), key, "left_anti") for table in tables)
+    return joined(others, key).unionByName(joined(parts, key, "_salt").drop("_salt"))
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:

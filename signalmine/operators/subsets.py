@@ -41,12 +41,18 @@ def explode_positions(df: DataFrame, size: Column, k: int) -> tuple[DataFrame, l
 
 
 def explode_subsets(
-    df: DataFrame, items: str, k: int, number: str | None = None, names: Sequence[str] = ()
+    df: DataFrame,
+    items: str,
+    k: int,
+    number: str | None = None,
+    names: Sequence[str] = (),
+    in_place: bool = False,
 ) -> DataFrame:
     """Add ``d1`` < ... < ``dk``: one row per subset of the sorted, distinct array ``items``.
 
     ``names`` replaces those column names, and ``number`` names one for the subset's lexicographic
-    position, from 0. Long arrays are spread over several tasks before they are expanded.
+    position, from 0. Long arrays are spread over several tasks before they are expanded, unless
+    the caller knows that all are short enough to be expanded ``in_place``.
     """
     if k < 1:
         raise ValueError(f"subsets need at least one element, not {k}")
@@ -56,7 +62,7 @@ def explode_subsets(
         .withColumn("_shares", count_shares(size, k))
         .withColumn("_share", each_of(F.col("_shares")))
     )
-    subsets, positions = explode_positions(spread(shares), size, k)
+    subsets, positions = explode_positions(shares if in_place else spread(shares), size, k)
     added = [F.col(items)[at].alias(name) for at, name in zip(positions, names or drug_columns(k))]
     if number:
         later = sum(choose(size - 1 - at, k - level) for level, at in enumerate(positions))

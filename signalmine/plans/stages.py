@@ -15,6 +15,7 @@ from dataclasses import astuple, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalmine import schemas
 from signalmine.graph import network
@@ -27,13 +28,14 @@ from signalmine.operators.cohort import (
     filter_cohort,
     first_report_per_case,
 )
+from signalmine.operators.dealing import ROWS_PER_TASK, count_splits, small_tasks, tasks_for
 from signalmine.operators.scoring import find_signals, rank_signals
-from signalmine.operators.skew import REUSE_PARTITIONING
+from signalmine.operators.skew import REUSE_PARTITIONING, CrowdedKeys
 from signalmine.operators.squash import CUT_POINTS, fit_points, squash
 from signalmine.plans.run_folder import RunFolder
 from signalmine.prior import PARAMETERS, Prior
 from signalmine.schemas import Layout
-from signalmine.scratch import materialize
+from signalmine.scratch import DISCARD_SHUFFLES, materialize, materialize_by
 from signalmine.session import local_table, run_together, with_defaults
 from signalmine.settings import Cohort, Scoring
 from signalmine.sources.deliveries import Delivery, read_delivery
@@ -118,10 +120,12 @@ def _store_from_reports(
     if is_text and not all(map(run.is_finished, layouts)):
         stratified = materialize(stratified, "cohort")
 
-    def count_inputs() -> list:
-        chosen = first_report_per_case(stratified, cohort.representative)
-        baskets = reports.assemble_baskets(stratified, chosen, *items, keep_nulls=True)
-        return [materialize(baskets, "baskets")]
+    def count_inputs(selected: DataFrame | None = None, *own_items: DataFrame) -> list:
+        if selected is None:
+            parts = stratified, first_report_per_case(stratified, cohort.representative), *items
+        else:
+            parts = selected, selected, *own_items
+        return [materialize(reports.assemble_baskets(*parts, keep_nulls=True), "baskets")]
 
     def row_inputs() -> list:
         selected, crowded = run_together(
@@ -131,20 +135,48 @@ def _store_from_reports(
         )
         return [selected, *items, crowded]
 
+    def is_due(builders: Mapping[Layout, Callable]) -> bool:
+        return not all(run.is_finished(layout) for layout in layouts if layout in builders)
+
     def store(builders: Mapping[Layout, Callable], prepare: Callable[[], list]) -> list[DataFrame]:
         own = [layout for layout in layouts if layout in builders]
-        shared = [] if all(map(run.is_finished, own)) else prepare()
+        shared = prepare() if is_due(builders) else []
 
         def stage(layout: Layout) -> DataFrame:
             return run.stage(layout, lambda *_: builders[layout](*shared), *tables, cohort)
 
         return run_together(run.spark, *(partial(stage, layout) for layout in own))
 
-    both = partial(store, COUNT_TABLES, count_inputs), partial(store, ROW_TABLES, row_inputs)
-    counted, listed = run_together(run.spark, *both)
+    with with_defaults(run.spark, small_tasks(run.spark, *tables) | DISCARD_SHUFFLES):
+        for_counts, for_rows = count_inputs, row_inputs
+        if is_due(COUNT_TABLES) and is_due(ROW_TABLES):
+            shared = _stored_by_report(*row_inputs())
+            for_counts, for_rows = partial(count_inputs, *shared[:-1]), shared.copy
+        both = partial(store, COUNT_TABLES, for_counts), partial(store, ROW_TABLES, for_rows)
+        counted, listed = run_together(run.spark, *both)
     return counted + listed
 
 
+def _stored_by_report(
+    selected: DataFrame, drugs: DataFrame, reactions: DataFrame, crowded: CrowdedKeys
+) -> list:
+    """The same inputs, shuffled by report once for all the tables that join them.
+
+    They stay as they are if some report has more rows than a task should hold.
+    """
+    tables = selected, drugs.select("isr", "name"), reactions.select("isr", "code")
+    sizes, n_crowded = crowded
+    if n_crowded and not sizes.filter(F.array_max("sizes") > ROWS_PER_TASK).isEmpty():
+        return [*tables, crowded]
+    spark = selected.sparkSession
+    n_buckets = max(count_splits(*tables), tasks_for(spark, 0))
+
+    def store(table: DataFrame) -> DataFrame:
+        return materialize_by(table.dropna(subset="isr"), "by-report", "isr", n_buckets)
+
+    return [*run_together(spark, *(partial(store, table) for table in tables)), crowded]
+
+
 def store_baskets(tables: ReportTables, run: RunFolder, cohort: Cohort = Cohort()) -> DataFrame:
     """Store the cohort's complete reports."""
     return run.stage(schemas.BASKETS, reports.report_baskets, *tables, cohort)

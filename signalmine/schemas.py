@@ -77,8 +77,10 @@ DRUG_PAIR_REACTION_ROWS = Layout(
     "drug_pair_reaction_rows", f"{TRIPLE_DDL}, isr bigint, {STRATUM_DDL}", bulky=True
 )
 STRATUM_COUNTS = Layout("stratum_counts", f"{STRATUM_DDL}, n_reports bigint")
-DRUG_COUNTS = Layout("drug_counts", f"{STRATUM_DDL}, drug string, n_reports bigint")
-REACTION_COUNTS = Layout("reaction_counts", f"{STRATUM_DDL}, reac string, n_reports bigint")
+DRUG_COUNTS = Layout("drug_counts", f"{STRATUM_DDL}, drug string, n_reports bigint", bulky=True)
+REACTION_COUNTS = Layout(
+    "reaction_counts", f"{STRATUM_DDL}, reac string, n_reports bigint", bulky=True
+)
 DRUG_REACTION_COUNTS = Layout(
     "drug_reaction_counts", f"{STRATUM_DDL}, drug string, reac string, n_reports bigint", bulky=True
 )

@@ -68,6 +68,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, label: str, key: str, n_buckets: int) -> DataFrame:
+    """Like :func:`materialize`, in buckets, so that joins and groups by ``key`` need no shuffle."""
+    spark, name = df.sparkSession, f"signalmine_{uuid.uuid4().hex}"
+    writer = df.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    with with_defaults(spark, DISCARD_SHUFFLES):
+        writer.saveAsTable(name, format="parquet", path=new_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so this forgets its name and leaves its files.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_and_measure(
     df: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
