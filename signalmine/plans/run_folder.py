@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmine.operators.dealing import SMALL_SPLITS
+from signalmine.operators.dealing import small_tasks
 from signalmine.schemas import Layout
 from signalmine.scratch import DISCARD_SHUFFLES
 from signalmine.session import with_defaults
@@ -49,10 +49,12 @@ class RunFolder:
         A stage that was finished from other files or settings is an error, not a stale result.
         """
         folder = self.locate(layout)
-        rows = None if is_finished(self.spark, folder) else build(*inputs)
-        # The record comes first, so that no stage is ever finished without one.
-        pin_inputs(self.spark, folder, *inputs)
-        if rows is not None:
-            with with_defaults(self.spark, SMALL_SPLITS | DISCARD_SHUFFLES):
-                write_stage(rows, folder, layout, claimed=True)
+        tables = (value for value in inputs if isinstance(value, DataFrame))
+        with with_defaults(self.spark, small_tasks(self.spark, *tables)):
+            rows = None if is_finished(self.spark, folder) else build(*inputs)
+            # The record comes first, so that no stage is ever finished without one.
+            pin_inputs(self.spark, folder, *inputs)
+            if rows is not None:
+                with with_defaults(self.spark, DISCARD_SHUFFLES):
+                    write_stage(rows, folder, layout, claimed=True)
         return read_stage(self.spark, folder, layout)

@@ -208,8 +208,13 @@ def totals_from_counts(spark: SparkSession, counts_folder: str, output: str) ->
 
 
 def store_totals(cells: DataFrame, run: RunFolder) -> DataFrame:
-    """Store each triple's actual and expected count."""
-    return run.stage(schemas.TOTALS, counts.actual_expected, cells)
+    """Store each triple's actual and expected count. There are nearly as many as cells."""
+    return run.stage(replace(schemas.TOTALS, bulky=True), _ordered_totals, cells)
+
+
+def _ordered_totals(cells: DataFrame) -> DataFrame:
+    """Lines that start alike follow each other, so they compress however many tasks write them."""
+    return counts.actual_expected(cells).sortWithinPartitions(*schemas.TRIPLE)
 
 
 def store_squashed(

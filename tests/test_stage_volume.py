@@ -1,8 +1,11 @@
 """Stored stages move each report few times, and write little."""
 
+import gzip
+
 import pytest
 
 from signalmine import schemas
+from signalmine.operators import counts
 from signalmine.plans import stages
 from signalmine.plans.run_folder import RunFolder
 from signalmine.scratch import materialize
@@ -49,3 +52,13 @@ def test_a_crowded_report_keeps_all_its_rows(salting_spark, tmp_path, monkeypatc
     assert_same_rows(run.read(schemas.DRUG_REACTION_ROWS), singles)
     pairs = [("D1", "D2", *row) for row in listed]
     assert_same_rows(run.read(schemas.DRUG_PAIR_REACTION_ROWS), pairs)
+
+
+def test_stored_totals_are_ordered_gzip_files_of_delimited_text(spark, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
+    cells = stages.store_cells(made_up_reports(spark), run)
+    stages.store_totals(cells, run)
+    parts = [gzip.decompress(one.read_bytes()).split() for one in tmp_path.glob("totals/part-*")]
+    assert all(lines == sorted(lines) for lines in parts)
+    assert sorted(sum(parts, [])) == [b"D1$D2$R%d$200$200.0" % code for code in range(N_REACTIONS)]
+    assert_same_rows(run.read(schemas.TOTALS), counts.actual_expected(cells))
