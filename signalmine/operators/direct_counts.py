@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmine.operators.counts import actual_expected, count_reports, stratum_key
-from signalmine.operators.dealing import TASK, Deal, dealt_subsets, in_task, reaction_deal, share_of
+from signalmine.operators.dealing import (
+    TASK,
+    Deal,
+    StratumDeal,
+    dealt_subsets,
+    in_task,
+    reaction_deal,
+    share_of,
+    subsets_in_place,
+)
 from signalmine.operators.reports import baskets_from_rows, stack, strata_of
 from signalmine.operators.subsets import drug_columns, explode_positions
 from signalmine.scratch import materialize
@@ -23,15 +32,21 @@ _ITEM_KEY = ["_stratum", "kind", "item"]
 _WEIGHTS_PER_ROW = 8
 
 
-def count_cells(baskets: DataFrame, n_drugs: int = 2, min_support: int = 1) -> DataFrame:
+def count_cells(
+    baskets: DataFrame, n_drugs: int = 2, min_support: int = 1, by_stratum: bool = False
+) -> DataFrame:
     """Cells of ``n_drugs`` drugs and a reaction, from stored baskets.
 
-    A combination with fewer than ``min_support`` reports has none.
+    A combination with fewer than ``min_support`` reports has none. A combination's cells come
+    out of one task, which makes them cheap to total. ``by_stratum`` gives that up for a smaller
+    shuffle, unless support has to be counted across the strata.
     """
+    if by_stratum and min_support < 2:
+        deal = StratumDeal(baskets, n_drugs)
+        whole = _cells_of_whole_strata(deal, n_drugs).select(*_cell_columns(baskets, n_drugs))
+        return whole.union(count_cells(deal.crowded, n_drugs)) if deal.cuts_keys else whole
     cells = _cells(baskets, n_drugs, min_support, strata_of(baskets))
-    members = [*drug_columns(n_drugs), "reac"]
-    marginals = (f"{name}_count" for name in ["total", *members])
-    return cells.select(*strata_of(baskets), *members, "dr_count", *marginals)
+    return cells.select(*_cell_columns(baskets, n_drugs))
 
 
 def count_totals(
@@ -52,8 +67,13 @@ def count_totals(
 
 
 def daily_counts(drug_reaction_rows: DataFrame) -> DataFrame:
-    """Cells from drug-reaction rows alone."""
-    return count_cells(materialize(baskets_from_rows(drug_reaction_rows), "baskets"))
+    """Cells from drug-reaction rows alone.
+
+    A stratum that one task can hold is counted where it gets its marginals, which spares its
+    baskets the shuffle by reaction.
+    """
+    baskets = materialize(baskets_from_rows(drug_reaction_rows), "baskets")
+    return count_cells(baskets, by_stratum=True)
 
 
 def baskets_with_marginals(
@@ -64,22 +84,14 @@ def baskets_with_marginals(
     The last two list (item, n_reports): an item with its count in the stratum. The drugs ascend.
     Given an array of ``n_weights`` integer ``weights`` per basket, each count is an array of sums.
     """
-    items = F.array(F.array(F.lit("")), "drug_names", "codes").alias("items")
-    keyed = baskets.select("isr", stratum_key(baskets).alias("_stratum"), *keep, items)
+    keyed = _keyed(baskets, stratum_key(baskets), keep)
     deal = Deal(keyed, "_stratum", F.size(F.flatten("items")) * (1 + n_weights // _WEIGHTS_PER_ROW))
     own = F.array(F.lit(1).cast("long")) if weights is None else weights.cast("array<long>")
     rows = deal.with_shares(keyed).withColumns({"_share": share_of("isr"), "weights": own})
     rows = rows.withColumn("is_basket", F.lit(True))
     if deal.cuts_keys:
         rows = stack(rows, _in_other_shares(rows.filter(F.col("_shares") > 1), n_weights))
-
-    # The hash is a column here, so that all the sums share one window.
-    dealt = _items(deal.send(rows)).withColumn("_hash", F.xxhash64(*_ITEM_KEY))
-    same_item = Window.partitionBy("_hash", TASK, *_ITEM_KEY)
-    sums = [F.sum(F.col("weights")[at]).over(same_item) for at in range(n_weights)]
-    n_reports = sums[0] if weights is None else F.array(*sums).cast("array<int>")
-    counted = dealt.withColumn("n_reports", n_reports).filter("is_basket")
-    return _regrouped(counted, ["isr", TASK, "_stratum", *keep]).drop(TASK)
+    return _with_marginals(deal.send(rows), keep, None if weights is None else n_weights).drop(TASK)
 
 
 def drug_lists_by_reaction(counted: DataFrame) -> DataFrame:
@@ -106,6 +118,39 @@ def _cells(baskets: DataFrame, n_drugs: int, min_support: int, keep: Sequence[st
     return count_reports(rows, rows.drop("isr").columns, "dr_count")
 
 
+def _cells_of_whole_strata(deal: StratumDeal, n_drugs: int) -> DataFrame:
+    strata = strata_of(deal.whole)
+    sent = _keyed(deal.send_whole(deal.whole), stratum_key(deal.whole), [TASK, *strata])
+    sent = sent.withColumns({"weights": F.array(F.lit(1)), "is_basket": F.lit(True)})
+    lists = drug_lists_by_reaction(_with_marginals(sent, strata)).drop("isr", "_stratum")
+    rows = subsets_in_place(lists, n_drugs)
+    return count_reports(rows, rows.columns, "dr_count")
+
+
+def _cell_columns(baskets: DataFrame, n_drugs: int) -> list[str]:
+    members = [*drug_columns(n_drugs), "reac"]
+    marginals = (f"{name}_count" for name in ["total", *members])
+    return [*strata_of(baskets), *members, "dr_count", *marginals]
+
+
+def _keyed(baskets: DataFrame, stratum: Column, keep: Sequence[str]) -> DataFrame:
+    items = F.array(F.array(F.lit("")), "drug_names", "codes").alias("items")
+    return baskets.select("isr", stratum.alias("_stratum"), *keep, items)
+
+
+def _with_marginals(
+    sent: DataFrame, keep: Sequence[str], n_weights: int | None = None
+) -> DataFrame:
+    """Count the items of baskets that were dealt by stratum; as arrays, given ``n_weights``."""
+    # The hash is a column here, so that all the sums share one window.
+    dealt = _items(sent).withColumn("_hash", F.xxhash64(*_ITEM_KEY))
+    same_item = Window.partitionBy("_hash", TASK, *_ITEM_KEY)
+    sums = [F.sum(F.col("weights")[at]).over(same_item) for at in range(n_weights or 1)]
+    n_reports = sums[0] if n_weights is None else F.array(*sums).cast("array<int>")
+    counted = dealt.withColumn("n_reports", n_reports).filter("is_basket")
+    return _regrouped(counted, ["isr", TASK, "_stratum", *keep])
+
+
 def _items(rows: DataFrame) -> DataFrame:
     """One row per drug and reaction of each basket, and one for the basket itself."""
     by_kind = rows.select("*", F.posexplode("items").alias("kind", "of_kind"))

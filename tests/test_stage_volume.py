@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from signalmine import schemas
-from signalmine.operators import counts
+from signalmine.operators import counts, direct_counts
 from signalmine.plans import stages
 from signalmine.plans.run_folder import RunFolder
 from signalmine.scratch import materialize
@@ -62,3 +62,13 @@ def test_stored_totals_are_ordered_gzip_files_of_delimited_text(spark, tmp_path)
     assert all(lines == sorted(lines) for lines in parts)
     assert sorted(sum(parts, [])) == [b"D1$D2$R%d$200$200.0" % code for code in range(N_REACTIONS)]
     assert_same_rows(run.read(schemas.TOTALS), counts.actual_expected(cells))
+
+
+def test_cells_of_small_strata_need_no_shuffle_by_reaction(salting_spark, tmp_path):
+    tables, run = made_up_reports(salting_spark), RunFolder(salting_spark, f"{tmp_path}/run")
+    rows, cells = stages.store_rows(tables, run), stages.store_cells(tables, run).collect()
+
+    def check():
+        assert_same_rows(direct_counts.daily_counts(rows), cells)
+
+    assert shuffled(salting_spark, tmp_path / "log", check) < N_LISTS / 2
