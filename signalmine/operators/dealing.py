@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmine.functions.arrays import choose, each_of
 from signalmine.functions.text import row_key
+from signalmine.operators.packed_rows import while_packed
 from signalmine.operators.reports import stack, strata_of
 from signalmine.operators.subsets import drug_columns
 from signalmine.schemas import TRIPLE
@@ -86,10 +87,17 @@ class Deal:
         found = rows.join(F.broadcast(self._cut), F.col(self.key).eqNullSafe(F.col("_key")), "left")
         return found.drop("_key").fillna(1, ["_shares"])
 
-    def send(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the ``TASK`` of its key and ``_share``."""
+    def send(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+        """Move each row to the ``TASK`` of its key and ``_share``.
+
+        ``packed`` rows take fewer bytes, but Spark cannot leave their unused columns behind.
+        """
         task = F.pmod(F.hash(self.key).cast("long") + F.col("_share"), F.lit(self.n_tasks))
-        return rows.withColumn(TASK, task.cast("int")).repartitionById(self.n_tasks, TASK)
+        addressed = rows.withColumn(TASK, task.cast("int"))
+        return while_packed(addressed, self._move, TASK) if packed else self._move(addressed)
+
+    def _move(self, addressed: DataFrame) -> DataFrame:
+        return addressed.repartitionById(self.n_tasks, TASK)
 
 
 class StratumDeal(Deal):
@@ -119,7 +127,9 @@ def reaction_deal(baskets: DataFrame, n_drugs: int = 2, width: int = 1) -> Deal:
     return Deal(rows, "reac", choose(F.col("size"), n_drugs) * width)
 
 
-def send_drug_lists(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
+def send_drug_lists(
+    rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False
+) -> DataFrame:
     """Move rows with ``reac`` and ``drug_names`` to every share that has a first drug of theirs.
 
     A share gets only the drugs that it can use, and their ``drug_counts`` if there are any.
@@ -141,12 +151,12 @@ def send_drug_lists(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
         return F.when(is_whole, F.col(values)).otherwise(part)
 
     lists = {name: usable(name) for name in ("drug_names", "drug_counts") if name in rows.columns}
-    return deal.send(shares.withColumns(lists).drop("_owners"))
+    return deal.send(shares.withColumns(lists).drop("_owners"), packed)
 
 
-def dealt_subsets(rows: DataFrame, deal: Deal, n_drugs: int = 2) -> DataFrame:
+def dealt_subsets(rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False) -> DataFrame:
     """Expand :func:`send_drug_lists` into ``d1``, ..., so that equal combinations share a task."""
-    return _own_subsets(send_drug_lists(rows, deal, n_drugs), n_drugs)
+    return _own_subsets(send_drug_lists(rows, deal, n_drugs, packed), n_drugs)
 
 
 def subsets_in_place(rows: DataFrame, n_drugs: int) -> DataFrame:

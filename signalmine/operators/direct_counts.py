@@ -27,6 +27,7 @@ from signalmine.operators.subsets import drug_columns, explode_positions
 from signalmine.scratch import materialize
 
 _KINDS = _REPORT, _DRUG, _REACTION = range(3)
+_ITEM_LISTS = ["_itself", "drug_names", "codes"]
 _ITEM_KEY = ["_stratum", "kind", "item"]
 # So many weights take as much memory as the rest of an item's row.
 _WEIGHTS_PER_ROW = 8
@@ -85,13 +86,15 @@ def baskets_with_marginals(
     Given an array of ``n_weights`` integer ``weights`` per basket, each count is an array of sums.
     """
     keyed = _keyed(baskets, stratum_key(baskets), keep)
-    deal = Deal(keyed, "_stratum", F.size(F.flatten("items")) * (1 + n_weights // _WEIGHTS_PER_ROW))
+    n_items = F.size(F.flatten(F.array(*_ITEM_LISTS)))
+    deal = Deal(keyed, "_stratum", n_items * (1 + n_weights // _WEIGHTS_PER_ROW))
     own = F.array(F.lit(1).cast("long")) if weights is None else weights.cast("array<long>")
     rows = deal.with_shares(keyed).withColumns({"_share": share_of("isr"), "weights": own})
     rows = rows.withColumn("is_basket", F.lit(True))
     if deal.cuts_keys:
         rows = stack(rows, _in_other_shares(rows.filter(F.col("_shares") > 1), n_weights))
-    return _with_marginals(deal.send(rows), keep, None if weights is None else n_weights).drop(TASK)
+    sent = deal.send(rows.drop("_shares"), packed=True)
+    return _with_marginals(sent, keep, None if weights is None else n_weights).drop(TASK)
 
 
 def drug_lists_by_reaction(counted: DataFrame) -> DataFrame:
@@ -110,9 +113,11 @@ def _cells(baskets: DataFrame, n_drugs: int, min_support: int, keep: Sequence[st
     size = min(n_drugs, 2)
     # Beside all of a stratum's own columns, its key would only widen the shuffle.
     redundant = ["_stratum"] if set(keep) == set(strata_of(baskets)) else []
+    if n_drugs == size:
+        redundant.append("isr")
     lists = drug_lists_by_reaction(baskets_with_marginals(baskets, keep)).drop(*redundant)
     deal = reaction_deal(baskets, size, width=1 + n_drugs - size)
-    rows = _supported(dealt_subsets(lists, deal, size), size, min_support)
+    rows = _supported(dealt_subsets(lists, deal, size, packed=True), size, min_support)
     if n_drugs > size:
         rows = _supported(_grow(rows, n_drugs), n_drugs, min_support)
     return count_reports(rows, rows.drop("isr").columns, "dr_count")
@@ -134,8 +139,8 @@ def _cell_columns(baskets: DataFrame, n_drugs: int) -> list[str]:
 
 
 def _keyed(baskets: DataFrame, stratum: Column, keep: Sequence[str]) -> DataFrame:
-    items = F.array(F.array(F.lit("")), "drug_names", "codes").alias("items")
-    return baskets.select("isr", stratum.alias("_stratum"), *keep, items)
+    listed = baskets.withColumn("_itself", F.array(F.lit("")))
+    return listed.select("isr", stratum.alias("_stratum"), *keep, *_ITEM_LISTS)
 
 
 def _with_marginals(
@@ -153,8 +158,8 @@ def _with_marginals(
 
 def _items(rows: DataFrame) -> DataFrame:
     """One row per drug and reaction of each basket, and one for the basket itself."""
-    by_kind = rows.select("*", F.posexplode("items").alias("kind", "of_kind"))
-    return by_kind.withColumn("item", F.explode("of_kind")).drop("items", "of_kind")
+    by_kind = rows.select("*", F.posexplode(F.array(*_ITEM_LISTS)).alias("kind", "of_kind"))
+    return by_kind.withColumn("item", F.explode("of_kind")).drop(*_ITEM_LISTS, "of_kind")
 
 
 def _in_other_shares(rows: DataFrame, n_weights: int) -> DataFrame:
@@ -163,10 +168,8 @@ def _in_other_shares(rows: DataFrame, n_weights: int) -> DataFrame:
     sums = (F.sum(F.col("weights")[at]).alias(name) for at, name in enumerate(names))
     shares = _items(rows).groupBy(*_ITEM_KEY, "_share").agg(*sums)
     rest = (F.sum(name).over(Window.partitionBy(*_ITEM_KEY)) - F.col(name) for name in names)
-    items = (F.when(F.col("kind") == kind, F.array("item")) for kind in _KINDS)
-    return shares.select(
-        "_stratum", "_share", F.array(*items).alias("items"), F.array(*rest).alias("weights")
-    )
+    items = (F.when(F.col("kind") == at, F.array("item")).alias(_ITEM_LISTS[at]) for at in _KINDS)
+    return shares.select("_stratum", "_share", *items, F.array(*rest).alias("weights"))
 
 
 def _regrouped(items: DataFrame, keys: Sequence[str]) -> DataFrame:
