@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmine.functions.arrays import each_of
 from signalmine.operators.counts import actual_expected, count_reports, stratum_key
 from signalmine.operators.dealing import (
     TASK,
@@ -31,6 +32,7 @@ _ITEM_LISTS = ["_itself", "drug_names", "codes"]
 _ITEM_KEY = ["_stratum", "kind", "item"]
 # So many weights take as much memory as the rest of an item's row.
 _WEIGHTS_PER_ROW = 8
+_WORD_BITS = 64
 
 
 def count_cells(
@@ -92,7 +94,7 @@ def baskets_with_marginals(
     rows = deal.with_shares(keyed).withColumns({"_share": share_of("isr"), "weights": own})
     rows = rows.withColumn("is_basket", F.lit(True))
     if deal.cuts_keys:
-        rows = stack(rows, _in_other_shares(rows.filter(F.col("_shares") > 1), n_weights))
+        rows = stack(rows, _totals_across_shares(rows.filter(F.col("_shares") > 1), n_weights))
     sent = deal.send(rows.drop("_shares"), packed=True)
     return _with_marginals(sent, keep, None if weights is None else n_weights).drop(TASK)
 
@@ -146,12 +148,20 @@ def _keyed(baskets: DataFrame, stratum: Column, keep: Sequence[str]) -> DataFram
 def _with_marginals(
     sent: DataFrame, keep: Sequence[str], n_weights: int | None = None
 ) -> DataFrame:
-    """Count the items of baskets that were dealt by stratum; as arrays, given ``n_weights``."""
+    """Count the items of baskets that were dealt by stratum; as arrays, given ``n_weights``.
+
+    A row that is no basket brings the finished count of an item that other tasks hold too.
+    """
     # The hash is a column here, so that all the sums share one window.
     dealt = _items(sent).withColumn("_hash", F.xxhash64(*_ITEM_KEY))
     same_item = Window.partitionBy("_hash", TASK, *_ITEM_KEY)
     sums = [F.sum(F.col("weights")[at]).over(same_item) for at in range(n_weights or 1)]
-    n_reports = sums[0] if n_weights is None else F.array(*sums).cast("array<int>")
+    weights = F.col("weights")
+    weight, own = (weights[0], sums[0]) if n_weights is None else (weights, F.array(*sums))
+    brought = F.first(F.when(F.col("is_basket").isNull(), weight), ignorenulls=True)
+    n_reports = F.coalesce(brought.over(same_item), own)
+    if n_weights is not None:
+        n_reports = n_reports.cast("array<int>")
     counted = dealt.withColumn("n_reports", n_reports).filter("is_basket")
     return _regrouped(counted, ["isr", TASK, "_stratum", *keep])
 
@@ -162,14 +172,29 @@ def _items(rows: DataFrame) -> DataFrame:
     return by_kind.withColumn("item", F.explode("of_kind")).drop(*_ITEM_LISTS, "of_kind")
 
 
-def _in_other_shares(rows: DataFrame, n_weights: int) -> DataFrame:
-    """For each item in a share of a stratum, one row that weighs as much as it has in the rest."""
+def _totals_across_shares(rows: DataFrame, n_weights: int) -> DataFrame:
+    """For each item in several shares of a stratum, its whole weight as one row to each of them.
+
+    Items are summed per stratum, and the shares that hold them are only noted in a bitmap. Sums per
+    share would multiply the groups of every task that reads baskets by the number of shares.
+    """
     names = [f"weight{at}" for at in range(n_weights)]
     sums = (F.sum(F.col("weights")[at]).alias(name) for at, name in enumerate(names))
-    shares = _items(rows).groupBy(*_ITEM_KEY, "_share").agg(*sums)
-    rest = (F.sum(name).over(Window.partitionBy(*_ITEM_KEY)) - F.col(name) for name in names)
+    position = F.col("_share") % _WORD_BITS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    words = _items(rows).groupBy(*_ITEM_KEY, (F.col("_share") - position).alias("_first"))
+    same_item = Window.partitionBy(*_ITEM_KEY)
+    totals = words.agg(F.bit_or(bit).alias("_holders"), *sums).withColumns(
+        {
+            "_n_holders": F.sum(F.bit_count("_holders")).over(same_item),
+            "weights": F.array(*(F.sum(name).over(same_item) for name in names)),
+        }
+    )
+    spread = totals.filter(F.col("_n_holders") > 1).withColumn("_bit", each_of(_WORD_BITS))
     items = (F.when(F.col("kind") == at, F.array("item")).alias(_ITEM_LISTS[at]) for at in _KINDS)
-    return shares.select("_stratum", "_share", *items, F.array(*rest).alias("weights"))
+    return spread.filter(F.getbit("_holders", "_bit") == 1).select(
+        "_stratum", (F.col("_first") + F.col("_bit")).alias("_share"), *items, "weights"
+    )
 
 
 def _regrouped(items: DataFrame, keys: Sequence[str]) -> DataFrame:
