@@ -74,7 +74,7 @@ class Deal:
         total = measured["total"] or 1
         self.key = key
         self.n_tasks = tasks_for(rows.sparkSession, total)
-        per_task = math.ceil(total / self.n_tasks)
+        self.per_task = per_task = math.ceil(total / self.n_tasks)
         self.cuts_keys = (measured["most"] or 0) > per_task
         n_shares = F.ceil(F.col("load") / per_task).cast("int").alias("_shares")
         cut = loads.filter(F.col("load") > per_task)
@@ -128,20 +128,25 @@ def reaction_deal(baskets: DataFrame, n_drugs: int = 2, width: int = 1) -> Deal:
 
 
 def send_drug_lists(
-    rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False
+    rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False, group: Column | None = None
 ) -> DataFrame:
     """Move rows with ``reac`` and ``drug_names`` to every share that has a first drug of theirs.
 
-    A share gets only the drugs that it can use, and their ``drug_counts`` if there are any.
+    A share gets only the drugs that it can use, and their ``drug_counts`` if there are any. A row
+    whose ``group`` is not null is not copied: it goes whole to the share of that group.
     """
     names, is_whole = F.col("drug_names"), F.col("_shares") == 1
     size, share = F.size(names), F.col("_share")
     owners = F.transform(F.slice(names, 1, size - (n_drugs - 1)), lambda name: share_of(name))
-    shares = (
-        deal.with_shares(rows.filter(size >= n_drugs))
-        .withColumn("_owners", F.when(is_whole, F.array(F.lit(0))).otherwise(owners))
-        .withColumn("_share", F.explode(F.array_distinct("_owners")))
-    )
+    owners = F.when(is_whole, F.array(F.lit(0))).otherwise(owners)
+    routes = {"_owners": owners}
+    if group is not None:
+        routes = {
+            "_owners": F.when(group.isNull(), owners).otherwise(F.array(share_of(group))),
+            "_shares": F.when(group.isNull(), F.col("_shares")).otherwise(1),
+        }
+    routed = deal.with_shares(rows.filter(size >= n_drugs)).withColumns(routes)
+    shares = routed.withColumn("_share", F.explode(F.array_distinct("_owners")))
 
     def usable(values: str) -> Column:
         if n_drugs == 1:
@@ -154,9 +159,14 @@ def send_drug_lists(
     return deal.send(shares.withColumns(lists).drop("_owners"), packed)
 
 
-def dealt_subsets(rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False) -> DataFrame:
-    """Expand :func:`send_drug_lists` into ``d1``, ..., so that equal combinations share a task."""
-    return _own_subsets(send_drug_lists(rows, deal, n_drugs, packed), n_drugs)
+def dealt_subsets(
+    rows: DataFrame, deal: Deal, n_drugs: int = 2, packed: bool = False, group: Column | None = None
+) -> DataFrame:
+    """Expand :func:`send_drug_lists` into ``d1``, ..., so that equal combinations share a task.
+
+    Given a ``group``, only those with the same value of it are sure to.
+    """
+    return _own_subsets(send_drug_lists(rows, deal, n_drugs, packed, group), n_drugs)
 
 
 def subsets_in_place(rows: DataFrame, n_drugs: int) -> DataFrame:
@@ -168,7 +178,7 @@ def subsets_in_place(rows: DataFrame, n_drugs: int) -> DataFrame:
 def _own_subsets(sent: DataFrame, n_drugs: int) -> DataFrame:
     size = F.size("drug_names")
     sent = sent.withColumn("_at", each_of(size - (n_drugs - 1)))
-    sent = sent.filter(share_of(F.get("drug_names", "_at")) == F.col("_share"))
+    sent = sent.filter(share_of(F.get("drug_names", "_at")) == F.col("_share") % F.col("_shares"))
     for level, drug in enumerate(drug_columns(n_drugs)):
         if level:
             later = F.sequence(F.col("_at") + 1, size - (n_drugs - level))

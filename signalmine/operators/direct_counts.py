@@ -33,6 +33,8 @@ _ITEM_KEY = ["_stratum", "kind", "item"]
 # So many weights take as much memory as the rest of an item's row.
 _WEIGHTS_PER_ROW = 8
 _WORD_BITS = 64
+# A generous number of drugs per report; it only steers which strata are kept in one task.
+_DRUGS_PER_REPORT = 8
 
 
 def count_cells(
@@ -64,6 +66,8 @@ def count_totals(
     before they are grouped. Sets of over two drugs are grown from supported triples only, so their
     number follows the associations in the data and not the cube of the longest drug list.
     """
+    if n_drugs == 1 and not by:
+        return _single_drug_totals(baskets, min_support)
     apart = [name for name in by if name != TASK]
     totals = actual_expected(_cells(baskets, n_drugs, min_support, apart), TASK, *apart)
     return totals if TASK in by else totals.drop(TASK)
@@ -125,6 +129,25 @@ def _cells(baskets: DataFrame, n_drugs: int, min_support: int, keep: Sequence[st
     return count_reports(rows, rows.drop("isr").columns, "dr_count")
 
 
+def _single_drug_totals(baskets: DataFrame, min_support: int) -> DataFrame:
+    """Totals for which a crowded reaction is cut by stratum, so that no drug list is copied.
+
+    Each share leaves at most one subtotal per drug to be added up. Only a stratum that would crowd
+    a task with this reaction alone is cut by drug.
+    """
+    lists = drug_lists_by_reaction(baskets_with_marginals(baskets)).drop("isr")
+    deal = reaction_deal(baskets, 1)
+    fits = F.col("reac_count") * _DRUGS_PER_REPORT <= deal.per_task
+    rows = dealt_subsets(lists, deal, 1, packed=True, group=F.when(fits, F.col("_stratum")))
+    totals = actual_expected(count_reports(rows, rows.columns, "dr_count"), TASK).drop(TASK)
+    is_supported = F.col("actual") >= min_support
+    if deal.cuts_keys:
+        subtotals = deal.with_shares(totals).filter(is_supported | (F.col("_shares") > 1))
+        sums = (F.sum(name).alias(name) for name in ("actual", "expected"))
+        totals = subtotals.groupBy("d1", "reac").agg(*sums)
+    return totals.filter(is_supported)
+
+
 def _cells_of_whole_strata(deal: StratumDeal, n_drugs: int) -> DataFrame:
     strata = strata_of(deal.whole)
     sent = _keyed(deal.send_whole(deal.whole), stratum_key(deal.whole), [TASK, *strata])
